@@ -4,6 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def text_literal(text: str | None) -> str:
+    """A text as a SQL constant."""
+    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def strip_space(text: Column) -> Column:
     """Remove outer white space of any kind; ``trim`` removes only plain spaces."""
     return F.regexp_replace(text, r"(?U)\A\s+|\s+\z", "")

@@ -5,10 +5,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from sitewatch.sources.tables import next_version
 
 logger = logging.getLogger(__name__)
 
-CATEGORY_BUCKETS = 1024
+CATEGORY_BUCKETS = 256
 
 
 @dataclass(frozen=True)
@@ -53,13 +52,15 @@ class Classifier:
             stages.append(hasher.setOutputCol("hashed"))
             inputs.append("hashed")
         stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-        stages.append(LogisticRegression(regParam=self.shrinkage / count, standardization=False))
-        return Pipeline(stages=stages).fit(rows), count - 2
+        # With so few features, Newton steps need a handful of passes where gradient steps need 100.
+        regression = GeneralizedLinearRegression(
+            family="binomial", predictionCol="probability", regParam=self.shrinkage / count, tol=1e-3
+        )
+        return Pipeline(stages=[*stages, regression]).fit(rows), count - 2
 
     def predict(self, model: PipelineModel, rows: DataFrame) -> DataFrame:
         """The rows with the ``probability`` of label 1."""
-        predicted = model.transform(self._with_numbers(rows))
-        return predicted.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+        return model.transform(self._with_numbers(rows)).select(*rows.columns, "probability")
 
     def train(self, warehouse: Warehouse, examples: DataFrame, held_out: DataFrame) -> PipelineModel:
         """Fit a model, store it in the warehouse and add its held-out quality to the reports."""

@@ -28,29 +28,45 @@ _SO_FAR = "(PARTITION BY doc_ref ORDER BY run ROWS UNBOUNDED PRECEDING)"
 
 def find_episodes(raw: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per detection in the whole history, with the run that resolved it, if any."""
-    reported = raw.where(f"document_type = '{schemas.REPORT}'").select("doc_ref").distinct()
-    sightings = _sightings(lookup(raw, reported, "doc_ref", "left_semi"), runs)
+    sightings = _sightings(lookup(raw, _reported(raw).distinct(), "doc_ref", "left_semi"), runs)
     return episodes_of(_stretches(_with_detection(sightings), snapshot_calendar(raw, runs)))
 
 
 def continue_stretches(tracked: DataFrame, raw: DataFrame, runs: DataFrame) -> DataFrame:
-    """The stretches of all documents, from their ``tracked`` state and the raw rows of later runs.
+    """The stretches of all reports, from their ``tracked`` state and the raw rows of later runs.
 
-    Sightings that the state has already absorbed are ignored, so a load can be repeated.
+    The state enters as one more sighting. Sightings that it has already absorbed are ignored, so a
+    load can be repeated.
     """
-    sightings = union_all(_sightings(raw, runs), tracked.selectExpr("*", "run AS tracked_to"))
-    absorbed = "run <= max(tracked_to) OVER (PARTITION BY doc_ref) AND tracked_to IS NULL"
+    followed = tracked.where("last_seen IS NOT NULL").select("doc_ref")
+    reported = followed.union(_reported(raw)).distinct()
+    state = lookup(tracked, reported, "doc_ref", "left_semi").selectExpr(
+        "doc_ref",
+        "last_seen",
+        "last_seen AS run",
+        "struct(last_updated_date, last_seen AS run, finding) AS version",
+        "open_detection",
+    )
+    sightings = union_all(_sightings(lookup(raw, reported, "doc_ref", "left_semi"), runs), state)
+    absorbed = "last_seen IS NULL AND run <= max(last_seen) OVER (PARTITION BY doc_ref)"
     fresh = sightings.withColumn("absorbed", F.expr(absorbed)).where("absorbed IS NOT TRUE")
-    detected = _with_detection(fresh.withColumnRenamed("detection", "open_detection"))
-    carried = F.expr("if(tracked_to IS NULL, detection, open_detection)")
-    return _stretches(detected.withColumn("detection", carried), snapshot_calendar(raw, runs))
+    carried = F.expr("if(last_seen IS NULL, detection, open_detection)")
+    detected = _with_detection(fresh).withColumn("detection", carried)
+    return _stretches(detected, snapshot_calendar(raw, runs))
+
 
+def tracked_documents(tracked: DataFrame, bronze: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The state after a load, given its valid rows and the stretches it led to.
 
-def tracked_documents(stretches: DataFrame) -> DataFrame:
-    """What a later load must know per document: last sighting, current version, open detection."""
-    return stretches.where("is_last").selectExpr(
-        "doc_ref", "run", "version", "if(closing IS NULL, detection, NULL) AS detection"
+    A report keeps its last sighting, current finding and open detection. Any other document needs
+    only its update date, against which a late row that calls it a report will be judged.
+    """
+    dates = union_all(*(rows.select("doc_ref", "last_updated_date") for rows in (tracked, bronze)))
+    newest = dates.groupBy("doc_ref").agg(F.expr("max(last_updated_date) AS last_updated_date"))
+    reports = stretches.where("is_last").selectExpr(
+        "doc_ref", "last_seen", "finding", "if(closing IS NULL, detection, NULL) AS open_detection"
     )
+    return newest.join(reports, "doc_ref", "left")
 
 
 def episodes_of(stretches: DataFrame) -> DataFrame:
@@ -65,6 +81,10 @@ def episodes_of(stretches: DataFrame) -> DataFrame:
     )
 
 
+def _reported(raw: DataFrame) -> DataFrame:
+    return raw.where(f"document_type = '{schemas.REPORT}'").select("doc_ref")
+
+
 def _sightings(raw: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per document and run. An invalid row has no version, but shows it is still listed."""
     rows = judged_rows(raw.where("doc_ref IS NOT NULL"), runs)
@@ -94,8 +114,8 @@ def _stretches(sightings: DataFrame, calendar: DataFrame) -> DataFrame:
         .agg(
             F.expr("min(detection) AS detection"),
             F.expr("max_by(next_snapshot, run) AS closing"),
-            F.expr("max(run) AS run"),
-            F.expr("max(current) AS version"),
+            F.expr("max(run) AS last_seen"),
+            F.expr("max_by(current.finding, run) AS finding"),
             F.expr("any(is_last) AS is_last"),
         )
     )

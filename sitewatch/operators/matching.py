@@ -14,9 +14,8 @@ MATCH_THRESHOLD = 85
 
 FACILITY = ("location_id", "facility_name", "facility_country")
 
-# The approximate search cuts names into fragments of these lengths and follows the rarest few.
+# The approximate search cuts names into fragments of these lengths.
 FRAGMENT_LENGTHS = (4, 8, 16)
-FRAGMENTS_FOLLOWED = 2
 
 
 def registry_by_location(registry: DataFrame) -> DataFrame:
@@ -61,7 +60,7 @@ def match_sites(
     block = ["country"]
     if approximate:
         probes, entries = _by_rare_fragments(probes, entries)
-        block.append("fragment")
+        block.append("bucket")
 
     found = similar_names(probes, entries, block, threshold, best=1)
     best = first_per_key(found, ["country", "name"], "score DESC, entry_id")
@@ -81,34 +80,36 @@ def match_sites(
 
 
 def _by_rare_fragments(probes: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both sides once per ``fragment`` under which they should meet.
+    """Both sides once per ``bucket`` in which they should meet.
 
-    Of each length, a probe follows the fragments that the fewest entries of its country have. Short
-    fragments survive typos; long ones tell apart the many near-equal names of one company.
+    For each fragment length, a name seeks out the names on the other side that share its rarest
+    fragment. Short fragments survive typos, and long ones tell apart the near-equal names of one
+    company. Both sides seek, since the rarest part of a name may be a town that its match lacks.
     """
-    plain = F.concat(F.lit(" "), plain_words("name"), F.lit(" "))
-    fragments = ", ".join(
-        f"""transform(sequence(1, greatest(length(plain) - {size - 1}, 1)),
-                      i -> substr(plain, i, {size}))"""
+    padded = F.concat(F.lit(" "), plain_words("name"), F.lit(" "))
+    pieces = ", ".join(
+        f"""transform(sequence(1, greatest(length(padded) - {size - 1}, 1)),
+                      i -> substr(padded, i, {size}))"""
         for size in FRAGMENT_LENGTHS
     )
-
-    def cut(names: DataFrame) -> DataFrame:
-        pieces = f"explode(array_distinct(concat({fragments}))) AS fragment"
-        return names.withColumn("plain", plain).selectExpr(*names.columns, pieces)
-
-    key = ["country", "fragment"]
-    listed = cut(entries)
-    shared = lookup(cut(probes), listed.groupBy(*key).count(), key, "inner")
-    followed = top_per_key(
-        shared,
-        ["country", "name", "length(fragment)"],
-        "count, xxhash64(fragment), fragment",
-        FRAGMENTS_FOLLOWED,
-        "_rank",
+    name, key = ["country", "name", "entry_id"], ["country", "fragment"]
+    fragments = (
+        union_all(probes, entries)
+        .withColumn("padded", padded)
+        .selectExpr(*name, f"explode(array_distinct(concat({pieces}))) AS fragment")
+        .withColumn("is_probe", F.isnull("entry_id"))
+    )
+    sizes = fragments.groupBy(*key).agg(
+        F.expr("count_if(is_probe) AS probes"), F.expr("count(entry_id) AS entries")
     )
-    followed = materialize(followed.select("name", *key))
-    return followed, lookup(listed, followed.select(*key).distinct(), key, "left_semi")
+    shared = materialize(lookup(fragments, sizes.where("probes > 0 AND entries > 0"), key, "inner"))
+    rarest_first = "if(is_probe, entries, probes), xxhash64(fragment), fragment"
+    seekers = first_per_key(shared, [*name, "length(fragment)"], rarest_first)
+    seekers = seekers.selectExpr(*name, "concat(int(is_probe), fragment) AS bucket")
+    sought = shared.selectExpr(*name, "concat(int(NOT is_probe), fragment) AS bucket")
+    buckets = seekers.select("country", "bucket").distinct()
+    members = materialize(seekers.union(lookup(sought, buckets, buckets.columns, "left_semi")))
+    return members.where("entry_id IS NULL").drop("entry_id"), members.where("entry_id IS NOT NULL")
 
 
 def match_facilities(

@@ -3,14 +3,13 @@
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitewatch import schemas
+from sitewatch.functions.text import text_literal
 from sitewatch.operators.joins import union_all
 from sitewatch.operators.validation import EXPORT_RULES
 
@@ -69,44 +68,44 @@ def _occurrences(values: DataFrame) -> DataFrame:
     return values.groupBy(*values.columns).agg(F.expr("count(*) AS occurrences"))
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Check:
     """One line of a quality report.
 
-    The ``suspect`` rows of a table are grouped by ``value``. ``measure`` says what counts as a
-    failure: all those 'rows', their distinct 'values', or only the 'repeats' among the values.
+    The ``suspect`` rows of a table are grouped by ``value``; both are SQL. ``measure`` says what
+    fails: all those 'rows', their distinct 'values', or only the 'repeats' among the values.
     """
 
     table: str
     column: str
     name: str
     severity: str
-    suspect: Column
+    suspect: str
     value: str
     measure: str
 
     @classmethod
     def not_null(cls, table: str, column: str, severity: str = "error") -> "Check":
         """Counts the rows in which the column is null."""
-        return cls(table, column, "not_null", severity, F.isnull(column), "''", "rows")
+        return cls(table, column, "not_null", severity, f"{column} IS NULL", "''", "rows")
 
     @classmethod
     def unique(cls, table: str, column: str, severity: str = "error") -> "Check":
         """Counts the non-null values that stand in several rows."""
-        return cls(table, column, "unique", severity, F.isnotnull(column), column, "repeats")
+        return cls(table, column, "unique", severity, f"{column} IS NOT NULL", column, "repeats")
 
     @classmethod
     def accepted_values(
         cls, table: str, column: str, allowed: Sequence[str], severity: str = "warn"
     ) -> "Check":
         """Counts the distinct non-null values outside a list."""
-        outside = ~F.col(column).isin(*allowed)
+        outside = f"{column} NOT IN ({', '.join(map(text_literal, allowed))})"
         return cls(table, column, "accepted_values", severity, outside, column, "values")
 
     @classmethod
     def batch_duplicates(cls, table: str, batch_id: str | None, severity: str = "error") -> "Check":
         """Counts the rows that one batch delivered more than once."""
-        in_batch = F.col("ingestion_batch_id") == F.lit(batch_id)
+        in_batch = f"ingestion_batch_id = {text_literal(batch_id)}"
         row = f"to_json(struct({', '.join(REQUIRED_FIELDS)}))"
         return cls(table, "*", "batch_duplicates", severity, in_batch, row, "repeats")
 
@@ -164,9 +163,9 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
 
 
 def _suspects(table: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
-    findings = [
-        F.when(check.suspect, F.expr(f"struct({number} AS number, string({check.value}) AS value)"))
+    findings = ", ".join(
+        f"if({check.suspect}, struct({number} AS number, string({check.value}) AS value), NULL)"
         for number, check in checks.items()
-    ]
-    rows = table.where(reduce(or_, (check.suspect for check in checks.values())))
-    return rows.select(F.inline(F.array(*findings))).where("number IS NOT NULL")
+    )
+    rows = table.where(" OR ".join(f"({check.suspect})" for check in checks.values()))
+    return rows.selectExpr(f"inline(array({findings}))").where("number IS NOT NULL")

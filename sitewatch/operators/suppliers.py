@@ -49,9 +49,9 @@ def client_summary(standing: DataFrame, accounts: DataFrame) -> DataFrame:
     return accounts.select("client_id").join(totals, "client_id", "left").fillna(0, list(counts))
 
 
-def exposed_sites(status: DataFrame, links: DataFrame) -> DataFrame:
-    """Every location downstream of a non-compliant site, with the nearest such site."""
-    origins = status.where("current_status = 'non_compliant'").selectExpr("location_id AS node")
+def exposed_sites(episodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Every location downstream of a site with an active report, with the nearest such site."""
+    origins = episodes.where("resolved_at IS NULL").selectExpr("location_id AS node")
     steps = links.selectExpr("upstream_location_id AS tail", "downstream_location_id AS head")
     return nearest_origins(origins, steps).selectExpr(
         "node AS location_id", "int(hops) AS hops", "origin AS origin_location_id"

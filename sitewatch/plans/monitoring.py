@@ -6,10 +6,26 @@ from sitewatch.operators import lifecycle
 from sitewatch.operators.matching import with_registry_id
 from sitewatch.operators.notifications import notifications_for
 from sitewatch.operators.risk import country_detections
-from sitewatch.operators.runs import in_batches
+from sitewatch.operators.runs import batches_in_order, in_batches
+from sitewatch.operators.validation import valid_rows
 from sitewatch.plans.bronze import Batches
 from sitewatch.plans.warehouse import Warehouse
-from sitewatch.session import materialize
+from sitewatch.session import in_parallel, materialize
+
+
+def follow_new_runs(warehouse: Warehouse, client_sites: DataFrame, accounts: DataFrame) -> list[str]:
+    """Do all monitoring for the runs that have not had it yet, and return their batch ids."""
+    runs = warehouse.runs.read().join(warehouse.followed_runs.read(), "ingestion_batch_id", "left_anti")
+    batch_ids = batches_in_order(runs)
+    log_events(warehouse, warehouse.raw.read().where(in_batches(batch_ids)))
+    in_parallel(
+        warehouse.spark,
+        lambda: rebuild_status(warehouse),
+        lambda: update_geo_risk(warehouse),
+        lambda: queue_notifications(warehouse, client_sites, accounts, batch_ids),
+    )
+    warehouse.followed_runs.append(runs)
+    return batch_ids
 
 
 def log_events(warehouse: Warehouse, new_raw: DataFrame) -> None:
@@ -22,8 +38,12 @@ def log_events(warehouse: Warehouse, new_raw: DataFrame) -> None:
     stretches = materialize(lifecycle.continue_stretches(tracked, new_raw, runs))
     events = lifecycle.events_of(lifecycle.episodes_of(stretches))
     logged, registry = warehouse.events.read(), warehouse.registry.read()
-    warehouse.events.append(lifecycle.as_log_entries(events, logged, registry))
-    warehouse.tracked.replace(lifecycle.tracked_documents(stretches))
+    _, state = in_parallel(
+        warehouse.spark,
+        lambda: warehouse.events.append(lifecycle.as_log_entries(events, logged, registry)),
+        lambda: materialize(lifecycle.tracked_documents(tracked, valid_rows(new_raw, runs), stretches)),
+    )
+    warehouse.tracked.replace(state)
 
 
 def rebuild_status(warehouse: Warehouse) -> None:

@@ -59,6 +59,7 @@ class Warehouse:
         day = "country", "detection_date"
         self.events = table("monitoring/events", schemas.EVENTS, "event_id")
         self.tracked = table("monitoring/tracked", schemas.TRACKED_DOCUMENTS)
+        self.followed_runs = table("monitoring/followed_runs", _OF_BATCH, _BATCH)
         self.status = table("monitoring/status", schemas.SITE_STATUS)
         self.geo_risk = table("monitoring/geo_risk", schemas.GEO_RISK)
         self.geo_alerts = table("monitoring/geo_alerts", schemas.GEO_ALERTS, *day)

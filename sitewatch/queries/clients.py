@@ -33,7 +33,7 @@ def supply_chain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def supply_chain_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site downstream of active non-compliance, at any depth, with its nearest cause."""
     data = Layers(spark, data_dir)
-    return suppliers.exposed_sites(data.status, data.supply_links)
+    return suppliers.exposed_sites(data.episodes, data.supply_links)
 
 
 def grace_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -212,9 +212,10 @@ _RUN = "struct<run_ts timestamp, ingestion_batch_id string>"
 _FINDING = "struct<location_id string, country string, issue_date date>"
 TRACKED_DOCUMENTS = {
     "doc_ref": "string",
-    "run": _RUN,
-    "version": f"struct<last_updated_date date, run {_RUN}, finding {_FINDING}>",
-    "detection": f"struct<run {_RUN}, finding {_FINDING}>",
+    "last_updated_date": "date",
+    "last_seen": _RUN,
+    "finding": _FINDING,
+    "open_detection": f"struct<run {_RUN}, finding {_FINDING}>",
 }
 SITE_STATUS = {
     **_text("location_id", "registry_site_id", "current_status"),

@@ -1,5 +1,7 @@
 """Folder operations on whatever file system the session can reach. Nothing is ever deleted."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def literal(path: str) -> str:
+    """The path as a glob pattern that fits only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that fit a glob pattern."""
     system, location = _open(spark, pattern)

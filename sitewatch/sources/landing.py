@@ -4,12 +4,12 @@ A landing folder is laid out as ``source=SOURCE/batch=BATCH_ID/FILE``. All three
 percent-encoded, which is how text that a path cannot hold gets through.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewatch.session import shuffle_partitions
@@ -20,7 +20,7 @@ _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 
 def read_files(spark: SparkSession, path: str, source: str | None, batch_id: str) -> DataFrame:
     """A file, or the files in a folder, as one batch of a source. A missing path is an error."""
-    return _binary_files(spark, path, recursive=False).select(
+    return _all_files(_listing(spark, path, recursive=False)).select(
         _decoded(_path_part(-1)).alias("source_file"),
         F.lit(source).cast("string").alias("source"),
         F.lit(batch_id).alias("ingestion_batch_id"),
@@ -30,18 +30,18 @@ def read_files(spark: SparkSession, path: str, source: str | None, batch_id: str
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Every file of a landing folder, with the source and batch it was handed in for."""
-    return _with_lineage(_binary_files(spark, folder, recursive=True))
+    return _with_lineage(_all_files(_listing(spark, folder, recursive=True)))
 
 
 def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a landing folder as they arrive, except those in ``empty_landing_files``."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    return _with_lineage(_uri_and_content(reader.load(folder, recursiveFileLookup=True)))
+    return _with_lineage(_scanned_files(reader.load(folder, recursiveFileLookup=True)))
 
 
 def empty_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a landing folder that have no bytes, which a scan passes over in silence."""
-    return _with_lineage(_empty_files(spark, folder, recursive=True))
+    return _with_lineage(_empty_files(_listing(spark, folder, recursive=True)))
 
 
 def write_landing(files: DataFrame, folder: str) -> None:
@@ -50,16 +50,19 @@ def write_landing(files: DataFrame, folder: str) -> None:
     filesystem.make_folder(spark, folder)
     uri = _arrow_uri(spark, folder)
 
-    def unpack(rows: Iterable[Row]) -> None:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
-        for row in rows:
-            home = f"{root}/source={_encoded(row.source)}/batch={_encoded(row.ingestion_batch_id)}"
-            system.create_dir(home)
-            path = f"{home}/{_encoded(row.source_file)}"
-            with system.open_output_stream(path, compression=None) as file:
-                file.write(row.content)
+        for batch in batches:
+            for *names, content in zip(*batch.columns):
+                source, batch_id, name = (_encoded(name.as_py()) for name in names)
+                home = f"{root}/source={source}/batch={batch_id}"
+                system.create_dir(home)
+                with system.open_output_stream(f"{home}/{name}", compression=None) as file:
+                    file.write(content.as_buffer())
+            yield batch.select(["source_file"])
 
-    files.foreachPartition(unpack)
+    wanted = files.select("source", "ingestion_batch_id", "source_file", "content")
+    wanted.mapInArrow(unpack, "source_file string").write.save(format="noop", mode="append")
 
 
 def spread_files(files: DataFrame) -> DataFrame:
@@ -67,28 +70,29 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files.repartition(shuffle_partitions(files.sparkSession), "source_file")
 
 
-def _binary_files(spark: SparkSession, path: str, recursive: bool) -> DataFrame:
+def _listing(spark: SparkSession, path: str, recursive: bool) -> DataFrame:
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"No export at {path}")
-    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=recursive)
-    return _uri_and_content(files).unionByName(_empty_files(spark, path, recursive))
+    return spark.read.load(filesystem.literal(path), "binaryFile", recursiveFileLookup=recursive)
 
 
-def _uri_and_content(files: DataFrame) -> DataFrame:
-    return files.where("length > 0").selectExpr("_metadata.file_path AS uri", "content")
+def _all_files(listing: DataFrame) -> DataFrame:
+    return _scanned_files(listing).union(_empty_files(listing))
 
 
-def _empty_files(spark: SparkSession, path: str, recursive: bool) -> DataFrame:
+def _scanned_files(listing: DataFrame) -> DataFrame:
+    return listing.where("length > 0").select(_without_scheme("_metadata.file_path"), "content")
+
+
+def _empty_files(listing: DataFrame) -> DataFrame:
     """What Spark's listing of a path holds and its scan does not."""
-    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=recursive)
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    scanned = _uri_and_content(files).select(_without_scheme("uri").alias("uri"))
-    listed = listed.select(_without_scheme("uri").alias("uri"))
-    return listed.join(scanned, "uri", "left_anti").withColumn("content", F.lit(b""))
+    names = pa.table({"listed": pa.array(listing.inputFiles(), pa.string())})
+    listed = listing.sparkSession.createDataFrame(names).select(_without_scheme("listed"))
+    return listed.join(_scanned_files(listing), "uri", "left_anti").withColumn("content", F.lit(b""))
 
 
 def _without_scheme(name: str) -> Column:
-    return F.regexp_replace(name, "^[^/]*/+", "/")
+    return F.regexp_replace(name, "^[^/]*/+", "/").alias("uri")
 
 
 def _with_lineage(files: DataFrame) -> DataFrame:
