@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 
 def text_literal(text: str | None) -> str:
-    """A text as a SQL constant."""
-    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A text as a SQL constant, in hexadecimal so that neither quotes nor ``${...}`` are read."""
+    return "NULL" if text is None else f"string(X'{text.encode().hex()}')"
 
 
 def strip_space(text: Column) -> Column:

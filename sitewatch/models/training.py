@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewatch import schemas
-from sitewatch.operators.joins import union_all
 from sitewatch.plans.warehouse import Warehouse
-from sitewatch.session import in_parallel, materialize, materialize_counted
+from sitewatch.session import in_parallel, materialize
 from sitewatch.sources.tables import next_version
 
 logger = logging.getLogger(__name__)
@@ -40,12 +39,12 @@ class Classifier:
 
     def fit(self, examples: DataFrame) -> tuple[PipelineModel, int]:
         """The model fitted to rows with a ``label`` of 0 or 1, and the number of those rows."""
-        seen = self._with_numbers(examples).select("label", *self.numbers, *self.categories)
-        # Laplace's rule: one featureless example per label keeps the fit defined for any labels.
-        prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(
-            "int(id) AS label", *(f"0D AS {name}" for name in self.numbers)
+        rows = materialize(
+            self._with_numbers(examples).select("label", *self.numbers, *self.categories)
         )
-        rows, count = materialize_counted(union_all(seen, prior))
+        count, positives = rows.selectExpr("count(*)", "count_if(label = 1)").first()
+        if not 0 < positives < count:
+            rows = self._base_rate_only(rows)
         stages, inputs = [], list(self.numbers)
         if self.categories:
             hasher = FeatureHasher(inputCols=self.categories, numFeatures=CATEGORY_BUCKETS)
@@ -54,9 +53,12 @@ class Classifier:
         stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
         # With so few features, Newton steps need a handful of passes where gradient steps need 100.
         regression = GeneralizedLinearRegression(
-            family="binomial", predictionCol="probability", regParam=self.shrinkage / count, tol=1e-3
+            family="binomial",
+            predictionCol="probability",
+            regParam=self.shrinkage / max(count, 1),
+            tol=1e-3,
         )
-        return Pipeline(stages=[*stages, regression]).fit(rows), count - 2
+        return Pipeline(stages=[*stages, regression]).fit(rows), count
 
     def predict(self, model: PipelineModel, rows: DataFrame) -> DataFrame:
         """The rows with the ``probability`` of label 1."""
@@ -98,5 +100,14 @@ class Classifier:
             "baseline_auc": area("baseline"),
         }
 
+    def _base_rate_only(self, rows: DataFrame) -> DataFrame:
+        """Labels that are all alike teach no weights, only a base rate, here by Laplace's rule."""
+        one_of_each = rows.sparkSession.range(2, numPartitions=1)
+        return rows.select("label").union(one_of_each).selectExpr(
+            "label",
+            *(f"0D AS {name}" for name in self.numbers),
+            *(f"string(NULL) AS {name}" for name in self.categories),
+        )
+
     def _with_numbers(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", *(f"double({sql}) AS {n}" for n, sql in self.numbers.items()))

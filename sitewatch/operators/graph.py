@@ -29,6 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .selectExpr("a", "b", f"xxhash64(a, {seed}) AS a_lot", f"xxhash64(b, {seed}) AS b_lot")
         )
         led = neighbours.mapInPandas(_local_leaders, "node string, leader string")
+        led = led.repartition("node").distinct()
         first = f"first(leader) OVER (PARTITION BY node ORDER BY xxhash64(leader, {seed}), leader)"
         level, open_ties = materialize_counted(
             led.withColumn("component", F.expr(first)), "leader <> component"

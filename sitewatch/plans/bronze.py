@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitewatch.operators import validation, versions
 from sitewatch.operators.runs import batches_in_order, in_batches
 from sitewatch.plans.warehouse import Warehouse
-from sitewatch.session import in_parallel
+from sitewatch.session import in_parallel, materialize
 
 # The batches that a job covers. None stands for all of them.
 Batches = Sequence[str] | None
@@ -65,4 +65,4 @@ def take_since_high_water(warehouse: Warehouse, batch_ids: Batches = None) -> Da
     """Store the marks of the given runs for later ones, and return their rows that are not stale."""
     rows = warehouse.bronze.read().where(in_batches(batch_ids))
     warehouse.run_marks.append(versions.run_marks(rows))
-    return versions.since_high_water(rows, warehouse.run_marks.read())
+    return versions.since_high_water(rows, materialize(warehouse.run_marks.read()))

@@ -21,9 +21,9 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that fit a glob pattern."""
-    system, location = _open(spark, pattern)
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that fit a glob pattern."""
+    system, location = _open(spark, f"{literal(folder)}/{pattern}")
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 

@@ -16,6 +16,7 @@ from sitewatch.session import shuffle_partitions
 from sitewatch.sources import filesystem
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_EMPTY_NAME = "%00"
 
 
 def read_files(spark: SparkSession, path: str, source: str | None, batch_id: str) -> DataFrame:
@@ -97,7 +98,8 @@ def _without_scheme(name: str) -> Column:
 
 def _with_lineage(files: DataFrame) -> DataFrame:
     def name(position: int, prefix: str = "") -> Column:
-        return _decoded(F.regexp_replace(_decoded(_path_part(position)), f"^{prefix}", ""))
+        written = _decoded(_path_part(position))
+        return _decoded(F.regexp_replace(written, f"^{prefix}({_EMPTY_NAME}$)?", ""))
 
     return files.select(
         name(-1).alias("source_file"),
@@ -118,7 +120,9 @@ def _decoded(text: Column) -> Column:
 def _encoded(name: str) -> str:
     """Percent-encode a name, with a leading dot or underscore, which would hide it from Spark."""
     text = "".join(letter if letter.isalnum() else quote(letter, safe=" ") for letter in name)
-    return f"%{ord(text[0]):02X}{text[1:]}" if text.startswith((".", "_")) else text
+    if text.startswith((".", "_")):
+        return f"%{ord(text[0]):02X}{text[1:]}"
+    return text or _EMPTY_NAME
 
 
 def _arrow_uri(spark: SparkSession, path: str) -> str:

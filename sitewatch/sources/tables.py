@@ -10,7 +10,7 @@ from sitewatch.sources import filesystem
 
 def next_version(spark: SparkSession, path: str) -> str:
     """The numbered folder under ``path`` that follows all those begun so far, finished or not."""
-    begun = filesystem.matching(spark, f"{path}/v[0-9]*")
+    begun = filesystem.matching(spark, path, "v[0-9]*")
     number = max((int(folder.rpartition("/v")[2]) for folder in begun), default=0) + 1
     return f"{path}/v{number:08d}"
 
@@ -62,7 +62,7 @@ class Table:
             self.replace(rows)
 
     def _current(self) -> str | None:
-        markers = filesystem.matching(self.spark, f"{self.path}/v[0-9]*/_SUCCESS")
+        markers = filesystem.matching(self.spark, self.path, "v[0-9]*/_SUCCESS")
         return max(markers).removesuffix("/_SUCCESS") if markers else None
 
     def _read(self, folder: str | None) -> DataFrame:
@@ -71,7 +71,7 @@ class Table:
         if folder is None:
             nulls = ", ".join(f"cast(NULL AS {kind}) {name}" for name, kind in self.schema.items())
             return self.spark.sql(f"SELECT {nulls} WHERE false")
-        rows = self.spark.read.schema(ddl(self.schema)).parquet(folder)
+        rows = self.spark.read.schema(ddl(self.schema)).parquet(filesystem.literal(folder))
         if self.partition_by:
             # Folder names cannot tell empty text from null, and partition columns are never null.
             rows = rows.fillna("", [self.partition_by]).selectExpr(*self.schema)
