@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from sitewatch.operators.matching import MATCH_THRESHOLD
+from sitewatch.operators.matching import STANDARD_RULES, MatchRules
 from sitewatch.operators.quality import batch_duplicates
 from sitewatch.plans import bronze, full_run, gold, ingest, maintenance, monitoring, silver
 from sitewatch.plans.warehouse import Warehouse
@@ -16,7 +16,6 @@ from sitewatch.queries import catalogue
 from sitewatch.session import build_session
 from sitewatch.sources.inputs import Inputs, read_accepted_types
 from sitewatch.sources.specs import SourceSpec, specs_from_table, specs_from_yaml
-from sitewatch.sources.workbooks import XLS, XLSX
 from sitewatch.streaming import jobs
 
 # The input tables that a warehouse reads in place, if the inputs folder has them.
@@ -47,7 +46,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger(__package__).setLevel(logging.INFO)
     inputs = Inputs(spark or build_session(), args.inputs)
     attached = {name: getattr(inputs, name) for name, table in _ATTACHED.items() if inputs.has(table)}
-    return args.command(Warehouse(inputs.spark, args.warehouse, **attached), inputs, args) or 0
+    rules = MatchRules(args.match_threshold, args.match_approximately)
+    warehouse = Warehouse(inputs.spark, args.warehouse, rules, **attached)
+    return args.command(warehouse, inputs, args) or 0
 
 
 def _run(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
@@ -70,12 +71,14 @@ def _publish(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
     """Finish any stopped runs, then rebuild silver, matches and gold, and check them."""
     if args.accepted_types:
         ingest.load_accepted_types(warehouse, args.accepted_types)
+    elif inputs.has("accepted_types"):
+        warehouse.accepted_types.replace(inputs.accepted_types)
     full_run.resume(warehouse, bronze.pending_runs(warehouse))
 
 
 def _match(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
     """Match the stored sites to the registry again."""
-    print(silver.run_matching(warehouse, args.threshold, args.approximate))
+    print(silver.run_matching(warehouse))
 
 
 def _curate(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
@@ -115,7 +118,7 @@ def _watch(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
     """Run a stream over a landing folder."""
     if args.stream == "workbooks":
         specs = _specs(inputs, args)
-        stream = jobs.ingest_workbooks(warehouse, args.landing, specs, args.interval, (XLSX, XLS))
+        stream = jobs.ingest_workbooks(warehouse, args.landing, specs, args.interval)
     else:
         stream = _ROW_STREAMS[args.stream](warehouse, args.landing, args.interval)
     stream.awaitTermination()
@@ -144,6 +147,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sitewatch", description=__doc__)
     parser.add_argument("--inputs", required=True, help="folder of input tables")
     parser.add_argument("--warehouse", default="warehouse", help="root folder of the stored tables")
+    parser.add_argument("--match-threshold", type=float, default=STANDARD_RULES.threshold)
+    parser.add_argument("--match-approximately", action="store_true", help="for huge registries")
     commands = parser.add_subparsers(required=True)
 
     def command(run: Callable) -> argparse.ArgumentParser:
@@ -166,9 +171,6 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--landing", required=True)
     watch.add_argument("--interval", help="such as '5 minutes'; without it, stop when caught up")
 
-    match = command(_match)
-    match.add_argument("--threshold", type=float, default=MATCH_THRESHOLD)
-    match.add_argument("--approximate", action="store_true")
     command(_check).add_argument("--batch-id")
     purge = command(_purge)
     purge.add_argument("--months", type=int, default=maintenance.RETENTION_MONTHS)
@@ -176,6 +178,6 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query)
     query.add_argument("name", choices=catalogue.all_queries(), metavar="NAME")
     query.add_argument("--output", help="a new folder for the result")
-    for plain in (_curate, _notify, _replay):
+    for plain in (_match, _curate, _notify, _replay):
         command(plain)
     return parser

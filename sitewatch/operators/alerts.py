@@ -1,15 +1,19 @@
 """Alerts: one per non-compliance report, raised at its first sighting and then only delivered."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewatch import schemas
+from sitewatch.functions.dates import date_literal, utc_day
 from sitewatch.operators.joins import lookup
 from sitewatch.operators.matching import with_site_match
 from sitewatch.operators.ranking import first_per_key
 from sitewatch.operators.versions import ARRIVAL_ORDER, VERSION_ORDER_WITHIN_RUN, as_documents
 
 _ID = "source_document_id"
+_ABOUT = (_ID, "location_id", "site_name", "country", "detected_at")
 
 
 def new_alerts(
@@ -80,6 +84,14 @@ def with_outcomes(alerts: DataFrame, outcomes: DataFrame) -> DataFrame:
     return alerts.join(outcomes, _ID, "left").withColumns(columns).drop("receipts", "latest")
 
 
+def undelivered(alerts: DataFrame, today: date | None) -> DataFrame:
+    """The alerts still to be dispatched, never tried or last failed, and how long they have waited."""
+    waiting = F.datediff(F.expr(date_literal(today)), utc_day("detected_at"))
+    return alerts.where("notification_status <> 'sent'").select(
+        *_ABOUT, "notification_status", "attempts", waiting.alias("days_waiting")
+    )
+
+
 def revised_since_alert(alerts: DataFrame, documents: DataFrame) -> DataFrame:
     """The alerted documents whose update date is no longer the one they were alerted with."""
     alerted = alerts.selectExpr(_ID, "detected_at", "last_updated_date AS alerted_updated_date")
@@ -89,5 +101,5 @@ def revised_since_alert(alerts: DataFrame, documents: DataFrame) -> DataFrame:
 
 def doubtful_alerts(alerts: DataFrame, sites: DataFrame) -> DataFrame:
     """The alerts whose site is unmatched or matched only by name, so a person should check it."""
-    shown = alerts.select(_ID, "location_id", "site_name", "country", "detected_at")
+    shown = alerts.select(*_ABOUT)
     return with_site_match(shown, sites).where("match_confidence IN ('fuzzy', 'unmatched')")

@@ -31,13 +31,14 @@ RECOMMENDATION = (
 )
 
 _NEVER_REPORTED = 2**31 - 1
+_WHEREABOUTS = ("canonical_name", "city", "country", "region")
 
 
 def site_profiles(registry: DataFrame) -> DataFrame:
-    """Per location id, the region and the sorted, distinct scopes of its lowest registry entry."""
+    """Per location id, the name, place and sorted, distinct scopes of its lowest registry entry."""
     entries = first_per_key(registry.where("location_id IS NOT NULL"), "location_id", "registry_site_id")
     scopes = "sort_array(array_distinct(array_compact(scopes))) AS scopes"
-    return entries.selectExpr("location_id", "region", scopes).where("size(scopes) > 0")
+    return entries.selectExpr("location_id", *_WHEREABOUTS, scopes).where("size(scopes) > 0")
 
 
 def certified_sites(bronze: DataFrame, runs: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def best_alternatives(
     """
     preference = f"{preference}, alternative_location_id"
     blocked = standing.where("eligibility = 'blocked'")
-    demands = lookup(blocked, profiles.drop("region"), "location_id", "inner").selectExpr(
+    demands = lookup(blocked, profiles.drop(*_WHEREABOUTS), "location_id", "inner").selectExpr(
         "client_id", "location_id", "scopes", "grace_months", "explode(array_distinct(regions)) AS region"
     )
     long_need, long_offer = (f"size({name}) > {MAX_INDEXED_SCOPES}" for name in ("scopes", "offered"))
@@ -106,10 +107,30 @@ def best_alternatives(
     usable = union_all(*pairs).where("months_clear >= grace_months")
     scored = usable.withColumn("shared_scopes", F.expr("size(array_intersect(scopes, offered))"))
     per_need = top_per_key(scored, need, order, count, "_rank").drop("_rank")
-    offers = lookup(demands, per_need, need, "inner")
+    offers = lookup(demands, per_need, need, "inner").drop("region")
     return top_per_key(offers, ["client_id", "location_id"], order, count, "alternative_rank")
 
 
+def side_by_side(ranked: DataFrame, profiles: DataFrame, scores: DataFrame) -> DataFrame:
+    """Set each recommendation beside the blocked site: scope, whereabouts and compliance score."""
+    blocked = scores.selectExpr("location_id", "score AS blocked_score")
+    offered = profiles.join(scores, "location_id").selectExpr(
+        "location_id AS alternative_location_id", *_WHEREABOUTS, "score AS alternative_score"
+    )
+    compared = lookup(lookup(ranked, blocked, "location_id"), offered, "alternative_location_id")
+    return compared.selectExpr(
+        "client_id",
+        "location_id",
+        "alternative_rank",
+        "alternative_location_id",
+        *_WHEREABOUTS,
+        "array_intersect(scopes, offered) AS covered_scopes",
+        "array_except(scopes, offered) AS missing_scopes",
+        "blocked_score",
+        "alternative_score",
+    )
+
+
 def _by_subset(needs: DataFrame, candidates: DataFrame, preference: str, count: int) -> DataFrame:
     def per_subset(rows: DataFrame, scopes: str) -> DataFrame:
         subsets = f"""transform(sequence(1, shiftleft(1, size({scopes})) - 1),

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitewatch.session import shuffle_partitions
+from sitewatch.session import broadcast_limit, scanned_bytes, shuffle_partitions
 
 Keys = str | Sequence[str]
 
@@ -102,10 +102,9 @@ def as_of_join(
 
 
 def broadcast_if_small(rows: DataFrame, bound: DataFrame) -> DataFrame:
-    """Broadcast ``rows`` if ``bound``, which has at least as many, is under the session's limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = int(str(bound._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(rows) if size <= limit else rows
+    """Broadcast ``rows`` only if ``bound``, a stored table with at least as many, is small."""
+    is_small = scanned_bytes(bound) <= broadcast_limit(rows.sparkSession)
+    return F.broadcast(rows) if is_small else rows
 
 
 def _all_present(keys: Keys) -> str:

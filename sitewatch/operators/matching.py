@@ -1,23 +1,39 @@
 """Link sites to the registry: by location id first, then by similar name within the country."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewatch import schemas
 from sitewatch.functions.text import plain_words
 from sitewatch.operators.joins import lookup, union_all
-from sitewatch.operators.ranking import first_per_key, top_per_key
+from sitewatch.operators.ranking import first_per_key
 from sitewatch.operators.similarity_join import similar_names
 from sitewatch.session import materialize
 
-MATCH_THRESHOLD = 85
-
 FACILITY = ("location_id", "facility_name", "facility_country")
 
 # The approximate search cuts names into fragments of these lengths.
 FRAGMENT_LENGTHS = (4, 8, 16)
 
 
+@dataclass(frozen=True)
+class MatchRules:
+    """The least score of a match by name, and how to search for it.
+
+    The exact search does some work for every two names of a country. The ``approximate`` one
+    compares only names that share a rare fragment, and is meant for countries of millions of names.
+    It finds nearly all matches from a score of 90 up, but fewer of the weak ones.
+    """
+
+    threshold: float = 85
+    approximate: bool = False
+
+
+STANDARD_RULES = MatchRules()
+
+
 def registry_by_location(registry: DataFrame) -> DataFrame:
     """Per location id, the lowest registry id that claims it and how many rows do."""
     claims = registry.where("location_id IS NOT NULL").groupBy("location_id")
@@ -38,18 +54,12 @@ def exact_matches(sites: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def match_sites(
-    sites: DataFrame,
-    registry: DataFrame,
-    threshold: float = MATCH_THRESHOLD,
-    approximate: bool = False,
+    sites: DataFrame, registry: DataFrame, rules: MatchRules = STANDARD_RULES
 ) -> DataFrame:
     """Set each site's ``registry_site_id``, ``match_confidence`` and ``match_score``.
 
     A site whose location id the registry lacks takes the best-scoring name of its country, ties
     going to the lowest id. Many sites may share one entry. Each distinct name is searched once.
-
-    The search is exact unless ``approximate``, which compares only names that share a rare
-    fragment. That grows about linearly with a country, but finds few of the weak matches.
     """
     linked = materialize(with_registry_id(sites.drop(*schemas.MATCH), registry))
     unlinked = linked.where("registry_site_id IS NULL")
@@ -58,11 +68,11 @@ def match_sites(
         F.expr("min(registry_site_id) AS entry_id")
     )
     block = ["country"]
-    if approximate:
+    if rules.approximate:
         probes, entries = _by_rare_fragments(probes, entries)
         block.append("bucket")
 
-    found = similar_names(probes, entries, block, threshold, best=1)
+    found = similar_names(probes, entries, block, rules.threshold, best=1)
     best = first_per_key(found, ["country", "name"], "score DESC, entry_id")
     by_name = best.selectExpr("country", "name AS site_name", "entry_id", "score")
     match = {
@@ -113,13 +123,13 @@ def _by_rare_fragments(probes: DataFrame, entries: DataFrame) -> tuple[DataFrame
 
 
 def match_facilities(
-    records: DataFrame, registry: DataFrame, threshold: float = MATCH_THRESHOLD
+    records: DataFrame, registry: DataFrame, rules: MatchRules = STANDARD_RULES
 ) -> DataFrame:
     """Match each facility of the audit feed, as spelled there, and count its ``records``."""
     named = records.where("facility_name IS NOT NULL AND facility_country IS NOT NULL")
     facilities = named.groupBy(*FACILITY).agg(F.expr("count(DISTINCT record_id) AS records"))
     as_site = {"facility_name": "site_name", "facility_country": "country"}
-    matched = match_sites(facilities.withColumnsRenamed(as_site), registry, threshold)
+    matched = match_sites(facilities.withColumnsRenamed(as_site), registry, rules)
     return matched.withColumnsRenamed({site: facility for facility, site in as_site.items()})
 
 

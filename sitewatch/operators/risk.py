@@ -34,8 +34,11 @@ class ScoreWeights:
     high_below: float = 45
 
 
+STANDARD_WEIGHTS = ScoreWeights()
+
+
 def score_sites(
-    status: DataFrame, today: date | None, weights: ScoreWeights = ScoreWeights()
+    status: DataFrame, today: date | None, weights: ScoreWeights = STANDARD_WEIGHTS
 ) -> DataFrame:
     """Rate each site from 0 to 100. The regulator publishes no severity, so this stands in for it."""
     penalty = f"""

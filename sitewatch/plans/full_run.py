@@ -14,6 +14,7 @@ from sitewatch.plans import bronze, gold, ingest, silver
 from sitewatch.plans.warehouse import Warehouse
 from sitewatch.session import in_parallel, materialize
 from sitewatch.sources.specs import SourceSpec
+from sitewatch.sources.workbooks import ALL_FORMATS
 
 
 def run_export(
@@ -34,13 +35,17 @@ def run_export(
 
 
 def run_files(
-    warehouse: Warehouse, files: DataFrame, specs: Sequence[SourceSpec], accepted_types: DataFrame
+    warehouse: Warehouse,
+    files: DataFrame,
+    specs: Sequence[SourceSpec],
+    accepted_types: DataFrame,
+    formats: Sequence[str] = ALL_FORMATS,
 ) -> None:
     """Run the files of a landing folder, whose runs are already in the run log, in one go."""
     batch_ids, _ = in_parallel(
         warehouse.spark,
         lambda: batches_in(files),
-        lambda: ingest.ingest_files(warehouse, files, specs),
+        lambda: ingest.ingest_files(warehouse, files, specs, formats),
     )
     _continue_from_raw(warehouse, batch_ids, accepted_types)
 
@@ -81,7 +86,7 @@ def publish_all_providers(warehouse: Warehouse) -> None:
     audits, registry = warehouse.audit_bronze.read(), warehouse.registry.read()
     facilities, *_ = in_parallel(
         warehouse.spark,
-        lambda: materialize(match_facilities(audits, registry)),
+        lambda: materialize(match_facilities(audits, registry, warehouse.match_rules)),
         lambda: _rebuild_matched_sites(warehouse),
         lambda: silver.rebuild_provider_documents(warehouse),
     )

@@ -14,7 +14,7 @@ from sitewatch.sources import exports
 from sitewatch.sources.inputs import read_accepted_types
 from sitewatch.sources.landing import read_files
 from sitewatch.sources.specs import SourceSpec
-from sitewatch.sources.workbooks import XLS, XLSX
+from sitewatch.sources.workbooks import ALL_FORMATS
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +27,7 @@ def ingest_export(
     batch_id: str | None = None,
     run_ts: datetime | None = None,
     is_full_snapshot: bool = False,
-    formats: Sequence[str] = (XLSX, XLS),
+    formats: Sequence[str] = ALL_FORMATS,
 ) -> str:
     """Load a file, or a folder of files, as one run of a source, and return its batch id.
 
@@ -59,7 +59,7 @@ def ingest_files(
     warehouse: Warehouse,
     files: DataFrame,
     specs: Sequence[SourceSpec],
-    formats: Sequence[str] = (XLSX,),
+    formats: Sequence[str] = ALL_FORMATS,
     search_header: bool = True,
 ) -> dict[str, int]:
     """Append the files' rows to raw, and return how many files ended in each status.
@@ -95,7 +95,7 @@ def ingest_by_pattern(
     warehouse: Warehouse,
     files: DataFrame,
     specs: Sequence[SourceSpec],
-    formats: Sequence[str] = (XLSX,),
+    formats: Sequence[str] = ALL_FORMATS,
 ) -> dict[str, int]:
     """Load files from configuration alone: the name picks the spec, which fixes the header row."""
     assigned = exports.assign_sources(files, specs)

@@ -29,12 +29,10 @@ def rebuild_provider_documents(warehouse: Warehouse) -> None:
     warehouse.provider_documents.replace(versions.documents_of_all_providers(bronze, audits))
 
 
-def run_matching(
-    warehouse: Warehouse, threshold: float = matching.MATCH_THRESHOLD, approximate: bool = False
-) -> dict[str, int]:
+def run_matching(warehouse: Warehouse) -> dict[str, int]:
     """Match all stored sites afresh, and return how many are exact, fuzzy and unmatched."""
     sites, registry = warehouse.sites.read(), warehouse.registry.read()
-    matched = matching.match_sites(sites, registry, threshold, approximate)
+    matched = matching.match_sites(sites, registry, warehouse.match_rules)
     warehouse.sites.replace(_curated(warehouse, matched))
     counts = matching.count_matches(warehouse.sites.read()).first().asDict()
     logger.info("Matched the sites: %s", counts)
@@ -83,8 +81,9 @@ def merge_and_match_sites(warehouse: Warehouse, new_bronze: DataFrame) -> DataFr
     has changed.
     """
     merged = materialize(versions.merged_sites(warehouse.sites.read(), new_bronze))
-    rematched = matching.match_sites(merged.where("change_kind <> 'kept'"), warehouse.registry.read())
-    sites = materialize(_curated(warehouse, merged.where("change_kind = 'kept'").unionByName(rematched)))
+    kept, fresh = merged.where("change_kind = 'kept'"), merged.where("change_kind <> 'kept'")
+    matched = matching.match_sites(fresh, warehouse.registry.read(), warehouse.match_rules)
+    sites = materialize(_curated(warehouse, kept.unionByName(matched)))
     warehouse.sites.replace(sites)
     return sites
 

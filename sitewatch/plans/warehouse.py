@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sitewatch import schemas
+from sitewatch.operators.matching import STANDARD_RULES, MatchRules
 from sitewatch.sources.tables import Table
 
 _BATCH = "ingestion_batch_id"
@@ -14,12 +15,20 @@ _ROW = schemas.ROW_KEY
 class Warehouse:
     """All stored tables under one root folder. A table comes into being with its first write.
 
-    A keyword argument attaches rows that are kept elsewhere to the table of that name, without
-    copying them: a registry that another team owns, or the raw history of an earlier system.
+    Every job that matches names follows ``match_rules``. Any other keyword argument attaches rows
+    that are kept elsewhere to the table of that name, without copying them: a registry that another
+    team owns, or the raw history of an earlier system.
     """
 
-    def __init__(self, spark: SparkSession, root: str, **attached: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        match_rules: MatchRules = STANDARD_RULES,
+        **attached: DataFrame,
+    ):
         self.spark = spark
+        self.match_rules = match_rules
         self.root = str(root).rstrip("/")
 
         def table(path: str, schema: schemas.Schema, *key: str, by: str | None = None) -> Table:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitewatch.models.supplier_ranking import rank_alternatives
 from sitewatch.operators import alternatives, notifications, suppliers
+from sitewatch.operators.risk import score_sites
 from sitewatch.plans.monitoring import queue_notifications
 from sitewatch.queries.layers import Layers
 from sitewatch.session import in_parallel, materialize
@@ -50,23 +51,23 @@ def client_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def supplier_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each client of a blocked site, five compliant suppliers of like scope that it can reach."""
-    ranked = alternatives.best_alternatives(*_market(Layers(spark, data_dir)))
-    return ranked.select(*alternatives.RECOMMENDATION)
+    """For each client of a blocked site, five compliant suppliers of like scope within reach."""
+    _, *market = Layers(spark, data_dir).market
+    return alternatives.best_alternatives(*market).select(*alternatives.RECOMMENDATION)
 
 
-def supplier_ranking_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same recommendations, ranked by a model of which suppliers stay compliant."""
+def alternative_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recommended supplier beside the blocked one: scopes, place and compliance score."""
     data = Layers(spark, data_dir)
-    features, market = in_parallel(spark, lambda: materialize(data.risk_features), lambda: _market(data))
-    return rank_alternatives(data.warehouse(), features, *market)
+    status, standing, profiles, candidates = data.market
+    ranked = alternatives.best_alternatives(standing, profiles, candidates)
+    return alternatives.side_by_side(ranked, profiles, score_sites(status, data.today))
 
 
-def _market(data: Layers) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The clients' standing with their suppliers, the sites' profiles, and the candidates."""
-    certified = alternatives.certified_sites(data.bronze, data.runs)
-    status, certified, profiles = data.computed(
-        data.status, certified, alternatives.site_profiles(data.registry)
+def supplier_ranking_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations ranked by a model, learned from history, of who stays compliant."""
+    data = Layers(spark, data_dir)
+    features, (_, *market) = in_parallel(
+        spark, lambda: materialize(data.risk_features), lambda: data.market
     )
-    candidates = alternatives.candidate_sites(status, certified, profiles, data.today)
-    return data.standing(status), profiles, candidates
+    return rank_alternatives(data.warehouse(), features, *market)

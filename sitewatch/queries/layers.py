@@ -2,12 +2,14 @@
 
 from datetime import date
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from sitewatch import schemas
 from sitewatch.operators import (
     alerts,
+    alternatives,
     curation,
     lifecycle,
     matching,
@@ -24,6 +26,15 @@ from sitewatch.sources.landing import read_landing, write_landing
 from sitewatch.sources.specs import SourceSpec, specs_from_table
 
 
+class Market(NamedTuple):
+    """What recommendations are drawn from."""
+
+    status: DataFrame
+    standing: DataFrame
+    profiles: DataFrame
+    candidates: DataFrame
+
+
 class Layers(Inputs):
     """The inputs and what follows from them. Layers are plans, so unused columns are never read."""
 
@@ -107,6 +118,16 @@ class Layers(Inputs):
         layers = self.computed(risk.sites_per_run(self.bronze), self.episodes)
         return risk.risk_features(*layers, self.today)
 
+    @cached_property
+    def market(self) -> Market:
+        status, certified, profiles = self.computed(
+            self.status,
+            alternatives.certified_sites(self.bronze, self.runs),
+            alternatives.site_profiles(self.registry),
+        )
+        candidates = alternatives.candidate_sites(status, certified, profiles, self.today)
+        return Market(status, self.standing(status), profiles, candidates)
+
     def standing(self, status: DataFrame) -> DataFrame:
         """Each client's suppliers as of today, given the sites' status."""
         return suppliers.supplier_standing(status, self.client_sites, self.client_accounts, self.today)

@@ -29,7 +29,8 @@ def site_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_matching_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match against a very large registry by comparing only names that share a rare fragment."""
     data = Layers(spark, data_dir)
-    return matching.match_sites(data.site_names, data.registry, approximate=True)
+    rules = matching.MatchRules(approximate=True)
+    return matching.match_sites(data.site_names, data.registry, rules)
 
 
 def incremental_site_matching(spark: SparkSession, data_dir: str) -> DataFrame:

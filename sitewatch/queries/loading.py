@@ -24,14 +24,14 @@ def legacy_workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's real format, its header row, and how many rows load or why none do."""
     data = Layers(spark, data_dir)
-    opened = exports.open_exports(spread_files(data.export_files), data.specs)
+    opened = exports.open_exports(spread_files(data.export_files), data.specs, [XLSX])
     return exports.load_report(opened).select(*schemas.LOAD_REPORT)
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's missing headers as errors, and its unexpected headers as warnings."""
     data = Layers(spark, data_dir)
-    opened = exports.open_exports(spread_files(data.export_files), data.specs)
+    opened = exports.open_exports(spread_files(data.export_files), data.specs, [XLSX])
     return exports.header_drift(opened).select(*schemas.SCHEMA_DRIFT)
 
 
@@ -39,7 +39,7 @@ def ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting xlsx exports into the raw table, with canonical columns and lineage."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse()
-    ingest.ingest_files(warehouse, data.landed_files(), data.specs)
+    ingest.ingest_files(warehouse, data.landed_files(), data.specs, [XLSX])
     return warehouse.raw.read()
 
 
@@ -47,7 +47,7 @@ def ingest_all_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting exports into the raw table, those in the old binary format included."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse()
-    ingest.ingest_files(warehouse, data.landed_files(), data.specs, formats=(XLSX, XLS))
+    ingest.ingest_files(warehouse, data.landed_files(), data.specs)
     return warehouse.raw.read()
 
 
@@ -55,7 +55,7 @@ def configured_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every source from its configuration alone: file pattern, header row and mapping."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse()
-    ingest.ingest_by_pattern(warehouse, data.landed_files(), data.specs)
+    ingest.ingest_by_pattern(warehouse, data.landed_files(), data.specs, [XLSX])
     return warehouse.raw.read()
 
 

@@ -29,6 +29,13 @@ def alert_status_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.alerts.read().select(*schemas.ALERTS)
 
 
+def alert_dispatch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that have not reached anyone yet, with their attempts and days of waiting."""
+    data = Layers(spark, data_dir)
+    delivered = alerts.with_outcomes(data.alerts, alerts.delivery_outcomes(data.receipts))
+    return alerts.undelivered(delivered, data.today)
+
+
 def alerts_needing_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts whose site is unmatched or matched only by name."""
     data = Layers(spark, data_dir)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitewatch import schemas
 from sitewatch.operators import compliance
+from sitewatch.operators.curation import apply_verdicts
 from sitewatch.operators.joins import union_all
 from sitewatch.operators.matching import with_site_match
 from sitewatch.operators.runs import batches_in_order, delivered_runs
@@ -11,6 +12,8 @@ from sitewatch.plans import bronze, gold, maintenance
 from sitewatch.plans.full_run import publish_all_providers, resume, run_files
 from sitewatch.plans.warehouse import Warehouse
 from sitewatch.queries.layers import Layers
+from sitewatch.session import materialize
+from sitewatch.sources.workbooks import XLSX
 
 _RUN_TABLES = ("bronze", "rejected", "sites", "documents", "compliance", "alerts")
 
@@ -36,6 +39,14 @@ def _with_silver(data: Layers) -> Warehouse:
     )
 
 
+def site_compliance_curated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registry site with its documents, once the curators have corrected the matches."""
+    data = Layers(spark, data_dir)
+    sites, documents, verdicts = data.matches_and(data.documents, data.verdicts)
+    corrected = materialize(apply_verdicts(sites, verdicts))
+    return compliance.site_compliance(data.registry, corrected, documents)
+
+
 def multi_source_site_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each provider on its own, then publish one compliance picture across all of them."""
     data = Layers(spark, data_dir)
@@ -66,7 +77,7 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the waiting files through every layer, on top of the raw history, and publish."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(raw=data.raw, runs=data.runs, registry=data.registry)
-    run_files(warehouse, data.landed_files(), data.specs, data.accepted_types)
+    run_files(warehouse, data.landed_files(), data.specs, data.accepted_types, [XLSX])
     return warehouse.compliance.read()
 
 

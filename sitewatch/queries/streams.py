@@ -8,6 +8,7 @@ from sitewatch import schemas
 from sitewatch.operators.joins import lookup
 from sitewatch.plans.gold import append_alerts
 from sitewatch.queries.layers import Layers
+from sitewatch.sources.workbooks import XLSX
 from sitewatch.streaming import jobs
 from sitewatch.streaming.backfill import backfill_files, backfill_rows, by_hash, by_runs
 
@@ -16,7 +17,7 @@ def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a landing folder and load each arriving workbook into raw exactly once."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse()
-    stream = partial(jobs.ingest_workbooks, specs=data.specs)
+    stream = partial(jobs.ingest_workbooks, specs=data.specs, formats=[XLSX])
     backfill_files(warehouse, stream, by_hash(data.export_files, "source_file"))
     return warehouse.raw.read()
 

@@ -21,6 +21,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -43,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _folder_lock:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors share")
             folder = _temporary_folder()
         if context.getCheckpointDir() is None:
@@ -74,6 +75,17 @@ def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataF
     return stored, stored.where(condition).count()
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` are computed from, by Spark's statistics and without a job."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The number of bytes up to which the session allows a broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks the session wants behind a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sitewatch.functions.text import header_key, matches_pattern, strip_space
 from sitewatch.schemas import EXPORT_FIELDS
 from sitewatch.sources.specs import SourceSpec
-from sitewatch.sources.workbooks import XLSX, decode_workbooks, detect_format
+from sitewatch.sources.workbooks import ALL_FORMATS, decode_workbooks, detect_format
 
 HEADER_SEARCH_ROWS = 20
 
@@ -33,7 +33,7 @@ def assign_sources(files: DataFrame, specs: Sequence[SourceSpec]) -> DataFrame:
 def open_exports(
     files: DataFrame,
     specs: Sequence[SourceSpec],
-    formats: Sequence[str] = (XLSX,),
+    formats: Sequence[str] = ALL_FORMATS,
     search_header: bool = True,
 ) -> DataFrame:
     """Decode files under the spec of their source and give each a ``status``.

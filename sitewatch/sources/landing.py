@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from sitewatch.session import shuffle_partitions
 from sitewatch.sources import filesystem
 
+# By default a stream ignores a new file whose time stamp is a week older than the newest one's.
+STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _EMPTY_NAME = "%00"
 
@@ -37,7 +40,7 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
 def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a landing folder as they arrive, except those in ``empty_landing_files``."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    return _with_lineage(_scanned_files(reader.load(folder, recursiveFileLookup=True)))
+    return _with_lineage(_scanned_files(reader.load(folder, **STREAM_OPTIONS)))
 
 
 def empty_landing_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,35 @@
 """Load settings per feed. A new feed needs a new spec and no new code."""
 
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import yaml
 from pyspark.sql import DataFrame, SparkSession
 
 from sitewatch.schemas import EXPORT_FIELDS
 
+# The cell texts that spreadsheet readers commonly take to mean no value.
+USUAL_MISSING_TOKENS = (
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "N/A",
+    "NA",
+    "NULL",
+    "NaN",
+    "None",
+    "n/a",
+    "nan",
+    "null",
+)
+
 
 @dataclass(frozen=True)
 class SourceSpec:
@@ -20,7 +43,7 @@ class SourceSpec:
     file_pattern: str
     header_row: int
     headers: dict[str, str | None]
-    missing_tokens: list[str] = field(default_factory=list)
+    missing_tokens: Sequence[str] = USUAL_MISSING_TOKENS
 
     def __post_init__(self):
         unknown = sorted(set(self.headers) - set(EXPORT_FIELDS))

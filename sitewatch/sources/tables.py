@@ -5,8 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from sitewatch.schemas import Schema, ddl
+from sitewatch.session import scanned_bytes
 from sitewatch.sources import filesystem
 
+# A write from less input than this is shuffled into few files. A larger one is written in place.
+SMALL_WRITE_BYTES = 1 << 30
+
 
 def next_version(spark: SparkSession, path: str) -> str:
     """The numbered folder under ``path`` that follows all those begun so far, finished or not."""
@@ -79,8 +83,7 @@ class Table:
 
     def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
         rows = rows.selectExpr(*self.schema)
-        if self.partition_by:
-            # Gathers small partitions into few files and splits a large one over many tasks.
+        if self.partition_by and scanned_bytes(rows) < SMALL_WRITE_BYTES:
             rows = rows.hint("rebalance", self.partition_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, mode=mode, partitionBy=self.partition_by)

@@ -13,6 +13,7 @@ from sitewatch.sources.xls import xls_cells
 from sitewatch.sources.xlsx import xlsx_cells
 
 XLSX, XLS = "xlsx", "xls"
+ALL_FORMATS = (XLSX, XLS)
 
 # The bytes that a file of each format starts with.
 SIGNATURES = {XLSX: b"PK", XLS: bytes.fromhex("D0CF11E0A1B11AE1")}

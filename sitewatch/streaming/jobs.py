@@ -24,9 +24,9 @@ from sitewatch.operators.versions import merged_sites
 from sitewatch.plans import bronze, gold, ingest, monitoring, silver
 from sitewatch.plans.warehouse import Warehouse
 from sitewatch.session import in_parallel, materialize
-from sitewatch.sources.landing import empty_landing_files, stream_landing
+from sitewatch.sources.landing import STREAM_OPTIONS, empty_landing_files, stream_landing
 from sitewatch.sources.specs import SourceSpec
-from sitewatch.sources.workbooks import XLSX
+from sitewatch.sources.workbooks import ALL_FORMATS
 
 # All that the document-level streams need. A micro-batch is not pruned once it is handed over.
 _DOCUMENT_FIELDS = (
@@ -46,7 +46,7 @@ def ingest_workbooks(
     landing: str,
     specs: Sequence[SourceSpec],
     interval: str | None = None,
-    formats: Sequence[str] = (XLSX,),
+    formats: Sequence[str] = ALL_FORMATS,
 ) -> StreamingQuery:
     """Load each arriving workbook into raw, and report those that cannot be loaded."""
 
@@ -157,7 +157,7 @@ def _raw_rows(warehouse: Warehouse, landing: str) -> DataFrame:
 
 def _arriving(warehouse: Warehouse, landing: str, schema: schemas.Schema) -> DataFrame:
     reader = warehouse.spark.readStream.schema(schemas.ddl(schema))
-    return reader.parquet(landing, recursiveFileLookup=True)
+    return reader.options(**STREAM_OPTIONS).parquet(landing)
 
 
 def _start(

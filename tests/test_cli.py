@@ -62,7 +62,7 @@ def test_two_exports_from_first_load_to_resolution(spark, tmp_path, command, cap
     assert command("check", "--batch-id", "run_20250106_120000") == 0
     assert command("check") == 1
 
-    assert command("match", "--threshold", "99") == 0
+    assert command("--match-threshold", "99", "match") == 0
     assert "'unmatched_sites': 1" in capsys.readouterr().out
 
 

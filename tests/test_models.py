@@ -82,7 +82,7 @@ def test_learned_ranking_offers_only_eligible_suppliers_best_first(request, spar
 
 
 def test_the_subset_index_loses_no_candidate_under_a_learned_order(tangle, tangle_sql):
-    standing, profiles, candidates = clients._market(tangle)
+    _, standing, profiles, candidates = tangle.market
     rated = candidates.withColumn("trust", F.expr("pmod(hash(alternative_location_id), 7) + 1"))
     trust = dict(rated.select("alternative_location_id", "trust").collect())
     options = defaultdict(list)

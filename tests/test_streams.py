@@ -1,5 +1,7 @@
 """A stream that dies in the middle of a delivery loses and doubles nothing when it resumes."""
 
+import os
+
 import pytest
 
 from sitewatch.plans import gold
@@ -36,6 +38,17 @@ def test_validation_with_runs_split_over_deliveries(target, interrupted, tangle,
     assert_rows(target.rejected.read(), tangle_sql["bronze_quarantine"])
 
 
+def test_a_delivery_counts_however_old_its_files_are(target, tmp_path, tangle, tangle_sql):
+    recent, late = by_hash(tangle.raw, "row_ord", 2)
+    recent.write.parquet(str(tmp_path / "recent"))
+    jobs.merge_documents(target, str(tmp_path)).awaitTermination()
+    late.write.parquet(str(tmp_path / "late"))
+    for file in (tmp_path / "late").iterdir():
+        os.utime(file, (1e9, 1e9))
+    jobs.merge_documents(target, str(tmp_path)).awaitTermination()
+    assert_rows(target.documents.read(), tangle_sql["silver_documents"])
+
+
 def test_monitor_keeps_every_table_equal_to_its_batch_job(target, interrupted, tangle, tangle_sql):
     interrupted(target, jobs.monitor_exports, by_runs(tangle.raw, tangle.runs, 2), target.compliance)
     assert_rows(target.raw.read(), tangle_sql["raw_exports"])
