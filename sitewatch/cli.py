@@ -45,7 +45,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     inputs = Inputs(spark or build_session(), args.inputs)
-    attached = {name: getattr(inputs, name) for name, table in _ATTACHED.items() if inputs.has(table)}
+    attached = {
+        name: getattr(inputs, name) for name, table in _ATTACHED.items() if inputs.has(table)
+    }
     rules = MatchRules(args.match_threshold, args.match_approximately)
     warehouse = Warehouse(inputs.spark, args.warehouse, rules, **attached)
     return args.command(warehouse, inputs, args) or 0
@@ -162,7 +164,9 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--file", required=True, help="an export, or a folder of them")
         job.add_argument("--batch-id", help="give the id of an earlier run to repeat it")
         job.add_argument("--at", type=datetime.fromisoformat, help="the run's time, if not now")
-        job.add_argument("--full-snapshot", action="store_true", help="it lists all that is in force")
+        job.add_argument(
+            "--full-snapshot", action="store_true", help="it lists all that is in force"
+        )
     for job in (run, load, watch):
         job.add_argument("--specs", help="YAML specs, in place of the source_specs table")
     for job in (run, publish):

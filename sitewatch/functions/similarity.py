@@ -66,7 +66,9 @@ def weighted_ratio(left: Sequence[str | None], right: Sequence[str | None]) -> n
         scores[pair] = by_words / 2 if shared else 0
         views = {as_written: (a, b)} if shared else {as_written: (a, b), by_words: in_order}
         for weight, texts in views.items():
-            sliding += [(pair, weight, x, y) for x, y in (texts, texts[::-1]) if 0 < len(x) <= len(y)]
+            sliding += [
+                (pair, weight, x, y) for x, y in (texts, texts[::-1]) if 0 < len(x) <= len(y)
+            ]
 
     for comparisons, measure in ((whole, _whole_ratio), (sliding, _best_stretch_ratio)):
         if comparisons:
@@ -123,7 +125,7 @@ def _positions(pattern: np.ndarray, text: np.ndarray) -> np.ndarray:
 
 
 def _advance(state: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """Read one more letter. The zero bits of the state count the common subsequence (Hyyrö 2004)."""
+    """Read one more letter. The state's zero bits count the common subsequence (Hyyrö 2004)."""
     hits = state & positions
     return (state + hits) | (state - hits)
 

@@ -52,7 +52,9 @@ def compare_places(pairs: DataFrame) -> DataFrame:
     )
 
 
-def predict_recent_pairs(warehouse: Warehouse, labelled: DataFrame, last_day: date | None) -> DataFrame:
+def predict_recent_pairs(
+    warehouse: Warehouse, labelled: DataFrame, last_day: date | None
+) -> DataFrame:
     """Train on the older verdicts, and predict those of the days up to ``last_day``, held out."""
     is_recent = F.datediff(F.lit(last_day), utc_day("decided_at")) < HELD_OUT_DAYS
     pairs = materialize(compare_places(labelled))

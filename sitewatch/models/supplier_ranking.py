@@ -16,7 +16,11 @@ from sitewatch.operators.risk import HORIZON_MONTHS
 from sitewatch.plans.warehouse import Warehouse
 
 STAYS_COMPLIANT = Classifier(
-    "stays_compliant", TRACK_RECORD, baseline="-total_ncr_count", categories=("country",), shrinkage=10
+    "stays_compliant",
+    TRACK_RECORD,
+    baseline="-total_ncr_count",
+    categories=("country",),
+    shrinkage=10,
 )
 
 
@@ -51,7 +55,11 @@ def rank_alternatives(
     )
     rated = STAYS_COMPLIANT.predict(model, described).select(*candidates.columns, "probability")
     ranked = best_alternatives(
-        standing, profiles, rated, preference="probability DESC", fit="shared_scopes * probability DESC"
+        standing,
+        profiles,
+        rated,
+        preference="probability DESC",
+        fit="shared_scopes * probability DESC",
     )
     return ranked.selectExpr(
         *RECOMMENDATION,

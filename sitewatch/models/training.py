@@ -64,7 +64,9 @@ class Classifier:
         """The rows with the ``probability`` of label 1."""
         return model.transform(self._with_numbers(rows)).select(*rows.columns, "probability")
 
-    def train(self, warehouse: Warehouse, examples: DataFrame, held_out: DataFrame) -> PipelineModel:
+    def train(
+        self, warehouse: Warehouse, examples: DataFrame, held_out: DataFrame
+    ) -> PipelineModel:
         """Fit a model, store it in the warehouse and add its held-out quality to the reports."""
         model, training_rows = self.fit(examples)
         path = next_version(warehouse.spark, f"{warehouse.root}/models/{self.name}")
@@ -72,13 +74,17 @@ class Classifier:
             warehouse.spark, lambda: model.save(path), lambda: self.assess(model, held_out)
         )
         report = {"model": self.name, "path": path, "training_rows": training_rows, **quality}
-        values = {name: F.lit(report[name]).cast(kind) for name, kind in schemas.MODEL_REPORTS.items()}
-        warehouse.model_reports.append(warehouse.spark.range(1, numPartitions=1).withColumns(values))
+        values = {
+            name: F.lit(report[name]).cast(kind) for name, kind in schemas.MODEL_REPORTS.items()
+        }
+        warehouse.model_reports.append(
+            warehouse.spark.range(1, numPartitions=1).withColumns(values)
+        )
         logger.info("Trained a model: %s", report)
         return model
 
     def assess(self, model: PipelineModel, held_out: DataFrame) -> dict[str, float | None]:
-        """The area under the ROC curve of the model and of the baseline, where both labels occur."""
+        """The model's and the baseline's area under the ROC curve, where both labels occur."""
         scored = materialize(
             self.predict(model, held_out).selectExpr(
                 "label", "probability", f"double({self.baseline}) AS baseline"

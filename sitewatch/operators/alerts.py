@@ -85,7 +85,7 @@ def with_outcomes(alerts: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def undelivered(alerts: DataFrame, today: date | None) -> DataFrame:
-    """The alerts still to be dispatched, never tried or last failed, and how long they have waited."""
+    """The alerts that were never tried or last failed, and how long they have waited."""
     waiting = F.datediff(F.expr(date_literal(today)), utc_day("detected_at"))
     return alerts.where("notification_status <> 'sent'").select(
         *_ABOUT, "notification_status", "attempts", waiting.alias("days_waiting")
@@ -95,7 +95,9 @@ def undelivered(alerts: DataFrame, today: date | None) -> DataFrame:
 def revised_since_alert(alerts: DataFrame, documents: DataFrame) -> DataFrame:
     """The alerted documents whose update date is no longer the one they were alerted with."""
     alerted = alerts.selectExpr(_ID, "detected_at", "last_updated_date AS alerted_updated_date")
-    current = documents.select(_ID, "last_updated_date", "document_type", "location_id", "issue_date")
+    current = documents.select(
+        _ID, "last_updated_date", "document_type", "location_id", "issue_date"
+    )
     return alerted.join(current, _ID).where("NOT alerted_updated_date <=> last_updated_date")
 
 

@@ -36,7 +36,9 @@ _WHEREABOUTS = ("canonical_name", "city", "country", "region")
 
 def site_profiles(registry: DataFrame) -> DataFrame:
     """Per location id, the name, place and sorted, distinct scopes of its lowest registry entry."""
-    entries = first_per_key(registry.where("location_id IS NOT NULL"), "location_id", "registry_site_id")
+    entries = first_per_key(
+        registry.where("location_id IS NOT NULL"), "location_id", "registry_site_id"
+    )
     scopes = "sort_array(array_distinct(array_compact(scopes))) AS scopes"
     return entries.selectExpr("location_id", *_WHEREABOUTS, scopes).where("size(scopes) > 0")
 
@@ -88,9 +90,15 @@ def best_alternatives(
     preference = f"{preference}, alternative_location_id"
     blocked = standing.where("eligibility = 'blocked'")
     demands = lookup(blocked, profiles.drop(*_WHEREABOUTS), "location_id", "inner").selectExpr(
-        "client_id", "location_id", "scopes", "grace_months", "explode(array_distinct(regions)) AS region"
+        "client_id",
+        "location_id",
+        "scopes",
+        "grace_months",
+        "explode(array_distinct(regions)) AS region",
+    )
+    long_need, long_offer = (
+        f"size({name}) > {MAX_INDEXED_SCOPES}" for name in ("scopes", "offered")
     )
-    long_need, long_offer = (f"size({name}) > {MAX_INDEXED_SCOPES}" for name in ("scopes", "offered"))
     demands, long_needs = materialize_counted(demands, long_need)
     candidates, long_offers = materialize_counted(candidates, long_offer)
 

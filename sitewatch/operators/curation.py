@@ -88,11 +88,16 @@ def review_candidates(
         )
     )
     entries = registry.selectExpr(
-        "country", "canonical_name AS name", "canonical_address AS address", "registry_site_id AS entry_id"
+        "country",
+        "canonical_name AS name",
+        "canonical_address AS address",
+        "registry_site_id AS entry_id",
     )
     # Identical entries rank by id alone, so only the first few of them can be among the best.
     entries = top_per_key(entries, sought, "entry_id", count, "_copy").drop("_copy")
-    found = similar_names(waiting.select(*sought).distinct(), entries, ["country"], threshold, count)
+    found = similar_names(
+        waiting.select(*sought).distinct(), entries, ["country"], threshold, count
+    )
     best = top_per_key(found, sought, "score DESC, distance NULLS LAST, entry_id", count, "rank")
     return lookup(waiting, best, sought, match_nulls=True).selectExpr(
         "location_id",
@@ -112,7 +117,9 @@ def apply_verdicts(sites: DataFrame, decided: DataFrame) -> DataFrame:
             for decision, name in (("merge", "merged_id"), ("link", "related_site_id"))
         )
     )
-    refusals = decided.where("decision IN ('link', 'separate')").selectExpr(*PAIR, "true AS refused")
+    refusals = decided.where("decision IN ('link', 'separate')").selectExpr(
+        *PAIR, "true AS refused"
+    )
     judged = lookup(lookup(sites.drop("related_site_id"), per_site, "location_id"), refusals, PAIR)
     corrected = {
         "registry_site_id": "coalesce(merged_id, if(refused, NULL, registry_site_id))",
@@ -142,7 +149,8 @@ def extended_registry(registry: DataFrame, sites: DataFrame, decided: DataFrame)
         "country",
         "'review' AS origin",
     )
-    return registry.selectExpr(*schemas.REGISTRY_ENTRY, "'registry' AS origin").unionByName(additions)
+    entries = registry.selectExpr(*schemas.REGISTRY_ENTRY, "'registry' AS origin")
+    return entries.unionByName(additions)
 
 
 def duplicate_entries(registry: DataFrame, threshold: float = 90) -> DataFrame:

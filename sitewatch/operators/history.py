@@ -19,7 +19,9 @@ def site_history(bronze: DataFrame) -> DataFrame:
 
     A site's rows are first reduced to one per date, so the windows are bounded by the calendar.
     """
-    daily = latest(bronze.where("last_updated_date IS NOT NULL"), ["location_id", "last_updated_date"])
+    daily = latest(
+        bronze.where("last_updated_date IS NOT NULL"), ["location_id", "last_updated_date"]
+    )
     attributes = f"struct({', '.join(schemas.SITE_ATTRIBUTES)})"
     by_date = "(PARTITION BY location_id ORDER BY last_updated_date)"
     starts = F.expr(f"NOT {attributes} <=> lag({attributes}) OVER {by_date}")
@@ -81,7 +83,8 @@ def snapshot_changes(raw: DataFrame, runs: DataFrame) -> DataFrame:
             "next_snapshot.ingestion_batch_id AS after",
             "listed_before",
             "listed_after",
-            f"if(fields IS NULL OR old_fields IS NULL, '', concat_ws(' ', {differing})) AS differing",
+            f"""if(fields IS NULL OR old_fields IS NULL, '', concat_ws(' ', {differing}))
+                AS differing""",
         )
     )
     on_arrival = """CASE WHEN NOT listed_before <=> before THEN 'added'
@@ -103,7 +106,7 @@ def snapshot_changes(raw: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def retained_rows(raw: DataFrame, runs: DataFrame, cutoff: date | None) -> DataFrame:
-    """The raw rows to keep: all but those of runs before ``cutoff`` that silver does not rest on."""
+    """The raw rows to keep. Of runs before ``cutoff``, only those that silver rests on stay."""
     bronze = valid_rows(raw, runs)
     winners = [latest(bronze, key).select(*schemas.ROW_KEY) for key in ("location_id", "doc_ref")]
     judged = retention_reasons(raw, runs, cutoff)

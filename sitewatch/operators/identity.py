@@ -1,4 +1,4 @@
-"""Which location ids and registry entries are one physical site, and which sites are one company."""
+"""Which ids and registry entries are one physical site, and which sites are one company."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +38,9 @@ def company_membership(
     owned = sites.where("organisation_id <> ''").selectExpr(_SITE, _OWNER)
     ties = _ties(sites, registry, decided.where("decision IN ('merge', 'link')")).union(owned)
     reports = documents.where(f"document_type = '{REPORT}'").groupBy("location_id").count()
-    members = sites.selectExpr("location_id", f"{_SITE} AS node").join(reports, "location_id", "left")
+    members = sites.selectExpr("location_id", f"{_SITE} AS node").join(
+        reports, "location_id", "left"
+    )
     members = _with_component(members, ties)
     groups = members.groupBy("component").agg(
         F.expr("min(location_id) AS group_id"),
@@ -57,4 +59,6 @@ def _ties(sites: DataFrame, registry: DataFrame, decided: DataFrame) -> DataFram
 
 def _with_component(members: DataFrame, ties: DataFrame) -> DataFrame:
     labelled = members.join(connected_components(ties), "node", "left")
-    return materialize(labelled.withColumn("component", F.coalesce("component", "node")).drop("node"))
+    return materialize(
+        labelled.withColumn("component", F.coalesce("component", "node")).drop("node")
+    )

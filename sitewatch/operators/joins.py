@@ -78,7 +78,9 @@ def fan_out(
             .repartition(shuffle_partitions(side.sparkSession), *tile)
         )
 
-    pairs = salted(left, "_row", "_column").join(salted(right, "_column", "_row").hint("merge"), tile)
+    pairs = salted(left, "_row", "_column").join(
+        salted(right, "_column", "_row").hint("merge"), tile
+    )
     return pairs.drop("_row", "_column")
 
 

@@ -91,7 +91,8 @@ def _sightings(raw: DataFrame, runs: DataFrame) -> DataFrame:
     best = first_per_key(
         rows, ["doc_ref", "ingestion_batch_id"], f"is_valid DESC, {VERSION_ORDER_WITHIN_RUN}"
     )
-    finding = f"if(document_type = '{schemas.REPORT}', struct(location_id, country, issue_date), NULL)"
+    is_report = f"document_type = '{schemas.REPORT}'"
+    finding = f"if({is_report}, struct(location_id, country, issue_date), NULL)"
     version = f"struct(last_updated_date, {RUN} AS run, {finding} AS finding)"
     return best.selectExpr("doc_ref", f"{RUN} AS run", f"if(is_valid, {version}, NULL) AS version")
 
@@ -100,7 +101,9 @@ def _with_detection(sightings: DataFrame) -> DataFrame:
     """Mark the valid sightings after which the document's current version is a report."""
     current = sightings.withColumn("current", F.expr(f"max(version) OVER {_SO_FAR}"))
     detects = "version IS NOT NULL AND current.finding IS NOT NULL"
-    return current.withColumn("detection", F.expr(f"if({detects}, struct(run, current.finding), NULL)"))
+    return current.withColumn(
+        "detection", F.expr(f"if({detects}, struct(run, current.finding), NULL)")
+    )
 
 
 def _stretches(sightings: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -228,7 +231,9 @@ def site_status(sites: DataFrame, episodes: DataFrame) -> DataFrame:
         sites.select("location_id")
         .join(record, "location_id", "left")
         .fillna(0, ["active_ncr_count", "total_ncr_count"])
-        .withColumn("current_status", F.expr("if(active_ncr_count > 0, 'non_compliant', 'compliant')"))
+        .withColumn(
+            "current_status", F.expr("if(active_ncr_count > 0, 'non_compliant', 'compliant')")
+        )
     )
 
 

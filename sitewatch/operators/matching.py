@@ -150,7 +150,10 @@ def link_documents(
     """Add the registry id to the documents of all providers, each by its own provider's matches."""
     is_audit = F.col("source") == audit_source
     by_facility = facilities.selectExpr(
-        "location_id", "facility_name AS site_name", "facility_country AS country", "registry_site_id"
+        "location_id",
+        "facility_name AS site_name",
+        "facility_country AS country",
+        "registry_site_id",
     )
     spelling = ["location_id", "site_name", "country"]
     return union_all(

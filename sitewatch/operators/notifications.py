@@ -16,7 +16,7 @@ _EVENT_KEY = ("source_document_id", "detected_in_batch_id")
 
 def supplier_relations(client_sites: DataFrame) -> DataFrame:
     """Each pair of a client and a site it buys from, once."""
-    return client_sites.where("location_id IS NOT NULL").select("client_id", "location_id").distinct()
+    return client_sites.select("client_id", "location_id").dropna().distinct()
 
 
 def notifications_for(events: DataFrame, client_sites: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -77,7 +77,9 @@ def indirect_alerts(episodes: DataFrame, links: DataFrame, client_sites: DataFra
     relations = supplier_relations(client_sites)
     buyers = relations.withColumnRenamed("location_id", downstream)
     direct = relations.selectExpr("client_id", f"location_id AS {upstream}", "true AS direct")
-    exposed = lookup(fan_out(materialize(affected), buyers, downstream), direct, ["client_id", upstream])
+    exposed = lookup(
+        fan_out(materialize(affected), buyers, downstream), direct, ["client_id", upstream]
+    )
     return fan_out(detections, materialize(exposed), upstream).selectExpr(
         *_EVENT_KEY,
         upstream,

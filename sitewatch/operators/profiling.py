@@ -54,7 +54,7 @@ def fill_profile(raw: DataFrame) -> DataFrame:
 
 
 def date_audit(raw: DataFrame) -> DataFrame:
-    """Per batch and date field, how many dates are missing, readable or unreadable, and their span."""
+    """Per batch and date field, the missing, readable and unreadable dates, and their span."""
     parsed = raw.withColumns({f"{name}_day": iso_day(name) for name in schemas.DATE_FIELDS})
     measures = {
         "null_rows": "count(*) - count({name})",
@@ -77,7 +77,7 @@ def _per_column(
 
 
 def distinct_profile(raw: DataFrame) -> DataFrame:
-    """Estimated distinct documents, sites and owners, per country and, by merging sketches, in all."""
+    """Estimated distinct documents, sites and owners per country and, by merging, in all."""
     counted = {"documents": "doc_ref", "sites": "location_id", "organisations": "organisation_id"}
     # The sketch would skip empty text, which is a value like any other here, hence the prefix.
     sketches = raw.groupBy("country").agg(
@@ -93,7 +93,9 @@ def distinct_profile(raw: DataFrame) -> DataFrame:
         *(f"hll_union_agg({name}, true) AS {name}" for name in counted),
     )
     return union_all(sketches.withColumn("grain", F.lit("country")), overall).selectExpr(
-        "grain", "country", "raw_rows", *(f"hll_sketch_estimate({name}) AS {name}" for name in counted)
+        "grain", "country", "raw_rows", *(
+            f"hll_sketch_estimate({name}) AS {name}" for name in counted
+        )
     )
 
 

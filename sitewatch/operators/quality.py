@@ -126,7 +126,8 @@ def standard_checks(batch_id: str | None) -> list[Check]:
 def last_loaded_batch(bronze: DataFrame) -> str | None:
     """The batch id of the latest run that has bronze rows."""
     latest = "max_by(ingestion_batch_id, struct(ingested_at, ingestion_batch_id))"
-    return bronze.select("ingested_at", "ingestion_batch_id").distinct().selectExpr(latest).first()[0]
+    loads = bronze.select("ingested_at", "ingestion_batch_id").distinct()
+    return loads.selectExpr(latest).first()[0]
 
 
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:

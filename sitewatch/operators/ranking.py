@@ -32,7 +32,8 @@ def number_in_order(rows: DataFrame, key: str, order: Sequence[str]) -> DataFram
     slices = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), key, *order)
     sliced = materialize(slices.withColumn("_slice", F.spark_partition_id()))
 
-    earlier = f"(PARTITION BY {key} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier = f"""(PARTITION BY {key} ORDER BY _slice
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     carried = (
         sliced.groupBy(key, "_slice")
         .agg(F.expr("count(*) AS _size"), F.expr(f"max({order[0]}) AS _last"))

@@ -40,7 +40,7 @@ STANDARD_WEIGHTS = ScoreWeights()
 def score_sites(
     status: DataFrame, today: date | None, weights: ScoreWeights = STANDARD_WEIGHTS
 ) -> DataFrame:
-    """Rate each site from 0 to 100. The regulator publishes no severity, so this stands in for it."""
+    """Rate each site from 0 to 100, in place of the severity that the regulator does not give."""
     penalty = f"""
         {weights.per_active_report}D * active_ncr_count
         + {weights.per_report}D * total_ncr_count
@@ -80,8 +80,9 @@ def country_detections(episodes: DataFrame, min_detections: int = GEO_MIN_DETECT
 
 
 def sites_per_run(bronze: DataFrame) -> DataFrame:
-    """What each run told about each site: its best row's date and country, and its last inspection."""
-    best_row = "struct(last_updated_date IS NULL, -unix_date(last_updated_date), source_file, row_ord)"
+    """Per site and run, its best row's update date and country, and its last inspection."""
+    newest_first = "last_updated_date IS NULL, -unix_date(last_updated_date)"
+    best_row = f"struct({newest_first}, source_file, row_ord)"
     return bronze.groupBy("location_id", "ingested_at", "ingestion_batch_id").agg(
         F.expr("max(last_updated_date) AS last_updated_date"),
         F.expr(f"min_by(country, {best_row}) AS country"),
@@ -95,7 +96,7 @@ def risk_features(
     today: date | None,
     months_back: Sequence[int] = MONTHS_BACK,
 ) -> DataFrame:
-    """Per cutoff and site then known, what earlier runs told about it and whether a report followed.
+    """Per cutoff and site then known, what earlier runs told of it and whether a report followed.
 
     The ``label`` covers the six months from the cutoff, and is null if they have not passed.
     """

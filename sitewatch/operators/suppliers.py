@@ -1,4 +1,4 @@
-"""The clients' view of their suppliers: who may be recommended, and who is exposed from upstream."""
+"""The clients' view of their suppliers: who may be recommended, and who is exposed upstream."""
 
 from datetime import date
 

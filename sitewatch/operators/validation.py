@@ -15,7 +15,7 @@ from sitewatch.operators.runs import with_run
 
 AUDIT_SOURCE = "audit"
 
-# Without these a row cannot be tied to a site or a document. Other failures only make it less useful.
+# Without these a row cannot be tied to a site or a document.
 IDENTIFYING_FIELDS = ("location_id", "doc_ref")
 
 

@@ -63,7 +63,9 @@ def latest_metadata(bronze: DataFrame) -> DataFrame:
     common = {*schemas.DOCUMENT, *_DOCUMENT_NAMES}
     own = [name for name in schemas.EXPORT_FIELDS if name not in common]
     return latest(bronze, "doc_ref").select(
-        "source", F.expr("doc_ref AS source_document_id"), json_object(*own).alias("source_metadata")
+        "source",
+        F.expr("doc_ref AS source_document_id"),
+        json_object(*own).alias("source_metadata"),
     )
 
 

@@ -62,7 +62,7 @@ def load_audit_records(warehouse: Warehouse, records: DataFrame) -> None:
 
 
 def take_since_high_water(warehouse: Warehouse, batch_ids: Batches = None) -> DataFrame:
-    """Store the marks of the given runs for later ones, and return their rows that are not stale."""
+    """Store the given runs' marks for later ones, and return their rows that are not stale."""
     rows = warehouse.bronze.read().where(in_batches(batch_ids))
     warehouse.run_marks.append(versions.run_marks(rows))
     return versions.since_high_water(rows, materialize(warehouse.run_marks.read()))

@@ -50,7 +50,9 @@ def run_files(
     _continue_from_raw(warehouse, batch_ids, accepted_types)
 
 
-def _continue_from_raw(warehouse: Warehouse, batch_ids: list[str], accepted_types: DataFrame) -> None:
+def _continue_from_raw(
+    warehouse: Warehouse, batch_ids: list[str], accepted_types: DataFrame
+) -> None:
     warehouse.accepted_types.replace(accepted_types)
     resume(warehouse, sorted({*batch_ids, *bronze.pending_runs(warehouse)}))
 

@@ -16,7 +16,9 @@ def publish_compliance(warehouse: Warehouse) -> None:
     table = compliance.site_compliance(
         warehouse.registry.read(), warehouse.sites.read(), warehouse.documents.read()
     )
-    warehouse.compliance.replace(compliance.once_per_listing(table, warehouse.accepted_types.read()))
+    warehouse.compliance.replace(
+        compliance.once_per_listing(table, warehouse.accepted_types.read())
+    )
 
 
 def publish_accepted_compliance(warehouse: Warehouse) -> None:
@@ -29,7 +31,9 @@ def publish_accepted_compliance(warehouse: Warehouse) -> None:
 def publish_provider_compliance(warehouse: Warehouse, facilities: DataFrame) -> None:
     """Replace the compliance table with the accepted documents of all providers."""
     documents, sites = warehouse.provider_documents.read(), warehouse.sites.read()
-    _publish_accepted(warehouse, matching.link_documents(documents, sites, facilities, AUDIT_SOURCE))
+    _publish_accepted(
+        warehouse, matching.link_documents(documents, sites, facilities, AUDIT_SOURCE)
+    )
 
 
 def _publish_accepted(warehouse: Warehouse, linked: DataFrame) -> None:
@@ -38,7 +42,7 @@ def _publish_accepted(warehouse: Warehouse, linked: DataFrame) -> None:
 
 
 def append_alerts(warehouse: Warehouse) -> None:
-    """Alert every report in the bronze history that has no alert yet. Stored alerts never change."""
+    """Alert every report in the bronze history that has no alert yet. Stored alerts stay."""
     warehouse.alerts.append(alerts.new_alerts(warehouse.bronze.read(), warehouse.alerts.read()))
 
 

@@ -87,7 +87,9 @@ def ingest_files(
         if status != "loaded":
             logger.warning("%d file(s) not loaded as %s, such as %s", count, status, example)
     if unexpected:
-        logger.warning("%d unexpected column(s) dropped: %s", unexpected, warehouse.header_drift.path)
+        logger.warning(
+            "%d unexpected column(s) dropped: %s", unexpected, warehouse.header_drift.path
+        )
     return {row.status: row.files for row in outcomes}
 
 

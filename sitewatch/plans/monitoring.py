@@ -13,9 +13,13 @@ from sitewatch.plans.warehouse import Warehouse
 from sitewatch.session import in_parallel, materialize
 
 
-def follow_new_runs(warehouse: Warehouse, client_sites: DataFrame, accounts: DataFrame) -> list[str]:
+def follow_new_runs(
+    warehouse: Warehouse, client_sites: DataFrame, accounts: DataFrame
+) -> list[str]:
     """Do all monitoring for the runs that have not had it yet, and return their batch ids."""
-    runs = warehouse.runs.read().join(warehouse.followed_runs.read(), "ingestion_batch_id", "left_anti")
+    runs = warehouse.runs.read().join(
+        warehouse.followed_runs.read(), "ingestion_batch_id", "left_anti"
+    )
     batch_ids = batches_in_order(runs)
     log_events(warehouse, warehouse.raw.read().where(in_batches(batch_ids)))
     in_parallel(
@@ -41,7 +45,9 @@ def log_events(warehouse: Warehouse, new_raw: DataFrame) -> None:
     _, state = in_parallel(
         warehouse.spark,
         lambda: warehouse.events.append(lifecycle.as_log_entries(events, logged, registry)),
-        lambda: materialize(lifecycle.tracked_documents(tracked, valid_rows(new_raw, runs), stretches)),
+        lambda: materialize(
+            lifecycle.tracked_documents(tracked, valid_rows(new_raw, runs), stretches)
+        ),
     )
     warehouse.tracked.replace(state)
 

@@ -102,4 +102,6 @@ def rebuild_review_queue(warehouse: Warehouse) -> None:
 def rebuild_master_sites(warehouse: Warehouse) -> None:
     """Replace the master site table: the registry and the new sites that curators confirmed."""
     registry, sites = warehouse.registry.read(), warehouse.sites.read()
-    warehouse.master_sites.replace(curation.extended_registry(registry, sites, _verdicts(warehouse)))
+    warehouse.master_sites.replace(
+        curation.extended_registry(registry, sites, _verdicts(warehouse))
+    )

@@ -130,4 +130,6 @@ class Layers(Inputs):
 
     def standing(self, status: DataFrame) -> DataFrame:
         """Each client's suppliers as of today, given the sites' status."""
-        return suppliers.supplier_standing(status, self.client_sites, self.client_accounts, self.today)
+        return suppliers.supplier_standing(
+            status, self.client_sites, self.client_accounts, self.today
+        )

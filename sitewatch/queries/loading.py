@@ -88,4 +88,6 @@ def high_water_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """From each run, only the rows updated since the high-water mark of its source."""
     data = Layers(spark, data_dir)
     fresh = bronze.take_since_high_water(data.warehouse(bronze=data.bronze))
-    return fresh.select("source", *schemas.ROW_KEY, "doc_ref", "last_updated_date", "high_water_mark")
+    return fresh.select(
+        "source", *schemas.ROW_KEY, "doc_ref", "last_updated_date", "high_water_mark"
+    )

@@ -50,7 +50,7 @@ def ncr_update_detect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ncr_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log every detection of a report, its resolution when it leaves a full export, and reissues."""
+    """Log each report's detection, its resolution when it leaves a full export, and reissues."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(runs=data.runs, registry=data.registry)
     monitoring.log_events(warehouse, data.raw)
@@ -59,7 +59,9 @@ def ncr_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ncr_resolved_by_certificate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report with the next certificate issued to its site, which resolves it."""
-    return lifecycle.next_certificates(materialize(Layers(spark, data_dir).documents.select(*_ISSUED)))
+    return lifecycle.next_certificates(
+        materialize(Layers(spark, data_dir).documents.select(*_ISSUED))
+    )
 
 
 def ncr_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,7 @@ def ncr_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compliance_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's score and severity, from the number, resolution time and recency of its reports."""
+    """Each site's score and severity, from its reports' number, resolution time and recency."""
     data = Layers(spark, data_dir)
     return risk.score_sites(data.status, data.today)
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitewatch import schemas
 from sitewatch.operators import compliance
 from sitewatch.operators.curation import apply_verdicts
 from sitewatch.operators.joins import union_all
@@ -96,7 +95,9 @@ def full_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     resume(restarted, last)
     resume(restarted, last)
     counts = (
-        getattr(restarted, name).read().selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
+        getattr(restarted, name).read().selectExpr(
+            f"'{name}' AS table_name", "count(*) AS row_count"
+        )
         for name in _RUN_TABLES
     )
     return union_all(*counts)

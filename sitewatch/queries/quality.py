@@ -44,7 +44,10 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
         ("raw_exports", data.raw, "doc_ref"),
     )
     return union_all(
-        *(_labelled(quality.repeated_values(rows, column), name, column) for name, rows, column in checked)
+        *(
+            _labelled(quality.repeated_values(rows, column), name, column)
+            for name, rows, column in checked
+        )
     )
 
 
@@ -52,7 +55,13 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document types, receipt statuses and review decisions that are not on their lists."""
     data = Layers(spark, data_dir)
     checked = (
-        ("raw_exports", data.raw, "document_type", quality.KNOWN_DOCUMENT_TYPES, "source IS NOT NULL"),
+        (
+            "raw_exports",
+            data.raw,
+            "document_type",
+            quality.KNOWN_DOCUMENT_TYPES,
+            "source IS NOT NULL",
+        ),
         ("delivery_receipts", data.receipts, "status", quality.NOTIFICATION_STATUSES, "true"),
         ("match_reviews", data.reviews, "decision", DECISIONS, "true"),
     )
@@ -107,7 +116,7 @@ def reject_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct documents, sites and owners in the raw history, per country and overall."""
+    """Estimated distinct documents, sites and owners in all of raw, per country and overall."""
     return profiling.distinct_profile(Layers(spark, data_dir).raw)
 
 

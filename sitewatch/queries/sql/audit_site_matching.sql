@@ -14,4 +14,5 @@ FROM facilities s
 LEFT JOIN (
     SELECT location_id, min(registry_site_id) AS id FROM site_registry GROUP BY location_id
 ) by_id ON by_id.location_id = s.location_id
-LEFT JOIN best_names by_name ON by_name.name = s.facility_name AND by_name.country = s.facility_country
+LEFT JOIN best_names by_name
+    ON by_name.name = s.facility_name AND by_name.country = s.facility_country

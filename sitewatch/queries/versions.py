@@ -53,7 +53,7 @@ def incremental_documents_merge(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def incremental_sites_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the site table load after load, and tell what each run inserted, replaced or ignored."""
+    """Merge sites load after load, and tell what each run inserted, replaced or ignored."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(bronze=data.bronze, runs=data.runs)
     for load in split_into_loads(data.runs, LOADS):
@@ -73,7 +73,9 @@ def document_site_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the name, address and owner its site had on the day of the inspection."""
     data = Layers(spark, data_dir)
     inspections = data.documents.select("source_document_id", "location_id", "inspection_date")
-    return history.sites_at_inspection(*data.computed(inspections, history.site_history(data.bronze)))
+    return history.sites_at_inspection(
+        *data.computed(inspections, history.site_history(data.bronze))
+    )
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,8 @@ def _empty_files(listing: DataFrame) -> DataFrame:
     """What Spark's listing of a path holds and its scan does not."""
     names = pa.table({"listed": pa.array(listing.inputFiles(), pa.string())})
     listed = listing.sparkSession.createDataFrame(names).select(_without_scheme("listed"))
-    return listed.join(_scanned_files(listing), "uri", "left_anti").withColumn("content", F.lit(b""))
+    unscanned = listed.join(_scanned_files(listing), "uri", "left_anti")
+    return unscanned.withColumn("content", F.lit(b""))
 
 
 def _without_scheme(name: str) -> Column:

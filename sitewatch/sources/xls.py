@@ -27,7 +27,15 @@ NUMBER_FORMAT = 0x041E
 BOF = 0x0809
 
 # What a cell shows for each error code.
-ERRORS = {0: "#NULL!", 7: "#DIV/0!", 15: "#VALUE!", 23: "#REF!", 29: "#NAME?", 36: "#NUM!", 42: "#N/A"}
+ERRORS = {
+    0: "#NULL!",
+    7: "#DIV/0!",
+    15: "#VALUE!",
+    23: "#REF!",
+    29: "#NAME?",
+    36: "#NUM!",
+    42: "#N/A",
+}
 
 _BIFF8 = b"\x00\x06"
 _LAST_SECTOR_NUMBER = 0xFFFFFFFA

@@ -48,7 +48,7 @@ def backfill_rows(warehouse: Warehouse, stream: Stream, deliveries: Sequence[Dat
 
 
 def backfill_files(warehouse: Warehouse, stream: Stream, deliveries: Sequence[DataFrame]) -> None:
-    """Feed deliveries of archived export files to a stream through a landing folder of their own."""
+    """Feed deliveries of archived files to a stream through a landing folder of their own."""
     landing = new_folder(warehouse.spark, "landing")
     for files in deliveries:
         write_landing(files, landing)

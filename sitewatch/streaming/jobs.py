@@ -57,7 +57,9 @@ def ingest_workbooks(
     return _start(warehouse, "workbooks", stream_landing(warehouse.spark, landing), load, interval)
 
 
-def validate_rows(warehouse: Warehouse, landing: str, interval: str | None = None) -> StreamingQuery:
+def validate_rows(
+    warehouse: Warehouse, landing: str, interval: str | None = None
+) -> StreamingQuery:
     """Send each arriving raw row to bronze or to quarantine. Rows may come in any order."""
 
     def load(raw: DataFrame) -> None:
@@ -66,7 +68,9 @@ def validate_rows(warehouse: Warehouse, landing: str, interval: str | None = Non
     return _start(warehouse, "validation", _raw_rows(warehouse, landing), load, interval)
 
 
-def merge_documents(warehouse: Warehouse, landing: str, interval: str | None = None) -> StreamingQuery:
+def merge_documents(
+    warehouse: Warehouse, landing: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep the latest version of every document. Rows may come in any order."""
 
     def load(raw: DataFrame) -> None:
@@ -88,8 +92,10 @@ def raise_alerts(warehouse: Warehouse, landing: str, interval: str | None = None
     return _start(warehouse, "alerts", rows, load, interval)
 
 
-def monitor_exports(warehouse: Warehouse, landing: str, interval: str | None = None) -> StreamingQuery:
-    """Take arriving runs through every layer, merging and not rebuilding. Needs whole runs in order."""
+def monitor_exports(
+    warehouse: Warehouse, landing: str, interval: str | None = None
+) -> StreamingQuery:
+    """Take arriving runs through every layer, by merging. Needs whole runs in order."""
 
     def load(raw: DataFrame) -> None:
         batch_ids = batches_in(raw)
@@ -127,7 +133,9 @@ def log_events(warehouse: Warehouse, landing: str, interval: str | None = None)
     return _start(warehouse, "events", _raw_rows(warehouse, landing), load, interval)
 
 
-def watch_countries(warehouse: Warehouse, landing: str, interval: str | None = None) -> StreamingQuery:
+def watch_countries(
+    warehouse: Warehouse, landing: str, interval: str | None = None
+) -> StreamingQuery:
     """Log events, keep each country's 30-day count and flag it. Needs whole runs in order."""
 
     def load(raw: DataFrame) -> None:
@@ -138,7 +146,9 @@ def watch_countries(warehouse: Warehouse, landing: str, interval: str | None = N
     return _start(warehouse, "countries", rows, load, interval)
 
 
-def track_receipts(warehouse: Warehouse, landing: str, interval: str | None = None) -> StreamingQuery:
+def track_receipts(
+    warehouse: Warehouse, landing: str, interval: str | None = None
+) -> StreamingQuery:
     """Update the stored alerts from receipts that may come late, twice or out of order.
 
     Spark's state store remembers the receipts seen and each document's running outcome.

@@ -57,7 +57,12 @@ def write_inputs(folder, **tables):
 
 def run(batch_id, day, full=False, source="regulator"):
     at = datetime.fromisoformat(day).replace(tzinfo=UTC)
-    return {"ingestion_batch_id": batch_id, "source": source, "run_ts": at, "is_full_snapshot": full}
+    return {
+        "ingestion_batch_id": batch_id,
+        "source": source,
+        "run_ts": at,
+        "is_full_snapshot": full,
+    }
 
 
 def raw_rows(*changes):
@@ -109,5 +114,7 @@ def failing_write(table):
             raise OSError("the disk is gone")
         write(self, *args)
 
-    with mock.patch.object(Table, "_write", guarded), pytest.raises(Exception, match="disk is gone"):
+    with mock.patch.object(Table, "_write", guarded), pytest.raises(
+        Exception, match="disk is gone"
+    ):
         yield

@@ -6,7 +6,22 @@ from datetime import UTC, datetime, timedelta
 START = datetime(2022, 1, 31, 23, 30, tzinfo=UTC)
 
 # Not in time order, and some awkward as folder names.
-BATCH_IDS = ["b9", "007", "", "a/b=c %41", "B1", "b2", "é", "b3", "it's", "b0", "z", "b5", "y", "b7"]
+BATCH_IDS = [
+    "b9",
+    "007",
+    "",
+    "a/b=c %41",
+    "B1",
+    "b2",
+    "é",
+    "b3",
+    "it's",
+    "b0",
+    "z",
+    "b5",
+    "y",
+    "b7",
+]
 RUN_DAYS = [0, 0, 29, 30, 150, 150, 300, 394, 500, 529, 700, 759, 880, 900]
 
 LOCATIONS = [f"L{n}" for n in range(30)] + ["l1", "L1 ", "", "R3"]
@@ -36,7 +51,9 @@ def tangled_tables(seed):
         return value if dice.random() < 0.96 else None
 
     def name():
-        return pick([" "] * 6 + ["\t", "  ", "-"]).join(dice.choices(WORDS, k=pick([0, 1, 2, 2, 3, 3, 5])))
+        return pick([" "] * 6 + ["\t", "  ", "-"]).join(
+            dice.choices(WORDS, k=pick([0, 1, 2, 2, 3, 3, 5]))
+        )
 
     def day():
         return pick(DATES if dice.random() < 0.93 else FAULTY_DATES)
@@ -150,7 +167,10 @@ def tangled_tables(seed):
         for client in range(-1, 14)
     ]
     relations = [
-        {"client_id": dice.randrange(-1, 16), "location_id": mostly(pick([location()] * 9 + ["L99"]))}
+        {
+            "client_id": dice.randrange(-1, 16),
+            "location_id": mostly(pick([location()] * 9 + ["L99"])),
+        }
         for _ in range(180)
     ]
     stops = [*LOCATIONS, *(f"X{n}" for n in range(15))]

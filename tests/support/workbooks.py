@@ -36,7 +36,7 @@ def xlsx(sheet):
 
 
 def xlsx_from_xml(rows, strings="", properties=""):
-    """The first sheet is stored second. Styles 1 and 2 are dates, and style 3 only looks like one."""
+    """The first sheet is stored second. Styles 1 and 2 are dates; 3 only looks like one."""
 
     def links(*targets):
         entries = (
@@ -62,7 +62,8 @@ def xlsx_from_xml(rows, strings="", properties=""):
         "xl/styles.xml": f"""<styleSheet {_MAIN}><numFmts>
             <numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd"/>
             <numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts><cellXfs>
-            <xf/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>""",
+            <xf/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/>
+            </cellXfs></styleSheet>""",
     }
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:

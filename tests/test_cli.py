@@ -15,7 +15,10 @@ SPEC = SourceSpec("regulator", "*", 1, {name: name.upper() for name in EXPORT_FI
 
 
 def sheet(*changes):
-    lines = [EXPORT_FIELDS, *([row.get(name) for name in EXPORT_FIELDS] for row in raw_rows(*changes))]
+    lines = [
+        EXPORT_FIELDS,
+        *([row.get(name) for name in EXPORT_FIELDS] for row in raw_rows(*changes)),
+    ]
     return dict(enumerate(lines, 5))
 
 
@@ -38,14 +41,17 @@ def command(spark, tmp_path):
 
 def test_two_exports_from_first_load_to_resolution(spark, tmp_path, command, capsys):
     first, second = tmp_path / "first.xls", tmp_path / "second.xlsx"
-    first.write_bytes(xls(sheet({"doc_ref": 1}, {"doc_ref": 2, "document_type": "GMPNC"}, {"country": None})))
+    first.write_bytes(
+        xls(sheet({"doc_ref": 1}, {"doc_ref": 2, "document_type": "GMPNC"}, {"country": None}))
+    )
     second.write_bytes(xlsx(sheet({"doc_ref": 3}, {"doc_ref": 3})))
     export = "--source", "regulator", "--full-snapshot", "--file"
     warehouse = Warehouse(spark, tmp_path / "warehouse")
 
     assert command("run", *export, first, "--at", "2025-01-06T12:00Z") == 0
     assert capsys.readouterr().out == "run_20250106_120000\n"
-    assert command("ingest", *export, second, "--at", "2025-02-06T12:00Z", "--batch-id", "second") == 0
+    named = "--at", "2025-02-06T12:00Z", "--batch-id", "second"
+    assert command("ingest", *export, second, *named) == 0
     assert command("publish") == command("notify") == command("curate") == 0
 
     assert_rows(

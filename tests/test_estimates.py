@@ -32,7 +32,9 @@ def test_approximate_matching_is_truthful_and_finds_the_strong_matches(spark, da
         if site.match_confidence == "fuzzy":
             entry = registry[site.registry_site_id]
             assert site.country == entry["country"]
-            assert site.match_score == brute_force.name_score(site.site_name, entry["canonical_name"])
+            assert site.match_score == brute_force.name_score(
+                site.site_name, entry["canonical_name"]
+            )
             assert site.match_score >= 85
     assert sum(strong) >= math.floor(0.95 * len(strong)) > 0
 

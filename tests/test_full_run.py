@@ -16,9 +16,13 @@ def rows_of_file(file, spec):
         sheet = sheet_rows(xlsx_cells(file["content"]))
     except Exception:
         return
-    wanted = {name: text.strip().lower() for name, text in spec["headers"].items() if text is not None}
+    wanted = {
+        name: text.strip().lower() for name, text in spec["headers"].items() if text is not None
+    }
     keyed = [(number, [cell and cell.strip().lower() for cell in cells]) for number, cells in sheet]
-    headers = [(number, keys) for number, keys in keyed if number <= 20 and wanted["doc_ref"] in keys]
+    headers = [
+        (number, keys) for number, keys in keyed if number <= 20 and wanted["doc_ref"] in keys
+    ]
     if not headers or not set(wanted.values()) <= set(headers[0][1]):
         return
     header_row, keys = headers[0]
@@ -26,7 +30,9 @@ def rows_of_file(file, spec):
         if number > header_row:
             filled = [None if cell in spec["missing_tokens"] else cell for cell in cells]
             by_header = dict(zip(keys, filled + [None] * len(keys)))
-            yield file | {"row_ord": number} | {name: by_header[key] for name, key in wanted.items()}
+            yield file | {"row_ord": number} | {
+                name: by_header[key] for name, key in wanted.items()
+            }
 
 
 @pytest.fixture(scope="module")
@@ -43,8 +49,14 @@ def test_the_sample_files_load_by_the_rules(spark, sample_dir, sample_sql, new_r
     assert_rows(loading.ingest_exports(spark, sample_dir), expected)
 
 
-def test_a_run_publishes_the_history_and_the_new_files(spark, sample_dir, sample_sql, new_rows, tmp_path):
-    others = {name: sample_sql.rows(name) for name in ("ingest_runs", "site_registry", "accepted_types")}
-    after = PlainSql(write_inputs(tmp_path, raw_exports=sample_sql.rows("raw_exports") + new_rows, **others))
+def test_a_run_publishes_the_history_and_the_new_files(
+    spark, sample_dir, sample_sql, new_rows, tmp_path
+):
+    others = {
+        name: sample_sql.rows(name) for name in ("ingest_runs", "site_registry", "accepted_types")
+    }
+    after = PlainSql(
+        write_inputs(tmp_path, raw_exports=sample_sql.rows("raw_exports") + new_rows, **others)
+    )
     assert after["gold_site_compliance"].num_rows > sample_sql["gold_site_compliance"].num_rows
     assert_rows(publishing.full_run(spark, sample_dir), after["gold_site_compliance"])

@@ -28,7 +28,18 @@ def test_iso_days_are_utc_days(spark):
 
 def test_anything_but_a_real_iso_date_is_null(spark):
     faulty = [None, "", "2024", "45356", "2024-3-5", "05/03/2024", "2023-02-29", "0000-01-01"]
-    endings = [" ", "\n", " tbc", "Z", "T", " 24:00", " 12:60", " 12:00:60", " 12:00:00.", " 12:00+3"]
+    endings = [
+        " ",
+        "\n",
+        " tbc",
+        "Z",
+        "T",
+        " 24:00",
+        " 12:60",
+        " 12:00:60",
+        " 12:00:00.",
+        " 12:00+3",
+    ]
     faulty += [" 2024-03-05", "２０２４-03-05", *("2024-03-05" + ending for ending in endings)]
     assert apply(spark, dates.iso_day, faulty) == dict.fromkeys(faulty)
 
@@ -56,7 +67,8 @@ def test_json_is_compact_and_keeps_nulls(spark):
 
 def test_only_the_star_is_special_in_a_file_pattern(spark):
     expected = {"a_%\\.x": True, "a_1\n2%\\.x": True, "ab%\\.x": False, "A_%\\.x": False}
-    assert apply(spark, lambda name: text.matches_pattern(F.col(name), "a_*%\\.x"), expected) == expected
+    found = apply(spark, lambda name: text.matches_pattern(F.col(name), "a_*%\\.x"), expected)
+    assert found == expected
 
 
 @pytest.mark.parametrize("value", ["it's", "back\\slash\\", "${env:HOME}", "", None])

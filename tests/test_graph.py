@@ -16,7 +16,9 @@ def awkward_edges():
     dice = random.Random(7)
     edges = list(pairwise(f"chain{n:04d}" for n in range(1500)))
     edges += [("hub", f"spoke{n}") for n in range(400)]
-    edges += [(f"ring{size}-{n}", f"ring{size}-{(n + 1) % size}") for size in (3, 8) for n in range(size)]
+    edges += [
+        (f"ring{size}-{n}", f"ring{size}-{(n + 1) % size}") for size in (3, 8) for n in range(size)
+    ]
     edges += [(f"n{dice.randrange(200)}", f"n{dice.randrange(200)}") for _ in range(260)]
     return [*edges, *edges[:5], ("alone", "alone"), ("hub", None), (None, "n1")]
 
@@ -27,7 +29,8 @@ def test_components_equal_union_find_on_any_number_of_tasks(spark, settings, coa
     edges = awkward_edges()
     ties = [(a, b) for a, b in edges if a and b and a != b]
     expected = brute_force.components({node for tie in ties for node in tie}, ties)
-    labels = graph.connected_components(spark.createDataFrame(edges, "a string, b string")).collect()
+    table = spark.createDataFrame(edges, "a string, b string")
+    labels = graph.connected_components(table).collect()
     groups = defaultdict(set)
     for node, component in labels:
         groups[component].add(node)
@@ -37,7 +40,18 @@ def test_components_equal_union_find_on_any_number_of_tasks(spark, settings, coa
 
 def test_nearest_origins_equal_a_breadth_first_search_in_few_passes(spark):
     edges = awkward_edges()
-    origins = ["chain0000", "chain0200", "hub", "ring8-2", "n1", "n2", "n3", "n30", "n30", "nowhere"]
+    origins = [
+        "chain0000",
+        "chain0200",
+        "hub",
+        "ring8-2",
+        "n1",
+        "n2",
+        "n3",
+        "n30",
+        "n30",
+        "nowhere",
+    ]
     with mock.patch.object(graph, "lookup", wraps=graph.lookup) as one_per_pass:
         found = graph.nearest_origins(
             spark.createDataFrame([(origin,) for origin in origins], "node string"),
@@ -50,7 +64,9 @@ def test_nearest_origins_equal_a_breadth_first_search_in_few_passes(spark):
 def site_ties(sql, decisions):
     sites = [("site", row["location_id"]) for row in sql.rows("silver_sites")]
     entries = [("registry", row["registry_site_id"]) for row in sql.rows("site_registry")]
-    claims = sql.rows("site_registry") + [v for v in sql.rows("verdicts") if v["decision"] in decisions]
+    claims = sql.rows("site_registry") + [
+        v for v in sql.rows("verdicts") if v["decision"] in decisions
+    ]
     ties = [(("site", c["location_id"]), ("registry", c["registry_site_id"])) for c in claims]
     return sites + entries, [tie for tie in ties if tie[0] in sites]
 

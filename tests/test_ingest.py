@@ -12,7 +12,9 @@ from tests.support.tables import assert_rows, write_inputs
 from tests.support.workbooks import xls, xlsx
 
 SPECS = [
-    SourceSpec("main", "export_*", 2, {"doc_ref": "Réf", "site_name": "Site", "city": "Town"}, ["N/A"]),
+    SourceSpec(
+        "main", "export_*", 2, {"doc_ref": "Réf", "site_name": "Site", "city": "Town"}, ["N/A"]
+    ),
     SourceSpec("annex", "*_annex", 25, {"doc_ref": "No", "site_name": "No", "city": None}),
 ]
 HEADER = ["Réf", "Site", "Town"]
@@ -83,7 +85,10 @@ def empty_warehouse(spark, tmp_path):
     [
         (loading.ingest_exports, FOUND_BY_SEARCH),
         (streams.stream_export_ingest, FOUND_BY_SEARCH),
-        (loading.ingest_all_formats, [*FOUND_BY_SEARCH, ("main", "export_old", 3, "8", "Zeta", None)]),
+        (
+            loading.ingest_all_formats,
+            [*FOUND_BY_SEARCH, ("main", "export_old", 3, "8", "Zeta", None)],
+        ),
         (loading.configured_ingest, [("annex", "export_annex", 26, "N/A", "N/A", None)]),
     ],
 )
@@ -117,11 +122,12 @@ def test_a_folder_loads_once_and_reports_its_failures(empty_warehouse, tmp_path,
     batch_id = ingest.ingest_export(empty_warehouse, "main", run_ts=at, **options)
     ingest.ingest_export(empty_warehouse, "main", batch_id=batch_id, **options)
 
+    reports = empty_warehouse.load_reports.read()
     assert empty_warehouse.raw.read().count() == 3
     assert empty_warehouse.header_drift.read().count() == 2
     assert_rows(empty_warehouse.runs.read(), [("run_20250106_120005", "main", at, False)])
     assert_rows(
-        empty_warehouse.load_reports.read().where("status <> 'loaded'").select("source_file", "status"),
+        reports.where("status <> 'loaded'").select("source_file", "status"),
         [("export_cut 50%+é", "unreadable"), ("export_empty 50%+é", "unreadable")],
     )
     assert "2 file(s) not loaded as unreadable" in caplog.text
@@ -141,7 +147,9 @@ def test_a_missing_path_or_unknown_source_is_an_error(empty_warehouse, tmp_path)
 def test_specs_are_read_from_yaml(spark, tmp_path):
     spec = "source: annex\nfile_pattern: '*_annex'\nheader_row: 25\nheaders:\n  doc_ref: 'No'\n"
     (tmp_path / "annex.yml").write_text(spec)
-    assert specs_from_yaml(spark, str(tmp_path)) == [SourceSpec("annex", "*_annex", 25, {"doc_ref": "No"})]
+    assert specs_from_yaml(spark, str(tmp_path)) == [
+        SourceSpec("annex", "*_annex", 25, {"doc_ref": "No"})
+    ]
     with pytest.raises(ValueError, match="unknown fields"):
         SourceSpec("annex", "*", 1, {"docref": "No"})
 

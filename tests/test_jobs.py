@@ -91,7 +91,9 @@ def test_alerts_from_new_runs_alone_survive_retries(warehouse, tangle, tangle_sq
 
 
 def test_the_event_log_continues_across_loads_failures_and_retries(warehouse, tangle, tangle_sql):
-    first, second, third = (tangle.raw.where(in_batches(ids)) for ids in split_into_loads(tangle.runs, 3))
+    first, second, third = (
+        tangle.raw.where(in_batches(ids)) for ids in split_into_loads(tangle.runs, 3)
+    )
     monitoring.log_events(warehouse, first)
     with failing_write(warehouse.tracked):
         monitoring.log_events(warehouse, second)
@@ -124,19 +126,25 @@ def test_receipts_merge_in_any_order_and_outlive_later_runs(tangle, tangle_sql):
 
 def test_high_water_marks_carry_over_to_later_loads(tangle, tangle_sql):
     warehouse = tangle.warehouse(bronze=tangle.bronze)
-    taken = [bronze.take_since_high_water(warehouse, load) for load in split_into_loads(tangle.runs, 3)]
+    taken = [
+        bronze.take_since_high_water(warehouse, load) for load in split_into_loads(tangle.runs, 3)
+    ]
     assert_rows(union_all(*taken), tangle_sql["high_water_filter"])
 
 
 def test_reviews_survive_matching_and_apply_only_once(tangle, tangle_sql):
-    warehouse = tangle.warehouse(bronze=tangle.bronze, registry=tangle.registry, reviews=tangle.reviews)
+    warehouse = tangle.warehouse(
+        bronze=tangle.bronze, registry=tangle.registry, reviews=tangle.reviews
+    )
     silver.rebuild_sites(warehouse)
     for job in (silver.run_matching, silver.apply_reviews):
         job(warehouse)
         assert_rows(warehouse.sites.read(), tangle_sql["apply_review_decisions"])
 
 
-def test_a_purge_keeps_silver_intact_and_a_second_drops_nothing(spark, warehouse, tangle, tangle_sql):
+def test_a_purge_keeps_silver_intact_and_a_second_drops_nothing(
+    spark, warehouse, tangle, tangle_sql
+):
     smaller = tangle.warehouse(runs=tangle.runs)
     kept = bag(maintenance.purge(warehouse, smaller).select(*schemas.RAW))
     assert kept < bag(tangle.raw)

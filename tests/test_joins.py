@@ -17,7 +17,9 @@ def final_plan(rows):
 @pytest.mark.parametrize(("match_nulls", "found"), [(False, None), (True, "for null")])
 def test_lookup_matches_null_keys_only_on_request(spark, match_nulls, found):
     facts = spark.createDataFrame([("a",), ("",), (None,)], "key string")
-    dimension = spark.createDataFrame([("a", "for a"), (None, "for null")], "key string, value string")
+    dimension = spark.createDataFrame(
+        [("a", "for a"), (None, "for null")], "key string, value string"
+    )
     joined = lookup(facts, dimension, "key", match_nulls=match_nulls)
     assert_rows(joined, [("a", "for a"), ("", None), (None, found)])
 
@@ -51,11 +53,17 @@ def test_fan_out_spreads_a_hot_key_and_keeps_every_pair(spark):
     assert max(count for _, count in per_task) < 100 * 80 / 2
 
 
-@pytest.mark.parametrize(("forward", "found"), [(False, [None, 2, 2, 5, 5]), (True, [2, 5, 5, None, None])])
+@pytest.mark.parametrize(
+    ("forward", "found"), [(False, [None, 2, 2, 5, 5]), (True, [2, 5, 5, None, None])]
+)
 def test_as_of_join_is_inclusive_backward_and_strict_forward(spark, forward, found):
     days = [date(2024, 1, n) for n in (1, 2, 3, 5, 9)]
-    facts = spark.createDataFrame([*(("a", day) for day in days * 2), ("b", days[2])], ["key", "day"])
-    versions = spark.createDataFrame([("a", date(2024, 1, n), n) for n in (2, 5)], ["key", "day", "n"])
+    facts = spark.createDataFrame(
+        [*(("a", day) for day in days * 2), ("b", days[2])], ["key", "day"]
+    )
+    versions = spark.createDataFrame(
+        [("a", date(2024, 1, n), n) for n in (2, 5)], ["key", "day", "n"]
+    )
     expected = [("a", day, n) for day, n in zip(days, found)] * 2 + [("b", days[2], None)]
     assert_rows(as_of_join(facts, versions, "key", "day", forward), expected)
 

@@ -18,7 +18,9 @@ def test_risk_forecast_keeps_up_with_the_report_count(spark, sample_dir, sample_
     held_out = [row for row in features if row["months_back"] == 6]
     forecast = monitoring.ncr_risk_model(spark, sample_dir).collect()
     assert sorted(row[:3] for row in forecast) == sorted(
-        (row["months_back"], row["location_id"], row["label"]) for row in features if row["months_back"] <= 6
+        (row["months_back"], row["location_id"], row["label"])
+        for row in features
+        if row["months_back"] <= 6
     )
     by_site = {row.location_id: row.probability for row in forecast if row.months_back == 6}
     labels = [row["label"] for row in held_out]
@@ -40,12 +42,18 @@ def test_risk_model_is_stored_reported_and_blind_to_held_out_labels(spark, wareh
     assert bag(reloaded.select("months_back", "location_id", "probability")) == forecast
 
 
-@pytest.mark.parametrize(("labels", "low", "high"), [([], 0.49, 0.51), ([0] * 30, 0, 0.1), ([1] * 30, 0.9, 1)])
+@pytest.mark.parametrize(
+    ("labels", "low", "high"), [([], 0.49, 0.51), ([0] * 30, 0, 0.1), ([1] * 30, 0.9, 1)]
+)
 def test_a_fit_is_defined_without_both_labels(spark, labels, low, high):
     classifier = Classifier("test", {"size": "x"}, baseline="x", categories=("country",))
     schema = "label int, x double, country string"
-    model, _ = classifier.fit(spark.createDataFrame([(label, 0.5, "seen") for label in labels], schema))
-    rows = spark.createDataFrame([(None, 0.5, country) for country in ("seen", "unseen", None)], schema)
+    model, _ = classifier.fit(
+        spark.createDataFrame([(label, 0.5, "seen") for label in labels], schema)
+    )
+    rows = spark.createDataFrame(
+        [(None, 0.5, country) for country in ("seen", "unseen", None)], schema
+    )
     assert all(low < row.probability < high for row in classifier.predict(model, rows).collect())
 
 
@@ -56,8 +64,12 @@ def test_match_model_beats_the_name_score_on_held_out_pairs(spark, sample_dir, s
         for row in sample_sql.rows("verdicts")
         if row["decision"] != "defer" and (last_day - row["decided_at"].date()).days < 180
     ]
-    keys = [(r["location_id"], r["registry_site_id"], int(r["decision"] == "merge")) for r in held_out]
-    predicted = {row[:3]: row.probability for row in linkage.match_model(spark, sample_dir).collect()}
+    keys = [
+        (r["location_id"], r["registry_site_id"], int(r["decision"] == "merge")) for r in held_out
+    ]
+    predicted = {
+        row[:3]: row.probability for row in linkage.match_model(spark, sample_dir).collect()
+    }
     assert sorted(predicted) == sorted(keys)
 
     scores = {row["review_id"]: row["score"] for row in sample_sql.rows("name_similarity")}
@@ -90,5 +102,7 @@ def test_the_subset_index_loses_no_candidate_under_a_learned_order(tangle, tangl
         options[client, site].append((-shared * trust[other], -trust[other], other))
     expected = [(*key, option[2]) for key, found in options.items() for option in sorted(found)[:2]]
 
-    best = best_alternatives(standing, profiles, rated, "trust DESC", "shared_scopes * trust DESC", 2)
+    best = best_alternatives(
+        standing, profiles, rated, "trust DESC", "shared_scopes * trust DESC", 2
+    )
     assert_rows(best.select("client_id", "location_id", "alternative_location_id"), expected)

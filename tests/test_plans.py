@@ -41,7 +41,8 @@ def test_validation_needs_no_shuffle(spark, sample_dir, plan):
 
 
 def test_the_latest_version_is_chosen_before_the_shuffle_from_few_columns(spark, sample_dir, plan):
-    before_shuffle = plan(Layers(spark, sample_dir).site_names).split("Exchange hashpartitioning")[1:]
+    text = plan(Layers(spark, sample_dir).site_names)
+    before_shuffle = text.split("Exchange hashpartitioning")[1:]
     assert len(before_shuffle) == 1
     assert re.search("WindowGroupLimit .* Partial", before_shuffle[0])
     assert "address_1" not in before_shuffle[0]

@@ -85,7 +85,12 @@ def test_only_a_full_export_that_lacks_a_report_resolves_it(history):
     episodes = lifecycle.find_episodes(*tables)
     assert_rows(
         episodes.select("source_document_id", "detected_in_batch_id", "resolved_in_batch_id"),
-        [("returns", "a", "c"), ("returns", "d", None), ("rejected", "a", "d"), ("retyped", "b", None)],
+        [
+            ("returns", "a", "c"),
+            ("returns", "d", None),
+            ("rejected", "a", "d"),
+            ("retyped", "b", None),
+        ],
     )
 
 
@@ -95,8 +100,12 @@ def test_an_empty_full_export_resolves_nothing(history):
 
 @pytest.mark.parametrize(("third", "flagged"), [("c", [(date(2024, 3, 30),)]), ("d", [])])
 def test_three_detections_must_fall_within_thirty_days(history, third, flagged):
-    episodes = lifecycle.find_episodes(*history(*((batch, report(batch)) for batch in ("a", "b", third))))
-    assert_rows(risk.country_detections(episodes).where("is_flagged").select("detection_date"), flagged)
+    episodes = lifecycle.find_episodes(
+        *history(*((batch, report(batch)) for batch in ("a", "b", third)))
+    )
+    assert_rows(
+        risk.country_detections(episodes).where("is_flagged").select("detection_date"), flagged
+    )
 
 
 def test_matching_goes_by_id_then_by_name_and_hides_no_registry_site(spark):
@@ -144,7 +153,13 @@ def test_a_worse_record_never_scores_better(spark):
     ]
     status = spark.createDataFrame(
         [(place, *record) for place, record in enumerate(worsening)],
-        ["location_id", "active_ncr_count", "total_ncr_count", "avg_resolution_days", "last_ncr_date"],
+        [
+            "location_id",
+            "active_ncr_count",
+            "total_ncr_count",
+            "avg_resolution_days",
+            "last_ncr_date",
+        ],
     )
     rated = risk.score_sites(status, today).orderBy("location_id").collect()
     scores = [site.score for site in rated]

@@ -45,7 +45,16 @@ def test_scores_and_distances_equal_the_textbook(pairs):
 
 def test_long_names_are_compared_whole():
     dice = random.Random(3)
-    lengths = [(63, 64), (64, 64), (64, 100), (65, 66), (70, 140), (129, 130), (20, 300), (300, 310)]
+    lengths = [
+        (63, 64),
+        (64, 64),
+        (64, 100),
+        (65, 66),
+        (70, 140),
+        (129, 130),
+        (20, 300),
+        (300, 310),
+    ]
     pairs = [tuple("".join(dice.choices("abcdefg ", k=n)) for n in pair) for pair in lengths]
     assert weighted_ratio(*zip(*pairs)).tolist() == [brute_force.name_score(*p) for p in pairs]
 
@@ -81,7 +90,9 @@ def test_join_finds_what_scoring_all_pairs_finds(spark, threshold, best, tile_na
                 unknown = None in (address, other_address)
                 distance = None if unknown else brute_force.levenshtein(address, other_address)
                 found.append((-score, unknown, distance, entry_id))
-        expected += [(country, name, address, entry, gap) for _, _, gap, entry in sorted(found)[:best]]
+        expected += [
+            (country, name, address, entry, gap) for _, _, gap, entry in sorted(found)[:best]
+        ]
 
     schema = "country string, name string, address string"
     joined = similar_names(

@@ -12,7 +12,9 @@ from tests.support.tables import assert_rows, failing_write
 
 @pytest.fixture
 def target(tangle):
-    return tangle.warehouse(runs=tangle.runs, registry=tangle.registry, accepted_types=tangle.accepted_types)
+    return tangle.warehouse(
+        runs=tangle.runs, registry=tangle.registry, accepted_types=tangle.accepted_types
+    )
 
 
 @pytest.fixture
@@ -50,7 +52,9 @@ def test_a_delivery_counts_however_old_its_files_are(target, tmp_path, tangle, t
 
 
 def test_monitor_keeps_every_table_equal_to_its_batch_job(target, interrupted, tangle, tangle_sql):
-    interrupted(target, jobs.monitor_exports, by_runs(tangle.raw, tangle.runs, 2), target.compliance)
+    interrupted(
+        target, jobs.monitor_exports, by_runs(tangle.raw, tangle.runs, 2), target.compliance
+    )
     assert_rows(target.raw.read(), tangle_sql["raw_exports"])
     assert_rows(target.bronze.read(), tangle_sql["bronze_load"])
     assert_rows(target.sites.read(), tangle_sql["site_matching"])
@@ -67,8 +71,12 @@ def test_events_and_site_status(target, interrupted, tangle, tangle_sql):
 
 
 def test_one_internal_alert_per_flagged_country_and_day(target, interrupted, tangle, tangle_sql):
-    interrupted(target, jobs.watch_countries, by_runs(tangle.raw, tangle.runs, 2), target.geo_alerts)
-    flagged = [(r["country"], r["detection_date"]) for r in tangle_sql.rows("geo_risk") if r["is_flagged"]]
+    interrupted(
+        target, jobs.watch_countries, by_runs(tangle.raw, tangle.runs, 2), target.geo_alerts
+    )
+    flagged = [
+        (r["country"], r["detection_date"]) for r in tangle_sql.rows("geo_risk") if r["is_flagged"]
+    ]
     assert flagged
     assert_rows(target.geo_alerts.read().select("country", "detection_date"), flagged)
 
@@ -76,6 +84,6 @@ def test_one_internal_alert_per_flagged_country_and_day(target, interrupted, tan
 def test_receipts_that_come_again_count_once(interrupted, tangle, tangle_sql):
     target = tangle.warehouse(bronze=tangle.bronze)
     gold.append_alerts(target)
-    deliveries = tangle.receipts.where("receipt_id >= 100"), tangle.receipts.where("receipt_id < 150")
+    deliveries = map(tangle.receipts.where, ("receipt_id >= 100", "receipt_id < 150"))
     interrupted(target, jobs.track_receipts, deliveries, target.alerts)
     assert_rows(target.alerts.read(), tangle_sql["delivered_alerts"])

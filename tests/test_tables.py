@@ -19,7 +19,9 @@ def table(spark, tmp_path):
 
 @pytest.fixture
 def rows(spark):
-    return lambda *values: spark.createDataFrame(list(values), "batch string, id bigint, note string")
+    return lambda *values: spark.createDataFrame(
+        list(values), "batch string, id bigint, note string"
+    )
 
 
 def data_files(table):

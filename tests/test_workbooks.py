@@ -53,7 +53,9 @@ def test_xlsx_formulas_pieces_styles_and_unnumbered_cells():
         '<c s="1"/>',
     ]
     pieces = "<si><r><t>Ac</t></r><r><rPr><b/></rPr><t>me </t></r><rPh><t>hint</t></rPh></si>"
-    content = xlsx_from_xml(f"<row/><row>{''.join(cells)}</row>", pieces, '<workbookPr date1904="1"/>')
+    content = xlsx_from_xml(
+        f"<row/><row>{''.join(cells)}</row>", pieces, '<workbookPr date1904="1"/>'
+    )
     expected = ["Acme ", "2", "a\rb_x000D_", "TRUE", "#N/A", "1904-01-01 12:00:00", "30"]
     assert sheet_rows(xlsx_cells(content)) == [(2, expected)]
 
@@ -78,7 +80,10 @@ def test_xls_formulas_packed_numbers_flags_and_charts():
 
 
 @pytest.mark.parametrize(
-    ("scan", "write", "other"), [(loading.workbook_scan, xlsx, xls), (loading.legacy_workbook_scan, xls, xlsx)]
+    ("scan", "write", "other"), [
+        (loading.workbook_scan, xlsx, xls),
+        (loading.legacy_workbook_scan, xls, xlsx),
+    ]
 )
 def test_scans_go_by_content_and_survive_broken_files(spark, tmp_path, scan, write, other):
     long_sheet = {number: [number, "x"] for number in range(1, 2 * ROWS_PER_PART + 2)}
