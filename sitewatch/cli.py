@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sitewatch.operators.matching import STANDARD_RULES, MatchRules
 from sitewatch.operators.quality import batch_duplicates
@@ -55,9 +55,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _run(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
     """Take an export through every layer, on top of earlier runs."""
-    listed = args.accepted_types
-    accepted = read_accepted_types(inputs.spark, listed) if listed else inputs.accepted_types
-    specs, options = _specs(inputs, args), _run_options(args)
+    specs, accepted = _specs(inputs, args), _accepted_types(inputs, args)
+    options = _run_options(args)
     print(full_run.run_export(warehouse, args.source, args.file, specs, accepted, **options))
 
 
@@ -69,13 +68,18 @@ def _ingest(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
     print(batch_id)
 
 
+def _gather(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
+    """Do the same for a folder of several sources' exports, told apart by their file patterns."""
+    specs = _specs(inputs, args)
+    batch_ids = ingest.ingest_folder(warehouse, args.folder, specs, args.batch_id, args.at)
+    bronze.load_runs(warehouse, batch_ids)
+    print(*batch_ids, sep="\n")
+
+
 def _publish(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
     """Finish any stopped runs, then rebuild silver, matches and gold, and check them."""
-    if args.accepted_types:
-        ingest.load_accepted_types(warehouse, args.accepted_types)
-    elif inputs.has("accepted_types"):
-        warehouse.accepted_types.replace(inputs.accepted_types)
-    full_run.resume(warehouse, bronze.pending_runs(warehouse))
+    warehouse.accepted_types.replace(_accepted_types(inputs, args))
+    full_run.resume(warehouse)
 
 
 def _match(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
@@ -118,6 +122,8 @@ def _purge(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
 
 def _watch(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
     """Run a stream over a landing folder."""
+    if args.stream == "monitor":
+        warehouse.accepted_types.replace(_accepted_types(inputs, args))
     if args.stream == "workbooks":
         specs = _specs(inputs, args)
         stream = jobs.ingest_workbooks(warehouse, args.landing, specs, args.interval)
@@ -141,6 +147,12 @@ def _specs(inputs: Inputs, args: Arguments) -> list[SourceSpec]:
     return specs_from_table(inputs.source_specs)
 
 
+def _accepted_types(inputs: Inputs, args: Arguments) -> DataFrame:
+    if args.accepted_types:
+        return read_accepted_types(inputs.spark, args.accepted_types)
+    return inputs.accepted_types
+
+
 def _run_options(args: Arguments) -> dict:
     return {"batch_id": args.batch_id, "run_ts": args.at, "is_full_snapshot": args.full_snapshot}
 
@@ -158,19 +170,19 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=run)
         return added
 
-    run, load, publish, watch = map(command, (_run, _ingest, _publish, _watch))
+    run, load, gather, publish, watch = map(command, (_run, _ingest, _gather, _publish, _watch))
+    gather.add_argument("--folder", required=True)
     for job in (run, load):
         job.add_argument("--source", required=True, help="the feed the export comes from")
         job.add_argument("--file", required=True, help="an export, or a folder of them")
+        job.add_argument("--full-snapshot", action="store_true", help="it lists all in force")
+    for job in (run, load, gather):
         job.add_argument("--batch-id", help="give the id of an earlier run to repeat it")
         job.add_argument("--at", type=datetime.fromisoformat, help="the run's time, if not now")
-        job.add_argument(
-            "--full-snapshot", action="store_true", help="it lists all that is in force"
-        )
-    for job in (run, load, watch):
+    for job in (run, load, gather, watch):
         job.add_argument("--specs", help="YAML specs, in place of the source_specs table")
-    for job in (run, publish):
-        job.add_argument("--accepted-types", help="the CSV list of accepted document types")
+    for job in (run, publish, watch):
+        job.add_argument("--accepted-types", help="a CSV file, in place of the input table")
     watch.add_argument("stream", choices=["workbooks", *_ROW_STREAMS])
     watch.add_argument("--landing", required=True)
     watch.add_argument("--interval", help="such as '5 minutes'; without it, stop when caught up")

@@ -9,9 +9,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sitewatch import schemas
 from sitewatch.plans.warehouse import Warehouse
 from sitewatch.session import in_parallel, materialize
 from sitewatch.sources.tables import next_version
@@ -74,12 +72,7 @@ class Classifier:
             warehouse.spark, lambda: model.save(path), lambda: self.assess(model, held_out)
         )
         report = {"model": self.name, "path": path, "training_rows": training_rows, **quality}
-        values = {
-            name: F.lit(report[name]).cast(kind) for name, kind in schemas.MODEL_REPORTS.items()
-        }
-        warehouse.model_reports.append(
-            warehouse.spark.range(1, numPartitions=1).withColumns(values)
-        )
+        warehouse.model_reports.append_row(**report)
         logger.info("Trained a model: %s", report)
         return model
 

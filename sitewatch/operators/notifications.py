@@ -51,9 +51,15 @@ def notifications_for(events: DataFrame, client_sites: DataFrame, accounts: Data
 
 
 def team_digest(episodes: DataFrame, sites: DataFrame, client_sites: DataFrame) -> DataFrame:
-    """Each detection with its site's name and the whole sorted list of that site's clients."""
-    clients = client_sites.where("location_id IS NOT NULL").groupBy("location_id").agg(
-        F.expr("sort_array(collect_set(client_id)) AS clients")
+    """Each detection with its site's name and the whole sorted list of that site's clients.
+
+    A list is a single value, so it is built only for the reported sites, and once for each.
+    """
+    reported = episodes.select("location_id").distinct()
+    clients = (
+        lookup(client_sites, reported, "location_id", "left_semi")
+        .groupBy("location_id")
+        .agg(F.expr("sort_array(collect_set(client_id)) AS clients"))
     )
     about_site = sites.select("location_id", "site_name").join(clients, "location_id", "left")
     return lookup(episodes, about_site, "location_id").selectExpr(

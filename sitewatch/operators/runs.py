@@ -35,8 +35,8 @@ def batches_in(rows: DataFrame) -> list[str]:
 
 
 def delivered_runs(raw: DataFrame, runs: DataFrame) -> DataFrame:
-    """The runs to which at least one raw row belongs."""
-    return with_run(raw.select(*RUN_KEY).distinct(), runs)
+    """The runs to which at least one raw row belongs, with their number of ``raw_rows``."""
+    return with_run(raw.groupBy(*RUN_KEY).agg(F.expr("count(*) AS raw_rows")), runs)
 
 
 def batches_in_order(runs: DataFrame) -> list[str]:

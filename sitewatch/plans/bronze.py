@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewatch.operators import validation, versions
-from sitewatch.operators.runs import batches_in_order, in_batches
+from sitewatch.operators.runs import batches_in_order, delivered_runs, in_batches
 from sitewatch.plans.warehouse import Warehouse
 from sitewatch.session import in_parallel, materialize
 
@@ -16,17 +16,18 @@ Batches = Sequence[str] | None
 
 def load_runs(warehouse: Warehouse, batch_ids: Batches = None, source: str | None = None) -> None:
     """Send each raw row of the given runs to bronze or to quarantine, and note the runs as done."""
-    chosen = in_batches(batch_ids)
+    raw = warehouse.raw.read().where(in_batches(batch_ids))
     if source is not None:
-        chosen &= F.col("source") == source
-    load_rows(warehouse, warehouse.raw.read().where(chosen), batch_ids)
-    warehouse.validated_runs.append(warehouse.runs.read().where(chosen))
+        raw = raw.where(F.col("source") == source)
+    load_rows(warehouse, raw, batch_ids)
+    warehouse.validated_runs.append(delivered_runs(raw, warehouse.runs.read()))
 
 
 def pending_runs(warehouse: Warehouse) -> list[str]:
-    """The runs that have not been through ``load_runs``, such as one that stopped halfway."""
-    done = warehouse.validated_runs.read()
-    return batches_in_order(warehouse.runs.read().join(done, "ingestion_batch_id", "left_anti"))
+    """The runs that ``load_runs`` has not finished, or that have gained rows since it did."""
+    delivered = delivered_runs(warehouse.raw.read(), warehouse.runs.read())
+    done = warehouse.validated_runs
+    return batches_in_order(delivered.join(done.read(), list(done.key), "left_anti"))
 
 
 def load_rows(warehouse: Warehouse, raw: DataFrame, batch_ids: Batches = None) -> None:
@@ -61,6 +62,15 @@ def load_audit_records(warehouse: Warehouse, records: DataFrame) -> None:
     )
 
 
+def load_providers(warehouse: Warehouse, raw: DataFrame, audit_records: DataFrame) -> None:
+    """Run every provider's load side by side. One that fails does not hold up the others."""
+    in_parallel(
+        warehouse.spark,
+        lambda: load_rows(warehouse, raw),
+        lambda: load_audit_records(warehouse, audit_records),
+    )
+
+
 def take_since_high_water(warehouse: Warehouse, batch_ids: Batches = None) -> DataFrame:
     """Store the given runs' marks for later ones, and return their rows that are not stale."""
     rows = warehouse.bronze.read().where(in_batches(batch_ids))

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sitewatch.operators.matching import match_facilities
-from sitewatch.operators.runs import batches_in
 from sitewatch.plans import bronze, gold, ingest, silver
 from sitewatch.plans.warehouse import Warehouse
 from sitewatch.session import in_parallel, materialize
@@ -30,7 +29,8 @@ def run_export(
     ``run_options`` are those of ``ingest_export``.
     """
     batch_id = ingest.ingest_export(warehouse, source, path, specs, **run_options)
-    _continue_from_raw(warehouse, [batch_id], accepted_types)
+    warehouse.accepted_types.replace(accepted_types)
+    resume(warehouse)
     return batch_id
 
 
@@ -42,24 +42,14 @@ def run_files(
     formats: Sequence[str] = ALL_FORMATS,
 ) -> None:
     """Run the files of a landing folder, whose runs are already in the run log, in one go."""
-    batch_ids, _ = in_parallel(
-        warehouse.spark,
-        lambda: batches_in(files),
-        lambda: ingest.ingest_files(warehouse, files, specs, formats),
-    )
-    _continue_from_raw(warehouse, batch_ids, accepted_types)
-
-
-def _continue_from_raw(
-    warehouse: Warehouse, batch_ids: list[str], accepted_types: DataFrame
-) -> None:
+    ingest.ingest_files(warehouse, files, specs, formats)
     warehouse.accepted_types.replace(accepted_types)
-    resume(warehouse, sorted({*batch_ids, *bronze.pending_runs(warehouse)}))
+    resume(warehouse)
 
 
-def resume(warehouse: Warehouse, batch_ids: bronze.Batches) -> None:
-    """Take batches that are in raw through all later stages, from wherever they stopped."""
-    bronze.load_runs(warehouse, batch_ids)
+def resume(warehouse: Warehouse, batch_ids: Sequence[str] | None = None) -> None:
+    """Take the given batches, or else all unfinished ones, from raw through all later stages."""
+    bronze.load_runs(warehouse, bronze.pending_runs(warehouse) if batch_ids is None else batch_ids)
     publish(warehouse)
 
 

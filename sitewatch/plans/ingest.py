@@ -1,10 +1,12 @@
 """Take export files into the append-only raw table."""
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitewatch.operators.runs import in_batches
@@ -18,6 +20,9 @@ from sitewatch.sources.workbooks import ALL_FORMATS
 
 logger = logging.getLogger(__name__)
 
+# How many files there were of each source and status.
+Tally = Counter[tuple[str | None, str]]
+
 
 def ingest_export(
     warehouse: Warehouse,
@@ -27,7 +32,6 @@ def ingest_export(
     batch_id: str | None = None,
     run_ts: datetime | None = None,
     is_full_snapshot: bool = False,
-    formats: Sequence[str] = ALL_FORMATS,
 ) -> str:
     """Load a file, or a folder of files, as one run of a source, and return its batch id.
 
@@ -36,74 +40,107 @@ def ingest_export(
     """
     if source not in {spec.source for spec in specs}:
         raise ValueError(f"No spec for the source {source!r}")
-    run_ts = (run_ts or datetime.now(UTC)).astimezone(UTC)
-    batch_id = batch_id or f"run_{run_ts:%Y%m%d_%H%M%S}"
+    batch_id, run_ts = _name_run(batch_id, run_ts)
     files = read_files(warehouse.spark, path, source, batch_id)
     logged = warehouse.runs.read().where(in_batches([batch_id])).select("source").first()
     if logged and logged.source != source:
         raise ValueError(f"The batch {batch_id} belongs to the source {logged.source!r}")
 
-    statuses = ingest_files(warehouse, files, specs, formats)
-    run = {
-        "ingestion_batch_id": batch_id,
-        "source": source,
-        "run_ts": run_ts,
-        "is_full_snapshot": is_full_snapshot and set(statuses) == {"loaded"},
-    }
-    values = {name: F.lit(value) for name, value in run.items()}
-    warehouse.runs.append(warehouse.spark.range(1, numPartitions=1).withColumns(values))
+    is_whole = set(ingest_files(warehouse, files, specs)) == {(source, "loaded")}
+    _log_run(warehouse, batch_id, source, run_ts, is_full_snapshot and is_whole)
     return batch_id
 
 
+def ingest_folder(
+    warehouse: Warehouse,
+    path: str,
+    specs: Sequence[SourceSpec],
+    batch_id: str | None = None,
+    run_ts: datetime | None = None,
+) -> list[str]:
+    """Load a folder of mixed exports as one partial run per source, and return the batch ids."""
+    stem, run_ts = _name_run(batch_id, run_ts)
+    files = exports.assign_sources(read_files(warehouse.spark, path, None, stem), specs)
+    batched = files.withColumn("ingestion_batch_id", F.concat_ws("_", F.lit(stem), "source"))
+    tally = ingest_by_pattern(warehouse, batched, specs)
+    runs = {f"{stem}_{source}": source for source, status in tally if status == "loaded"}
+    for own_batch_id, source in runs.items():
+        _log_run(warehouse, own_batch_id, source, run_ts, is_full_snapshot=False)
+    return sorted(runs)
+
+
+def ingest_by_pattern(
+    warehouse: Warehouse,
+    files: DataFrame,
+    specs: Sequence[SourceSpec],
+    formats: Sequence[str] = ALL_FORMATS,
+) -> Tally:
+    """Load files from configuration alone: the name picks the spec, which fixes the header row."""
+    assigned = exports.assign_sources(files, specs)
+    return ingest_files(warehouse, assigned, specs, formats, search_header=False)
+
+
 def ingest_files(
     warehouse: Warehouse,
     files: DataFrame,
     specs: Sequence[SourceSpec],
     formats: Sequence[str] = ALL_FORMATS,
     search_header: bool = True,
-) -> dict[str, int]:
-    """Append the files' rows to raw, and return how many files ended in each status.
+) -> Tally:
+    """Decode the files once, and append each source's rows to raw in a write of its own.
 
     A file that cannot be loaded stops nothing. Its cause goes to ``load_reports``, and missing and
     unexpected columns go to ``header_drift``. Rows that raw already holds are not added again.
     """
     opened = materialize(exports.open_exports(files, specs, formats, search_header))
-    report, drift = exports.load_report(opened), exports.header_drift(opened)
-    outcomes = report.groupBy("status").agg(
-        F.expr("count(*) AS files"),
-        F.expr("min(source_file) AS example"),
-        F.expr("collect_set(ingestion_batch_id) AS batch_ids"),
-    ).collect()
-    scope = in_batches(sorted({batch_id for row in outcomes for batch_id in row.batch_ids}))
-
-    unexpected, *_ = in_parallel(
-        warehouse.spark,
-        drift.where("kind = 'unexpected'").count,
-        lambda: warehouse.raw.append(exports.export_rows(opened), scope),
-        lambda: warehouse.load_reports.append(report.hint("rebalance"), scope),
-        lambda: warehouse.header_drift.append(drift.hint("rebalance"), scope),
-    )
-    for status, count, example, _ in outcomes:
-        if status != "loaded":
-            logger.warning("%d file(s) not loaded as %s, such as %s", count, status, example)
-    if unexpected:
-        logger.warning(
-            "%d unexpected column(s) dropped: %s", unexpected, warehouse.header_drift.path
-        )
-    return {row.status: row.files for row in outcomes}
+    tally, batch_ids = Counter(), set()
+    outcomes = opened.where("part = 0").groupBy("ingestion_batch_id", "source", "status").count()
+    for batch_id, source, status, count in outcomes.collect():
+        tally[source, status] += count
+        batch_ids.add(batch_id)
+    scope = in_batches(sorted(batch_ids))
 
+    def append_rows(source: str) -> None:
+        warehouse.raw.append(exports.export_rows(opened.where(F.col("source") == source)), scope)
 
-def ingest_by_pattern(
-    warehouse: Warehouse,
-    files: DataFrame,
-    specs: Sequence[SourceSpec],
-    formats: Sequence[str] = ALL_FORMATS,
-) -> dict[str, int]:
-    """Load files from configuration alone: the name picks the spec, which fixes the header row."""
-    assigned = exports.assign_sources(files, specs)
-    return ingest_files(warehouse, assigned, specs, formats, search_header=False)
+    in_parallel(
+        warehouse.spark,
+        *(partial(append_rows, source) for source, status in tally if status == "loaded"),
+        lambda: _report_files(warehouse, opened, tally, scope),
+        lambda: _report_drift(warehouse, opened, scope),
+    )
+    return tally
 
 
 def load_accepted_types(warehouse: Warehouse, path: str) -> None:
     """Replace the accepted document types with those in a CSV file."""
     warehouse.accepted_types.replace(read_accepted_types(warehouse.spark, path))
+
+
+def _report_files(warehouse: Warehouse, opened: DataFrame, tally: Tally, scope: Column) -> None:
+    table = warehouse.load_reports
+    table.append(exports.load_report(opened).hint("rebalance"), scope)
+    for (source, status), count in tally.items():
+        if status != "loaded":
+            logger.warning("%d file(s) of %s not loaded, %s: %s", count, source, status, table.path)
+
+
+def _report_drift(warehouse: Warehouse, opened: DataFrame, scope: Column) -> None:
+    table, drift = warehouse.header_drift, exports.header_drift(opened)
+    table.append(drift.hint("rebalance"), scope)
+    if unexpected := drift.where("kind = 'unexpected'").count():
+        logger.warning("%d unexpected column(s) dropped: %s", unexpected, table.path)
+
+
+def _name_run(batch_id: str | None, run_ts: datetime | None) -> tuple[str, datetime]:
+    run_ts = (run_ts or datetime.now(UTC)).astimezone(UTC)
+    return batch_id or f"run_{run_ts:%Y%m%d_%H%M%S}", run_ts
+
+
+def _log_run(
+    warehouse: Warehouse, batch_id: str, source: str, run_ts: datetime, is_full_snapshot: bool
+) -> None:
+    """A run enters the log only once its rows are in raw, so no job ever sees half of it."""
+    warehouse.runs.append_row(
+        ingestion_batch_id=batch_id, source=source, run_ts=run_ts, is_full_snapshot=is_full_snapshot
+    )

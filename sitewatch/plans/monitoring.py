@@ -6,7 +6,7 @@ from sitewatch.operators import lifecycle
 from sitewatch.operators.matching import with_registry_id
 from sitewatch.operators.notifications import notifications_for
 from sitewatch.operators.risk import country_detections
-from sitewatch.operators.runs import batches_in_order, in_batches
+from sitewatch.operators.runs import batches_in_order, delivered_runs, in_batches
 from sitewatch.operators.validation import valid_rows
 from sitewatch.plans.bronze import Batches
 from sitewatch.plans.warehouse import Warehouse
@@ -16,12 +16,16 @@ from sitewatch.session import in_parallel, materialize
 def follow_new_runs(
     warehouse: Warehouse, client_sites: DataFrame, accounts: DataFrame
 ) -> list[str]:
-    """Do all monitoring for the runs that have not had it yet, and return their batch ids."""
-    runs = warehouse.runs.read().join(
-        warehouse.followed_runs.read(), "ingestion_batch_id", "left_anti"
-    )
+    """Do all monitoring for the runs that have not had it yet, and return their batch ids.
+
+    A run that has no rows yet is left for later.
+    """
+    done = warehouse.followed_runs.read()
+    waiting = warehouse.runs.read().join(done, "ingestion_batch_id", "left_anti")
+    new_raw = warehouse.raw.read().where(in_batches(batches_in_order(waiting)))
+    runs = materialize(delivered_runs(new_raw, waiting))
     batch_ids = batches_in_order(runs)
-    log_events(warehouse, warehouse.raw.read().where(in_batches(batch_ids)))
+    log_events(warehouse, new_raw)
     in_parallel(
         warehouse.spark,
         lambda: rebuild_status(warehouse),

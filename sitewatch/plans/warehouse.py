@@ -50,7 +50,7 @@ class Warehouse:
         self.bronze = table("bronze/bronze", schemas.BRONZE, *_ROW, by=_BATCH)
         self.audit_bronze = table("bronze/audit_bronze", schemas.AUDIT_BRONZE, "record_id")
         self.rejected = table("bronze/rejected", schemas.REJECTED, *_ROW, by="source")
-        self.validated_runs = table("bronze/validated_runs", _OF_BATCH, _BATCH)
+        self.validated_runs = table("bronze/validated_runs", schemas.RUN_SIZES, *schemas.RUN_SIZES)
         self.run_marks = table("bronze/run_marks", schemas.RUN_MARKS, _BATCH)
 
         self.sites = table("silver/sites", schemas.STORED_SITES)

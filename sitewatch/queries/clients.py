@@ -21,7 +21,8 @@ def notification_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each detection, the site, the report and the list of affected clients."""
     data = Layers(spark, data_dir)
-    return notifications.team_digest(data.episodes, data.sites, data.client_sites)
+    episodes, sites = data.computed(data.episodes, data.site_names)
+    return notifications.team_digest(episodes, sites, data.client_sites)
 
 
 def supply_chain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,8 +52,7 @@ def multi_source_site_compliance(spark: SparkSession, data_dir: str) -> DataFram
     warehouse = data.warehouse(
         runs=data.runs, registry=data.registry, accepted_types=data.accepted_types
     )
-    bronze.load_rows(warehouse, data.raw)
-    bronze.load_audit_records(warehouse, data.audit_records)
+    bronze.load_providers(warehouse, data.raw, data.audit_records)
     publish_all_providers(warehouse)
     return warehouse.compliance.read()
 

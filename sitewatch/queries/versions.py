@@ -37,8 +37,7 @@ def multi_source_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each provider on its own, then unite their documents in the common schema."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(runs=data.runs)
-    bronze.load_rows(warehouse, data.raw)
-    bronze.load_audit_records(warehouse, data.audit_records)
+    bronze.load_providers(warehouse, data.raw, data.audit_records)
     silver.rebuild_provider_documents(warehouse)
     return warehouse.provider_documents.read()
 

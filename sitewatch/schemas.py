@@ -139,6 +139,7 @@ REJECTED = {
     **_text("raw_row", "rejection_reason"),
     "rejected_at": "timestamp",
 }
+RUN_SIZES = {"ingestion_batch_id": "string", "raw_rows": "bigint"}
 RUN_MARKS = {
     **_text("ingestion_batch_id", "source"),
     "ingested_at": "timestamp",

@@ -77,14 +77,15 @@ def open_exports(
 
 def export_rows(exports: DataFrame) -> DataFrame:
     """The raw rows: one per non-empty sheet row below the header of each loadable file."""
-    below_header = "filter(body, line -> line.row_ord > header.row_ord)"
-    lines = exports.selectExpr("*", f"inline(if(status = 'loaded', {below_header}, NULL))")
-    cells = (f"get(cells, positions[{i}] - 1)" for i in range(len(EXPORT_FIELDS)))
-    fields = (
-        f"if(array_contains(spec.missing_tokens, {cell}), NULL, {cell}) AS {name}"
-        for name, cell in zip(EXPORT_FIELDS, cells)
-    )
-    return lines.selectExpr("ingestion_batch_id", "source", "source_file", "row_ord", *fields)
+    cells = "transform(positions, position -> get(line.cells, position - 1))"
+    is_token = "array_contains(spec.missing_tokens, cell)"
+    values = f"transform({cells}, cell -> if({is_token}, NULL, cell))"
+    lines = f"""transform(filter(body, line -> line.row_ord > header.row_ord),
+                          line -> struct(line.row_ord AS row_ord, {values} AS fields))"""
+    lineage = "ingestion_batch_id", "source", "source_file"
+    fields = (f"fields[{index}] AS {name}" for index, name in enumerate(EXPORT_FIELDS))
+    rows = exports.selectExpr(*lineage, f"inline(if(status = 'loaded', {lines}, NULL))")
+    return rows.selectExpr(*lineage, "row_ord", *fields)
 
 
 def load_report(exports: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Stored Parquet tables whose writes can be repeated, or stop halfway, without harm."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitewatch.schemas import Schema, ddl
 from sitewatch.session import scanned_bytes
@@ -11,12 +13,19 @@ from sitewatch.sources import filesystem
 # A write from less input than this is shuffled into few files. A larger one is written in place.
 SMALL_WRITE_BYTES = 1 << 30
 
+# The version that appends go to until a table is first replaced.
+_FIRST_VERSION = "v00000000"
+
+
+def versions(spark: SparkSession, path: str) -> list[str]:
+    """The numbered folders under ``path``, finished or not, from the newest to the oldest."""
+    return sorted(filesystem.matching(spark, path, "v[0-9]*"), reverse=True)
+
 
 def next_version(spark: SparkSession, path: str) -> str:
-    """The numbered folder under ``path`` that follows all those begun so far, finished or not."""
-    begun = filesystem.matching(spark, path, "v[0-9]*")
-    number = max((int(folder.rpartition("/v")[2]) for folder in begun), default=0) + 1
-    return f"{path}/v{number:08d}"
+    """The numbered folder under ``path`` that follows all those begun so far."""
+    numbers = (int(folder.rpartition("/v")[2]) for folder in versions(spark, path))
+    return f"{path}/v{next(numbers, 0) + 1:08d}"
 
 
 @dataclass(frozen=True)
@@ -24,8 +33,9 @@ class Table:
     """A table kept as numbered folders, of which the newest complete one is current.
 
     ``replace`` writes the next folder, so a table can be rebuilt from itself and stays readable
-    if the write stops. ``append`` adds files to the current folder. Superseded folders are left
-    for the storage's own expiry rules. A table has one writer at a time.
+    if the write stops. ``append`` adds a subfolder to the current one, so several sources can
+    append at the same time; only a replacement must be the sole writer. Superseded folders are
+    left for the storage's own expiry rules.
 
     ``archive`` holds rows that belong to the table but are stored elsewhere and only read.
     """
@@ -47,7 +57,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Publish ``rows`` in place of everything written before."""
-        self._write(rows, next_version(self.spark, self.path), "errorifexists")
+        self._write(rows, next_version(self.spark, self.path), self._is_worth_gathering(rows))
 
     def append(self, rows: DataFrame, within: Column | None = None) -> None:
         """Add the rows whose key is not stored yet, creating the table on first use.
@@ -56,34 +66,45 @@ class Table:
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to append by")
-        folder = self._current()
-        if folder or self.archive is not None:
-            stored = self._read(folder) if within is None else self._read(folder).where(within)
+        version, gather = self._current(), self._is_worth_gathering(rows)
+        if version or self.archive is not None:
+            stored = self._read(version) if within is None else self._read(version).where(within)
             rows = rows.join(stored.select(*self.key), list(self.key), "left_anti")
-        if folder:
-            self._write(rows, folder, "append")
-        else:
-            self.replace(rows)
+        self._write(rows, version or f"{self.path}/{_FIRST_VERSION}", gather)
 
-    def _current(self) -> str | None:
-        markers = filesystem.matching(self.spark, self.path, "v[0-9]*/_SUCCESS")
-        return max(markers).removesuffix("/_SUCCESS") if markers else None
+    def append_row(self, **values: object) -> None:
+        """Add a single row, such as an entry of a log, unless its key is stored."""
+        columns = {name: F.lit(values[name]).cast(kind) for name, kind in self.schema.items()}
+        self.append(self.spark.range(1, numPartitions=1).withColumns(columns))
 
-    def _read(self, folder: str | None) -> DataFrame:
-        if folder is None and self.archive is not None:
+    def _current(self) -> str | None:
+        for version in versions(self.spark, self.path):
+            is_first = version.endswith(_FIRST_VERSION)
+            if is_first or filesystem.matching(self.spark, version, "*/_SUCCESS"):
+                return version
+        return None
+
+    def _read(self, version: str | None) -> DataFrame:
+        if version is None and self.archive is not None:
             return self.archive
-        if folder is None:
+        if version is None:
             nulls = ", ".join(f"cast(NULL AS {kind}) {name}" for name, kind in self.schema.items())
             return self.spark.sql(f"SELECT {nulls} WHERE false")
-        rows = self.spark.read.schema(ddl(self.schema)).parquet(filesystem.literal(folder))
-        if self.partition_by:
-            # Folder names cannot tell empty text from null, and partition columns are never null.
-            rows = rows.fillna("", [self.partition_by]).selectExpr(*self.schema)
+        # Folder names cannot tell empty text from null, and partition columns are never null.
+        columns = (
+            f"coalesce({name}, '') AS {name}" if name == self.partition_by else name
+            for name in self.schema
+        )
+        files = self.spark.read.schema(ddl(self.schema)).parquet(filesystem.literal(version))
+        rows = files.selectExpr(*columns)
         return rows if self.archive is None else self.archive.unionByName(rows)
 
-    def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
+    def _is_worth_gathering(self, rows: DataFrame) -> bool:
+        return self.partition_by is not None and scanned_bytes(rows) < SMALL_WRITE_BYTES
+
+    def _write(self, rows: DataFrame, version: str, gather: bool) -> None:
         rows = rows.selectExpr(*self.schema)
-        if self.partition_by and scanned_bytes(rows) < SMALL_WRITE_BYTES:
+        if gather:
             rows = rows.hint("rebalance", self.partition_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, mode=mode, partitionBy=self.partition_by)
+        writer.parquet(f"{version}/load={uuid.uuid4()}", partitionBy=self.partition_by)

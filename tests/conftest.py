@@ -10,6 +10,9 @@ from tests.support.plain_sql import PlainSql
 from tests.support.tables import write_inputs
 from tests.support.tangle import tangled_tables
 
+# Tests run many short plans once each, which never repays the JVM's optimizing compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +21,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Pacific/Honolulu",
             "spark.sql.ui.retainedExecutions": "20",

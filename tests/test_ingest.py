@@ -15,7 +15,7 @@ SPECS = [
     SourceSpec(
         "main", "export_*", 2, {"doc_ref": "Réf", "site_name": "Site", "city": "Town"}, ["N/A"]
     ),
-    SourceSpec("annex", "*_annex", 25, {"doc_ref": "No", "site_name": "No", "city": None}),
+    SourceSpec("annex", "*_annex", 25, {"doc_ref": "No", "site_name": "No", "city": None}, []),
 ]
 HEADER = ["Réf", "Site", "Town"]
 LONG = range(3, ROWS_PER_PART + 10)
@@ -130,12 +130,28 @@ def test_a_folder_loads_once_and_reports_its_failures(empty_warehouse, tmp_path,
         reports.where("status <> 'loaded'").select("source_file", "status"),
         [("export_cut 50%+é", "unreadable"), ("export_empty 50%+é", "unreadable")],
     )
-    assert "2 file(s) not loaded as unreadable" in caplog.text
+    assert "2 file(s) of main not loaded, unreadable" in caplog.text
     assert "2 unexpected column(s)" in caplog.text
     with pytest.raises(ValueError, match="belongs to the source"):
         ingest.ingest_export(empty_warehouse, "annex", batch_id=batch_id, **options)
 
 
+def test_a_mixed_folder_becomes_one_run_per_source(empty_warehouse, tmp_path):
+    folder = tmp_path / "mixed"
+    folder.mkdir()
+    for name in ("export_old", "export_annex"):
+        (folder / name).write_bytes(FILES[name][1])
+    (folder / "stray").write_bytes(FILES["export_plain"][1])
+
+    batch_ids = ingest.ingest_folder(empty_warehouse, str(folder), SPECS, "x")
+
+    runs = [("x_annex", "annex"), ("x_main", "main")]
+    assert batch_ids == ["x_annex", "x_main"]
+    assert_rows(empty_warehouse.runs.read().select("ingestion_batch_id", "source"), runs)
+    assert_rows(empty_warehouse.raw.read().select("ingestion_batch_id", "source"), runs)
+    assert empty_warehouse.load_reports.read().where("status = 'unknown_source'").count() == 1
+
+
 def test_a_missing_path_or_unknown_source_is_an_error(empty_warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         ingest.ingest_export(empty_warehouse, "main", str(tmp_path / "absent.xlsx"), SPECS)
@@ -150,6 +166,7 @@ def test_specs_are_read_from_yaml(spark, tmp_path):
     assert specs_from_yaml(spark, str(tmp_path)) == [
         SourceSpec("annex", "*_annex", 25, {"doc_ref": "No"})
     ]
+    assert "N/A" in specs_from_yaml(spark, str(tmp_path))[0].missing_tokens
     with pytest.raises(ValueError, match="unknown fields"):
         SourceSpec("annex", "*", 1, {"docref": "No"})
 

@@ -8,7 +8,7 @@ from sitewatch.operators.joins import union_all
 from sitewatch.operators.runs import in_batches, split_into_loads
 from sitewatch.plans import bronze, full_run, gold, maintenance, monitoring, silver
 from sitewatch.plans.warehouse import Warehouse
-from tests.support.tables import assert_rows, bag, failing_write, frame
+from tests.support.tables import assert_rows, bag, failing_write, frame, raw_rows, run
 
 
 def test_a_run_is_loaded_alone_and_only_once(warehouse, tangle, tangle_sql):
@@ -26,6 +26,18 @@ def test_a_run_is_loaded_alone_and_only_once(warehouse, tangle, tangle_sql):
     assert_rows(warehouse.rejected.read(), tangle_sql["bronze_quarantine"])
 
 
+def test_a_run_that_gains_rows_is_pending_again(spark, tmp_path):
+    runs = frame(spark, schemas.RUNS, [run("a", "2024-03-01")])
+    warehouse = Warehouse(spark, tmp_path, runs=runs)
+    bronze.load_runs(warehouse)
+    for row in raw_rows({"source_file": "first"}, {"source_file": "second"}):
+        assert bronze.pending_runs(warehouse) == []
+        warehouse.raw.append(frame(spark, schemas.RAW, [row]))
+        assert bronze.pending_runs(warehouse) == ["a"]
+        bronze.load_runs(warehouse, ["a"])
+    assert warehouse.bronze.read().count() == 2
+
+
 def test_a_failed_stage_stops_the_run_and_a_restart_finishes_it(warehouse, tangle, tangle_sql):
     earlier, later = split_into_loads(tangle.runs, 2)
     full_run.resume(warehouse, earlier)
@@ -109,7 +121,8 @@ def test_following_runs_twice_queues_nothing_twice(tangle, tangle_sql):
     clients = tangle.client_sites, tangle.client_accounts
     with failing_write(warehouse.followed_runs):
         monitoring.follow_new_runs(warehouse, *clients)
-    assert len(monitoring.follow_new_runs(warehouse, *clients)) == tangle.runs.count()
+    with_rows = {row["ingestion_batch_id"] for row in tangle_sql.rows("run_rows")}
+    assert set(monitoring.follow_new_runs(warehouse, *clients)) == with_rows
     assert monitoring.follow_new_runs(warehouse, *clients) == []
     assert_rows(warehouse.outbox.read(), tangle_sql["notification_outbox"])
     assert_rows(warehouse.status.read(), tangle_sql["ncr_current_status"])

@@ -1,4 +1,5 @@
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from unittest import mock
 
@@ -42,6 +43,21 @@ def test_append_adds_only_new_keys_and_rewrites_nothing(table, rows):
     assert before < data_files(table)
 
 
+def test_an_append_that_stopped_while_committing_is_completed(table, rows):
+    both = [("a", 1, None), ("b", 1, None)]
+    table.append(rows(*both))
+    for file in (min(data_files(table)), *Path(table.path).rglob("_SUCCESS")):
+        file.unlink()
+    table.append(rows(*both))
+    assert_rows(table.read(), both)
+
+
+def test_sources_can_append_at_the_same_time(spark, table, rows):
+    own_rows = [(f"batch {number}", 1, None) for number in range(6)]
+    session.in_parallel(spark, *(partial(table.append, rows(row)) for row in own_rows))
+    assert_rows(table.read(), own_rows)
+
+
 def test_a_scoped_append_does_not_open_other_partitions(table, rows):
     table.append(rows(("old", 1, None)))
     for file in data_files(table):
