@@ -1,5 +1,6 @@
 """Joins that hold up when one key has a large share of the rows."""
 
+import zlib
 from collections.abc import Sequence
 from functools import reduce
 
@@ -32,14 +33,15 @@ def lookup(
     """Join facts, whose key may be hot, to a dimension with a bounded number of rows per key.
 
     Adaptive execution broadcasts the dimension if it measures small, and otherwise splits the hot
-    partitions of the facts. It declines to split when a neighbouring aggregate or window shares
-    the join's partitioning. A null-safe condition hashes differently from the plain key, so the
-    join always has shuffles of its own and can always be split.
+    partitions of the facts. It declines to split a join that shares its partitioning with a
+    neighbouring aggregate, window or join. So the condition also compares a hash that is salted for
+    this join alone, which gives it shuffles of its own.
     """
     aliases = {key: f"_sought_{key}" for key in key_list(on)}
-    if not match_nulls:
-        dimension = dimension.where(_all_present(aliases))
-    condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    salt = f"'{zlib.crc32(repr((facts.columns, dimension.columns)).encode()):x}'"
+    hashes = (f"xxhash64({', '.join(keys)}, {salt})" for keys in (aliases, aliases.values()))
+    equals = " <=> " if match_nulls else " = "
+    condition = F.expr(" AND ".join([" = ".join(hashes), *map(equals.join, aliases.items())]))
     return facts.join(dimension.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 

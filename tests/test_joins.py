@@ -24,8 +24,9 @@ def test_lookup_matches_null_keys_only_on_request(spark, match_nulls, found):
     assert_rows(joined, [("a", "for a"), ("", None), (None, found)])
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
-def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, settings, how):
+@pytest.fixture
+def skewed_facts(spark, settings):
+    """Facts with one hot key, in a session whose thresholds are scaled down to their size."""
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -33,14 +34,24 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, settings, ho
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    facts = spark.range(0, 40_000, 1, 8).selectExpr("nullif(if(id % 9 > 0, 0, id), 9) AS key", "id")
-    dimension = facts.groupBy("key").count()
+    return spark.range(0, 40_000, 1, 8).selectExpr("nullif(if(id % 9 > 0, 0, id), 9) AS key", "id")
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(skewed_facts, how):
+    dimension = skewed_facts.groupBy("key").count()
 
     def regrouped(joined):
         return final_plan(joined.groupBy("key").agg(F.max(F.struct(*joined.columns))))
 
-    assert "skew=true" not in regrouped(facts.join(dimension, "key", how))
-    assert "skew=true" in regrouped(lookup(facts, dimension, "key", how))
+    assert "skew=true" not in regrouped(skewed_facts.join(dimension, "key", how))
+    assert "skew=true" in regrouped(lookup(skewed_facts, dimension, "key", how))
+
+
+def test_two_lookups_by_the_same_hot_key_are_both_split(skewed_facts):
+    by_key = skewed_facts.groupBy("key")
+    joined = lookup(lookup(skewed_facts, by_key.count(), "key"), by_key.max("id"), "key")
+    assert final_plan(joined).count("skew=true") == 2
 
 
 def test_fan_out_spreads_a_hot_key_and_keeps_every_pair(spark):
