@@ -36,9 +36,8 @@ _WHEREABOUTS = ("canonical_name", "city", "country", "region")
 
 def site_profiles(registry: DataFrame) -> DataFrame:
     """Per location id, the name, place and sorted, distinct scopes of its lowest registry entry."""
-    entries = first_per_key(
-        registry.where("location_id IS NOT NULL"), "location_id", "registry_site_id"
-    )
+    located = registry.where("location_id IS NOT NULL")
+    entries = first_per_key(located, "location_id", "registry_site_id")
     scopes = "sort_array(array_distinct(array_compact(scopes))) AS scopes"
     return entries.selectExpr("location_id", *_WHEREABOUTS, scopes).where("size(scopes) > 0")
 
@@ -96,9 +95,8 @@ def best_alternatives(
         "grace_months",
         "explode(array_distinct(regions)) AS region",
     )
-    long_need, long_offer = (
-        f"size({name}) > {MAX_INDEXED_SCOPES}" for name in ("scopes", "offered")
-    )
+    long_need = f"size(scopes) > {MAX_INDEXED_SCOPES}"
+    long_offer = f"size(offered) > {MAX_INDEXED_SCOPES}"
     demands, long_needs = materialize_counted(demands, long_need)
     candidates, long_offers = materialize_counted(candidates, long_offer)
 

@@ -17,6 +17,8 @@ DECISIONS = ("merge", "link", "separate", "defer")
 
 PAIR = ("location_id", "registry_site_id")
 
+_TOLD_APART = "decision IN ('link', 'separate')"
+
 
 def with_registry_entry(reviews: DataFrame, registry: DataFrame) -> DataFrame:
     """The reviews whose registry id exists, with that entry's name, address and city."""
@@ -95,9 +97,8 @@ def review_candidates(
     )
     # Identical entries rank by id alone, so only the first few of them can be among the best.
     entries = top_per_key(entries, sought, "entry_id", count, "_copy").drop("_copy")
-    found = similar_names(
-        waiting.select(*sought).distinct(), entries, ["country"], threshold, count
-    )
+    probes = waiting.select(*sought).distinct()
+    found = similar_names(probes, entries, ["country"], threshold, count)
     best = top_per_key(found, sought, "score DESC, distance NULLS LAST, entry_id", count, "rank")
     return lookup(waiting, best, sought, match_nulls=True).selectExpr(
         "location_id",
@@ -117,9 +118,7 @@ def apply_verdicts(sites: DataFrame, decided: DataFrame) -> DataFrame:
             for decision, name in (("merge", "merged_id"), ("link", "related_site_id"))
         )
     )
-    refusals = decided.where("decision IN ('link', 'separate')").selectExpr(
-        *PAIR, "true AS refused"
-    )
+    refusals = decided.where(_TOLD_APART).selectExpr(*PAIR, "true AS refused")
     judged = lookup(lookup(sites.drop("related_site_id"), per_site, "location_id"), refusals, PAIR)
     corrected = {
         "registry_site_id": "coalesce(merged_id, if(refused, NULL, registry_site_id))",
@@ -136,7 +135,7 @@ def extended_registry(registry: DataFrame, sites: DataFrame, decided: DataFrame)
     """The registry plus each unregistered site that curators told apart from all its candidates."""
     told_apart = (
         decided.groupBy("location_id")
-        .agg(F.expr("every(decision IN ('link', 'separate')) AS is_new"))
+        .agg(F.expr(f"every({_TOLD_APART}) AS is_new"))
         .where("is_new")
     )
     new_sites = with_registry_id(told_apart, registry).where("registry_site_id IS NULL")

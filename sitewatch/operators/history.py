@@ -19,9 +19,8 @@ def site_history(bronze: DataFrame) -> DataFrame:
 
     A site's rows are first reduced to one per date, so the windows are bounded by the calendar.
     """
-    daily = latest(
-        bronze.where("last_updated_date IS NOT NULL"), ["location_id", "last_updated_date"]
-    )
+    dated = bronze.where("last_updated_date IS NOT NULL")
+    daily = latest(dated, ["location_id", "last_updated_date"])
     attributes = f"struct({', '.join(schemas.SITE_ATTRIBUTES)})"
     by_date = "(PARTITION BY location_id ORDER BY last_updated_date)"
     starts = F.expr(f"NOT {attributes} <=> lag({attributes}) OVER {by_date}")

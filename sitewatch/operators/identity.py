@@ -38,10 +38,8 @@ def company_membership(
     owned = sites.where("organisation_id <> ''").selectExpr(_SITE, _OWNER)
     ties = _ties(sites, registry, decided.where("decision IN ('merge', 'link')")).union(owned)
     reports = documents.where(f"document_type = '{REPORT}'").groupBy("location_id").count()
-    members = sites.selectExpr("location_id", f"{_SITE} AS node").join(
-        reports, "location_id", "left"
-    )
-    members = _with_component(members, ties)
+    nodes = sites.selectExpr("location_id", f"{_SITE} AS node")
+    members = _with_component(nodes.join(reports, "location_id", "left"), ties)
     groups = members.groupBy("component").agg(
         F.expr("min(location_id) AS group_id"),
         F.expr("count(*) AS group_sites"),
@@ -59,6 +57,5 @@ def _ties(sites: DataFrame, registry: DataFrame, decided: DataFrame) -> DataFram
 
 def _with_component(members: DataFrame, ties: DataFrame) -> DataFrame:
     labelled = members.join(connected_components(ties), "node", "left")
-    return materialize(
-        labelled.withColumn("component", F.coalesce("component", "node")).drop("node")
-    )
+    or_alone = F.coalesce("component", "node")
+    return materialize(labelled.withColumn("component", or_alone).drop("node"))

@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitewatch.session import broadcast_limit, scanned_bytes, shuffle_partitions
+from sitewatch.session import broadcast_limit, materialize, scanned_bytes, task_count
 
 Keys = str | Sequence[str]
 
-FAN_OUT_TILE_ROWS = 512
+FAN_OUT_TILE_ROWS = 256
 
 # Bounds the broadcast list of salted keys. Any other key yields under 1/10,000 of the pairs.
 MAX_SALTED_KEYS = 10_000
@@ -56,34 +56,38 @@ def fan_out(
     """
     keys = key_list(on)
     left, right = left.where(_all_present(keys)), right.where(_all_present(keys))
-    sides = left.selectExpr(*keys, "true AS _left").union(right.selectExpr(*keys, "false"))
-    grid = (
-        sides.groupBy(*keys)
-        .agg(
-            F.expr(f"ceil(count_if(_left) / {tile_rows}) AS _rows"),
-            F.expr(f"ceil(count_if(NOT _left) / {tile_rows}) AS _columns"),
+    sides = left.selectExpr(*keys, "true AS _is_left").union(right.selectExpr(*keys, "false"))
+    sizes = materialize(
+        sides.groupBy(*keys).agg(
+            F.expr(f"count_if(_is_left) / {tile_rows} AS _height"),
+            F.expr(f"count_if(NOT _is_left) / {tile_rows} AS _width"),
         )
-        .where("_rows * _columns > 1")
-        .orderBy(F.expr("-_rows * _columns"), *keys)
+    )
+    work = f"coalesce(sum(_height * _width + (_height + _width) / {tile_rows}), 0)"
+    tasks = task_count(left.sparkSession, sizes.selectExpr(work).first()[0], per_task=1)
+    grid = (
+        sizes.selectExpr(*keys, "ceil(_height) AS _rows", "ceil(_width) AS _columns")
+        .where("_rows > 1 OR _columns > 1")
+        .orderBy(F.expr("(_rows + 1) * (_columns + 1)").desc(), *keys)
         .limit(MAX_SALTED_KEYS)
     )
     tile = [*keys, "_row", "_column"]
 
     def salted(side: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in one line of its key's grid, and copied to every tile of that line."""
         return (
             side.join(F.broadcast(grid), keys, "left")
+            .where(f"{other}s IS DISTINCT FROM 0")
             .selectExpr(
                 *side.columns,
                 f"pmod(xxhash64({', '.join(side.columns)}), coalesce({own}s, 1)) AS {own}",
                 f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}",
             )
-            .repartition(shuffle_partitions(side.sparkSession), *tile)
+            .repartition(tasks, *tile)
         )
 
-    pairs = salted(left, "_row", "_column").join(
-        salted(right, "_column", "_row").hint("merge"), tile
-    )
-    return pairs.drop("_row", "_column")
+    left, right = salted(left, "_row", "_column"), salted(right, "_column", "_row")
+    return left.join(right.hint("merge"), tile).drop("_row", "_column")
 
 
 def as_of_join(

@@ -101,9 +101,8 @@ def _with_detection(sightings: DataFrame) -> DataFrame:
     """Mark the valid sightings after which the document's current version is a report."""
     current = sightings.withColumn("current", F.expr(f"max(version) OVER {_SO_FAR}"))
     detects = "version IS NOT NULL AND current.finding IS NOT NULL"
-    return current.withColumn(
-        "detection", F.expr(f"if({detects}, struct(run, current.finding), NULL)")
-    )
+    detection = F.expr(f"if({detects}, struct(run, current.finding), NULL)")
+    return current.withColumn("detection", detection)
 
 
 def _stretches(sightings: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -227,13 +226,12 @@ def site_status(sites: DataFrame, episodes: DataFrame) -> DataFrame:
         F.expr("max(resolved_on) AS last_resolved_date"),
         F.expr("avg(datediff(resolved_on, detected_on)) AS avg_resolution_days"),
     )
+    status = F.expr("if(active_ncr_count > 0, 'non_compliant', 'compliant')")
     return (
         sites.select("location_id")
         .join(record, "location_id", "left")
         .fillna(0, ["active_ncr_count", "total_ncr_count"])
-        .withColumn(
-            "current_status", F.expr("if(active_ncr_count > 0, 'non_compliant', 'compliant')")
-        )
+        .withColumn("current_status", status)
     )
 
 

@@ -10,6 +10,7 @@ from sitewatch.functions.text import plain_words
 from sitewatch.operators.joins import lookup, union_all
 from sitewatch.operators.ranking import first_per_key
 from sitewatch.operators.similarity_join import similar_names
+from sitewatch.operators.validation import AUDIT_SOURCE
 from sitewatch.session import materialize
 
 FACILITY = ("location_id", "facility_name", "facility_country")
@@ -144,11 +145,9 @@ def with_site_match(rows: DataFrame, sites: DataFrame) -> DataFrame:
     return lookup(rows, sites.select("location_id", *schemas.MATCH), "location_id")
 
 
-def link_documents(
-    documents: DataFrame, sites: DataFrame, facilities: DataFrame, audit_source: str
-) -> DataFrame:
+def link_documents(documents: DataFrame, sites: DataFrame, facilities: DataFrame) -> DataFrame:
     """Add the registry id to the documents of all providers, each by its own provider's matches."""
-    is_audit = F.col("source") == audit_source
+    is_audit = F.col("source") == AUDIT_SOURCE
     by_facility = facilities.selectExpr(
         "location_id",
         "facility_name AS site_name",

@@ -92,11 +92,9 @@ def distinct_profile(raw: DataFrame) -> DataFrame:
         "coalesce(sum(raw_rows), 0) AS raw_rows",
         *(f"hll_union_agg({name}, true) AS {name}" for name in counted),
     )
-    return union_all(sketches.withColumn("grain", F.lit("country")), overall).selectExpr(
-        "grain", "country", "raw_rows", *(
-            f"hll_sketch_estimate({name}) AS {name}" for name in counted
-        )
-    )
+    both = union_all(sketches.withColumn("grain", F.lit("country")), overall)
+    estimates = (f"hll_sketch_estimate({name}) AS {name}" for name in counted)
+    return both.selectExpr("grain", "country", "raw_rows", *estimates)
 
 
 def detection_delay(documents: DataFrame, bronze: DataFrame) -> DataFrame:

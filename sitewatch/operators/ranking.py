@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewatch.operators.joins import Keys, key_list
-from sitewatch.session import materialize, shuffle_partitions
+from sitewatch.session import materialize
 
 
 def top_per_key(rows: DataFrame, keys: Keys, order: str, count: int, rank: str) -> DataFrame:
@@ -29,7 +29,7 @@ def number_in_order(rows: DataFrame, key: str, order: Sequence[str]) -> DataFram
     A window over the key would put a hot key in one task. The rows are instead cut into sorted
     slices and numbered per slice, and a key that spans slices carries its count across them.
     """
-    slices = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), key, *order)
+    slices = rows.repartitionByRange(key, *order)
     sliced = materialize(slices.withColumn("_slice", F.spark_partition_id()))
 
     earlier = f"""(PARTITION BY {key} ORDER BY _slice

@@ -3,6 +3,9 @@
 Each block, such as a country, is cut into tiles of bounded size, so a block of any size spreads
 evenly over tasks. Only names are shuffled. Within a tile an index rules out most pairs unscored,
 the rest are scored best first, and only the winners leave the task.
+
+No finer key than the block is lossless: two names can reach the usual cutoffs while sharing nothing
+rarer than "Pharma". Callers that can bear some loss pass finer blocks.
 """
 
 from collections.abc import Sequence
@@ -16,7 +19,7 @@ from sitewatch.functions.similarity import edit_distance, weighted_ratio
 from sitewatch.functions.similarity_bounds import score_bounds
 from sitewatch.operators.joins import lookup, union_all
 from sitewatch.schemas import ddl
-from sitewatch.session import materialize_counted, shuffle_partitions
+from sitewatch.session import materialize_counted, task_count
 
 TILE_NAMES = 2048
 
@@ -73,8 +76,7 @@ def similar_names(
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         return _search_tile(rows, list(block), threshold, best).reindex(columns=list(result))
 
-    # A fixed task count, because adaptive execution would size the tasks by bytes, not by work.
-    tasks = min(shuffle_partitions(names.sparkSession), packs)
+    tasks = task_count(names.sparkSession, count, PACKED_NAMES)
     return tiles.repartition(tasks, "_tile").groupBy("_tile").applyInPandas(search, ddl(result))
 
 

@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame
 
 from sitewatch.operators import alerts, compliance, matching, quality
-from sitewatch.operators.validation import AUDIT_SOURCE
 from sitewatch.plans.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -16,9 +15,8 @@ def publish_compliance(warehouse: Warehouse) -> None:
     table = compliance.site_compliance(
         warehouse.registry.read(), warehouse.sites.read(), warehouse.documents.read()
     )
-    warehouse.compliance.replace(
-        compliance.once_per_listing(table, warehouse.accepted_types.read())
-    )
+    accepted = warehouse.accepted_types.read()
+    warehouse.compliance.replace(compliance.once_per_listing(table, accepted))
 
 
 def publish_accepted_compliance(warehouse: Warehouse) -> None:
@@ -31,9 +29,7 @@ def publish_accepted_compliance(warehouse: Warehouse) -> None:
 def publish_provider_compliance(warehouse: Warehouse, facilities: DataFrame) -> None:
     """Replace the compliance table with the accepted documents of all providers."""
     documents, sites = warehouse.provider_documents.read(), warehouse.sites.read()
-    _publish_accepted(
-        warehouse, matching.link_documents(documents, sites, facilities, AUDIT_SOURCE)
-    )
+    _publish_accepted(warehouse, matching.link_documents(documents, sites, facilities))
 
 
 def _publish_accepted(warehouse: Warehouse, linked: DataFrame) -> None:

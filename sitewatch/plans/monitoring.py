@@ -46,14 +46,13 @@ def log_events(warehouse: Warehouse, new_raw: DataFrame) -> None:
     stretches = materialize(lifecycle.continue_stretches(tracked, new_raw, runs))
     events = lifecycle.events_of(lifecycle.episodes_of(stretches))
     logged, registry = warehouse.events.read(), warehouse.registry.read()
-    _, state = in_parallel(
+    state = lifecycle.tracked_documents(tracked, valid_rows(new_raw, runs), stretches)
+    _, prepared = in_parallel(
         warehouse.spark,
         lambda: warehouse.events.append(lifecycle.as_log_entries(events, logged, registry)),
-        lambda: materialize(
-            lifecycle.tracked_documents(tracked, valid_rows(new_raw, runs), stretches)
-        ),
+        lambda: materialize(state),
     )
-    warehouse.tracked.replace(state)
+    warehouse.tracked.replace(prepared)
 
 
 def rebuild_status(warehouse: Warehouse) -> None:

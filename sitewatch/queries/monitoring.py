@@ -59,9 +59,8 @@ def ncr_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ncr_resolved_by_certificate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report with the next certificate issued to its site, which resolves it."""
-    return lifecycle.next_certificates(
-        materialize(Layers(spark, data_dir).documents.select(*_ISSUED))
-    )
+    documents = Layers(spark, data_dir).documents.select(*_ISSUED)
+    return lifecycle.next_certificates(materialize(documents))
 
 
 def ncr_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

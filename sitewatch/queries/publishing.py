@@ -93,13 +93,12 @@ def full_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     restarted = Warehouse(spark, stopped.root, **inputs)
     resume(restarted, last)
     resume(restarted, last)
-    counts = (
-        getattr(restarted, name).read().selectExpr(
-            f"'{name}' AS table_name", "count(*) AS row_count"
-        )
-        for name in _RUN_TABLES
-    )
-    return union_all(*counts)
+    return union_all(*(_row_count(restarted, name) for name in _RUN_TABLES))
+
+
+def _row_count(warehouse: Warehouse, name: str) -> DataFrame:
+    rows = getattr(warehouse, name).read()
+    return rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
 
 
 def replay_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Assertions, reconciliations and profiles of the data."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sitewatch import schemas
@@ -36,44 +39,28 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that stand more than once in the inputs' identifying columns."""
-    data = Layers(spark, data_dir)
-    checked = (
-        ("site_registry", data.registry, "registry_site_id"),
-        ("site_registry", data.registry, "location_id"),
-        ("audit_records", data.audit_records, "report_ref"),
-        ("raw_exports", data.raw, "doc_ref"),
-    )
+    data, check = Layers(spark, data_dir), partial(_labelled, quality.repeated_values)
     return union_all(
-        *(
-            _labelled(quality.repeated_values(rows, column), name, column)
-            for name, rows, column in checked
-        )
+        check("site_registry", data.registry, "registry_site_id"),
+        check("site_registry", data.registry, "location_id"),
+        check("audit_records", data.audit_records, "report_ref"),
+        check("raw_exports", data.raw, "doc_ref"),
     )
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document types, receipt statuses and review decisions that are not on their lists."""
-    data = Layers(spark, data_dir)
-    checked = (
-        (
-            "raw_exports",
-            data.raw,
-            "document_type",
-            quality.KNOWN_DOCUMENT_TYPES,
-            "source IS NOT NULL",
-        ),
-        ("delivery_receipts", data.receipts, "status", quality.NOTIFICATION_STATUSES, "true"),
-        ("match_reviews", data.reviews, "decision", DECISIONS, "true"),
-    )
+    data, check = Layers(spark, data_dir), partial(_labelled, quality.unaccepted_values)
+    types = quality.KNOWN_DOCUMENT_TYPES
     return union_all(
-        *(
-            _labelled(quality.unaccepted_values(rows, column, allowed, where), name, column)
-            for name, rows, column, allowed, where in checked
-        )
+        check("raw_exports", data.raw, "document_type", allowed=types, where="source IS NOT NULL"),
+        check("delivery_receipts", data.receipts, "status", allowed=quality.NOTIFICATION_STATUSES),
+        check("match_reviews", data.reviews, "decision", allowed=DECISIONS),
     )
 
 
-def _labelled(findings: DataFrame, table: str, column: str) -> DataFrame:
+def _labelled(check: Callable, table: str, rows: DataFrame, column: str, **options) -> DataFrame:
+    findings = check(rows, column, **options)
     return findings.selectExpr(f"'{table}' AS table_name", f"'{column}' AS column_name", "*")
 
 

@@ -28,10 +28,9 @@ def stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = data.warehouse(runs=data.runs)
     backfill_rows(warehouse, jobs.validate_rows, by_hash(data.raw, "source_file"))
     valid = warehouse.bronze.read().selectExpr("ingestion_batch_id", "'valid' AS outcome")
-    outcomes = valid.union(
-        warehouse.rejected.read().select("ingestion_batch_id", "rejection_reason")
-    )
-    return outcomes.groupBy(*outcomes.columns).count().withColumnRenamed("count", "row_count")
+    rejected = warehouse.rejected.read().select("ingestion_batch_id", "rejection_reason")
+    counts = valid.union(rejected).groupBy("ingestion_batch_id", "outcome").count()
+    return counts.withColumnRenamed("count", "row_count")
 
 
 def stream_latest_documents(spark: SparkSession, data_dir: str) -> DataFrame:

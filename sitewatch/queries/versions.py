@@ -72,9 +72,8 @@ def document_site_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the name, address and owner its site had on the day of the inspection."""
     data = Layers(spark, data_dir)
     inspections = data.documents.select("source_document_id", "location_id", "inspection_date")
-    return history.sites_at_inspection(
-        *data.computed(inspections, history.site_history(data.bronze))
-    )
+    inspections, versions = data.computed(inspections, history.site_history(data.bronze))
+    return history.sites_at_inspection(inspections, versions)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

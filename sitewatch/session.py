@@ -86,9 +86,9 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks the session wants behind a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession, work: float, per_task: float) -> int:
+    """Tasks for a step whose cost is not its bytes, by which adaptive execution would size it."""
+    return min(int(work // per_task) + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def in_parallel(spark: SparkSession, *jobs: Callable[[], object]) -> list:

@@ -12,7 +12,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitewatch.session import shuffle_partitions
+from sitewatch.session import scanned_bytes
 from sitewatch.sources import filesystem
 
 # By default a stream ignores a new file whose time stamp is a week older than the newest one's.
@@ -20,6 +20,7 @@ STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _EMPTY_NAME = "%00"
+_SPLIT_BYTES = 128 << 20
 
 
 def read_files(spark: SparkSession, path: str, source: str | None, batch_id: str) -> DataFrame:
@@ -70,8 +71,11 @@ def write_landing(files: DataFrame, folder: str) -> None:
 
 
 def spread_files(files: DataFrame) -> DataFrame:
-    """Deal a table of files out over many tasks. Decoding costs far more than its bytes suggest."""
-    return files.repartition(shuffle_partitions(files.sparkSession), "source_file")
+    """Deal a table of files out over all cores, if it is too small for its scan to occupy them."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if scanned_bytes(files) >= cores * _SPLIT_BYTES:
+        return files
+    return files.repartition(cores, "source_file")
 
 
 def _listing(spark: SparkSession, path: str, recursive: bool) -> DataFrame:

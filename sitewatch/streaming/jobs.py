@@ -13,7 +13,7 @@ elsewhere and move its folder into the landing folder when it is complete.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sitewatch import schemas
@@ -147,27 +147,34 @@ def watch_countries(
 
 
 def track_receipts(
-    warehouse: Warehouse, landing: str, interval: str | None = None
+    warehouse: Warehouse,
+    landing: str,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Update the stored alerts from receipts that may come late, twice or out of order.
 
-    Spark's state store remembers the receipts seen and each document's running outcome.
+    Spark's state store remembers the receipts seen and each document's running outcome. Its number
+    of partitions, one per core unless given, is fixed when the stream first starts.
     """
 
-    def load(changed_outcomes: DataFrame) -> None:
-        gold.update_alerts(warehouse, materialize(changed_outcomes))
+    def load(outcomes: DataFrame) -> None:
+        gold.update_alerts(warehouse, materialize(outcomes))
 
-    outcomes = delivery_outcomes(_arriving(warehouse, landing, schemas.RECEIPTS))
-    return _start(warehouse, "receipts", outcomes, load, interval)
+    session = warehouse.spark.newSession()
+    partitions = state_partitions or session.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    outcomes = delivery_outcomes(_arriving(session, landing, schemas.RECEIPTS))
+    # All outcomes and not only the changed ones, in case a receipt came before its alert.
+    return _start(warehouse, "receipts", outcomes, load, interval, output_mode="complete")
 
 
 def _raw_rows(warehouse: Warehouse, landing: str) -> DataFrame:
-    return _arriving(warehouse, landing, schemas.RAW)
+    return _arriving(warehouse.spark, landing, schemas.RAW)
 
 
-def _arriving(warehouse: Warehouse, landing: str, schema: schemas.Schema) -> DataFrame:
-    reader = warehouse.spark.readStream.schema(schemas.ddl(schema))
-    return reader.options(**STREAM_OPTIONS).parquet(landing)
+def _arriving(spark: SparkSession, landing: str, schema: schemas.Schema) -> DataFrame:
+    return spark.readStream.schema(schemas.ddl(schema)).options(**STREAM_OPTIONS).parquet(landing)
 
 
 def _start(
@@ -176,11 +183,12 @@ def _start(
     stream: DataFrame,
     load: Callable[[DataFrame], None],
     interval: str | None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(lambda rows, _: load(rows))
-        .outputMode("update")
+        .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
         .trigger(**trigger)
         .start()

@@ -58,6 +58,7 @@ def test_fan_out_spreads_a_hot_key_and_keeps_every_pair(spark):
     keys = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 50 > 1 THEN id % 40 END AS key"
     left = spark.range(300).selectExpr(keys, "id % 290 AS a")
     right = spark.range(240).selectExpr(keys, "id AS b")
+    left = left.union(spark.range(100).selectExpr("-1 AS hot_without_partners", "id"))
     joined = fan_out(left, right, "key", tile_rows=10)
     assert bag(joined) == bag(left.join(right, "key"))
     per_task = joined.where("key = 0").groupBy(F.spark_partition_id()).count().collect()
@@ -79,7 +80,8 @@ def test_as_of_join_is_inclusive_backward_and_strict_forward(spark, forward, fou
     assert_rows(as_of_join(facts, versions, "key", "day", forward), expected)
 
 
-def test_numbering_carries_a_hot_key_across_slices(spark):
+def test_numbering_carries_a_hot_key_across_slices(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     dice = random.Random(5)
     rows = [
         (dice.choice("hhhhhhabcxyz"), date(2024, 1, 1) + timedelta(dice.randrange(4) * 3), n % 70)
