@@ -1,0 +1,57 @@
+"""Lossy blocking for the name search: bring together only names that share a rare fragment."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sitewatch.functions.text import plain_words
+from sitewatch.operators.joins import lookup, union_all
+from sitewatch.operators.ranking import first_per_key
+from sitewatch.session import materialize, materialize_counted, task_count
+
+# Short fragments survive typos. Long ones tell apart the near-equal names of one company.
+FRAGMENT_LENGTHS = [4, 8, 16]
+
+_NAMES_PER_TASK = 1000
+
+
+def rare_fragment_buckets(probes: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a similarity join, once per ``bucket`` of their country in which they meet.
+
+    For each fragment length, a name seeks out all the names on the other side that share its
+    rarest fragment. Both sides seek, since the rarest part of a name may be a town that its match
+    lacks. Case and punctuation are ignored here, though not in the score.
+    """
+    both = union_all(probes, entries)
+    names, count = materialize_counted(both.withColumn("item", F.xxhash64(*both.columns)))
+    tasks = task_count(names.sparkSession, count, _NAMES_PER_TASK)
+    fragments = _fragments(names.repartition(tasks, "item"))
+    sizes = fragments.groupBy("fragment").agg(
+        F.expr("count_if(is_probe) AS probes"), F.expr("count_if(NOT is_probe) AS entries")
+    )
+    on_both_sides = sizes.where("probes > 0 AND entries > 0")
+    shared = materialize(lookup(fragments, on_both_sides, "fragment", "inner"))
+
+    rarest = first_per_key(shared, ["item", "size"], "if(is_probe, entries, probes), fragment")
+    seekers = rarest.selectExpr("item", "xxhash64(fragment, is_probe) AS bucket")
+    holders = shared.selectExpr("item", "xxhash64(fragment, NOT is_probe) AS bucket")
+    sought = lookup(holders, seekers.select("bucket").distinct(), "bucket", "left_semi")
+    members = materialize(seekers.union(sought).distinct().join(names, "item"))
+    return (
+        members.where("entry_id IS NULL").select(*probes.columns, "bucket"),
+        members.where("entry_id IS NOT NULL").select(*entries.columns, "bucket"),
+    )
+
+
+def _fragments(names: DataFrame) -> DataFrame:
+    """Every fragment of every name, as hashes only. A collision merely adds a candidate."""
+    return (
+        names.withColumn("padded", F.concat(F.lit(" "), plain_words("name"), F.lit(" ")))
+        .withColumn("size", F.explode(F.lit(FRAGMENT_LENGTHS)))
+        .selectExpr("*", "explode(sequence(1, greatest(length(padded) - size + 1, 1))) AS start")
+        .selectExpr(
+            "item",
+            "entry_id IS NULL AS is_probe",
+            "size",
+            "xxhash64(country, substr(padded, start, size)) AS fragment",
+        )
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewatch import schemas
-from sitewatch.functions.text import plain_words
+from sitewatch.operators.blocking import rare_fragment_buckets
 from sitewatch.operators.joins import lookup, union_all
 from sitewatch.operators.ranking import first_per_key
 from sitewatch.operators.similarity_join import similar_names
@@ -15,9 +15,6 @@ from sitewatch.session import materialize
 
 FACILITY = ("location_id", "facility_name", "facility_country")
 
-# The approximate search cuts names into fragments of these lengths.
-FRAGMENT_LENGTHS = (4, 8, 16)
-
 
 @dataclass(frozen=True)
 class MatchRules:
@@ -70,7 +67,7 @@ def match_sites(
     )
     block = ["country"]
     if rules.approximate:
-        probes, entries = _by_rare_fragments(probes, entries)
+        probes, entries = rare_fragment_buckets(probes, entries)
         block.append("bucket")
 
     found = similar_names(probes, entries, block, rules.threshold, best=1)
@@ -90,39 +87,6 @@ def match_sites(
     )
 
 
-def _by_rare_fragments(probes: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both sides once per ``bucket`` in which they should meet.
-
-    For each fragment length, a name seeks out the names on the other side that share its rarest
-    fragment. Short fragments survive typos, and long ones tell apart the near-equal names of one
-    company. Both sides seek, since the rarest part of a name may be a town that its match lacks.
-    """
-    padded = F.concat(F.lit(" "), plain_words("name"), F.lit(" "))
-    pieces = ", ".join(
-        f"""transform(sequence(1, greatest(length(padded) - {size - 1}, 1)),
-                      i -> substr(padded, i, {size}))"""
-        for size in FRAGMENT_LENGTHS
-    )
-    name, key = ["country", "name", "entry_id"], ["country", "fragment"]
-    fragments = (
-        union_all(probes, entries)
-        .withColumn("padded", padded)
-        .selectExpr(*name, f"explode(array_distinct(concat({pieces}))) AS fragment")
-        .withColumn("is_probe", F.isnull("entry_id"))
-    )
-    sizes = fragments.groupBy(*key).agg(
-        F.expr("count_if(is_probe) AS probes"), F.expr("count(entry_id) AS entries")
-    )
-    shared = materialize(lookup(fragments, sizes.where("probes > 0 AND entries > 0"), key, "inner"))
-    rarest_first = "if(is_probe, entries, probes), xxhash64(fragment), fragment"
-    seekers = first_per_key(shared, [*name, "length(fragment)"], rarest_first)
-    seekers = seekers.selectExpr(*name, "concat(int(is_probe), fragment) AS bucket")
-    sought = shared.selectExpr(*name, "concat(int(NOT is_probe), fragment) AS bucket")
-    buckets = seekers.select("country", "bucket").distinct()
-    members = materialize(seekers.union(lookup(sought, buckets, buckets.columns, "left_semi")))
-    return members.where("entry_id IS NULL").drop("entry_id"), members.where("entry_id IS NOT NULL")
-
-
 def match_facilities(
     records: DataFrame, registry: DataFrame, rules: MatchRules = STANDARD_RULES
 ) -> DataFrame:

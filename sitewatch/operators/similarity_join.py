@@ -30,6 +30,8 @@ PACKED_NAMES = 512
 # Pairs that could reach these scores go first, since what they reach raises the bar for the rest.
 _SEARCH_LEVELS = (90, 80)
 
+_PAIRS_PER_NAME_WORTH_AN_INDEX = 2
+
 
 def similar_names(
     probes: DataFrame,
@@ -41,12 +43,12 @@ def similar_names(
 ) -> DataFrame:
     """Each probe with the ``entry_id`` and ``score`` of the entries that reach ``threshold``.
 
-    Both sides have the text columns of ``block``, on which a pair must agree, and ``name``. Rows
+    Both sides have the columns of ``block``, on which a pair must agree, and ``name``. Rows
     in which one of these is null or empty find nothing. With ``best``, a tile returns only that
     many entries per probe, by score and then ``entry_id``; the caller ranks across tiles. If both
     sides have an ``address``, its edit ``distance`` is returned too, and ranks before the id.
     """
-    usable = " AND ".join(f"{name} <> ''" for name in (*block, "name"))
+    usable = " AND ".join(f"length({name}) > 0" for name in (*block, "name"))
     names, count = materialize_counted(union_all(probes, entries).where(usable))
     grid = (
         names.groupBy(*block)
@@ -112,7 +114,10 @@ def _winning_pairs(
     probes: np.ndarray, entries: np.ndarray, allowed: np.ndarray, threshold: float, best: int | None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, column and score of the pairs that reach the threshold and a probe's best, with ties."""
-    scores, ceiling = score_bounds(probes, entries)
+    if allowed.sum() > _PAIRS_PER_NAME_WORTH_AN_INDEX * sum(allowed.shape):
+        scores, ceiling = score_bounds(probes, entries)
+    else:
+        scores, ceiling = np.zeros(allowed.shape), 100
     scores[~allowed] = -1
     unscored = allowed & (ceiling > scores)
     bar = np.full((len(probes), 1), float(threshold))
