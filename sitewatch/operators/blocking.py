@@ -11,6 +11,10 @@ from sitewatch.session import materialize, materialize_counted, task_count
 # Short fragments survive typos. Long ones tell apart the near-equal names of one company.
 FRAGMENT_LENGTHS = [4, 8, 16]
 
+# A fragment that is this many times commoner than a name's rarest, such as "pharmaceuticals", says
+# nothing about the name.
+TELLING_WITHIN = 16
+
 _NAMES_PER_TASK = 1000
 
 
@@ -29,10 +33,18 @@ def rare_fragment_buckets(probes: DataFrame, entries: DataFrame) -> tuple[DataFr
         F.expr("count_if(is_probe) AS probes"), F.expr("count_if(NOT is_probe) AS entries")
     )
     on_both_sides = sizes.where("probes > 0 AND entries > 0")
-    shared = materialize(lookup(fragments, on_both_sides, "fragment", "inner"))
+    shared = materialize(
+        lookup(fragments, on_both_sides, "fragment", "inner").selectExpr(
+            *fragments.columns, "if(is_probe, entries, probes) AS partners"
+        )
+    )
 
-    rarest = first_per_key(shared, ["item", "size"], "if(is_probe, entries, probes), fragment")
-    seekers = rarest.selectExpr("item", "xxhash64(fragment, is_probe) AS bucket")
+    seekers = (
+        first_per_key(shared.repartition("item"), ["item", "size"], "partners, fragment")
+        .withColumn("fewest", F.expr("min(partners) OVER (PARTITION BY item)"))
+        .where(f"partners <= {TELLING_WITHIN} * fewest")
+        .selectExpr("item", "xxhash64(fragment, is_probe) AS bucket")
+    )
     holders = shared.selectExpr("item", "xxhash64(fragment, NOT is_probe) AS bucket")
     sought = lookup(holders, seekers.select("bucket").distinct(), "bucket", "left_semi")
     members = materialize(seekers.union(sought).distinct().join(names, "item"))

@@ -13,6 +13,8 @@ from sitewatch.operators.similarity_join import similar_names
 from sitewatch.operators.validation import AUDIT_SOURCE
 from sitewatch.session import materialize
 
+CONFIDENCES = ("exact", "fuzzy", "unmatched")
+
 FACILITY = ("location_id", "facility_name", "facility_country")
 
 
@@ -100,8 +102,8 @@ def match_facilities(
 
 def count_matches(sites: DataFrame) -> DataFrame:
     """One row that counts the exact, fuzzy and unmatched sites."""
-    kinds = ("exact", "fuzzy", "unmatched")
-    return sites.selectExpr(*(f"count_if(match_confidence = '{k}') AS {k}_sites" for k in kinds))
+    counts = (f"count_if(match_confidence = '{kind}') AS {kind}_sites" for kind in CONFIDENCES)
+    return sites.selectExpr(*counts)
 
 
 def with_site_match(rows: DataFrame, sites: DataFrame) -> DataFrame:

@@ -35,8 +35,9 @@ def ingest_export(
 ) -> str:
     """Load a file, or a folder of files, as one run of a source, and return its batch id.
 
-    A missing path or an unknown source is an error. Pass the batch id again to repeat a run. A full
-    snapshot of which a file fails is logged as partial, lest its reports look withdrawn.
+    It is an error if the path is missing, the source is unknown or not one file can be loaded. A
+    full snapshot of which some file fails is logged as partial, lest its reports look withdrawn.
+    Pass the batch id again to repeat a run.
     """
     if source not in {spec.source for spec in specs}:
         raise ValueError(f"No spec for the source {source!r}")
@@ -46,8 +47,10 @@ def ingest_export(
     if logged and logged.source != source:
         raise ValueError(f"The batch {batch_id} belongs to the source {logged.source!r}")
 
-    is_whole = set(ingest_files(warehouse, files, specs)) == {(source, "loaded")}
-    _log_run(warehouse, batch_id, source, run_ts, is_full_snapshot and is_whole)
+    statuses = {status for _, status in ingest_files(warehouse, files, specs)}
+    if "loaded" not in statuses:
+        raise ValueError(f"No file at {path} could be loaded: {sorted(statuses)}")
+    _log_run(warehouse, batch_id, source, run_ts, is_full_snapshot and statuses == {"loaded"})
     return batch_id
 
 

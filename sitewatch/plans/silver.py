@@ -30,11 +30,12 @@ def rebuild_provider_documents(warehouse: Warehouse) -> None:
 
 
 def run_matching(warehouse: Warehouse) -> dict[str, int]:
-    """Match all stored sites afresh, and return how many are exact, fuzzy and unmatched."""
+    """Match all stored sites afresh, and return how many have each ``match_confidence``."""
     sites, registry = warehouse.sites.read(), warehouse.registry.read()
     matched = matching.match_sites(sites, registry, warehouse.match_rules)
     warehouse.sites.replace(_curated(warehouse, matched))
-    counts = matching.count_matches(warehouse.sites.read()).first().asDict()
+    found = warehouse.sites.read().groupBy("match_confidence").count().collect()
+    counts = dict.fromkeys(matching.CONFIDENCES, 0) | dict(found)
     logger.info("Matched the sites: %s", counts)
     return counts
 

@@ -69,7 +69,7 @@ def test_two_exports_from_first_load_to_resolution(spark, tmp_path, command, cap
     assert command("check") == 1
 
     assert command("--match-threshold", "99", "match") == 0
-    assert "'unmatched_sites': 1" in capsys.readouterr().out
+    assert "{'exact': 0, 'fuzzy': 0, 'unmatched': 1}" in capsys.readouterr().out
 
 
 def test_a_query_result_is_stored(spark, tmp_path, command):

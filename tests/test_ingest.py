@@ -152,7 +152,10 @@ def test_a_mixed_folder_becomes_one_run_per_source(empty_warehouse, tmp_path):
     assert empty_warehouse.load_reports.read().where("status = 'unknown_source'").count() == 1
 
 
-def test_a_missing_path_or_unknown_source_is_an_error(empty_warehouse, tmp_path):
+def test_a_run_that_cannot_load_anything_is_an_error(empty_warehouse, tmp_path):
+    (tmp_path / "short.xlsx").write_bytes(FILES["export_short"][1])
+    with pytest.raises(ValueError, match="missing_columns"):
+        ingest.ingest_export(empty_warehouse, "main", str(tmp_path / "short.xlsx"), SPECS)
     with pytest.raises(FileNotFoundError):
         ingest.ingest_export(empty_warehouse, "main", str(tmp_path / "absent.xlsx"), SPECS)
     with pytest.raises(ValueError, match="No spec"):
