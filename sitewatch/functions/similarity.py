@@ -14,7 +14,8 @@ Each score is a single division of two integers, so equal scores are equal float
 ties are exact. Spark has no built-in for the common subsequence, hence NumPy.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -46,39 +47,42 @@ def name_score(left: str | Column, right: str | Column) -> Column:
 
 def weighted_ratio(left: Sequence[str | None], right: Sequence[str | None]) -> np.ndarray:
     """The weighted ratio of each pair of names."""
-    scores = np.zeros(len(left))
-    whole, sliding = [], []
-    for pair, (a, b) in enumerate(zip(left, right)):
-        if not a or not b:
-            continue
-        words = sorted(a.split()), sorted(b.split())
-        shared = set(words[0]).intersection(words[1])
-        in_order = " ".join(words[0]), " ".join(words[1])
-        shorter, longer = sorted((len(a), len(b)))
-        whole.append((pair, PLAIN, a, b))
-        if longer < UNEVEN_LENGTHS * shorter:
-            sets = [" ".join(sorted(shared) + sorted(set(own) - shared)) for own in ((), *words)]
-            views = {in_order, *combinations(sets, 2)}
-            whole += [(pair, BY_WORDS, x, y) for x, y in views if x and y]
-            continue
-        remote = longer > VERY_UNEVEN_LENGTHS * shorter
-        as_written, by_words = (REMOTE, REMOTE_BY_WORDS) if remote else (PARTIAL, PARTIAL_BY_WORDS)
-        scores[pair] = by_words / 2 if shared else 0
-        views = {as_written: (a, b)} if shared else {as_written: (a, b), by_words: in_order}
-        for weight, texts in views.items():
-            sliding += [
-                (pair, weight, x, y) for x, y in (texts, texts[::-1]) if 0 < len(x) <= len(y)
-            ]
-
-    for comparisons, measure in ((whole, _whole_ratio), (sliding, _best_stretch_ratio)):
-        if comparisons:
-            pairs, weights, patterns, texts = zip(*comparisons)
-            pairs, weights = np.array(pairs), np.array(weights)
-            for rows, pattern, text in _code_points(patterns, texts):
-                np.maximum.at(scores, pairs[rows], measure(weights[rows], pattern, text))
+    scores, pending = np.zeros(len(left)), defaultdict(list)
+    for pair, names in enumerate(zip(left, right)):
+        for measure, weight, x, y in _views(*names) if all(names) else ():
+            if x and x == y:
+                scores[pair] = max(scores[pair], weight / 2)
+            elif x and y and scores[pair] < weight / 2:
+                pending[measure].append((pair, weight, x, y))
+
+    for measure, comparisons in pending.items():
+        pairs, weights, patterns, texts = zip(*comparisons)
+        pairs, weights = np.array(pairs), np.array(weights)
+        for rows, pattern, text in _code_points(patterns, texts):
+            np.maximum.at(scores, pairs[rows], measure(weights[rows], pattern, text))
     return scores
 
 
+def _views(a: str, b: str) -> Iterator[tuple[Callable, int, str, str]]:
+    """The comparisons that a pair's score is the best of: measure, weight and the two texts."""
+    yield _whole_ratio, PLAIN, a, b
+    words = sorted(a.split()), sorted(b.split())
+    in_order = " ".join(words[0]), " ".join(words[1])
+    shared = set(words[0]).intersection(words[1])
+    shorter, longer = sorted((a, b), key=len)
+    if len(longer) < UNEVEN_LENGTHS * len(shorter):
+        sets = [" ".join(sorted(shared) + sorted(set(own) - shared)) for own in ((), *words)]
+        for x, y in {in_order, *combinations(sets, 2)}:
+            yield _whole_ratio, BY_WORDS, x, y
+        return
+
+    remote = len(longer) > VERY_UNEVEN_LENGTHS * len(shorter)
+    yield _best_stretch_ratio, REMOTE if remote else PARTIAL, shorter, longer
+    for x, y in [(word, word) for word in shared] or (in_order, in_order[::-1]):
+        if len(x) <= len(y):
+            yield _best_stretch_ratio, REMOTE_BY_WORDS if remote else PARTIAL_BY_WORDS, x, y
+
+
 def edit_distance(left: Sequence[str], right: Sequence[str]) -> np.ndarray:
     """The Levenshtein distance of each pair, for ranking candidates inside a task."""
     distances = np.zeros(len(left), dtype=np.int32)

@@ -61,34 +61,42 @@ def match_sites(
     A site whose location id the registry lacks takes the best-scoring name of its country, ties
     going to the lowest id. Many sites may share one entry. Each distinct name is searched once.
     """
-    linked = materialize(with_registry_id(sites.drop(*schemas.MATCH), registry))
-    unlinked = linked.where("registry_site_id IS NULL")
-    probes = unlinked.selectExpr("country", "site_name AS name").distinct()
-    entries = registry.groupBy("country", F.expr("canonical_name AS name")).agg(
-        F.expr("min(registry_site_id) AS entry_id")
+    entries = (
+        registry.where("country <> '' AND canonical_name <> ''")
+        .groupBy("country", F.expr("canonical_name AS name"))
+        .agg(F.expr("min(registry_site_id) AS entry_id"))
     )
-    block = ["country"]
-    if rules.approximate:
-        probes, entries = rare_fragment_buckets(probes, entries)
-        block.append("bucket")
+    # Only an identical name scores 100, so a site that has one needs no search.
+    twins = entries.selectExpr("country", "name AS site_name", "entry_id AS twin_id")
+    by_location = with_registry_id(sites.drop(*schemas.MATCH), registry)
+    linked = materialize(lookup(by_location, twins, ["country", "site_name"]))
 
-    found = similar_names(probes, entries, block, rules.threshold, best=1)
-    best = first_per_key(found, ["country", "name"], "score DESC, entry_id")
-    by_name = best.selectExpr("country", "name AS site_name", "entry_id", "score")
+    unlinked = linked.where("registry_site_id IS NULL AND twin_id IS NULL")
+    best = _best_names(unlinked.selectExpr("country", "site_name AS name"), entries, rules)
     match = {
-        "registry_site_id": "coalesce(registry_site_id, entry_id)",
+        "registry_site_id": "coalesce(registry_site_id, twin_id, entry_id)",
         "match_confidence": """CASE WHEN registry_site_id IS NOT NULL THEN 'exact'
-                                    WHEN entry_id IS NOT NULL THEN 'fuzzy'
+                                    WHEN coalesce(twin_id, entry_id) IS NOT NULL THEN 'fuzzy'
                                     ELSE 'unmatched' END""",
-        "match_score": "if(registry_site_id IS NULL, score, NULL)",
+        "match_score": "if(registry_site_id IS NULL, if(twin_id IS NULL, score, 100), NULL)",
     }
     return (
-        lookup(linked, by_name, ["country", "site_name"])
+        lookup(linked, best, ["country", "site_name"])
         .withColumns({name: F.expr(sql) for name, sql in match.items()})
-        .drop("entry_id", "score")
+        .drop("twin_id", "entry_id", "score")
     )
 
 
+def _best_names(names: DataFrame, entries: DataFrame, rules: MatchRules) -> DataFrame:
+    probes, block = names.distinct(), ["country"]
+    if rules.approximate:
+        probes, entries = rare_fragment_buckets(probes, entries)
+        block.append("bucket")
+    found = similar_names(probes, entries, block, rules.threshold, best=1)
+    best = first_per_key(found, ["country", "name"], "score DESC, entry_id")
+    return best.selectExpr("country", "name AS site_name", "entry_id", "score")
+
+
 def match_facilities(
     records: DataFrame, registry: DataFrame, rules: MatchRules = STANDARD_RULES
 ) -> DataFrame:

@@ -132,10 +132,10 @@ def last_loaded_batch(bronze: DataFrame) -> str | None:
 
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check with its ``failures``. All checks share the same two shuffles."""
-    # The null checks of a table share a scan of their own, which file statistics can mostly skip.
+    # One scan per table, except that a check of a single batch reads that batch alone.
     scans = defaultdict(dict)
     for number, check in enumerate(checks):
-        scans[check.table, check.measure == "rows"][number] = check
+        scans[check.table, check.name == "batch_duplicates"][number] = check
     suspects = union_all(*(_suspects(tables[table], group) for (table, _), group in scans.items()))
     totals = _occurrences(suspects).groupBy("number").agg(
         F.expr("sum(occurrences) AS rows"),

@@ -2,6 +2,8 @@
 
 import uuid
 from dataclasses import dataclass
+from functools import lru_cache
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,14 +30,13 @@ def next_version(spark: SparkSession, path: str) -> str:
     return f"{path}/v{next(numbers, 0) + 1:08d}"
 
 
-@dataclass(frozen=True)
+@dataclass
 class Table:
-    """A table kept as numbered folders, of which the newest complete one is current.
+    """A table kept as ``vNUMBER/load=ID`` folders, each of which counts once Spark has finished it.
 
-    ``replace`` writes the next folder, so a table can be rebuilt from itself and stays readable
-    if the write stops. ``append`` adds a subfolder to the current one, so several sources can
-    append at the same time; only a replacement must be the sole writer. Superseded folders are
-    left for the storage's own expiry rules.
+    ``append`` adds a load to the current version, so several sources can append at the same time.
+    ``replace`` starts the next version and must be the only writer; a table can be rebuilt from
+    itself. Superseded and unfinished folders are left for the storage's own expiry rules.
 
     ``archive`` holds rows that belong to the table but are stored elsewhere and only read.
     """
@@ -47,47 +48,54 @@ class Table:
     partition_by: str | None = None
     archive: DataFrame | None = None
 
+    def __post_init__(self):
+        # A finished load never changes, so the same loads need to be listed only once.
+        self._scan = lru_cache(maxsize=1)(self._list_files)
+
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been written or archived."""
-        return self.archive is not None or self._current() is not None
+        return self.archive is not None or bool(self._loads())
 
     def read(self) -> DataFrame:
         """The rows as of now; none if nothing was written. A column that a file lacks is null."""
-        return self._read(self._current())
+        return self._rows_of(self._loads())
 
     def replace(self, rows: DataFrame) -> None:
         """Publish ``rows`` in place of everything written before."""
         self._write(rows, next_version(self.spark, self.path), self._is_worth_gathering(rows))
 
-    def append(self, rows: DataFrame, within: Column | None = None) -> None:
+    def append(self, rows: DataFrame, within: Column | str = "true") -> None:
         """Add the rows whose key is not stored yet, creating the table on first use.
 
         ``within`` is a filter that holds for all of ``rows``. Only that part of the table is read.
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to append by")
-        version, gather = self._current(), self._is_worth_gathering(rows)
-        if version or self.archive is not None:
-            stored = self._read(version) if within is None else self._read(version).where(within)
-            rows = rows.join(stored.select(*self.key), list(self.key), "left_anti")
-        self._write(rows, version or f"{self.path}/{_FIRST_VERSION}", gather)
+        loads, gather = self._loads(), self._is_worth_gathering(rows)
+        if loads or self.archive is not None:
+            stored = self._rows_of(loads).where(within).select(*self.key)
+            rows = rows.join(stored, list(self.key), "left_anti")
+        self._write(rows, dirname(loads[0]) if loads else f"{self.path}/{_FIRST_VERSION}", gather)
 
     def append_row(self, **values: object) -> None:
         """Add a single row, such as an entry of a log, unless its key is stored."""
         columns = {name: F.lit(values[name]).cast(kind) for name, kind in self.schema.items()}
         self.append(self.spark.range(1, numPartitions=1).withColumns(columns))
 
-    def _current(self) -> str | None:
+    def _loads(self) -> tuple[str, ...]:
+        """The finished loads of the newest version that has any."""
         for version in versions(self.spark, self.path):
-            is_first = version.endswith(_FIRST_VERSION)
-            if is_first or filesystem.matching(self.spark, version, "*/_SUCCESS"):
-                return version
-        return None
-
-    def _read(self, version: str | None) -> DataFrame:
-        if version is None and self.archive is not None:
-            return self.archive
-        if version is None:
+            if markers := filesystem.matching(self.spark, version, "*/_SUCCESS"):
+                return tuple(sorted(map(dirname, markers)))
+        return ()
+
+    def _rows_of(self, loads: tuple[str, ...]) -> DataFrame:
+        if self.archive is None:
+            return self._scan(loads)
+        return self.archive.unionByName(self._scan(loads)) if loads else self.archive
+
+    def _list_files(self, loads: tuple[str, ...]) -> DataFrame:
+        if not loads:
             nulls = ", ".join(f"cast(NULL AS {kind}) {name}" for name, kind in self.schema.items())
             return self.spark.sql(f"SELECT {nulls} WHERE false")
         # Folder names cannot tell empty text from null, and partition columns are never null.
@@ -95,9 +103,8 @@ class Table:
             f"coalesce({name}, '') AS {name}" if name == self.partition_by else name
             for name in self.schema
         )
-        files = self.spark.read.schema(ddl(self.schema)).parquet(filesystem.literal(version))
-        rows = files.selectExpr(*columns)
-        return rows if self.archive is None else self.archive.unionByName(rows)
+        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", dirname(loads[0]))
+        return reader.parquet(*map(filesystem.literal, loads)).selectExpr(*columns)
 
     def _is_worth_gathering(self, rows: DataFrame) -> bool:
         return self.partition_by is not None and scanned_bytes(rows) < SMALL_WRITE_BYTES

@@ -1,13 +1,18 @@
-"""A run over the sample files, checked against the rules applied to its input by other means."""
+"""Whole runs, checked against the rules applied to their input by other means."""
+
+from dataclasses import asdict
 
 import pyarrow as pa
 import pytest
 
 from sitewatch.queries import loading, publishing
+from sitewatch.schemas import EXPORT_FIELDS
 from sitewatch.sources.cells import sheet_rows
+from sitewatch.sources.specs import SourceSpec
 from sitewatch.sources.xlsx import xlsx_cells
 from tests.support.plain_sql import PlainSql
-from tests.support.tables import assert_rows, write_inputs
+from tests.support.tables import assert_rows, raw_rows, run, write_inputs
+from tests.support.workbooks import xlsx
 
 
 def rows_of_file(file, spec):
@@ -60,3 +65,29 @@ def test_a_run_publishes_the_history_and_the_new_files(
     )
     assert after["gold_site_compliance"].num_rows > sample_sql["gold_site_compliance"].num_rows
     assert_rows(publishing.full_run(spark, sample_dir), after["gold_site_compliance"])
+
+
+def test_a_run_skips_rows_that_raw_holds_and_files_it_cannot_use(spark, tmp_path):
+    lines = raw_rows({"doc_ref": "same row as history"}, {"doc_ref": "new"}, {"doc_ref": "N/A"})
+    sheet = [EXPORT_FIELDS, *([line.get(name) for name in EXPORT_FIELDS] for line in lines)]
+    handed_in = {
+        "source": "regulator",
+        "ingestion_batch_id": "a",
+        "content": xlsx(dict(enumerate(sheet, 1))),
+    }
+    folder = write_inputs(
+        tmp_path,
+        ingest_runs=[run("a", "2024-03-01")],
+        raw_exports=raw_rows({"doc_ref": "history", "row_ord": 2}),
+        site_registry=[{"registry_site_id": "R1", "location_id": "L1"}, {"registry_site_id": "R2"}],
+        source_specs=[
+            asdict(SourceSpec("regulator", "*", 1, dict(zip(EXPORT_FIELDS, EXPORT_FIELDS))))
+        ],
+        export_files=[
+            handed_in | {"source_file": "export.xlsx"},
+            handed_in | {"source_file": "unlogged.xlsx", "ingestion_batch_id": "b"},
+            handed_in | {"source_file": "empty.xlsx", "content": b""},
+        ],
+    )
+    published = publishing.full_run(spark, folder).select("registry_site_id", "source_document_id")
+    assert_rows(published, [("R1", "history"), ("R1", "new"), ("R2", None)])

@@ -1,4 +1,6 @@
+import random
 from collections import defaultdict
+from datetime import UTC, datetime
 from statistics import fmean
 
 import pytest
@@ -10,7 +12,7 @@ from sitewatch.models.training import Classifier
 from sitewatch.operators.alternatives import best_alternatives
 from sitewatch.queries import clients, linkage, monitoring
 from tests.support.brute_force import area_under_curve
-from tests.support.tables import assert_rows, bag
+from tests.support.tables import assert_rows, bag, raw_rows, run, write_inputs
 
 
 def test_risk_forecast_keeps_up_with_the_report_count(spark, sample_dir, sample_sql):
@@ -30,6 +32,34 @@ def test_risk_forecast_keeps_up_with_the_report_count(spark, sample_dir, sample_
     assert fmean(by_site.values()) == pytest.approx(base_rate, abs=0.1)
 
 
+def test_risk_model_finds_a_planted_country_effect(spark, tmp_path):
+    dice = random.Random(2)
+    runs = [
+        run(f"{year}-{month}", f"{year}-{month}-15")
+        for year in (2022, 2023, 2024)
+        for month in ("02", "08")
+    ]
+    runs.append(run("empty", "2024-12-31"))
+    changes = []
+    for batch in runs[:-1]:
+        for number, country in enumerate(["Riskland", "Norland", "NORLAND", ""] * 40):
+            reported = dice.random() < (0.5 if country == "Riskland" else 0.02)
+            changes.append(
+                {
+                    "ingestion_batch_id": batch["ingestion_batch_id"],
+                    "doc_ref": str(len(changes)),
+                    "document_type": "GMPNC" if reported else "GMPC",
+                    "location_id": f"L{number}" if number else None,
+                    "country": country,
+                    "inspection_end_date": dice.choice(["2021-01-01", "2099-01-01"]),
+                    "last_updated_date": None,
+                }
+            )
+    folder = write_inputs(tmp_path, raw_exports=raw_rows(*changes), ingest_runs=runs)
+    held_out = monitoring.ncr_risk_model(spark, folder).where("months_back = 6")
+    assert area_under_curve(*zip(*held_out.select("label", "probability").collect())) > 0.8
+
+
 def test_risk_model_is_stored_reported_and_blind_to_held_out_labels(spark, warehouse, tangle_sql):
     features = spark.createDataFrame(tangle_sql["ncr_risk_features"])
     flipped = features.withColumn("label", F.expr("if(months_back = 6, 1 - label, label)"))
@@ -57,6 +87,35 @@ def test_a_fit_is_defined_without_both_labels(spark, labels, low, high):
     assert all(low < row.probability < high for row in classifier.predict(model, rows).collect())
 
 
+def test_match_model_tells_a_companys_plants_apart_by_address(spark, tmp_path):
+    registry, reviews = [], []
+    for number in range(120):
+        name = ["Acme Labs", "Acme Labs", "Zeta 𠀋", "", None][number % 5]
+        same, elsewhere = number % 2 == 0, [None, "900 Dock Lane"][number % 4 // 2]
+        registry.append(
+            {
+                "registry_site_id": f"R{number}",
+                "canonical_name": name,
+                "canonical_address": f"Mill Way {number}",
+            }
+        )
+        reviews.append(
+            {
+                "review_id": number,
+                "location_id": f"L{number}",
+                "registry_site_id": f"R{number}",
+                "site_name": name,
+                "address_1": f"{number} MILL WAY" if same else elsewhere,
+                "decision": "merge" if same else "link",
+                "decided_at": datetime(2024 if number < 40 else 2022, 1, 1, tzinfo=UTC),
+            }
+        )
+    folder = write_inputs(tmp_path, site_registry=registry, match_reviews=reviews + reviews[:5])
+    predicted = linkage.match_model(spark, folder).collect()
+    assert len(predicted) == 40
+    assert all((row.probability > 0.5) == row.label for row in predicted)
+
+
 def test_match_model_beats_the_name_score_on_held_out_pairs(spark, sample_dir, sample_sql):
     last_day = max(row["decided_at"] for row in sample_sql.rows("match_reviews")).date()
     held_out = [

@@ -43,11 +43,12 @@ def test_append_adds_only_new_keys_and_rewrites_nothing(table, rows):
     assert before < data_files(table)
 
 
-def test_an_append_that_stopped_while_committing_is_completed(table, rows):
+def test_an_append_that_stopped_while_committing_is_unseen_until_repeated(table, rows):
     both = [("a", 1, None), ("b", 1, None)]
     table.append(rows(*both))
     for file in (min(data_files(table)), *Path(table.path).rglob("_SUCCESS")):
         file.unlink()
+    assert table.read().isEmpty()
     table.append(rows(*both))
     assert_rows(table.read(), both)
 
