@@ -6,29 +6,29 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_YEAR = "(?!0000)[0-9]{4}"
-_HOUR_MINUTE = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
-_TIME = rf"[ T]{_HOUR_MINUTE}(?::[0-5][0-9](?:\.[0-9]+)?)?(?:Z|[+-]{_HOUR_MINUTE})?"
-_ISO = rf"\A{_YEAR}-[0-9][0-9]-[0-9][0-9](?:{_TIME})?\z"
-_DAY_FIRST = rf"\A[0-9][0-9]/[0-9][0-9]/{_YEAR}\z"
+_YEAR = r"(?!0000)\d\d\d\d"
+_DAY = rf"{_YEAR}-\d\d-\d\d"
+_HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
+_TIME = rf"[ T]{_HOUR_MINUTE}(?::[0-5]\d(?:\.\d+)?)?"
+
+# Midnight is a time like any other, but so common that it pays to try it first.
+_IN_UTC = rf"\A{_DAY}(?:\z| 00:00:00\z|{_TIME}Z?\z)"
+_WITH_OFFSET = rf"\A{_DAY}{_TIME}[+-]{_HOUR_MINUTE}\z"
+_DAY_FIRST = rf"\A\d\d/\d\d/{_YEAR}\z"
 
 
 def iso_day(name: str) -> Column:
     """The UTC day of ``YYYY-MM-DD`` text with an optional time and zone, else null.
 
-    A plain cast would also take ``2024`` or the spreadsheet serial ``45356`` for a year.
+    A plain cast would also take ``2024`` or the spreadsheet serial ``45356`` for a year. Keep the
+    expression short: validation repeats it five times in one generated method, and the JVM does
+    not compile a method of over 8,000 bytes.
     """
-
-    def minutes(start: int) -> str:
-        return f"(int(substr({name}, {start}, 2)) * 60 + int(substr({name}, {start + 3}, 2)))"
-
-    day = f"try_cast(substr({name}, 1, 10) AS date)"
-    offset = f"if(substr({name}, -6, 1) = '-', -1, 1) * {minutes(-5)}"
+    local_time = f"try_cast(substr({name}, 1, 16) AS timestamp_ntz)"
+    offset = f"try_cast(substr({name}, -6) AS INTERVAL HOUR TO MINUTE)"
     return F.expr(f"""
-        CASE WHEN {name} RLIKE r'{_ISO}' THEN
-            if(octet_length({name}) > 21 AND substr({name}, -6, 1) IN ('+', '-'),
-               date_add({day}, int(floor(({minutes(12)} - {offset}) / 1440))),
-               {day})
+        CASE WHEN {name} RLIKE r'{_IN_UTC}' THEN try_cast({name} AS date)
+             WHEN {name} RLIKE r'{_WITH_OFFSET}' THEN date({local_time} - {offset})
         END""")
 
 

@@ -50,3 +50,11 @@ def test_the_latest_version_is_chosen_before_the_shuffle_from_few_columns(spark,
 
 def test_the_search_for_reports_is_pushed_into_the_scan(spark, sample_dir, plan):
     assert "EqualTo(document_type,GMPNC)" in plan(Layers(spark, sample_dir).episodes)
+
+
+@pytest.mark.parametrize("layer", ["bronze", "rejected", "sites", "alerts", "episodes"])
+def test_generated_methods_are_short_enough_to_compile(spark, sample_dir, settings, capsys, layer):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    getattr(Layers(spark, sample_dir), layer).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8000
