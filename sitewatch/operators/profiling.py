@@ -93,7 +93,9 @@ def distinct_profile(raw: DataFrame) -> DataFrame:
         *(f"hll_union_agg({name}, true) AS {name}" for name in counted),
     )
     both = union_all(sketches.withColumn("grain", F.lit("country")), overall)
-    estimates = (f"hll_sketch_estimate({name}) AS {name}" for name in counted)
+    # A sketch that was never merged estimates from the order in which it saw its values. Merging
+    # it with itself leaves only the set of values to go by.
+    estimates = (f"hll_sketch_estimate(hll_union({name}, {name})) AS {name}" for name in counted)
     return both.selectExpr("grain", "country", "raw_rows", *estimates)
 
 

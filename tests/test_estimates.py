@@ -5,9 +5,12 @@ from collections import defaultdict
 
 import pytest
 
+from sitewatch.operators.profiling import distinct_profile
 from sitewatch.queries import linkage, quality
 from tests.support import brute_force
-from tests.support.tables import raw_rows, write_inputs
+from tests.support.tables import bag, raw_rows, write_inputs
+
+DISTINCT_VALUES = {"doc_ref": 30_000, "location_id": 4_000, "organisation_id": 300}
 
 
 @pytest.fixture(params=["sample", "tangle"])
@@ -64,6 +67,14 @@ def test_distinct_counts_are_close_beyond_the_size_of_the_sketch(spark, tmp_path
     assert_distinct_profile(profile, raw)
 
 
+def test_repeating_or_regrouping_rows_changes_no_estimate(spark):
+    values = (f"string(id % {size}) AS {name}" for name, size in DISTINCT_VALUES.items())
+    raw = spark.range(30_000, numPartitions=1).selectExpr("'Norland' AS country", *values)
+    expected = bag(distinct_profile(raw).drop("raw_rows"))
+    for same_values in (raw.union(raw), raw.repartition(7)):
+        assert bag(distinct_profile(same_values).drop("raw_rows")) == expected
+
+
 def test_delay_percentiles_are_within_one_percent_of_rank(spark, data):
     folder, sql = data
     seen, delays = defaultdict(list), defaultdict(list)
