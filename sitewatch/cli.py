@@ -14,7 +14,7 @@ from sitewatch.plans import bronze, full_run, gold, ingest, maintenance, monitor
 from sitewatch.plans.warehouse import Warehouse
 from sitewatch.queries import catalogue
 from sitewatch.session import build_session
-from sitewatch.sources.inputs import Inputs, read_accepted_types
+from sitewatch.sources.inputs import Inputs, Overlay, read_accepted_types
 from sitewatch.sources.specs import SourceSpec, specs_from_table, specs_from_yaml
 from sitewatch.streaming import jobs
 
@@ -76,15 +76,40 @@ def _gather(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
     print(*batch_ids, sep="\n")
 
 
+def _audit(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
+    """Load the audit firm's records into its bronze table and quarantine: that provider's job."""
+    bronze.load_audit_records(warehouse, inputs.audit_records)
+
+
 def _publish(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
     """Finish any stopped runs, then rebuild silver, matches and gold, and check them."""
     warehouse.accepted_types.replace(_accepted_types(inputs, args))
-    full_run.resume(warehouse)
+    if args.merge:
+        full_run.resume_by_merging(warehouse)
+    else:
+        full_run.resume(warehouse)
+
+
+def _accepted(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
+    """Publish the compliance table with the accepted document types only."""
+    warehouse.accepted_types.replace(_accepted_types(inputs, args))
+    if args.all_providers:
+        full_run.publish_all_providers(warehouse)
+    else:
+        gold.publish_accepted_compliance(warehouse)
 
 
 def _match(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
     """Match the stored sites to the registry again."""
-    print(silver.run_matching(warehouse))
+    if args.previous_registry:
+        print(silver.follow_registry(warehouse, inputs.spark.read.parquet(args.previous_registry)))
+    else:
+        print(silver.run_matching(warehouse))
+
+
+def _history(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
+    """Rebuild the type 2 history of the sites."""
+    silver.rebuild_site_history(warehouse)
 
 
 def _curate(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
@@ -99,6 +124,11 @@ def _notify(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
     monitoring.follow_new_runs(warehouse, inputs.client_sites, inputs.client_accounts)
 
 
+def _receipts(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
+    """Mark the alerts sent or failed, as the message gateway reported."""
+    gold.merge_receipts(warehouse, inputs.receipts)
+
+
 def _check(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> int:
     """Run the assertions, or look for duplicates in one batch. Exits with 1 on any error."""
     if args.batch_id:
@@ -111,7 +141,12 @@ def _check(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> int:
 
 def _replay(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
     """Rebuild every derived table but the alerts from raw."""
-    maintenance.replay(warehouse)
+    maintenance.replay(warehouse, inputs.audit_records if inputs.has("audit_records") else None)
+
+
+def _compact(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
+    """Rewrite the tables that small appends have left in many files."""
+    print(*maintenance.compact(warehouse), sep="\n")
 
 
 def _purge(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
@@ -133,8 +168,9 @@ def _watch(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
 
 
 def _query(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
-    """Run a ready-made query over the inputs, and show or store its result."""
-    result = catalogue.all_queries()[args.name](inputs.spark, inputs.folder)
+    """Run a ready-made query over the inputs and all runs since, and show or store its result."""
+    loaded = {"raw_exports": warehouse.raw.read(), "ingest_runs": warehouse.runs.read()}
+    result = catalogue.all_queries()[args.name](inputs.spark, Overlay(inputs.folder, loaded))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -171,6 +207,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     run, load, gather, publish, watch = map(command, (_run, _ingest, _gather, _publish, _watch))
+    accepted = command(_accepted)
     gather.add_argument("--folder", required=True)
     for job in (run, load):
         job.add_argument("--source", required=True, help="the feed the export comes from")
@@ -181,12 +218,15 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--at", type=datetime.fromisoformat, help="the run's time, if not now")
     for job in (run, load, gather, watch):
         job.add_argument("--specs", help="YAML specs, in place of the source_specs table")
-    for job in (run, publish, watch):
+    for job in (run, publish, accepted, watch):
         job.add_argument("--accepted-types", help="a CSV file, in place of the input table")
     watch.add_argument("stream", choices=["workbooks", *_ROW_STREAMS])
     watch.add_argument("--landing", required=True)
     watch.add_argument("--interval", help="such as '5 minutes'; without it, stop when caught up")
 
+    publish.add_argument("--merge", action="store_true", help="merge new runs, do not rebuild")
+    accepted.add_argument("--all-providers", action="store_true", help="with the audit reports")
+    command(_match).add_argument("--previous-registry", help="search only the changes since it")
     command(_check).add_argument("--batch-id")
     purge = command(_purge)
     purge.add_argument("--months", type=int, default=maintenance.RETENTION_MONTHS)
@@ -194,6 +234,6 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query)
     query.add_argument("name", choices=catalogue.all_queries(), metavar="NAME")
     query.add_argument("--output", help="a new folder for the result")
-    for plain in (_match, _curate, _notify, _replay):
+    for plain in (_audit, _curate, _history, _notify, _receipts, _replay, _compact):
         command(plain)
     return parser

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitewatch.session import broadcast_limit, materialize, scanned_bytes, task_count
+from sitewatch.session import materialize, materialize_counted, scanned_bytes, task_count
 
 Keys = str | Sequence[str]
 
@@ -16,6 +16,13 @@ FAN_OUT_TILE_ROWS = 256
 # Bounds the broadcast list of salted keys. Any other key yields under 1/10,000 of the pairs.
 MAX_SALTED_KEYS = 10_000
 
+# The most that is ever broadcast on request: stored bytes of a table, or 8-byte hashes of keys.
+MAX_BROADCAST_BYTES = 8 << 20
+MAX_BROADCAST_HASHES = 4_000_000
+
+# A stored table below this size is cheaper to shuffle whole than to split.
+SPLIT_FROM_BYTES = 256 << 20
+
 
 def key_list(keys: Keys) -> list[str]:
     """One or several column names, as a list."""
@@ -109,10 +116,24 @@ def as_of_join(
     return lookup(facts, answers.selectExpr(key, day, "_found.*"), [key, day])
 
 
+def split_by_load(stored: DataFrame, load: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of a stored table that a load may change, and those it cannot, without a shuffle.
+
+    A merge then shuffles in proportion to the load and not to the table. If the load has too many
+    keys to broadcast, all rows count as touched. A hash collision merely touches one more.
+    """
+    if scanned_bytes(stored) >= SPLIT_FROM_BYTES:
+        loaded = load.select(F.xxhash64(key).alias("_loaded")).distinct()
+        hashes, count = materialize_counted(loaded)
+        if count <= MAX_BROADCAST_HASHES:
+            in_load = F.broadcast(hashes), F.xxhash64(key) == F.col("_loaded")
+            return stored.join(*in_load, "left_semi"), stored.join(*in_load, "left_anti")
+    return stored, stored.where("false")
+
+
 def broadcast_if_small(rows: DataFrame, bound: DataFrame) -> DataFrame:
     """Broadcast ``rows`` only if ``bound``, a stored table with at least as many, is small."""
-    is_small = scanned_bytes(bound) <= broadcast_limit(rows.sparkSession)
-    return F.broadcast(rows) if is_small else rows
+    return F.broadcast(rows) if scanned_bytes(bound) <= MAX_BROADCAST_BYTES else rows
 
 
 def _all_present(keys: Keys) -> str:

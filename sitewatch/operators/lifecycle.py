@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sitewatch import schemas
 from sitewatch.functions.dates import utc_day
 from sitewatch.functions.text import stable_id
-from sitewatch.operators.joins import as_of_join, lookup, union_all
+from sitewatch.operators.joins import as_of_join, lookup, split_by_load, union_all
 from sitewatch.operators.matching import with_registry_id
 from sitewatch.operators.ranking import first_per_key, number_in_order
 from sitewatch.operators.runs import RUN, snapshot_calendar
@@ -61,12 +61,14 @@ def tracked_documents(tracked: DataFrame, bronze: DataFrame, stretches: DataFram
     A report keeps its last sighting, current finding and open detection. Any other document needs
     only its update date, against which a late row that calls it a report will be judged.
     """
-    dates = union_all(*(rows.select("doc_ref", "last_updated_date") for rows in (tracked, bronze)))
+    concerned = bronze.select("doc_ref").union(stretches.select("doc_ref"))
+    touched, untouched = split_by_load(tracked, concerned, "doc_ref")
+    dates = union_all(*(rows.select("doc_ref", "last_updated_date") for rows in (touched, bronze)))
     newest = dates.groupBy("doc_ref").agg(F.expr("max(last_updated_date) AS last_updated_date"))
     reports = stretches.where("is_last").selectExpr(
         "doc_ref", "last_seen", "finding", "if(closing IS NULL, detection, NULL) AS open_detection"
     )
-    return newest.join(reports, "doc_ref", "left")
+    return newest.join(reports, "doc_ref", "left").unionByName(untouched)
 
 
 def episodes_of(stretches: DataFrame) -> DataFrame:

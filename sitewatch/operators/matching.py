@@ -17,6 +17,9 @@ CONFIDENCES = ("exact", "fuzzy", "unmatched")
 
 FACILITY = ("location_id", "facility_name", "facility_country")
 
+# All that matching reads of a registry entry.
+_MATCHED_ON = ("registry_site_id", "location_id", "canonical_name", "country")
+
 
 @dataclass(frozen=True)
 class MatchRules:
@@ -97,6 +100,29 @@ def _best_names(names: DataFrame, entries: DataFrame, rules: MatchRules) -> Data
     return best.selectExpr("country", "name AS site_name", "entry_id", "score")
 
 
+def rematch_sites(
+    sites: DataFrame, previous: DataFrame, registry: DataFrame, rules: MatchRules = STANDARD_RULES
+) -> DataFrame:
+    """What ``match_sites`` gives, from sites that were matched to the ``previous`` registry.
+
+    An earlier search still stands unless its winner was withdrawn or edited. Such a site is
+    compared with the new and edited entries alone, so the work follows the size of the change.
+    """
+    before, now = previous.select(*_MATCHED_ON), registry.select(*_MATCHED_ON)
+    withdrawn = before.subtract(now).selectExpr("registry_site_id", "true AS withdrawn").distinct()
+    judged = materialize(lookup(sites, withdrawn, "registry_site_id"))
+    stands = F.expr("match_confidence IN ('fuzzy', 'unmatched') AND withdrawn IS NULL")
+
+    holders = judged.where(stands).withColumn("held", F.struct(*schemas.MATCH))
+    prevails = """match_confidence = 'unmatched' OR held.match_score > match_score
+                  OR held.match_score = match_score AND held.registry_site_id < registry_site_id"""
+    challenged = match_sites(holders, materialize(now.subtract(before)), rules).withColumns(
+        {name: F.expr(f"if({prevails}, held.{name}, {name})") for name in schemas.MATCH}
+    )
+    afresh = match_sites(judged.where(~stands), registry, rules)
+    return union_all(challenged, afresh).select(*sites.columns)
+
+
 def match_facilities(
     records: DataFrame, registry: DataFrame, rules: MatchRules = STANDARD_RULES
 ) -> DataFrame:

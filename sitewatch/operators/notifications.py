@@ -50,6 +50,22 @@ def notifications_for(events: DataFrame, client_sites: DataFrame, accounts: Data
     )
 
 
+def with_release(outbox: DataFrame, events: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Mark as ``is_released`` the notifications that may go out.
+
+    The team's always may. Those of clients are held until the gateway has reported an alert on the
+    same document as sent, at the time of the event or later.
+    """
+    sent = receipts.where("status = 'sent'").groupBy("source_document_id")
+    known_to_team = (
+        events.join(sent.agg(F.expr("max(received_at) AS last_sent_at")), "source_document_id")
+        .where("last_sent_at >= event_timestamp")
+        .selectExpr(*_EVENT_KEY, "true AS team_knows")
+    )
+    marked = lookup(outbox, known_to_team, _EVENT_KEY)
+    return marked.selectExpr(*outbox.columns, "stage = 1 OR team_knows IS TRUE AS is_released")
+
+
 def team_digest(episodes: DataFrame, sites: DataFrame, client_sites: DataFrame) -> DataFrame:
     """Each detection with its site's name and the whole sorted list of that site's clients.
 

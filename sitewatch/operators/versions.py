@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sitewatch import schemas
 from sitewatch.functions.dates import utc_day
 from sitewatch.functions.text import json_object
-from sitewatch.operators.joins import Keys, broadcast_if_small, union_all
+from sitewatch.operators.joins import Keys, broadcast_if_small, split_by_load, union_all
 from sitewatch.operators.ranking import first_per_key
 from sitewatch.operators.runs import RUN_ORDER
 from sitewatch.operators.validation import AUDIT_SOURCE
@@ -89,9 +89,36 @@ def documents_of_all_providers(bronze: DataFrame, audit_bronze: DataFrame) -> Da
     return exports.selectExpr(*schemas.DOCUMENT).unionByName(audits)
 
 
+def disagreeing_sources(bronze: DataFrame) -> DataFrame:
+    """Each feed's latest version of a document, where it differs from the one that silver chose.
+
+    The feed is 'behind' if its version is older. It is 'conflicting' if it has the same update
+    date, so that only the order of loading decided. The window has one row per feed.
+    """
+    compared = [name for name in schemas.DOCUMENT if name not in ("source", "source_document_id")]
+    chosen = f"""first(struct(source, {", ".join(compared)}))
+                 OVER (PARTITION BY source_document_id ORDER BY {VERSION_ORDER})"""
+    differing = ", ".join(f"if({name} <=> chosen.{name}, NULL, '{name}')" for name in compared)
+    return (
+        as_documents(latest(bronze, ["doc_ref", "source"]))
+        .withColumn("chosen", F.expr(chosen))
+        .selectExpr(
+            "source_document_id",
+            "source",
+            "chosen.source AS chosen_source",
+            "if(last_updated_date <=> chosen.last_updated_date, 'conflicting', 'behind') AS kind",
+            "datediff(chosen.last_updated_date, last_updated_date) AS days_behind",
+            f"concat_ws(' ', {differing}) AS differing_fields",
+        )
+        .where("differing_fields <> ''")
+    )
+
+
 def merged_documents(stored: DataFrame, bronze: DataFrame) -> DataFrame:
     """The stored documents after new bronze rows. Equal to a rebuild, in any order of loads."""
-    return latest(stored.unionByName(as_documents(bronze)), "source_document_id")
+    arrivals = as_documents(bronze)
+    touched, untouched = split_by_load(stored, arrivals, "source_document_id")
+    return latest(touched.unionByName(arrivals), "source_document_id").unionByName(untouched)
 
 
 def merged_sites(stored: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -100,8 +127,9 @@ def merged_sites(stored: DataFrame, bronze: DataFrame) -> DataFrame:
     A site is 'kept', along with its match, while its name and country stay the same. Otherwise it
     is 'new' or 'changed', and unmatched.
     """
+    touched, untouched = split_by_load(stored, bronze, "location_id")
     remembered = f"struct(site_name, country, {', '.join(_MATCH_COLUMNS)})"
-    contenders = union_all(stored.withColumn("before", F.expr(remembered)), latest_sites(bronze))
+    contenders = union_all(touched.withColumn("before", F.expr(remembered)), latest_sites(bronze))
     before = F.expr("first(before, true) OVER (PARTITION BY location_id)")
     change_kind = F.expr("""
         CASE WHEN before IS NULL THEN 'new'
@@ -109,7 +137,8 @@ def merged_sites(stored: DataFrame, bronze: DataFrame) -> DataFrame:
              ELSE 'changed' END""")
     match = {n: F.expr(f"if(change_kind = 'kept', before.{n}, {n})") for n in _MATCH_COLUMNS}
     winners = latest(contenders.withColumn("before", before), "location_id")
-    return winners.withColumn("change_kind", change_kind).withColumns(match).drop("before")
+    merged = winners.withColumn("change_kind", change_kind).withColumns(match).drop("before")
+    return merged.unionByName(untouched.withColumn("change_kind", F.lit("kept")))
 
 
 def site_merge_counts(stored: DataFrame, bronze: DataFrame, runs: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sitewatch.operators.matching import match_facilities
+from sitewatch.operators.runs import batches_in, in_batches
 from sitewatch.plans import bronze, gold, ingest, silver
 from sitewatch.plans.warehouse import Warehouse
 from sitewatch.session import in_parallel, materialize
@@ -64,6 +65,33 @@ def publish(warehouse: Warehouse) -> None:
     gold.check_quality(warehouse)
 
 
+def resume_by_merging(warehouse: Warehouse) -> list[str]:
+    """Reach the tables of ``resume`` from the runs not merged yet, and return their batch ids."""
+    bronze.load_runs(warehouse, bronze.pending_runs(warehouse))
+    validated = warehouse.validated_runs.read()
+    batch_ids = batches_in(validated.subtract(warehouse.merged_runs.read()))
+    merge_runs(warehouse, batch_ids)
+    warehouse.merged_runs.append(validated)
+    return batch_ids
+
+
+def merge_runs(warehouse: Warehouse, batch_ids: Sequence[str]) -> None:
+    """The stages of ``publish``, from the stored silver tables and the latest runs' bronze rows."""
+    new_bronze = warehouse.bronze.read().where(in_batches(batch_ids))
+
+    def alert_and_merge_documents() -> None:
+        gold.append_alerts_of(warehouse, new_bronze)
+        silver.merge_documents(warehouse, new_bronze)
+
+    in_parallel(
+        warehouse.spark,
+        lambda: silver.merge_and_match_sites(warehouse, new_bronze),
+        alert_and_merge_documents,
+    )
+    gold.publish_compliance(warehouse)
+    gold.check_quality(warehouse)
+
+
 def rebuild_silver(warehouse: Warehouse) -> None:
     """Rebuild the document table and the matched site table from bronze."""
     in_parallel(

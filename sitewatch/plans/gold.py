@@ -5,7 +5,10 @@ import logging
 from pyspark.sql import DataFrame
 
 from sitewatch.operators import alerts, compliance, matching, quality
+from sitewatch.operators.joins import split_by_load
+from sitewatch.operators.ranking import first_per_key
 from sitewatch.plans.warehouse import Warehouse
+from sitewatch.session import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -51,12 +54,22 @@ def append_alerts_of(warehouse: Warehouse, new_bronze: DataFrame) -> None:
 def merge_receipts(warehouse: Warehouse, receipts: DataFrame) -> None:
     """Mark alerts sent or failed. Receipts are kept, so their order of arrival cannot matter."""
     warehouse.receipts.append(receipts)
-    update_alerts(warehouse, alerts.delivery_outcomes(warehouse.receipts.read()))
+    outcomes = alerts.delivery_outcomes(warehouse.receipts.read())
+    warehouse.alerts.replace(alerts.with_outcomes(warehouse.alerts.read(), outcomes))
 
 
-def update_alerts(warehouse: Warehouse, outcomes: DataFrame) -> None:
-    """Write delivery outcomes to the stored alerts. No alert is added or removed."""
-    warehouse.alerts.replace(alerts.with_outcomes(warehouse.alerts.read(), outcomes))
+def update_alerts(warehouse: Warehouse, changed_outcomes: DataFrame) -> None:
+    """Write the delivery outcomes that have changed to their alerts. No alert is added or removed.
+
+    An outcome that comes before its alert waits in ``early_outcomes`` for a later update. That
+    table moves on last, so a retry loses none.
+    """
+    key, stored = "source_document_id", warehouse.alerts.read()
+    offered = warehouse.early_outcomes.read().unionByName(changed_outcomes)
+    outcomes = materialize(first_per_key(offered, key, "receipts DESC"))
+    touched, untouched = split_by_load(stored, outcomes, key)
+    warehouse.alerts.replace(alerts.with_outcomes(touched, outcomes).unionByName(untouched))
+    warehouse.early_outcomes.replace(outcomes.join(touched, key, "left_anti"))
 
 
 def check_quality(warehouse: Warehouse) -> DataFrame:

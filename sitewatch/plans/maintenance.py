@@ -1,4 +1,4 @@
-"""Occasional jobs: recovery from raw, and retention."""
+"""Occasional jobs: recovery from raw, retention and compaction."""
 
 from datetime import date
 
@@ -15,16 +15,23 @@ from sitewatch.session import in_parallel
 RETENTION_MONTHS = 12
 
 
-def replay(warehouse: Warehouse) -> None:
+def replay(warehouse: Warehouse, audit_records: DataFrame | None = None) -> None:
     """Rebuild bronze, quarantine, silver and the compliance table from raw, whatever they hold.
 
-    Each run keeps its own time. Alerts record what people were told, so they are left alone.
+    Each run keeps its own time. Alerts record what people were told, so they are left alone. The
+    quarantine is shared, so a warehouse that has loaded the audit feed needs its records too.
     """
     raw, runs = warehouse.raw.read(), warehouse.runs.read()
+    rejected = validation.rejected_rows(raw, runs)
+    if audit_records is not None:
+        warehouse.audit_bronze.replace(validation.valid_audit_records(audit_records))
+        rejected = rejected.unionByName(validation.rejected_audit_records(audit_records))
+    elif warehouse.audit_bronze.exists():
+        raise ValueError("Without the audit records, their quarantined rows would be lost")
     in_parallel(
         warehouse.spark,
         lambda: warehouse.bronze.replace(validation.valid_rows(raw, runs)),
-        lambda: warehouse.rejected.replace(validation.rejected_rows(raw, runs)),
+        lambda: warehouse.rejected.replace(rejected),
     )
     rebuild_silver(warehouse)
     sites, documents = warehouse.sites.read(), warehouse.documents.read()
@@ -47,6 +54,14 @@ def purge(warehouse: Warehouse, target: Warehouse, months: int = RETENTION_MONTH
     return history.retention_reasons(kept, runs, cutoff)
 
 
+def compact(warehouse: Warehouse) -> list[str]:
+    """Rewrite the tables that small appends have left in many files, and return their names.
+
+    Streams add a load per micro-batch. No other job may write meanwhile.
+    """
+    return [name for name, table in warehouse.tables().items() if table.compact()]
+
+
 def _cutoff(runs: DataFrame, months: int) -> date | None:
     today = latest_run_day(runs)
     return today and months_before(today, months)

@@ -33,6 +33,17 @@ def run_matching(warehouse: Warehouse) -> dict[str, int]:
     """Match all stored sites afresh, and return how many have each ``match_confidence``."""
     sites, registry = warehouse.sites.read(), warehouse.registry.read()
     matched = matching.match_sites(sites, registry, warehouse.match_rules)
+    return _store_matches(warehouse, matched)
+
+
+def follow_registry(warehouse: Warehouse, previous: DataFrame) -> dict[str, int]:
+    """The same result from the registry's changes since the sites were matched to ``previous``."""
+    sites, registry = warehouse.sites.read(), warehouse.registry.read()
+    matched = matching.rematch_sites(sites, previous, registry, warehouse.match_rules)
+    return _store_matches(warehouse, matched)
+
+
+def _store_matches(warehouse: Warehouse, matched: DataFrame) -> dict[str, int]:
     warehouse.sites.replace(_curated(warehouse, matched))
     found = warehouse.sites.read().groupBy("match_confidence").count().collect()
     counts = dict.fromkeys(matching.CONFIDENCES, 0) | dict(found)
@@ -78,15 +89,14 @@ def merge_sites(warehouse: Warehouse, batch_ids: Batches) -> None:
 def merge_and_match_sites(warehouse: Warehouse, new_bronze: DataFrame) -> DataFrame:
     """Upsert new bronze rows into the site table, matching only the new and changed sites.
 
-    Returns the stored sites with their ``change_kind``. Use ``run_matching`` after the registry
-    has changed.
+    Returns the ``change_kind`` of each location id. If the registry has changed as well, call
+    ``follow_registry`` first.
     """
     merged = materialize(versions.merged_sites(warehouse.sites.read(), new_bronze))
     kept, fresh = merged.where("change_kind = 'kept'"), merged.where("change_kind <> 'kept'")
     matched = matching.match_sites(fresh, warehouse.registry.read(), warehouse.match_rules)
-    sites = materialize(_curated(warehouse, kept.unionByName(matched)))
-    warehouse.sites.replace(sites)
-    return sites
+    warehouse.sites.replace(_curated(warehouse, kept.unionByName(matched)))
+    return merged.select("location_id", "change_kind")
 
 
 def rebuild_site_history(warehouse: Warehouse) -> None:

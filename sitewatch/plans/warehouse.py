@@ -63,6 +63,8 @@ class Warehouse:
         self.master_sites = table("gold/master_sites", schemas.MASTER_SITES)
         self.compliance = table("gold/compliance", schemas.COMPLIANCE)
         self.alerts = table("gold/alerts", schemas.STORED_ALERTS, "source_document_id")
+        self.early_outcomes = table("gold/early_outcomes", schemas.OUTCOMES)
+        self.merged_runs = table("gold/merged_runs", schemas.RUN_SIZES, *schemas.RUN_SIZES)
         self.quality = table("gold/quality", schemas.QUALITY_REPORT)
 
         day = "country", "detection_date"
@@ -77,3 +79,7 @@ class Warehouse:
 
         if attached:
             raise ValueError(f"No such tables: {sorted(attached)}")
+
+    def tables(self) -> dict[str, Table]:
+        """Every table, by name."""
+        return {name: table for name, table in vars(self).items() if isinstance(table, Table)}

@@ -8,9 +8,10 @@ from sitewatch.operators.risk import score_sites
 from sitewatch.plans.monitoring import queue_notifications
 from sitewatch.queries.layers import Layers
 from sitewatch.session import in_parallel, materialize
+from sitewatch.sources.inputs import Folder
 
 
-def notification_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+def notification_outbox(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Queue a notification per event, recipient and channel: the team first, then the clients."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(events=materialize(data.events))
@@ -18,46 +19,54 @@ def notification_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.outbox.read()
 
 
-def team_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+def notification_release(spark: SparkSession, data_dir: Folder) -> DataFrame:
+    """Which queued notifications may go out, since no client may hear before the team has."""
+    data = Layers(spark, data_dir)
+    events = materialize(data.events)
+    outbox = notifications.notifications_for(events, data.client_sites, data.client_accounts)
+    return notifications.with_release(outbox, events, data.receipts).drop("status", "sent_at")
+
+
+def team_alert_digest(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """For each detection, the site, the report and the list of affected clients."""
     data = Layers(spark, data_dir)
     episodes, sites = data.computed(data.episodes, data.site_names)
     return notifications.team_digest(episodes, sites, data.client_sites)
 
 
-def supply_chain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def supply_chain_alerts(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Indirect warnings for the clients whose supplier buys from a reported site."""
     data = Layers(spark, data_dir)
     episodes = materialize(data.episodes)
     return notifications.indirect_alerts(episodes, data.supply_links, data.client_sites)
 
 
-def supply_chain_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def supply_chain_exposure(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Every site downstream of active non-compliance, at any depth, with its nearest cause."""
     data = Layers(spark, data_dir)
     return suppliers.exposed_sites(data.episodes, data.supply_links)
 
 
-def grace_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
+def grace_eligibility(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Which of each client's suppliers may be recommended again, under its own grace period."""
     data = Layers(spark, data_dir)
     known = data.standing(data.status).where("eligibility <> 'unknown'")
     return known.select("client_id", "location_id", "grace_months", "eligible_from", "eligibility")
 
 
-def client_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_dashboard(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """For each client, the state of its suppliers and their active reports."""
     data = Layers(spark, data_dir)
     return suppliers.client_summary(data.standing(data.status), data.client_accounts)
 
 
-def supplier_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_alternatives(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """For each client of a blocked site, five compliant suppliers of like scope within reach."""
     _, *market = Layers(spark, data_dir).market
     return alternatives.best_alternatives(*market).select(*alternatives.RECOMMENDATION)
 
 
-def alternative_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def alternative_comparison(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Each recommended supplier beside the blocked one: scopes, place and compliance score."""
     data = Layers(spark, data_dir)
     status, standing, profiles, candidates = data.market
@@ -65,7 +74,7 @@ def alternative_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return alternatives.side_by_side(ranked, profiles, score_sites(status, data.today))
 
 
-def supplier_ranking_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_ranking_model(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Recommendations ranked by a model, learned from history, of who stays compliant."""
     data = Layers(spark, data_dir)
     features, (_, *market) = in_parallel(

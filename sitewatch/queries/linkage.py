@@ -11,13 +11,15 @@ from sitewatch.models.same_place import predict_recent_pairs
 from sitewatch.operators import curation, identity, matching
 from sitewatch.operators.runs import batches_older_than, in_batches
 from sitewatch.plans import silver
+from sitewatch.plans.warehouse import Warehouse
 from sitewatch.queries.layers import Layers
 from sitewatch.session import materialize
+from sitewatch.sources.inputs import Folder
 
 _MATCHED_SITE = ("location_id", "site_name", "country", *schemas.MATCH)
 
 
-def site_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_matching(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Link every stored site to the registry: by location id, else by name within its country."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(bronze=data.bronze, registry=data.registry)
@@ -26,53 +28,67 @@ def site_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.sites.read().select(*_MATCHED_SITE)
 
 
-def site_matching_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_matching_approx(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Match against a very large registry by comparing only names that share a rare fragment."""
     data = Layers(spark, data_dir)
     rules = matching.MatchRules(approximate=True)
     return matching.match_sites(data.site_names, data.registry, rules)
 
 
-def incremental_site_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_site_matching(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Match the sites of a year ago, then bring them up to date, matching only what has changed."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(registry=data.registry)
     earlier = in_batches(batches_older_than(data.runs, timedelta(days=365)))
     silver.merge_and_match_sites(warehouse, data.bronze.where(earlier))
-    sites = silver.merge_and_match_sites(warehouse, data.bronze.where(~earlier))
-    return sites.select(*_MATCHED_SITE, "change_kind")
+    changes = silver.merge_and_match_sites(warehouse, data.bronze.where(~earlier))
+    return warehouse.sites.read().select(*_MATCHED_SITE).join(changes, "location_id")
 
 
-def match_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_change_matching(spark: SparkSession, data_dir: Folder) -> DataFrame:
+    """Update the matches once the registry has gained the sites that curators confirmed."""
+    data = Layers(spark, data_dir)
+    before = data.warehouse()
+    before.sites.replace(matching.match_sites(data.sites, data.registry))
+    matched = before.sites.read()
+
+    extended = curation.extended_registry(data.registry, matched, data.verdicts)
+    after = Warehouse(spark, before.root, registry=materialize(extended))
+    silver.follow_registry(after, previous=data.registry)
+    earlier = matched.selectExpr("location_id", "registry_site_id AS previous_registry_site_id")
+    return after.sites.read().select(*_MATCHED_SITE).join(earlier, "location_id")
+
+
+def match_exact(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Each site's match by location id alone, and how many registry rows claim that id."""
     data = Layers(spark, data_dir)
     return matching.exact_matches(data.site_ids, data.registry)
 
 
-def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_summary(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """How many sites are matched exactly, matched by name and left unmatched."""
     return matching.count_matches(Layers(spark, data_dir).matches)
 
 
-def audit_site_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_site_matching(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Link the audit firm's facilities, many without a location id, to the registry."""
     data = Layers(spark, data_dir)
     return matching.match_facilities(data.audit_records, data.registry)
 
 
-def name_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_similarity(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The score, from 0 to 100, that fuzzy matching gives each reviewed pair of names."""
     data = Layers(spark, data_dir)
     return curation.score_reviews(data.reviews, data.registry)
 
 
-def threshold_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_calibration(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The precision and recall of each cutoff from 50 to 100 against the curators' verdicts."""
     data = Layers(spark, data_dir)
     return curation.calibrate_threshold(curation.labelled_pairs(data.reviews, data.registry))
 
 
-def match_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_model(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Learn from verdicts how likely two records are one place, and predict the latest 180 days."""
     data = Layers(spark, data_dir)
     last_day = data.reviews.agg(F.max(utc_day("decided_at"))).first()[0]
@@ -80,7 +96,7 @@ def match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_recent_pairs(data.warehouse(), labelled, last_day)
 
 
-def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_queue(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Store the three best registry candidates for each site without an exact match."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(sites=data.sites, registry=data.registry)
@@ -88,7 +104,7 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.review_queue.read()
 
 
-def apply_review_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_review_decisions(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Correct the stored automatic matches with the curators' decisions."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(registry=data.registry, reviews=data.reviews)
@@ -98,7 +114,7 @@ def apply_review_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.select("location_id", "registry_site_id", "match_confidence", "related_site_id")
 
 
-def registry_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_rebuild(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Rebuild the master site table: the registry and the new sites that curators confirmed."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(sites=data.sites, registry=data.registry, reviews=data.reviews)
@@ -106,18 +122,18 @@ def registry_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.master_sites.read()
 
 
-def registry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_duplicates(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Pairs of registry entries that probably describe one site."""
     return curation.duplicate_entries(Layers(spark, data_dir).registry)
 
 
-def site_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_identity_clusters(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Group the location ids and registry entries that stand for one physical site."""
     data = Layers(spark, data_dir)
     return identity.identity_clusters(materialize(data.site_ids), data.registry, data.verdicts)
 
 
-def company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_groups(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Group sites into companies, and count each company's non-compliance reports."""
     data = Layers(spark, data_dir)
     sites, documents = data.computed(

@@ -6,36 +6,37 @@ from sitewatch import schemas
 from sitewatch.plans import bronze, ingest
 from sitewatch.queries.layers import Layers
 from sitewatch.sources import exports
+from sitewatch.sources.inputs import Folder
 from sitewatch.sources.landing import spread_files
 from sitewatch.sources.workbooks import XLS, XLSX, has_signature, scan_workbooks
 
 
-def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def workbook_scan(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The first sheet of every readable xlsx file as rows of text cells, whatever its name."""
     return scan_workbooks(Layers(spark, data_dir).landed_files(), XLSX)
 
 
-def legacy_workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_workbook_scan(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The same rows of text cells from the files in the old binary xls format."""
     files = Layers(spark, data_dir).export_files.where(has_signature(XLS))
     return scan_workbooks(spread_files(files), XLS)
 
 
-def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_load_report(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Each delivered file's real format, its header row, and how many rows load or why none do."""
     data = Layers(spark, data_dir)
     opened = exports.open_exports(spread_files(data.export_files), data.specs, [XLSX])
     return exports.load_report(opened).select(*schemas.LOAD_REPORT)
 
 
-def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_drift(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Each file's missing headers as errors, and its unexpected headers as warnings."""
     data = Layers(spark, data_dir)
     opened = exports.open_exports(spread_files(data.export_files), data.specs, [XLSX])
     return exports.header_drift(opened).select(*schemas.SCHEMA_DRIFT)
 
 
-def ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_exports(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Load the waiting xlsx exports into the raw table, with canonical columns and lineage."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse()
@@ -43,7 +44,7 @@ def ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.raw.read()
 
 
-def ingest_all_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_all_formats(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Load the waiting exports into the raw table, those in the old binary format included."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse()
@@ -51,7 +52,7 @@ def ingest_all_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.raw.read()
 
 
-def configured_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def configured_ingest(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Load every source from its configuration alone: file pattern, header row and mapping."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse()
@@ -59,7 +60,7 @@ def configured_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.raw.read()
 
 
-def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_load(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Validate and type every run's raw rows, and append the valid ones to bronze."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(runs=data.runs)
@@ -67,7 +68,7 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.bronze.read()
 
 
-def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_quarantine(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Quarantine every run's invalid rows, with the original row and every reason."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(runs=data.runs)
@@ -75,7 +76,7 @@ def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.rejected.read()
 
 
-def multi_source_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_source_rejects(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Collect the invalid rows of every provider in the one quarantine table."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(runs=data.runs)
@@ -84,7 +85,7 @@ def multi_source_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.rejected.read().drop("source_file", "row_ord")
 
 
-def high_water_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_water_filter(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """From each run, only the rows updated since the high-water mark of its source."""
     data = Layers(spark, data_dir)
     fresh = bronze.take_since_high_water(data.warehouse(bronze=data.bronze))

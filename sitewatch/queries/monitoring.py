@@ -8,11 +8,12 @@ from sitewatch.operators import alerts, lifecycle, risk
 from sitewatch.plans import gold, monitoring
 from sitewatch.queries.layers import Layers
 from sitewatch.session import materialize
+from sitewatch.sources.inputs import Folder
 
 _ISSUED = ("source_document_id", "document_type", "location_id", "issue_date")
 
 
-def gold_ncr_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_ncr_alerts(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Append one pending alert per non-compliance report, at its first sighting and never again."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(bronze=data.bronze)
@@ -20,7 +21,7 @@ def gold_ncr_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.alerts.read().select(*schemas.ALERTS)
 
 
-def alert_status_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_status_update(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Merge the delivery receipts into the stored alerts, marking each sent or failed."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(bronze=data.bronze)
@@ -29,27 +30,27 @@ def alert_status_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.alerts.read().select(*schemas.ALERTS)
 
 
-def alert_dispatch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_dispatch_backlog(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The alerts that have not reached anyone yet, with their attempts and days of waiting."""
     data = Layers(spark, data_dir)
     delivered = alerts.with_outcomes(data.alerts, alerts.delivery_outcomes(data.receipts))
     return alerts.undelivered(delivered, data.today)
 
 
-def alerts_needing_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def alerts_needing_review(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The alerts whose site is unmatched or matched only by name."""
     data = Layers(spark, data_dir)
     sites, raised = data.matches_and(data.alerts)
     return alerts.doubtful_alerts(raised, sites)
 
 
-def ncr_update_detect(spark: SparkSession, data_dir: str) -> DataFrame:
+def ncr_update_detect(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The alerted reports that have been revised since their alert."""
     data = Layers(spark, data_dir)
     return alerts.revised_since_alert(data.alerts, data.documents)
 
 
-def ncr_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def ncr_event_log(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Log each report's detection, its resolution when it leaves a full export, and reissues."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(runs=data.runs, registry=data.registry)
@@ -57,13 +58,13 @@ def ncr_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.events.read()
 
 
-def ncr_resolved_by_certificate(spark: SparkSession, data_dir: str) -> DataFrame:
+def ncr_resolved_by_certificate(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Each report with the next certificate issued to its site, which resolves it."""
     documents = Layers(spark, data_dir).documents.select(*_ISSUED)
     return lifecycle.next_certificates(materialize(documents))
 
 
-def ncr_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def ncr_episodes(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Each episode of non-compliance with its end, by withdrawal or by a new certificate."""
     data = Layers(spark, data_dir)
     sightings = lifecycle.first_sightings(data.bronze)
@@ -71,7 +72,7 @@ def ncr_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.close_episodes(*layers)
 
 
-def ncr_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def ncr_current_status(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Rebuild each site's current status and record of non-compliance from the events."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(sites=data.site_ids, events=data.events, registry=data.registry)
@@ -79,29 +80,29 @@ def ncr_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.status.read()
 
 
-def compliance_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def compliance_score(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Each site's score and severity, from its reports' number, resolution time and recency."""
     data = Layers(spark, data_dir)
     return risk.score_sites(data.status, data.today)
 
 
-def compliance_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def compliance_timeline(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Each supplier's inspections, documents, detections and resolutions in one history."""
     data = Layers(spark, data_dir)
     return lifecycle.site_timeline(data.documents, data.events)
 
 
-def geo_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def geo_risk(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Detections per country and day, flagged where three or more fall within 30 days."""
     return risk.country_detections(Layers(spark, data_dir).episodes)
 
 
-def ncr_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def ncr_risk_features(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Point-in-time features and six-month labels for predicting non-compliance."""
     return Layers(spark, data_dir).risk_features
 
 
-def ncr_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def ncr_risk_model(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Each supplier's probability of a report in the next six months, and in the six just past."""
     data = Layers(spark, data_dir)
     return forecast_risk(data.warehouse(), materialize(data.risk_features))

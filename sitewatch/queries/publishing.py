@@ -12,19 +12,20 @@ from sitewatch.plans.full_run import publish_all_providers, resume, run_files
 from sitewatch.plans.warehouse import Warehouse
 from sitewatch.queries.layers import Layers
 from sitewatch.session import materialize
+from sitewatch.sources.inputs import Folder
 from sitewatch.sources.workbooks import XLSX
 
 _RUN_TABLES = ("bronze", "rejected", "sites", "documents", "compliance", "alerts")
 
 
-def gold_site_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_site_compliance(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Publish every registry site with its compliance documents."""
     warehouse = _with_silver(Layers(spark, data_dir))
     gold.publish_compliance(warehouse)
     return warehouse.compliance.read()
 
 
-def site_compliance_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_compliance_accepted(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Publish every registry site with its documents of accepted types only."""
     warehouse = _with_silver(Layers(spark, data_dir))
     gold.publish_accepted_compliance(warehouse)
@@ -38,7 +39,7 @@ def _with_silver(data: Layers) -> Warehouse:
     )
 
 
-def site_compliance_curated(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_compliance_curated(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Every registry site with its documents, once the curators have corrected the matches."""
     data = Layers(spark, data_dir)
     sites, documents, verdicts = data.matches_and(data.documents, data.verdicts)
@@ -46,7 +47,7 @@ def site_compliance_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     return compliance.site_compliance(data.registry, corrected, documents)
 
 
-def multi_source_site_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_source_site_compliance(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Load each provider on its own, then publish one compliance picture across all of them."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(
@@ -57,21 +58,21 @@ def multi_source_site_compliance(spark: SparkSession, data_dir: str) -> DataFram
     return warehouse.compliance.read()
 
 
-def attach_registry_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_registry_id(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Every document with the registry id of its site, null where the site is unmatched."""
     data = Layers(spark, data_dir)
     sites, documents = data.matches_and(data.documents)
     return with_site_match(documents, sites).drop("match_score")
 
 
-def compliance_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def compliance_coverage(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Per country, how much of the registry the public data enriches."""
     data = Layers(spark, data_dir)
     sites, documents = data.matches_and(data.documents.select("location_id", "document_type"))
     return compliance.registry_coverage(data.registry, sites, documents)
 
 
-def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_run(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Take the waiting files through every layer, on top of the raw history, and publish."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(raw=data.raw, runs=data.runs, registry=data.registry)
@@ -79,7 +80,7 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.compliance.read()
 
 
-def full_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_run_restart(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """A recovery drill: stop the last run after bronze, restart it twice, and count every table."""
     data = Layers(spark, data_dir)
     inputs = {name: getattr(data, name) for name in ("raw", "runs", "registry", "accepted_types")}
@@ -101,7 +102,7 @@ def _row_count(warehouse: Warehouse, name: str) -> DataFrame:
     return rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
 
 
-def replay_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_from_raw(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Rebuild bronze, silver and the compliance table from raw alone, as after a fault."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(raw=data.raw, runs=data.runs, registry=data.registry)

@@ -11,9 +11,10 @@ from sitewatch.operators.curation import DECISIONS
 from sitewatch.operators.joins import union_all
 from sitewatch.plans import gold
 from sitewatch.queries.layers import Layers
+from sitewatch.sources.inputs import Folder
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """All 26 assertions over the layers, each with its severity and its number of failures."""
     data = Layers(spark, data_dir)
     sites, documents, alerts = data.matches_and(data.documents, data.alerts)
@@ -31,13 +32,13 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.check_quality(warehouse)
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_not_null(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The raw rows that lack their source or a required field, column by column."""
     columns = ("source", *quality.REQUIRED_FIELDS)
     return quality.null_cells(Layers(spark, data_dir).raw, schemas.ROW_KEY, columns)
 
 
-def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The values that stand more than once in the inputs' identifying columns."""
     data, check = Layers(spark, data_dir), partial(_labelled, quality.repeated_values)
     return union_all(
@@ -48,7 +49,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_accepted_values(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The document types, receipt statuses and review decisions that are not on their lists."""
     data, check = Layers(spark, data_dir), partial(_labelled, quality.unaccepted_values)
     types = quality.KNOWN_DOCUMENT_TYPES
@@ -64,50 +65,50 @@ def _labelled(check: Callable, table: str, rows: DataFrame, column: str, **optio
     return findings.selectExpr(f"'{table}' AS table_name", f"'{column}' AS column_name", "*")
 
 
-def check_batch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_batch_duplicates(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The rows that one batch delivered more than once, judging each batch on its own."""
     return quality.batch_duplicates(Layers(spark, data_dir).bronze)
 
 
-def unknown_type_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_type_monitor(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The document types that are in use but not on the accepted list."""
     data = Layers(spark, data_dir)
     return compliance.unknown_types(data.documents, data.accepted_types)
 
 
-def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_counts(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Every load's raw rows against those accepted and rejected, loads without a run included."""
     data = Layers(spark, data_dir)
     return profiling.load_counts(data.raw, data.runs)
 
 
-def column_fill_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_fill_profile(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """How often each export field is filled, per source: the evidence for which are optional."""
     return profiling.fill_profile(Layers(spark, data_dir).raw)
 
 
-def date_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_parse_audit(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Per batch, how many dates are missing or unreadable, update dates included."""
     return profiling.date_audit(Layers(spark, data_dir).raw)
 
 
-def reject_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_categories(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Quarantined rows that cannot be identified, apart from those that only lack useful fields."""
     return validation.categorize_rejects(Layers(spark, data_dir).rejected)
 
 
-def reject_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_recovery(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """For each quarantined document, whether a later export repaired it."""
     data = Layers(spark, data_dir)
     return validation.recovery_of_rejects(data.raw, data.runs)
 
 
-def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_profile(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Estimated distinct documents, sites and owners in all of raw, per country and overall."""
     return profiling.distinct_profile(Layers(spark, data_dir).raw)
 
 
-def approx_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_detection_delay(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Percentiles of the days from a document's issue to its first sighting, to judge polling."""
     data = Layers(spark, data_dir)
     return profiling.detection_delay(data.documents, data.bronze)

@@ -8,12 +8,13 @@ from sitewatch import schemas
 from sitewatch.operators.joins import lookup
 from sitewatch.plans.gold import append_alerts
 from sitewatch.queries.layers import Layers
+from sitewatch.sources.inputs import Folder
 from sitewatch.sources.workbooks import XLSX
 from sitewatch.streaming import jobs
 from sitewatch.streaming.backfill import backfill_files, backfill_rows, by_hash, by_runs
 
 
-def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_export_ingest(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Watch a landing folder and load each arriving workbook into raw exactly once."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse()
@@ -22,7 +23,7 @@ def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.raw.read()
 
 
-def stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_validation(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Validate arriving raw rows, and count each batch's stored rows by outcome."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(runs=data.runs)
@@ -33,7 +34,7 @@ def stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumnRenamed("count", "row_count")
 
 
-def stream_latest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_documents(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Keep the latest version of every document from rows that arrive in any order."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(runs=data.runs)
@@ -41,7 +42,7 @@ def stream_latest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.documents.read().select(*schemas.DOCUMENT)
 
 
-def stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monitor(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Take arriving exports through every layer; the compliance table, with each alert's time."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(
@@ -52,7 +53,7 @@ def stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(warehouse.compliance.read(), alerted, "source_document_id")
 
 
-def stream_ncr_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ncr_alerts(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Raise each new report's alert as its run arrives, once ever, also across restarts."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(runs=data.runs)
@@ -60,7 +61,7 @@ def stream_ncr_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.alerts.read().select(*schemas.ALERTS)
 
 
-def stream_ncr_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ncr_events(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Log new and withdrawn reports as each export arrives."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(runs=data.runs, registry=data.registry)
@@ -68,7 +69,7 @@ def stream_ncr_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.events.read()
 
 
-def stream_geo_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_geo_risk(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Keep each country's 30-day count of detections current, and flag it from three up."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(runs=data.runs)
@@ -76,7 +77,7 @@ def stream_geo_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.geo_risk.read()
 
 
-def stream_alert_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_receipts(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Keep the alerts' delivery status current from receipts that come late or twice."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(bronze=data.bronze)

@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from sitewatch import schemas
 from sitewatch.operators import history
 from sitewatch.operators.runs import in_batches, split_into_loads
-from sitewatch.operators.versions import latest_metadata
+from sitewatch.operators.versions import disagreeing_sources, latest_metadata
 from sitewatch.plans import bronze, maintenance, silver
 from sitewatch.queries.layers import Layers
+from sitewatch.sources.inputs import Folder
 
 LOADS = 3
 
 
-def silver_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_sites(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Rebuild the site table: the latest version of every site, not matched yet."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(bronze=data.bronze)
@@ -20,7 +21,7 @@ def silver_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.sites.read().select(*schemas.SITE, "registry_site_id", "match_confidence")
 
 
-def silver_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_documents(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Rebuild the document table: the latest version of every certificate and report."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(bronze=data.bronze)
@@ -28,12 +29,17 @@ def silver_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.documents.read().select(*schemas.DOCUMENT)
 
 
-def source_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_metadata(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Each document's source-specific fields as one JSON column."""
     return latest_metadata(Layers(spark, data_dir).bronze)
 
 
-def multi_source_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_conflicts(spark: SparkSession, data_dir: Folder) -> DataFrame:
+    """The feeds whose version of a document lags behind or contradicts the one silver chose."""
+    return disagreeing_sources(Layers(spark, data_dir).bronze)
+
+
+def multi_source_documents(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Load each provider on its own, then unite their documents in the common schema."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(runs=data.runs)
@@ -42,7 +48,7 @@ def multi_source_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.provider_documents.read()
 
 
-def incremental_documents_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_documents_merge(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Build the document table by merging load after load, with the run each version came from."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse()
@@ -51,7 +57,7 @@ def incremental_documents_merge(spark: SparkSession, data_dir: str) -> DataFrame
     return warehouse.documents.read().select(*schemas.DOCUMENT, "ingestion_batch_id", "ingested_at")
 
 
-def incremental_sites_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_sites_merge(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Merge sites load after load, and tell what each run inserted, replaced or ignored."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(bronze=data.bronze, runs=data.runs)
@@ -60,7 +66,7 @@ def incremental_sites_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.site_merge_log.read()
 
 
-def site_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_history_scd2(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Store a type 2 history of every site's name, address and owner."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(bronze=data.bronze)
@@ -68,7 +74,7 @@ def site_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.site_history.read()
 
 
-def document_site_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_site_as_of(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Each document with the name, address and owner its site had on the day of the inspection."""
     data = Layers(spark, data_dir)
     inspections = data.documents.select("source_document_id", "location_id", "inspection_date")
@@ -76,13 +82,13 @@ def document_site_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.sites_at_inspection(inspections, versions)
 
 
-def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_diff(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The documents added, removed or changed between each full export and the one before."""
     data = Layers(spark, data_dir)
     return history.snapshot_changes(data.raw, data.runs)
 
 
-def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_purge(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Shrink raw and bronze to twelve months plus what silver rests on, and list the kept rows."""
     data = Layers(spark, data_dir)
     kept = maintenance.purge(data.warehouse(raw=data.raw, runs=data.runs), target=data.warehouse())

@@ -193,6 +193,11 @@ ALERTS = {
     "notified_at": "timestamp",
 }
 STORED_ALERTS = {**ALERTS, "attempts": "bigint"}
+OUTCOMES = {
+    "source_document_id": "string",
+    "receipts": "bigint",
+    "latest": "struct<received_at timestamp, receipt_id bigint, status string>",
+}
 QUALITY_REPORT = {
     **_text("table_name", "column_name", "check_name", "severity"),
     "failures": "bigint",

@@ -81,11 +81,6 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The number of bytes up to which the session allows a broadcast."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def task_count(spark: SparkSession, work: float, per_task: float) -> int:
     """Tasks for a step whose cost is not its bytes, by which adaptive execution would size it."""
     return min(int(work // per_task) + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))

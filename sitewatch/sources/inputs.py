@@ -1,6 +1,8 @@
 """The input tables, read from a folder with their declared schemas."""
 
+from collections.abc import Mapping
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,8 +10,20 @@ from sitewatch import schemas
 from sitewatch.sources import filesystem
 
 
+class Overlay(NamedTuple):
+    """A folder of inputs in which some tables, by name, give way to rows from elsewhere."""
+
+    folder: str
+    tables: Mapping[str, DataFrame]
+
+
+Folder = str | Overlay
+
+
 def _table(name: str, schema: schemas.Schema) -> cached_property:
     def read(inputs: "Inputs") -> DataFrame:
+        if name in inputs.overlaid:
+            return inputs.overlaid[name]
         return inputs.spark.read.schema(schemas.ddl(schema)).parquet(inputs.path(name))
 
     return cached_property(read)
@@ -31,9 +45,10 @@ class Inputs:
     client_sites = _table("client_sites", schemas.CLIENT_SITES)
     supply_links = _table("supply_links", schemas.SUPPLY_LINKS)
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: Folder):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        path, self.overlaid = folder if isinstance(folder, Overlay) else (folder, {})
+        self.folder = str(path).rstrip("/")
 
     def path(self, name: str) -> str:
         """Where the named table lies."""
@@ -41,7 +56,7 @@ class Inputs:
 
     def has(self, name: str) -> bool:
         """Whether the folder holds the named table."""
-        return filesystem.exists(self.spark, self.path(name))
+        return name in self.overlaid or filesystem.exists(self.spark, self.path(name))
 
 
 def read_accepted_types(spark: SparkSession, path: str) -> DataFrame:

@@ -15,6 +15,9 @@ from sitewatch.sources import filesystem
 # A write from less input than this is shuffled into few files. A larger one is written in place.
 SMALL_WRITE_BYTES = 1 << 30
 
+# Loads that are smaller than this on average are worth rewriting as one.
+SMALL_LOAD_BYTES = 128 << 20
+
 # The version that appends go to until a table is first replaced.
 _FIRST_VERSION = "v00000000"
 
@@ -82,6 +85,14 @@ class Table:
         columns = {name: F.lit(values[name]).cast(kind) for name, kind in self.schema.items()}
         self.append(self.spark.range(1, numPartitions=1).withColumns(columns))
 
+    def compact(self) -> bool:
+        """Rewrite several small loads as one, and tell whether there were any."""
+        loads = self._loads()
+        if len(loads) < 2 or scanned_bytes(self._scan(loads)) >= len(loads) * SMALL_LOAD_BYTES:
+            return False
+        self.replace(self._scan(loads))
+        return True
+
     def _loads(self) -> tuple[str, ...]:
         """The finished loads of the newest version that has any."""
         for version in versions(self.spark, self.path):

@@ -21,7 +21,7 @@ from sitewatch.operators.alerts import delivery_outcomes
 from sitewatch.operators.runs import batches_in, in_batches
 from sitewatch.operators.validation import valid_rows
 from sitewatch.operators.versions import merged_sites
-from sitewatch.plans import bronze, gold, ingest, monitoring, silver
+from sitewatch.plans import bronze, full_run, gold, ingest, monitoring, silver
 from sitewatch.plans.warehouse import Warehouse
 from sitewatch.session import in_parallel, materialize
 from sitewatch.sources.landing import STREAM_OPTIONS, empty_landing_files, stream_landing
@@ -99,21 +99,12 @@ def monitor_exports(
 
     def load(raw: DataFrame) -> None:
         batch_ids = batches_in(raw)
-        bronze.load_rows(warehouse, raw, batch_ids)
-        new_bronze = warehouse.bronze.read().where(in_batches(batch_ids))
-
-        def alert_and_merge_documents() -> None:
-            gold.append_alerts_of(warehouse, new_bronze)
-            silver.merge_documents(warehouse, new_bronze)
-
         in_parallel(
             warehouse.spark,
-            lambda: silver.merge_and_match_sites(warehouse, new_bronze),
             lambda: warehouse.raw.append(raw, in_batches(batch_ids)),
-            alert_and_merge_documents,
+            lambda: bronze.load_rows(warehouse, raw, batch_ids),
         )
-        gold.publish_compliance(warehouse)
-        gold.check_quality(warehouse)
+        full_run.merge_runs(warehouse, batch_ids)
 
     return _start(warehouse, "monitor", _raw_rows(warehouse, landing), load, interval)
 
@@ -154,19 +145,19 @@ def track_receipts(
 ) -> StreamingQuery:
     """Update the stored alerts from receipts that may come late, twice or out of order.
 
-    Spark's state store remembers the receipts seen and each document's running outcome. Its number
-    of partitions, one per core unless given, is fixed when the stream first starts.
+    Spark's state store remembers the receipts seen and each document's running outcome, and hands
+    over the outcomes that change. Its number of partitions, one per core unless given, is fixed
+    when the stream first starts.
     """
 
     def load(outcomes: DataFrame) -> None:
-        gold.update_alerts(warehouse, materialize(outcomes))
+        gold.update_alerts(warehouse, outcomes)
 
     session = warehouse.spark.newSession()
     partitions = state_partitions or session.sparkContext.defaultParallelism
     session.conf.set("spark.sql.shuffle.partitions", partitions)
     outcomes = delivery_outcomes(_arriving(session, landing, schemas.RECEIPTS))
-    # All outcomes and not only the changed ones, in case a receipt came before its alert.
-    return _start(warehouse, "receipts", outcomes, load, interval, output_mode="complete")
+    return _start(warehouse, "receipts", outcomes, load, interval, output_mode="update")
 
 
 def _raw_rows(warehouse: Warehouse, landing: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """A new deployment, driven from the command line."""
 
 from dataclasses import asdict
+from datetime import UTC, datetime
 
 import pytest
 
@@ -13,6 +14,19 @@ from tests.support.workbooks import xls, xlsx
 
 SPEC = SourceSpec("regulator", "*", 1, {name: name.upper() for name in EXPORT_FIELDS})
 
+RECEIVED = {"received_at": datetime(2025, 1, 7, tzinfo=UTC)}
+RECEIPT = {"receipt_id": 1, "source_document_id": "2", "status": "sent", **RECEIVED}
+AUDIT = {
+    "record_id": 1,
+    "report_ref": "A1",
+    "report_type": "GMPC",
+    "facility_name": "Zeta",
+    "facility_country": "Norland",
+    "audited_on": "05/03/2024",
+    "reported_on": "06/03/2024",
+    **RECEIVED,
+}
+
 
 def sheet(*changes):
     lines = [
@@ -34,6 +48,8 @@ def command(spark, tmp_path):
         ],
         client_accounts=[{"client_id": 5, "channels": ["push"]}],
         client_sites=[{"client_id": 5, "location_id": "L1"}],
+        delivery_receipts=[RECEIPT],
+        audit_records=[AUDIT],
     )
     common = ["--inputs", inputs, "--warehouse", tmp_path / "warehouse"]
     return lambda *arguments: main([str(part) for part in (*common, *arguments)], spark)
@@ -68,6 +84,19 @@ def test_two_exports_from_first_load_to_resolution(spark, tmp_path, command, cap
     assert command("check", "--batch-id", "run_20250106_120000") == 0
     assert command("check") == 1
 
+    assert command("query", "match_summary", "--output", tmp_path / "summary") == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "summary")), [(0, 1, 0)])
+
+    assert command("receipts") == command("history") == command("audit") == 0
+    assert command("compact") == command("accepted", "--all-providers") == 0
+    assert "bronze" in capsys.readouterr().out.split()
+    assert_rows(warehouse.alerts.read().select("notification_status"), [("sent",)])
+    assert_rows(warehouse.site_history.read().select("location_id"), [("L1",)])
+    assert_rows(
+        warehouse.compliance.read().select("registry_site_id", "source_document_id"),
+        [("R1", "1"), ("R1", "3"), ("R2", "A1")],
+    )
+
     assert command("--match-threshold", "99", "match") == 0
     assert "{'exact': 0, 'fuzzy': 0, 'unmatched': 1}" in capsys.readouterr().out
 

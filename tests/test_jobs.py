@@ -1,14 +1,19 @@
 """Jobs give the same tables however their loads are grouped, repeated or interrupted."""
 
+from itertools import cycle
+
 import pytest
 
 from sitewatch import schemas
-from sitewatch.operators import versions
+from sitewatch.operators import joins, matching, versions
 from sitewatch.operators.joins import union_all
 from sitewatch.operators.runs import in_batches, split_into_loads
 from sitewatch.plans import bronze, full_run, gold, maintenance, monitoring, silver
 from sitewatch.plans.warehouse import Warehouse
-from tests.support.tables import assert_rows, bag, failing_write, frame, raw_rows, run
+from sitewatch.queries import linkage
+from sitewatch.session import materialize
+from tests.support.plain_sql import PlainSql
+from tests.support.tables import assert_rows, bag, failing_write, frame, raw_rows, run, write_inputs
 
 
 def test_a_run_is_loaded_alone_and_only_once(warehouse, tangle, tangle_sql):
@@ -73,6 +78,59 @@ def test_replay_replaces_wrong_tables_and_spares_the_alerts(spark, warehouse, ta
     assert_rows(warehouse.alerts.read().select("source_document_id"), [("wrong",)])
 
 
+def test_replay_never_drops_the_audit_feed_from_quarantine(warehouse, tangle, tangle_sql):
+    bronze.load_audit_records(warehouse, tangle.audit_records)
+    with pytest.raises(ValueError, match="audit records"):
+        maintenance.replay(warehouse)
+    maintenance.replay(warehouse, tangle.audit_records)
+    assert_rows(warehouse.rejected.read(), tangle_sql["multi_source_rejects"])
+
+
+def test_merging_into_large_tables_equals_a_rebuild(tangle, tangle_sql, monkeypatch):
+    monkeypatch.setattr(joins, "SPLIT_FROM_BYTES", 0)
+    warehouse = tangle.warehouse(
+        runs=tangle.runs, registry=tangle.registry, accepted_types=tangle.accepted_types
+    )
+    for load in split_into_loads(tangle.runs, 2):
+        raw = tangle.raw.where(in_batches(load))
+        warehouse.raw.append(raw)
+        assert set(full_run.resume_by_merging(warehouse)) <= set(load)
+        monitoring.log_events(warehouse, raw)
+    assert_rows(warehouse.sites.read(), tangle_sql["site_matching"])
+    assert_rows(warehouse.compliance.read(), tangle_sql["gold_site_compliance"])
+    assert_rows(warehouse.alerts.read(), tangle_sql["gold_ncr_alerts"])
+    assert_rows(warehouse.events.read(), tangle_sql["ncr_event_log"])
+    update_dates = tangle_sql["document_winners"].select(["doc_ref", "last_updated_date"])
+    assert_rows(warehouse.tracked.read(), update_dates)
+
+
+def test_matches_follow_added_withdrawn_and_edited_entries(spark, tangle, tangle_sql):
+    entries, sites = tangle_sql.rows("site_registry"), tangle_sql.rows("silver_sites")
+    unchanged, edited = entries[::3], entries[1::3]
+    withdrawn = [{"registry_site_id": f"Q{number}"} for number in range(6)]
+    tied_by = cycle(["location_id", "country"])
+    for entry, site, field in zip(withdrawn + edited, sorted(sites, key=str), tied_by):
+        entry.update({"canonical_name": site["site_name"], field: site[field]})
+    previous = frame(spark, schemas.REGISTRY, unchanged + edited + withdrawn)
+
+    matched = materialize(matching.match_sites(tangle.site_names, previous))
+    updated = matching.rematch_sites(matched, previous, tangle.registry)
+    assert bag(matched) != bag(tangle_sql["site_matching"])
+    assert_rows(updated, tangle_sql["site_matching"])
+
+
+def test_matching_after_a_registry_rebuild_equals_matching_afresh(
+    spark, sample_dir, sample_sql, tmp_path
+):
+    history = {name: sample_sql.rows(name) for name in ("raw_exports", "ingest_runs")}
+    rebuilt = write_inputs(tmp_path, site_registry=sample_sql.rows("registry_rebuild"), **history)
+    result = linkage.registry_change_matching(spark, sample_dir).toArrow()
+    assert_rows(result, PlainSql(rebuilt)["site_matching"])
+    before = bag(sample_sql["site_matching"].select(["location_id", "registry_site_id"]))
+    assert bag(result.select(["location_id", "previous_registry_site_id"])) == before
+    assert bag(result.select(["location_id", "registry_site_id"])) != before
+
+
 def test_documents_merge_in_any_order_and_twice(warehouse, tangle, tangle_sql):
     first, second, third = split_into_loads(tangle.runs, 3)
     for load in (third, first, second, first):

@@ -4,6 +4,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from sitewatch.operators import joins
 from sitewatch.operators.joins import as_of_join, broadcast_if_small, fan_out, lookup
 from sitewatch.operators.ranking import number_in_order
 from tests.support.tables import assert_rows, bag
@@ -95,6 +96,18 @@ def test_numbering_carries_a_hot_key_across_slices(spark, settings):
     assert_rows(number_in_order(table, "key", ["day", "item"]), expected)
 
 
+def test_a_load_splits_a_table_without_a_shuffle_unless_it_has_too_many_keys(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SPLIT_FROM_BYTES", 0)
+    stored, load = spark.range(100), spark.range(95, 105).union(spark.range(95, 97))
+    touched, untouched = joins.split_by_load(stored, load, "id")
+    assert (bag(touched), bag(untouched)) == (bag(spark.range(95, 100)), bag(spark.range(95)))
+    assert "hashpartitioning" not in final_plan(touched) + final_plan(untouched)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 9)
+    touched, untouched = joins.split_by_load(stored, load, "id")
+    assert (touched.count(), untouched.count()) == (100, 0)
+
+
 def test_broadcast_depends_on_the_size_of_the_bound(spark):
     def is_hinted(bound):
         rows = broadcast_if_small(spark.range(5), spark.range(bound))

@@ -97,6 +97,18 @@ def test_archived_rows_count_without_being_copied(table, rows):
     assert_rows(table.read(), [("a", 2, "new")])
 
 
+def test_compaction_keeps_the_rows_in_fewer_files_and_copies_no_archive(table, rows):
+    extended = replace(table, archive=rows(("a", 0, "archived")))
+    appended = [("a", number, None) for number in (1, 2, 3)]
+    for row in appended:
+        extended.append(rows(row))
+    assert extended.compact()
+    assert not extended.compact()
+    assert len(table.read().inputFiles()) == 1
+    extended.append(rows(("a", 3, "again"), ("a", 4, None)))
+    assert_rows(table.read(), [*appended, ("a", 4, None)])
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert session.new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
