@@ -5,14 +5,18 @@ import posixpath
 import re
 from collections.abc import Iterator
 from datetime import datetime
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from string import ascii_uppercase, digits
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 from zipfile import ZipFile
 
 from sitewatch.sources.cells import EPOCH_1900, EPOCH_1904, Cell, number_text, shows_date
 
 # How the format spells control characters, and an underscore that would look like one.
 _ESCAPE = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
-_COLUMN_LETTERS = re.compile(r"([A-Z]{1,3})[0-9]+")
+_COLUMN_LETTERS = re.compile(r"[A-Z]{1,3}")
+_LETTER_VALUES = {letter: value for value, letter in enumerate(ascii_uppercase, start=1)}
+
+_CHUNK_BYTES = 1 << 16
 
 
 def xlsx_cells(content: bytes) -> Iterator[Cell]:
@@ -26,16 +30,17 @@ def xlsx_cells(content: bytes) -> Iterator[Cell]:
         from_1904 = any(setting.get("date1904") in ("1", "true") for setting in settings)
         dated = _date_styles(archive, parts.get("styles"))
         epochs = dict.fromkeys(dated, EPOCH_1904 if from_1904 else EPOCH_1900)
-        strings = [_joined(item) for item in _elements(archive, parts.get("sharedStrings"), "si")]
+        items = _children(archive, parts.get("sharedStrings"), "{*}sst", "si")
+        strings = [_joined(item, item.tag.removesuffix("si")) for item in items]
 
         row_number = 0
-        for row in _elements(archive, parts[sheet_id], "row"):
+        for row in _children(archive, parts[sheet_id], "*/{*}sheetData", "row"):
             row_number, column = int(row.get("r", row_number + 1)), 0
             namespace = row.tag.removesuffix("row")
             for cell in row.findall(namespace + "c"):
-                column = _column_number(cell.get("r")) if cell.get("r") else column + 1
-                epoch = epochs.get(cell.get("s", "0"))
-                yield row_number, column, _cell_text(cell, namespace, strings, epoch)
+                address = cell.get("r")
+                column = _column_number(address.rstrip(digits)) if address else column + 1
+                yield row_number, column, _cell_text(cell, namespace, strings, epochs)
 
 
 def _related_parts(archive: ZipFile, part: str) -> dict[str, str]:
@@ -49,14 +54,21 @@ def _related_parts(archive: ZipFile, part: str) -> dict[str, str]:
     return paths
 
 
-def _elements(archive: ZipFile, path: str | None, tag: str) -> Iterator[Element]:
-    """Stream the elements of one kind out of a part, without holding its whole tree."""
-    if path is not None:
-        with archive.open(path) as part:
-            for _, element in iterparse(part):
-                if element.tag.rpartition("}")[2] == tag:
-                    yield element
-                    element.clear()
+def _children(archive: ZipFile, path: str | None, parent: str, tag: str) -> Iterator[Element]:
+    """Stream an element's children of one kind out of a part, holding one chunk of them at most."""
+    if path is None:
+        return
+    builder = TreeBuilder()
+    document, parser = builder.start("document", {}), XMLParser(target=builder)
+    with archive.open(path) as part:
+        while chunk := part.read(_CHUNK_BYTES):
+            if (holder := document.find(parent)) is not None:
+                # The last child may go on in this chunk.
+                finished, holder[:] = holder[:-1], holder[-1:]
+                yield from (child for child in finished if child.tag.rpartition("}")[2] == tag)
+            parser.feed(chunk)
+    parser.close()
+    yield from document.iterfind(f"{parent}/{{*}}{tag}")
 
 
 def _date_styles(archive: ZipFile, path: str | None) -> list[str]:
@@ -72,34 +84,40 @@ def _date_styles(archive: ZipFile, path: str | None) -> list[str]:
     ]
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
+    if len(letters) == 1:
+        return _LETTER_VALUES[letters]
     number = 0
-    for letter in _COLUMN_LETTERS.fullmatch(address)[1]:
-        number = number * 26 + ord(letter) - ord("A") + 1
+    for letter in _COLUMN_LETTERS.fullmatch(letters)[0]:
+        number = number * 26 + _LETTER_VALUES[letter]
     return number
 
 
-def _joined(item: Element) -> str:
+def _joined(item: Element, namespace: str) -> str:
     """The text of a string item: its formatted pieces joined, without phonetic hints."""
-    namespace = item.tag[: item.tag.find("}") + 1]
-    pieces = [item, *item.findall(namespace + "r")]
-    return _unescaped("".join(piece.findtext(namespace + "t", "") for piece in pieces))
+    text = item.findtext(namespace + "t", "")
+    for piece in item.findall(namespace + "r"):
+        text += piece.findtext(namespace + "t", "")
+    return _unescaped(text)
 
 
 def _unescaped(text: str) -> str:
-    return _ESCAPE.sub(lambda found: chr(int(found[1], 16)), text)
+    return _ESCAPE.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
 
 
-def _cell_text(cell: Element, namespace: str, strings: list[str], epoch: datetime | None):
+def _cell_text(
+    cell: Element, namespace: str, strings: list[str], epochs: dict[str, datetime]
+) -> str | None:
     kind, value = cell.get("t", "n"), cell.findtext(namespace + "v")
     if kind == "inlineStr":
-        return "".join(map(_joined, cell.findall(namespace + "is")))
+        item = cell.find(namespace + "is")
+        return None if item is None else _joined(item, namespace)
     if not value:
         return None
     if kind == "s":
         return strings[int(value)]
     if kind == "n":
-        return number_text(float(value), epoch)
+        return number_text(float(value), epochs.get(cell.get("s", "0")))
     if kind == "b":
         return "TRUE" if value in ("1", "true") else "FALSE"
     if kind == "d":
