@@ -11,7 +11,7 @@ from sitewatch.operators.joins import lookup, union_all
 from sitewatch.operators.ranking import first_per_key
 from sitewatch.operators.similarity_join import similar_names
 from sitewatch.operators.validation import AUDIT_SOURCE
-from sitewatch.session import materialize
+from sitewatch.session import in_parallel, materialize
 
 CONFIDENCES = ("exact", "fuzzy", "unmatched")
 
@@ -116,11 +116,13 @@ def rematch_sites(
     holders = judged.where(stands).withColumn("held", F.struct(*schemas.MATCH))
     prevails = """match_confidence = 'unmatched' OR held.match_score > match_score
                   OR held.match_score = match_score AND held.registry_site_id < registry_site_id"""
-    challenged = match_sites(holders, materialize(now.subtract(before)), rules).withColumns(
-        {name: F.expr(f"if({prevails}, held.{name}, {name})") for name in schemas.MATCH}
+    better = {name: F.expr(f"if({prevails}, held.{name}, {name})") for name in schemas.MATCH}
+    challenged, afresh = in_parallel(
+        sites.sparkSession,
+        lambda: match_sites(holders, materialize(now.subtract(before)), rules),
+        lambda: match_sites(judged.where(~stands), registry, rules),
     )
-    afresh = match_sites(judged.where(~stands), registry, rules)
-    return union_all(challenged, afresh).select(*sites.columns)
+    return union_all(challenged.withColumns(better), afresh).select(*sites.columns)
 
 
 def match_facilities(

@@ -123,13 +123,6 @@ def standard_checks(batch_id: str | None) -> list[Check]:
     ]
 
 
-def last_loaded_batch(bronze: DataFrame) -> str | None:
-    """The batch id of the latest run that has bronze rows."""
-    latest = "max_by(ingestion_batch_id, struct(ingested_at, ingestion_batch_id))"
-    loads = bronze.select("ingested_at", "ingestion_batch_id").distinct()
-    return loads.selectExpr(latest).first()[0]
-
-
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check with its ``failures``. All checks share the same two shuffles."""
     # One scan per table, except that a check of a single batch reads that batch alone.

@@ -64,19 +64,21 @@ def score_sites(
     )
 
 
-def country_detections(episodes: DataFrame, min_detections: int = GEO_MIN_DETECTIONS) -> DataFrame:
-    """Per country and day with a detection, that day's count and that of the last 30 days.
+def daily_detections(episodes: DataFrame) -> DataFrame:
+    """The number of ``detections`` per country and day that has any."""
+    per_day = episodes.groupBy("country", utc_day("detected_at").alias("detection_date"))
+    return per_day.agg(F.expr("count(*) AS detections"))
+
+
+def flag_countries(daily: DataFrame, min_detections: int = GEO_MIN_DETECTIONS) -> DataFrame:
+    """Add to each country's daily count that of the last 30 days, and whether it is a cluster.
 
     A cluster may point to a change in a country's inspections rather than at single sites.
     """
     last_days = f"""PARTITION BY country ORDER BY unix_date(detection_date)
                     RANGE {GEO_WINDOW_DAYS - 1} PRECEDING"""
-    return (
-        episodes.groupBy("country", utc_day("detected_at").alias("detection_date"))
-        .agg(F.expr("count(*) AS detections"))
-        .withColumn("detections_30d", F.expr(f"sum(detections) OVER ({last_days})"))
-        .withColumn("is_flagged", F.expr(f"detections_30d >= {min_detections}"))
-    )
+    summed = daily.withColumn("detections_30d", F.expr(f"sum(detections) OVER ({last_days})"))
+    return summed.withColumn("is_flagged", F.expr(f"detections_30d >= {min_detections}"))
 
 
 def sites_per_run(bronze: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ RUN_ORDER = "run_ts, ingestion_batch_id"
 # A run as one value that sorts in run order.
 RUN = f"struct({RUN_ORDER})"
 
+_FIRST_LOOK_BATCHES = 8
+
 
 def with_run(raw: DataFrame, runs: DataFrame, how: str = "inner") -> DataFrame:
     """Raw rows with their run. Both batch and source must agree, so feeds cannot mix."""
@@ -44,12 +46,30 @@ def batches_in_order(runs: DataFrame) -> list[str]:
     return [batch_id for _, batch_id in _clock(runs)]
 
 
+def last_batch_in(rows: DataFrame, runs: DataFrame) -> str | None:
+    """The latest run that has any of the rows. Older batches are read only if newer have none."""
+    earlier, count = batches_in_order(runs), _FIRST_LOOK_BATCHES
+    while earlier:
+        earlier, recent = earlier[:-count], earlier[-count:]
+        if found := batches_in(rows.where(in_batches(recent))):
+            return max(found, key=recent.index)
+        count *= 2
+    return None
+
+
 def batches_older_than(runs: DataFrame, age: timedelta) -> list[str]:
     """The batches that were loaded more than ``age`` before the latest run."""
     clock = _clock(runs)
     return [batch_id for at, batch_id in clock if timedelta(microseconds=clock[-1][0] - at) > age]
 
 
+def batches_of_same_days(runs: DataFrame, batch_ids: Sequence[str]) -> list[str]:
+    """The given batches, and all others that were loaded on one of their UTC days."""
+    days = {batch_id: timedelta(microseconds=at).days for at, batch_id in _clock(runs)}
+    wanted = {days.get(batch_id) for batch_id in batch_ids}
+    return [batch_id for batch_id, day in days.items() if day in wanted]
+
+
 def _clock(runs: DataFrame) -> list[tuple[int, str]]:
     return sorted(runs.selectExpr("unix_micros(run_ts)", "ingestion_batch_id").collect())
 

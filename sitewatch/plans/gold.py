@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from sitewatch.operators import alerts, compliance, matching, quality
 from sitewatch.operators.joins import split_by_load
 from sitewatch.operators.ranking import first_per_key
+from sitewatch.operators.runs import last_batch_in
 from sitewatch.plans.warehouse import Warehouse
 from sitewatch.session import materialize
 
@@ -74,10 +75,9 @@ def update_alerts(warehouse: Warehouse, changed_outcomes: DataFrame) -> None:
 
 def check_quality(warehouse: Warehouse) -> DataFrame:
     """Run the standard assertions, store the report and log what failed. Failures never raise."""
-    bronze = warehouse.bronze.read()
-    checks = quality.standard_checks(quality.last_loaded_batch(bronze))
-    names = {check.table for check in checks} - {"bronze"}
-    tables = {"bronze": bronze, **{name: getattr(warehouse, name).read() for name in names}}
+    checks = quality.standard_checks(last_batch_in(warehouse.bronze.read(), warehouse.runs.read()))
+    checked = {check.table for check in checks}
+    tables = {name: table.read() for name, table in warehouse.tables().items() if name in checked}
     warehouse.quality.replace(quality.run_checks(tables, checks).hint("rebalance"))
 
     report = warehouse.quality.read()

@@ -1,7 +1,7 @@
 """Take export files into the append-only raw table."""
 
 import logging
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
@@ -96,19 +96,22 @@ def ingest_files(
     unexpected columns go to ``header_drift``. Rows that raw already holds are not added again.
     """
     opened = materialize(exports.open_exports(files, specs, formats, search_header))
-    tally, batch_ids = Counter(), set()
+    tally, batch_ids, loaded = Counter(), set(), defaultdict(list)
     outcomes = opened.where("part = 0").groupBy("ingestion_batch_id", "source", "status").count()
     for batch_id, source, status, count in outcomes.collect():
         tally[source, status] += count
         batch_ids.add(batch_id)
+        if status == "loaded":
+            loaded[source].append(batch_id)
     scope = in_batches(sorted(batch_ids))
 
     def append_rows(source: str) -> None:
-        warehouse.raw.append(exports.export_rows(opened.where(F.col("source") == source)), scope)
+        rows = exports.export_rows(opened.where(F.col("source") == source))
+        warehouse.raw.append(rows, in_batches(loaded[source]))
 
     in_parallel(
         warehouse.spark,
-        *(partial(append_rows, source) for source, status in tally if status == "loaded"),
+        *(partial(append_rows, source) for source in loaded),
         lambda: _report_files(warehouse, opened, tally, scope),
         lambda: _report_drift(warehouse, opened, scope),
     )

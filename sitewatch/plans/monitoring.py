@@ -1,12 +1,17 @@
 """Keep the event log of non-compliance reports, and the tables that follow from it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sitewatch.operators import lifecycle
+from sitewatch.operators import lifecycle, risk
 from sitewatch.operators.matching import with_registry_id
 from sitewatch.operators.notifications import notifications_for
-from sitewatch.operators.risk import country_detections
-from sitewatch.operators.runs import batches_in_order, delivered_runs, in_batches
+from sitewatch.operators.runs import (
+    batches_in_order,
+    batches_of_same_days,
+    delivered_runs,
+    in_batches,
+)
 from sitewatch.operators.validation import valid_rows
 from sitewatch.plans.bronze import Batches
 from sitewatch.plans.warehouse import Warehouse
@@ -29,7 +34,7 @@ def follow_new_runs(
     in_parallel(
         warehouse.spark,
         lambda: rebuild_status(warehouse),
-        lambda: update_geo_risk(warehouse),
+        lambda: update_geo_risk(warehouse, batch_ids),
         lambda: queue_notifications(warehouse, client_sites, accounts, batch_ids),
     )
     warehouse.followed_runs.append(runs)
@@ -62,11 +67,22 @@ def rebuild_status(warehouse: Warehouse) -> None:
     warehouse.status.replace(with_registry_id(status, warehouse.registry.read()))
 
 
-def update_geo_risk(warehouse: Warehouse) -> None:
-    """Recount the detections per country, and record one internal alert per flagged day."""
-    detections = warehouse.events.read().where(f"event_type = '{lifecycle.DETECTED}'")
-    counts = country_detections(detections.withColumnRenamed("event_timestamp", "detected_at"))
-    warehouse.geo_risk.replace(counts)
+def update_geo_risk(warehouse: Warehouse, batch_ids: Batches = None) -> None:
+    """Recount each country's detections on the days of the given runs, and alert flagged days once.
+
+    The log only grows, so the greater of a stored and a fresh count is the right one.
+    """
+    if batch_ids is not None:
+        batch_ids = batches_of_same_days(warehouse.runs.read(), batch_ids)
+    events = warehouse.events.read().where(in_batches(batch_ids, "detected_in_batch_id"))
+    detections = events.where(f"event_type = '{lifecycle.DETECTED}'")
+    fresh = risk.daily_detections(detections.withColumnRenamed("event_timestamp", "detected_at"))
+    daily = (
+        fresh.unionByName(warehouse.geo_risk.read().select(*fresh.columns))
+        .groupBy("country", "detection_date")
+        .agg(F.max("detections").alias("detections"))
+    )
+    warehouse.geo_risk.replace(risk.flag_countries(daily))
     warehouse.geo_alerts.append(warehouse.geo_risk.read().where("is_flagged"))
 
 

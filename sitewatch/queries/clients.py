@@ -77,6 +77,7 @@ def alternative_comparison(spark: SparkSession, data_dir: Folder) -> DataFrame:
 def supplier_ranking_model(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Recommendations ranked by a model, learned from history, of who stays compliant."""
     data = Layers(spark, data_dir)
+    data.keep("episodes")
     features, (_, *market) = in_parallel(
         spark, lambda: materialize(data.risk_features), lambda: data.market
     )

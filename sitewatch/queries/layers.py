@@ -46,6 +46,10 @@ class Layers(Inputs):
         """Materialize independent layers side by side, for a query that reads them repeatedly."""
         return in_parallel(self.spark, *(partial(materialize, layer) for layer in layers))
 
+    def keep(self, name: str) -> None:
+        """Materialize the named layer, so that all layers derived from it afterwards share it."""
+        setattr(self, name, materialize(getattr(self, name)))
+
     def matches_and(self, *layers: DataFrame) -> list[DataFrame]:
         """The matched sites and other layers, which are computed while the names are searched."""
         others = (partial(materialize, layer) for layer in layers)

@@ -94,7 +94,7 @@ def compliance_timeline(spark: SparkSession, data_dir: Folder) -> DataFrame:
 
 def geo_risk(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Detections per country and day, flagged where three or more fall within 30 days."""
-    return risk.country_detections(Layers(spark, data_dir).episodes)
+    return risk.flag_countries(risk.daily_detections(Layers(spark, data_dir).episodes))
 
 
 def ncr_risk_features(spark: SparkSession, data_dir: Folder) -> DataFrame:

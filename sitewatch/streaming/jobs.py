@@ -131,7 +131,7 @@ def watch_countries(
 
     def load(raw: DataFrame) -> None:
         monitoring.log_events(warehouse, raw)
-        monitoring.update_geo_risk(warehouse)
+        monitoring.update_geo_risk(warehouse, batches_in(raw))
 
     rows = _raw_rows(warehouse, landing).select(*_DOCUMENT_FIELDS)
     return _start(warehouse, "countries", rows, load, interval)

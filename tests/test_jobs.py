@@ -7,7 +7,7 @@ import pytest
 from sitewatch import schemas
 from sitewatch.operators import joins, matching, versions
 from sitewatch.operators.joins import union_all
-from sitewatch.operators.runs import in_batches, split_into_loads
+from sitewatch.operators.runs import in_batches, last_batch_in, split_into_loads
 from sitewatch.plans import bronze, full_run, gold, maintenance, monitoring, silver
 from sitewatch.plans.warehouse import Warehouse
 from sitewatch.queries import linkage
@@ -43,6 +43,13 @@ def test_a_run_that_gains_rows_is_pending_again(spark, tmp_path):
     assert warehouse.bronze.read().count() == 2
 
 
+def test_the_last_batch_with_rows_is_found_behind_many_empty_runs(spark):
+    runs = frame(spark, schemas.RUNS, [run(str(day), f"2024-03-{day:02}") for day in range(1, 31)])
+    rows = frame(spark, schemas.RAW, raw_rows(*({"ingestion_batch_id": n} for n in ("9", "10"))))
+    assert last_batch_in(rows, runs) == "10"
+    assert last_batch_in(rows.limit(0), runs) is None
+
+
 def test_a_failed_stage_stops_the_run_and_a_restart_finishes_it(warehouse, tangle, tangle_sql):
     earlier, later = split_into_loads(tangle.runs, 2)
     full_run.resume(warehouse, earlier)
@@ -172,6 +179,25 @@ def test_the_event_log_continues_across_loads_failures_and_retries(warehouse, ta
     assert_rows(warehouse.events.read(), tangle_sql["ncr_event_log"])
 
 
+def test_a_day_whose_runs_come_in_different_loads_is_counted_whole(spark, tmp_path):
+    times = {"a": "2024-03-01", "b": "2024-03-30T00:00", "c": "2024-03-30T23:59"}
+    runs = frame(spark, schemas.RUNS, [run(*logged) for logged in times.items()])
+    warehouse = Warehouse(spark, tmp_path, runs=runs)
+    for batch_id in "abcb":
+        detection = runs.where(in_batches([batch_id])).selectExpr(
+            "ingestion_batch_id AS event_id",
+            "ingestion_batch_id AS detected_in_batch_id",
+            "run_ts AS event_timestamp",
+            "'ncr_detected' AS event_type",
+            "'Norland' AS country",
+        )
+        warehouse.events.append(union_all(detection, frame(spark, schemas.EVENTS, [])))
+        monitoring.update_geo_risk(warehouse, [batch_id])
+    counts = warehouse.geo_risk.read().drop("country", "detection_date")
+    assert_rows(counts, [(1, 1, False), (2, 3, True)])
+    assert warehouse.geo_alerts.read().count() == 1
+
+
 def test_following_runs_twice_queues_nothing_twice(tangle, tangle_sql):
     warehouse = tangle.warehouse(
         raw=tangle.raw, runs=tangle.runs, registry=tangle.registry, sites=tangle.sites

@@ -103,9 +103,8 @@ def test_three_detections_must_fall_within_thirty_days(history, third, flagged):
     episodes = lifecycle.find_episodes(
         *history(*((batch, report(batch)) for batch in ("a", "b", third)))
     )
-    assert_rows(
-        risk.country_detections(episodes).where("is_flagged").select("detection_date"), flagged
-    )
+    counts = risk.flag_countries(risk.daily_detections(episodes))
+    assert_rows(counts.where("is_flagged").select("detection_date"), flagged)
 
 
 def test_matching_goes_by_id_then_by_name_and_hides_no_registry_site(spark):
