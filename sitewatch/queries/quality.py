@@ -21,6 +21,7 @@ def quality_report(spark: SparkSession, data_dir: Folder) -> DataFrame:
     published = compliance.site_compliance(data.registry, sites, documents)
     warehouse = data.warehouse(
         raw=data.raw,
+        runs=data.runs,
         bronze=data.bronze,
         rejected=data.rejected,
         sites=sites,
