@@ -96,7 +96,7 @@ def rebuild_silver(warehouse: Warehouse) -> None:
     """Rebuild the document table and the matched site table from bronze."""
     in_parallel(
         warehouse.spark,
-        lambda: _rebuild_matched_sites(warehouse),
+        lambda: silver.rebuild_matched_sites(warehouse),
         lambda: silver.rebuild_documents(warehouse),
     )
 
@@ -107,12 +107,7 @@ def publish_all_providers(warehouse: Warehouse) -> None:
     facilities, *_ = in_parallel(
         warehouse.spark,
         lambda: materialize(match_facilities(audits, registry, warehouse.match_rules)),
-        lambda: _rebuild_matched_sites(warehouse),
+        lambda: silver.rebuild_matched_sites(warehouse),
         lambda: silver.rebuild_provider_documents(warehouse),
     )
     gold.publish_provider_compliance(warehouse, facilities)
-
-
-def _rebuild_matched_sites(warehouse: Warehouse) -> None:
-    silver.rebuild_sites(warehouse)
-    silver.run_matching(warehouse)

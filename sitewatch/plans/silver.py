@@ -36,8 +36,14 @@ def run_matching(warehouse: Warehouse) -> dict[str, int]:
     return _store_matches(warehouse, matched)
 
 
+def rebuild_matched_sites(warehouse: Warehouse) -> dict[str, int]:
+    """Rebuild and match in one write, so that a failure never leaves the sites without matches."""
+    sites, registry = versions.latest_sites(warehouse.bronze.read()), warehouse.registry.read()
+    return _store_matches(warehouse, matching.match_sites(sites, registry, warehouse.match_rules))
+
+
 def follow_registry(warehouse: Warehouse, previous: DataFrame) -> dict[str, int]:
-    """The same result from the registry's changes since the sites were matched to ``previous``."""
+    """Update the matches from the registry's changes since they were made against ``previous``."""
     sites, registry = warehouse.sites.read(), warehouse.registry.read()
     matched = matching.rematch_sites(sites, previous, registry, warehouse.match_rules)
     return _store_matches(warehouse, matched)

@@ -1,5 +1,6 @@
 """A new deployment, driven from the command line."""
 
+import shutil
 from dataclasses import asdict
 from datetime import UTC, datetime
 
@@ -101,6 +102,21 @@ def test_two_exports_from_first_load_to_resolution(spark, tmp_path, command, cap
     assert "{'exact': 0, 'fuzzy': 0, 'unmatched': 1}" in capsys.readouterr().out
 
 
+def test_publishing_by_merging_and_following_the_registry(spark, tmp_path, command):
+    export, registry = tmp_path / "export.xlsx", tmp_path / "inputs" / "site_registry.parquet"
+    export.write_bytes(xlsx(sheet({"document_type": "GMPNC"})))
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    assert command("ingest", "--source", "regulator", "--file", export) == 0
+    assert command("publish", "--merge") == 0
+    assert_rows(warehouse.sites.read().select("registry_site_id"), [("R1",)])
+    assert_rows(warehouse.alerts.read().select("source_document_id"), [("1",)])
+
+    previous = shutil.copy(registry, tmp_path / "previous.parquet")
+    write_inputs(registry.parent, site_registry=[{"registry_site_id": "R3", "location_id": "L1"}])
+    assert command("match", "--previous-registry", previous) == 0
+    assert_rows(warehouse.sites.read().select("registry_site_id"), [("R3",)])
+
+
 def test_a_query_result_is_stored(spark, tmp_path, command):
     assert command("query", "match_summary", "--output", tmp_path / "result") == 0
     assert_rows(spark.read.parquet(str(tmp_path / "result")), [(0, 0, 0)])

@@ -1,6 +1,7 @@
 """Jobs give the same tables however their loads are grouped, repeated or interrupted."""
 
 from itertools import cycle
+from unittest import mock
 
 import pytest
 
@@ -73,6 +74,14 @@ def test_a_failed_stage_stops_the_run_and_a_restart_finishes_it(warehouse, tangl
         assert_rows(getattr(warehouse, table).read(), tangle_sql[statement])
 
 
+def test_a_rebuild_that_fails_in_matching_keeps_the_earlier_matches(tangle, tangle_sql):
+    warehouse = tangle.warehouse(bronze=tangle.bronze, registry=tangle.registry)
+    full_run.rebuild_silver(warehouse)
+    with mock.patch.object(matching, "similar_names", side_effect=OSError), pytest.raises(OSError):
+        full_run.rebuild_silver(warehouse)
+    assert_rows(warehouse.sites.read(), tangle_sql["site_matching"])
+
+
 def test_replay_replaces_wrong_tables_and_spares_the_alerts(spark, warehouse, tangle_sql):
     for table in (warehouse.bronze, warehouse.rejected, warehouse.sites, warehouse.alerts):
         # A corrupt row, made up for the test.
