@@ -11,6 +11,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from sitewatch.sources import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
@@ -64,9 +66,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once, into the shared folder, where they outlive any executor.
+
+    They are written as Parquet, so later plans prune columns and see the true size. A checkpoint
+    would keep the estimate of the plan behind it, which each join of a loop multiplies further.
+    The folder made here is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "rows")
+    rows.write.parquet(folder)
+    filesystem.remove_at_exit(spark, folder)
+    return spark.read.schema(rows.schema).parquet(filesystem.literal(folder))
 
 
 def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:

@@ -1,4 +1,4 @@
-"""Folder operations on whatever file system the session can reach. Nothing is ever deleted."""
+"""Folder operations on whatever file system the session can reach."""
 
 import re
 
@@ -40,6 +40,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Cannot move {source} to {target}")
 
 
+def remove_at_exit(spark: SparkSession, scratch: str) -> None:
+    """Have a scratch folder that this application made removed when the application ends."""
+    system, location = _open(spark, scratch)
+    system.deleteOnExit(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its file system spelled out."""
     system, location = _open(spark, path)
