@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from sitewatch.operators.joins import lookup, union_all
 from sitewatch.session import materialize, materialize_counted
 
+# A task collapses this many edges at a time, however large its partition is.
+EDGES_AT_A_TIME = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For text columns ``a`` and ``b``: each ``node`` with a neighbour, and its ``component``.
+    """For id columns ``a`` and ``b``: each ``node`` with a neighbour, and its ``component``.
 
     A component is named after an arbitrary member. In each pass, every task collapses the part of
     the graph it holds into leaders. Leaders that share a node form the next, smaller graph. A node
-    has at most one leader per task, so no group grows with the degree of a hub.
+    has at most one leader per part, so no group grows with the degree of a hub.
     """
-    levels = []
+    levels, id_type = [], edges.schema["a"].dataType.simpleString()
     while True:
         # Leaders are drawn by hash, because with sorted ids a chain would shrink by one per pass.
         seed = len(levels) // 2
@@ -26,9 +29,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges.where("a <> b")
             .selectExpr("stack(2, a, b, b, a) AS (a, b)")
             .hint("rebalance", "a")
+            .sortWithinPartitions("a")
             .selectExpr("a", "b", f"xxhash64(a, {seed}) AS a_lot", f"xxhash64(b, {seed}) AS b_lot")
         )
-        led = neighbours.mapInPandas(_local_leaders, "node string, leader string")
+        led = neighbours.mapInPandas(_local_leaders, f"node {id_type}, leader {id_type}")
         led = led.repartition("node").distinct()
         first = f"first(leader) OVER (PARTITION BY node ORDER BY xxhash64(leader, {seed}), leader)"
         level, open_ties = materialize_counted(
@@ -48,11 +52,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _local_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Within one task's edges, lead each node to the lowest lot that it is connected to."""
-    frames = list(batches)
-    if not frames:
-        return
-    edges = pd.concat(frames)
+    part = []
+    for batch in batches:
+        part.append(batch)
+        if sum(map(len, part)) >= EDGES_AT_A_TIME:
+            yield _leaders(pd.concat(part))
+            part = []
+    if part:
+        yield _leaders(pd.concat(part))
+
+
+def _leaders(edges: pd.DataFrame) -> pd.DataFrame:
+    """Within some edges, lead each node to the lowest lot that it is connected to."""
     ends, lots = np.r_[edges["a"], edges["b"]], np.r_[edges["a_lot"], edges["b_lot"]]
     nodes = pd.Index(pd.unique(ends[np.argsort(lots)]))
     a, b = nodes.get_indexer(ends).reshape(2, -1)
@@ -62,7 +73,7 @@ def _local_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         while (leader != leader[leader]).any():
             leader = leader[leader]
         a, b = leader[a], leader[b]
-    yield pd.DataFrame({"node": nodes, "leader": nodes[leader]})
+    return pd.DataFrame({"node": nodes, "leader": nodes[leader]})
 
 
 def nearest_origins(origins: DataFrame, links: DataFrame) -> DataFrame:
