@@ -39,10 +39,10 @@ def leaked_passages(
     """Each leaked passage: ``doc_id``, its words ``start`` to ``stop``, and what matched there.
 
     ``benchmark`` has ``item_id`` and ``text``. Windows of ``window`` words are hashed as written,
-    without case and punctuation, and again as templates. A template window counts only if at least
-    half of it is literal and its slots are filled consistently with the item's. A passage is leaked
-    if its ``matched_words`` reach ``min_words``, or the whole of a shorter item. ``item_ids`` has
-    the lowest item of each window, and ``verbatim`` tells that no template was needed.
+    without case and punctuation, and again as templates, of which at least half must be literal. A
+    passage is leaked if its ``matched_words`` reach ``min_words``, or the whole of a shorter item.
+    It is ``verbatim`` if it gets there without templates; if not, all its slots must be filled
+    consistently with the item's. ``item_ids`` has the lowest item of each window.
 
     Windows pass a Bloom filter of bounded size in the scan, so only likely ones are shuffled.
     """
@@ -52,26 +52,14 @@ def leaked_passages(
     sieve = BloomFilter.of(items, "hash", sum(counts.values()))
     scan = partial(_windows, reader, sorted({window, *counts}), sieve)
     likely = map_chunks(texts_of(docs), scan, _WINDOWS).drop("width", "text_words")
-    hits = lookup(likely, items, "hash", "inner").where(_SLOTS_AGREE)
-    hits = hits.select("doc_id", "start", "stop", "verbatim", "item_id", "needed").distinct()
-
-    in_order = "PARTITION BY doc_id ORDER BY start, stop, verbatim, item_id, needed"
-    earlier = f"({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    steps = hits.selectExpr(
-        "*",
-        f"max(stop) OVER {earlier} AS reached",
-        f"max(if(verbatim, stop, NULL)) OVER {earlier} AS reached_verbatim",
-    ).selectExpr("*", f"count_if(start > reached + {MAX_GAP_WORDS}) OVER ({in_order}) AS passage")
-    added = "greatest(stop - greatest(start, {}), 0)".format
-    passages = steps.groupBy("doc_id", "passage").agg(
-        F.min("start").alias("start"),
-        F.max("stop").alias("stop"),
-        F.expr(f"sum({added('reached')}) AS matched_words"),
-        F.expr("sort_array(collect_set(item_id)) AS item_ids"),
-        F.expr(f"sum(if(verbatim, {added('reached_verbatim')}, 0)) >= min(needed) AS verbatim"),
-        F.min("needed").alias("needed"),
+    hits = lookup(likely, items, "hash", "inner").withColumn("consistent", F.expr(_SLOTS_AGREE))
+    return _passages(
+        hits.groupBy("doc_id", "start", "stop", "hash", "verbatim").agg(
+            F.expr("any(consistent) AS consistent"),
+            F.expr("min(item_id) FILTER (WHERE consistent) AS item_id"),
+            F.min("needed").alias("needed"),
+        )
     )
-    return passages.where("matched_words >= needed").drop("passage", "needed")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -101,6 +89,32 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
     return without_ids(docs, leaked_passages(docs, benchmark, **settings))
 
 
+def _passages(hits: DataFrame) -> DataFrame:
+    """Chain a document's nearby hits. A window that a passage repeats adds no matched words."""
+    in_order = "PARTITION BY doc_id ORDER BY start, stop, hash"
+    earlier = f"({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    opens_passage = f"start > reached + {MAX_GAP_WORDS}"
+    steps = (
+        hits.selectExpr(
+            "*",
+            f"max(stop) OVER {earlier} AS reached",
+            f"max(if(verbatim, stop, NULL)) OVER {earlier} AS reached_verbatim",
+        )
+        .selectExpr("*", f"count_if({opens_passage}) OVER ({in_order}) AS passage")
+        .selectExpr("*", "start = min(start) OVER (PARTITION BY doc_id, passage, hash) AS fresh")
+    )
+    covered = "sum(if({}, greatest(stop - greatest(start, {}), 0), 0))".format
+    passages = steps.groupBy("doc_id", "passage").agg(
+        F.min("start").alias("start"),
+        F.max("stop").alias("stop"),
+        F.expr(f"{covered('fresh', 'reached')} AS matched_words"),
+        F.expr("sort_array(collect_set(item_id)) AS item_ids"),
+        F.expr(f"{covered('fresh AND verbatim', 'reached_verbatim')} >= min(needed) AS verbatim"),
+        F.expr(f"{covered('fresh', 'reached')} >= min(needed) AND every(consistent) AS fits"),
+    )
+    return passages.where("verbatim OR fits").drop("passage", "fits")
+
+
 def _item_windows(
     benchmark: DataFrame, reader: Canonicaliser, window: int, min_words: int
 ) -> DataFrame:
