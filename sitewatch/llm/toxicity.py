@@ -2,12 +2,14 @@
 
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewatch.llm import text_cnn
 from sitewatch.llm.corpus import chunks, map_chunks, texts_of
+from sitewatch.llm.shingles import shingle_sets
 from sitewatch.operators.joins import lookup, union_all
 from sitewatch.operators.ranking import first_per_key
 from sitewatch.session import materialize
@@ -15,6 +17,9 @@ from sitewatch.session import materialize
 DEFAULT_THRESHOLD = 0.5
 THRESHOLD_STEPS = 100
 
+_SHINGLE_WORDS = 3
+_SKETCH_SIZE = 16
+
 
 def fit_toxicity(
     docs: DataFrame,
@@ -26,8 +31,8 @@ def fit_toxicity(
     """Train on whole texts that ``labels`` marks, by ``doc_id``, with ``toxic`` 0 or 1.
 
     The sample is drawn by hash: up to ``sample_per_label`` ids of each label, and of those as many
-    as fit in ``sample_bytes``. Null labels and ids teach nothing, a null text counts as empty, and
-    an id with both labels counts as toxic.
+    as fit in ``sample_bytes``. Near copies count once. Null labels and ids teach nothing, a null
+    text counts as empty, and an id with both labels counts as toxic.
     """
     known = _one_label_each(labels).withColumn("lot", F.xxhash64("doc_id", F.lit(seed)))
     drawn = union_all(
@@ -43,12 +48,7 @@ def fit_toxicity(
     filling = sample.selectExpr("lot", "sum(size) OVER (ORDER BY lot) AS filled")
     last_lot = filling.where(f"filled <= {sample_bytes}").agg(F.max("lot")).first()[0]
     examples = sample.where(F.col("lot") <= F.lit(last_lot)).toArrow().sort_by("lot")
-    features = [
-        text
-        for chunk in chunks(examples.to_batches())
-        for text in text_cnn.word_features(chunk["text"])
-    ]
-    return text_cnn.train(features, examples["toxic"].to_numpy(), seed)
+    return text_cnn.train(*_without_copies(examples), seed)
 
 
 def score_toxicity(docs: DataFrame, model: text_cnn.TextCnn) -> DataFrame:
@@ -96,6 +96,24 @@ def detect_toxicity(docs: DataFrame, labels: DataFrame, **sampling) -> DataFrame
     return judged.withColumn("flagged", F.expr("score >= threshold"))
 
 
+def _without_copies(examples: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """Features and labels of the examples that do not mostly repeat earlier ones of their label.
+
+    Many copies of one toxic text would make each of its harmless words look toxic.
+    """
+    features, labels, seen = [], [], {0: set(), 1: set()}
+    for chunk in chunks(examples.to_batches()):
+        shingles, bounds = shingle_sets(chunk["text"], _SHINGLE_WORDS)
+        sketches = (set(own[:_SKETCH_SIZE].tolist()) for own in np.split(shingles, bounds[1:-1]))
+        texts = text_cnn.word_features(chunk["text"])
+        for text, label, sketch in zip(texts, chunk["toxic"].to_pylist(), sketches):
+            if 2 * len(sketch & seen[label]) <= len(sketch):
+                features.append(text)
+                labels.append(label)
+                seen[label] |= sketch
+    return features, np.array(labels)
+
+
 def _one_label_each(labels: DataFrame) -> DataFrame:
     known = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic")
     known = known.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
