@@ -3,13 +3,17 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sitewatch.llm.arrays import as_lists, bounds_of
 
 SEGMENT = """cell int, segment int, ids array<long>, vectors binary,
     file_sizes array<int>, members binary, places binary"""
 
-HITS = "query_id long, vec_id long, score double, footrule int, probe int"
+_NO_HITS = pa.schema(
+    {"query_id": "int64", "vec_id": "int64", "score": "double", "footrule": "int32", "probe": "int32"}
+).empty_table()
+HITS = from_arrow_schema(_NO_HITS.schema)
 
 _PAIRS_AT_A_TIME = 4096
 
@@ -46,6 +50,8 @@ def build_segment(pivot_count: int, entries: pa.Table) -> pa.Table:
 
 def search_segment(k: int, radius: float, segments: pa.Table, queries: pa.Table) -> pa.Table:
     """Each query's ``k`` nearest among all the members within a footrule ``radius`` of it."""
+    if not (len(segments) and len(queries)):
+        return _NO_HITS
     segment = segments.to_pylist()[0]
     ids, query_ids = np.array(segment["ids"]), queries["vec_id"].to_numpy()
     vectors = np.frombuffer(segment["vectors"]).reshape(len(ids), -1)
