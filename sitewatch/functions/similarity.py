@@ -16,6 +16,7 @@ ties are exact. Spark has no built-in for the common subsequence, hence NumPy.
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -47,9 +48,9 @@ def name_score(left: str | Column, right: str | Column) -> Column:
 
 def weighted_ratio(left: Sequence[str | None], right: Sequence[str | None]) -> np.ndarray:
     """The weighted ratio of each pair of names."""
-    scores, pending = np.zeros(len(left)), defaultdict(list)
+    scores, pending, words_of = np.zeros(len(left)), defaultdict(list), cache(_words)
     for pair, names in enumerate(zip(left, right)):
-        for measure, weight, x, y in _views(*names) if all(names) else ():
+        for measure, weight, x, y in _views(*names, words_of) if all(names) else ():
             if x and x == y:
                 scores[pair] = max(scores[pair], weight / 2)
             elif x and y and scores[pair] < weight / 2:
@@ -63,15 +64,20 @@ def weighted_ratio(left: Sequence[str | None], right: Sequence[str | None]) -> n
     return scores
 
 
-def _views(a: str, b: str) -> Iterator[tuple[Callable, int, str, str]]:
+def _words(name: str) -> tuple[frozenset[str], str]:
+    """A name's distinct words, and all its words in sorted order."""
+    words = sorted(name.split())
+    return frozenset(words), " ".join(words)
+
+
+def _views(a: str, b: str, words_of: Callable) -> Iterator[tuple[Callable, int, str, str]]:
     """The comparisons that a pair's score is the best of: measure, weight and the two texts."""
     yield _whole_ratio, PLAIN, a, b
-    words = sorted(a.split()), sorted(b.split())
-    in_order = " ".join(words[0]), " ".join(words[1])
-    shared = set(words[0]).intersection(words[1])
+    words, in_order = zip(words_of(a), words_of(b))
+    shared = words[0] & words[1]
     shorter, longer = sorted((a, b), key=len)
     if len(longer) < UNEVEN_LENGTHS * len(shorter):
-        sets = [" ".join(sorted(shared) + sorted(set(own) - shared)) for own in ((), *words)]
+        sets = [" ".join(sorted(shared) + sorted(own - shared)) for own in (shared, *words)]
         for x, y in {in_order, *combinations(sets, 2)}:
             yield _whole_ratio, BY_WORDS, x, y
         return

@@ -10,7 +10,7 @@ from sitewatch.functions.similarity import name_score
 from sitewatch.operators.joins import fan_out, lookup
 from sitewatch.operators.matching import with_registry_id
 from sitewatch.operators.ranking import first_per_key, top_per_key
-from sitewatch.operators.similarity_join import similar_names
+from sitewatch.operators.similarity_join import similar_names, similar_pairs
 from sitewatch.session import materialize
 
 DECISIONS = ("merge", "link", "separate", "defer")
@@ -166,8 +166,9 @@ def duplicate_entries(registry: DataFrame, threshold: float = 90) -> DataFrame:
         .withColumn("name_score", name_score("name", "second_name"))
         .selectExpr("first_id", "second_id", "true AS same_location_id", "name_score")
     )
-    entries = first.drop("location_id").withColumnRenamed("first_id", "entry_id")
-    alike = similar_names(first, entries, ["country", "city"], threshold, tile_names=512)
-    by_name = alike.withColumnRenamed("entry_id", "second_id").where("first_id < second_id")
-    by_name_only = by_name.join(second, ["second_id", "location_id"], "left_anti")
-    return by_location.union(by_name_only.selectExpr("first_id", "second_id", "false", "score"))
+    alike = similar_pairs(first, "first_id", ["country", "city"], threshold, tile_names=512)
+    by_name = alike.withColumnRenamed("entry_id", "second_id")
+    by_name_only = by_name.join(second, ["second_id", "location_id"], "left_anti").selectExpr(
+        "least(first_id, second_id)", "greatest(first_id, second_id)", "false", "score"
+    )
+    return by_location.union(by_name_only)

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewatch import schemas
-from sitewatch.operators.blocking import rare_fragment_buckets
 from sitewatch.operators.joins import lookup, union_all
-from sitewatch.operators.ranking import first_per_key
-from sitewatch.operators.similarity_join import similar_names
+from sitewatch.operators.name_index import best_names, best_strong_names
 from sitewatch.operators.validation import AUDIT_SOURCE
 from sitewatch.session import in_parallel, materialize
 
@@ -25,9 +23,9 @@ _MATCHED_ON = ("registry_site_id", "location_id", "canonical_name", "country")
 class MatchRules:
     """The least score of a match by name, and how to search for it.
 
-    The exact search does some work for every two names of a country. The ``approximate`` one
-    compares only names that share a rare fragment, and is meant for countries of millions of names.
-    It finds nearly all matches from a score of 90 up, but fewer of the weak ones.
+    In the exact search, a site without a strong match is held against every name of its country.
+    The ``approximate`` one leaves that out, and is meant for countries of millions of names. It
+    finds nearly all matches from a score of 90 up, but fewer of the weak ones.
     """
 
     threshold: float = 85
@@ -91,12 +89,8 @@ def match_sites(
 
 
 def _best_names(names: DataFrame, entries: DataFrame, rules: MatchRules) -> DataFrame:
-    probes, block = names.distinct(), ["country"]
-    if rules.approximate:
-        probes, entries = rare_fragment_buckets(probes, entries)
-        block.append("bucket")
-    found = similar_names(probes, entries, block, rules.threshold, best=1)
-    best = first_per_key(found, ["country", "name"], "score DESC, entry_id")
+    search = best_strong_names if rules.approximate else best_names
+    best = search(names.distinct(), entries, rules.threshold)
     return best.selectExpr("country", "name AS site_name", "entry_id", "score")
 
 

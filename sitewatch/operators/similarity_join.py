@@ -5,7 +5,7 @@ evenly over tasks. Only names are shuffled. Within a tile an index rules out mos
 the rest are scored best first, and only the winners leave the task.
 
 No finer key than the block is lossless: two names can reach the usual cutoffs while sharing nothing
-rarer than "Pharma". Callers that can bear some loss pass finer blocks.
+rarer than "Pharma". ``name_index`` keeps the probes that have a strong match out of the tiles.
 """
 
 from collections.abc import Sequence
@@ -19,7 +19,7 @@ from sitewatch.functions.similarity import edit_distance, weighted_ratio
 from sitewatch.functions.similarity_bounds import score_bounds
 from sitewatch.operators.joins import lookup, union_all
 from sitewatch.schemas import ddl
-from sitewatch.session import materialize_counted, task_count
+from sitewatch.session import materialize, task_count
 
 TILE_NAMES = 2048
 
@@ -32,6 +32,9 @@ _SEARCH_LEVELS = (90, 80)
 
 _PAIRS_PER_NAME_WORTH_AN_INDEX = 2
 
+# In a join of a table with itself, a row is compared only with those whose turn comes later.
+_TURN = "_turn"
+
 
 def similar_names(
     probes: DataFrame,
@@ -48,38 +51,70 @@ def similar_names(
     many entries per probe, by score and then ``entry_id``; the caller ranks across tiles. If both
     sides have an ``address``, its edit ``distance`` is returned too, and ranks before the id.
     """
-    usable = " AND ".join(f"length({name}) > 0" for name in (*block, "name"))
-    names, count = materialize_counted(union_all(probes, entries).where(usable))
-    grid = (
-        names.groupBy(*block)
-        .agg(
-            F.expr(f"ceil(count_if(entry_id IS NULL) / {tile_names}) AS _rows"),
-            F.expr(f"ceil(count(entry_id) / {tile_names}) AS _columns"),
-            F.expr(f"count(*) <= {min(SMALL_BLOCK, tile_names)} AS _small"),
+    return Tiling(probes, entries, block, tile_names).search(threshold, best)
+
+
+def similar_pairs(
+    rows: DataFrame, own_id: str, block: Sequence[str], threshold: float, tile_names: int
+) -> DataFrame:
+    """``similar_names`` of a table with itself. Each pair is scored once, in either order."""
+    ordered = rows.withColumn(_TURN, F.md5(own_id))
+    entries = ordered.selectExpr(*block, "name", _TURN, f"{own_id} AS entry_id")
+    return Tiling(ordered, entries, block, tile_names).search(threshold).drop(_TURN)
+
+
+class Tiling:
+    """The usable ``names`` of both sides, and the grid of tiles that each block is cut into."""
+
+    def __init__(
+        self, probes: DataFrame, entries: DataFrame, block: Sequence[str], tile_names: int
+    ):
+        usable = " AND ".join(f"length({name}) > 0" for name in (*block, "name"))
+        self.block, self.probe_schema = list(block), dict(probes.dtypes)
+        self.names = materialize(union_all(probes, entries).where(usable))
+        self.grid = (
+            self.names.groupBy(*block)
+            .agg(
+                F.expr(f"ceil(count_if(entry_id IS NULL) / {tile_names}) AS _rows"),
+                F.expr(f"ceil(count(entry_id) / {tile_names}) AS _columns"),
+                F.expr("count(*) AS _names"),
+                F.expr(f"count(*) <= {min(SMALL_BLOCK, tile_names)} AS _small"),
+            )
+            .where("_rows > 0 AND _columns > 0")
+        )
+        sizes = self.grid.selectExpr(
+            "max(_rows * _columns)", "sum(_names * least(_rows, _columns))"
+        ).first()
+        self.widest_grid, self.placed_names = (size or 0 for size in sizes)
+
+    def search(self, threshold: float, best: int | None = None) -> DataFrame:
+        """What ``similar_names`` returns."""
+        block, columns = self.block, self.names.columns
+        # Each name draws a place between 0 and 1, which puts it in one row or column of the grid.
+        own_hash = f"xxhash64({', '.join(columns)})"
+        drawn = f"conv(left({_TURN}, 8), 16, 10)" if _TURN in columns else own_hash
+        line = f"pmod(bigint({drawn}), {2**32}) * {{}} DIV {2**32}".format
+        cells = f"""if(entry_id IS NULL,
+            transform(sequence(0, _columns - 1), c -> array({line('_rows')}, c)),
+            transform(sequence(0, _rows - 1), r -> array(r, {line('_columns')})))"""
+        block_hash, packs = f"xxhash64({', '.join(block)})", self.placed_names // PACKED_NAMES + 1
+        tile = f"if(_small, pmod({block_hash}, {packs}), xxhash64({block_hash}, _cell))"
+        tiles = (
+            lookup(self.names, self.grid, block, "inner")
+            .selectExpr("*", f"explode({cells}) AS _cell")
+            .where("_cell[0] <= _cell[1]" if _TURN in columns else "true")
+            .selectExpr(*columns, f"{tile} AS _tile")
         )
-        .where("_rows > 0 AND _columns > 0")
-    )
-    packs = count // PACKED_NAMES + 1
-    block_hash, own_hash = (f"xxhash64({', '.join(parts)})" for parts in (block, names.columns))
-    cells = f"""if(entry_id IS NULL,
-        transform(sequence(0, _columns - 1), c -> pmod({own_hash}, _rows) * _columns + c),
-        transform(sequence(0, _rows - 1), r -> r * _columns + pmod({own_hash}, _columns)))"""
-    tile = f"if(_small, pmod({block_hash}, {packs}), xxhash64({block_hash}, _cell))"
-    tiles = (
-        lookup(names, grid, block, "inner")
-        .selectExpr("*", f"explode({cells}) AS _cell")
-        .selectExpr(*names.columns, f"{tile} AS _tile")
-    )
 
-    result = dict(probes.dtypes) | {"entry_id": "string", "score": "double"}
-    if "address" in probes.columns:
-        result["distance"] = "int"
+        result = self.probe_schema | {"entry_id": "string", "score": "double"}
+        if "address" in result:
+            result["distance"] = "int"
 
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        return _search_tile(rows, list(block), threshold, best).reindex(columns=list(result))
+        def search(rows: pd.DataFrame) -> pd.DataFrame:
+            return _search_tile(rows, block, threshold, best).reindex(columns=list(result))
 
-    tasks = task_count(names.sparkSession, count, PACKED_NAMES)
-    return tiles.repartition(tasks, "_tile").groupBy("_tile").applyInPandas(search, ddl(result))
+        tasks = task_count(self.names.sparkSession, self.placed_names, PACKED_NAMES)
+        return tiles.repartition(tasks, "_tile").groupBy("_tile").applyInPandas(search, ddl(result))
 
 
 def _search_tile(
@@ -88,12 +123,15 @@ def _search_tile(
     tile = tile.assign(_block=tile.groupby(block, sort=False).ngroup())
     probes = tile[tile["entry_id"].isna()]
     entries = tile[tile["entry_id"].notna()].sort_values("entry_id")
-    same_block = np.equal.outer(probes["_block"].to_numpy(), entries["_block"].to_numpy())
-    if not same_block.any():
+    allowed = np.equal.outer(probes["_block"].to_numpy(), entries["_block"].to_numpy())
+    if _TURN in tile:
+        turns = tile[_TURN].rank(method="dense")
+        allowed &= np.less.outer(turns[probes.index].to_numpy(), turns[entries.index].to_numpy())
+    if not allowed.any():
         return probes.iloc[:0]
 
     names = probes["name"].to_numpy(), entries["name"].to_numpy()
-    row, column, score = _winning_pairs(*names, same_block, threshold, best)
+    row, column, score = _winning_pairs(*names, allowed, threshold, best)
     distance = np.full(len(row), np.nan)
     if "address" in tile:
         own, other = probes["address"].to_numpy()[row], entries["address"].to_numpy()[column]
