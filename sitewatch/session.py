@@ -5,8 +5,10 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,10 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+MAX_UNITS_PER_TASK = 32
+
 _folder_lock = threading.Lock()
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
@@ -70,15 +75,29 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     They are written as Parquet, so later plans prune columns and see the true size. A checkpoint
     would keep the estimate of the plan behind it, which each join of a loop multiplies further.
-    The folder made here is removed when the application ends.
+    The folder made here is removed when its ``scratch_scope``, or else the application, ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
     rows.write.parquet(folder)
     filesystem.remove_at_exit(spark, folder)
+    _scoped_folders.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(filesystem.literal(folder))
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that ``materialize`` made inside, as a long stream must."""
+    made = []
+    outside = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outside)
+        for folder in made:
+            filesystem.remove_now(spark, folder)
+
+
 def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """Materialize ``rows``, and count those that meet a SQL ``condition``."""
     stored = materialize(rows)
@@ -92,12 +111,18 @@ def scanned_bytes(rows: DataFrame) -> int:
 
 
 def task_count(spark: SparkSession, work: float, per_task: float) -> int:
-    """Tasks for a step whose cost is not its bytes, by which adaptive execution would size it."""
-    return min(int(work // per_task) + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Tasks for a step whose cost is not its bytes, by which adaptive execution would size it.
+
+    ``per_task`` is the least work worth a task. Once every core has one, tasks grow to a fixed
+    multiple of that, and from there their number grows with the work.
+    """
+    units, cores = int(work // per_task) + 1, spark.sparkContext.defaultParallelism
+    return max(min(units, cores), units // MAX_UNITS_PER_TASK)
 
 
 def in_parallel(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Submit independent jobs together. Waits for all of them, then raises the first failure."""
     with ThreadPoolExecutor(len(jobs)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, inheriting(job)) for job in jobs]
     return [future.result() for future in futures]

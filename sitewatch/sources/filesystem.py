@@ -46,6 +46,13 @@ def remove_at_exit(spark: SparkSession, scratch: str) -> None:
     system.deleteOnExit(location)
 
 
+def remove_now(spark: SparkSession, scratch: str) -> None:
+    """Remove a folder early that was passed to ``remove_at_exit``. Any other is left alone."""
+    system, location = _open(spark, scratch)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its file system spelled out."""
     system, location = _open(spark, path)
