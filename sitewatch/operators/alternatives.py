@@ -1,9 +1,10 @@
 """Recommend other suppliers to the clients of a blocked site.
 
 A few scopes are held by most sites, so pairing every blocked site with every site that shares a
-scope would be quadratic. Instead each candidate is indexed under every subset of its scopes, and
-each subset keeps only its best few. That loses nothing: a candidate pushed out of the subset it
-shares with a blocked site was beaten by enough others that share at least as much.
+scope would be quadratic. Instead both are indexed under subsets of their scopes, and a crowded
+subset keeps only its best few candidates and is split by one more scope. That loses nothing: a
+candidate pushed out of the subset it shares with a blocked site was beaten by enough others that
+share at least as much.
 """
 
 from datetime import date
@@ -13,17 +14,17 @@ from pyspark.sql import functions as F
 
 from sitewatch import schemas
 from sitewatch.functions.dates import date_literal
-from sitewatch.operators.joins import fan_out, lookup, union_all
+from sitewatch.operators.joins import FAN_OUT_TILE_ROWS, fan_out, lookup, union_all
 from sitewatch.operators.ranking import first_per_key, top_per_key
 from sitewatch.operators.versions import latest
-from sitewatch.session import materialize_counted
+from sitewatch.session import materialize, materialize_counted
 
-# Longer scope lists have too many subsets. They are compared directly, one scope at a time.
-MAX_INDEXED_SCOPES = 8
+# A subset with fewer pairs than this is not worth splitting.
+PAIRS_PER_SUBSET = FAN_OUT_TILE_ROWS**2
 
+CASE = ("client_id", "location_id")
 RECOMMENDATION = (
-    "client_id",
-    "location_id",
+    *CASE,
     "alternative_rank",
     "alternative_location_id",
     "shared_scopes",
@@ -87,34 +88,29 @@ def best_alternatives(
     behind one that shares no more scopes and is less preferred.
     """
     preference = f"{preference}, alternative_location_id"
+    offers = leading_candidates(demands_of(standing, profiles), candidates, preference, fit, count)
+    return top_per_key(
+        offers.drop("region"), CASE, f"{fit}, {preference}", count, "alternative_rank"
+    )
+
+
+def demands_of(standing: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each client and blocked supplier, once per ``region`` in which the client can buy."""
     blocked = standing.where("eligibility = 'blocked'")
-    demands = lookup(blocked, profiles.drop(*_WHEREABOUTS), "location_id", "inner").selectExpr(
-        "client_id",
-        "location_id",
-        "scopes",
-        "grace_months",
-        "explode(array_distinct(regions)) AS region",
+    return lookup(blocked, profiles.drop(*_WHEREABOUTS), "location_id", "inner").selectExpr(
+        *CASE, "scopes", "grace_months", "explode(array_distinct(regions)) AS region"
     )
-    long_need = f"size(scopes) > {MAX_INDEXED_SCOPES}"
-    long_offer = f"size(offered) > {MAX_INDEXED_SCOPES}"
-    demands, long_needs = materialize_counted(demands, long_need)
-    candidates, long_offers = materialize_counted(candidates, long_offer)
-
-    need = ["region", "grace_months", "scopes"]
-    needs = demands.select(*need).distinct()
-    short_needs = needs.where(f"NOT {long_need}")
-    pairs = [_by_subset(short_needs, candidates.where(f"NOT {long_offer}"), preference, count)]
-    if long_needs:
-        pairs.append(_by_scope(needs.where(long_need), candidates, preference, count))
-    if long_offers:
-        pairs.append(_by_scope(short_needs, candidates.where(long_offer), preference, count))
-
-    order = f"{fit}, {preference}"
-    usable = union_all(*pairs).where("months_clear >= grace_months")
-    scored = usable.withColumn("shared_scopes", F.expr("size(array_intersect(scopes, offered))"))
-    per_need = top_per_key(scored, need, order, count, "_rank").drop("_rank")
-    offers = lookup(demands, per_need, need, "inner").drop("region")
-    return top_per_key(offers, ["client_id", "location_id"], order, count, "alternative_rank")
+
+
+def leading_candidates(
+    demands: DataFrame, candidates: DataFrame, preference: str, fit: str, count: int
+) -> DataFrame:
+    """Each demand with the first ``count`` candidates of its region. Equal needs share work."""
+    demands, need = materialize(demands), ["region", "grace_months", "scopes"]
+    pairs = _sharing_scopes(demands.select(*need).distinct(), candidates, preference, count)
+    usable = pairs.where("months_clear >= grace_months")
+    per_need = top_per_key(usable, need, f"{fit}, {preference}", count, "_rank").drop("_rank")
+    return lookup(demands, per_need, need, "inner")
 
 
 def side_by_side(ranked: DataFrame, profiles: DataFrame, scores: DataFrame) -> DataFrame:
@@ -137,26 +133,47 @@ def side_by_side(ranked: DataFrame, profiles: DataFrame, scores: DataFrame) -> D
     )
 
 
-def _by_subset(needs: DataFrame, candidates: DataFrame, preference: str, count: int) -> DataFrame:
-    def per_subset(rows: DataFrame, scopes: str) -> DataFrame:
-        subsets = f"""transform(sequence(1, shiftleft(1, size({scopes})) - 1),
-                                bits -> filter({scopes}, (scope, i) -> bit_get(bits, i) = 1))"""
-        return rows.selectExpr("*", f"explode({subsets}) AS subset")
+def _sharing_scopes(
+    needs: DataFrame, candidates: DataFrame, preference: str, count: int
+) -> DataFrame:
+    """Each need with every candidate that can be among its best, and their ``shared_scopes``.
 
+    A subset grows only by scopes that sort after its own, so a pair meets in the subsets that its
+    shared scopes begin with. One is split if that costs less than its pairs even in the worst case.
+    """
     key = ["region", "subset"]
-    index = _shortlist(per_subset(candidates, "offered"), key, preference, count)
-    pairs = lookup(per_subset(needs, "scopes"), index, key, "inner")
-    return pairs.where("size(subset) = size(array_intersect(scopes, offered))").drop("subset")
-
-
-def _by_scope(needs: DataFrame, candidates: DataFrame, preference: str, count: int) -> DataFrame:
-    offers = _shortlist(candidates, ["region", "offered"], preference, count)
-    pairs = fan_out(
-        needs.withColumn("scope", F.explode("scopes")),
-        offers.withColumn("scope", F.explode("offered")),
-        ["region", "scope"],
+    members = union_all(
+        needs.withColumn("rest", F.col("scopes")), candidates.withColumn("rest", F.col("offered"))
+    ).withColumn("subset", F.expr("slice(rest, 1, 0)"))
+    longer = {"subset": "array_append(subset, scope)", "rest": "slice(rest, at + 2, size(rest))"}
+    levels, crowded = [], True
+    while crowded:
+        members = members.selectExpr("*", "posexplode(rest) AS (at, scope)")
+        members = members.withColumns({name: F.expr(sql) for name, sql in longer.items()})
+        sizes = members.groupBy(*key).agg(
+            F.expr("double(count(scopes)) * count(offered) AS pairs"),
+            F.expr(f"greatest(sum(pow(2, size(rest))), {PAIRS_PER_SUBSET}) AS splitting"),
+        )
+        shared = sizes.where("pairs > 0").selectExpr(*key, "pairs > splitting AS is_crowded")
+        level = lookup(members.drop("at", "scope"), shared, key, "inner")
+        level, crowded = materialize_counted(level, "is_crowded")
+        levels.append(level)
+        members = level.where("is_crowded").drop("is_crowded")
+
+    indexed = union_all(*levels)
+    sought = indexed.where("offered IS NULL").select(*needs.columns, "subset")
+    offers = indexed.where("scopes IS NULL").select(*candidates.columns, "subset", "is_crowded")
+    if levels[1:]:
+        best_few = _shortlist(offers.where("is_crowded"), key, preference, count)
+        offers = materialize(offers.where("NOT is_crowded").unionByName(best_few))
+    meets_here = "subset = if(is_crowded, common, slice(common, 1, size(subset)))"
+    return (
+        fan_out(sought, offers, key)
+        .withColumn("common", F.array_intersect("scopes", "offered"))
+        .where(meets_here)
+        .withColumn("shared_scopes", F.size("common"))
+        .drop("subset", "is_crowded", "common")
     )
-    return pairs.where("scope = array_min(array_intersect(scopes, offered))").drop("scope")
 
 
 def _shortlist(candidates: DataFrame, key: list[str], preference: str, count: int) -> DataFrame:
