@@ -121,12 +121,14 @@ def _curate(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
 
 def _notify(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
     """Log the events of new runs, update site and country status, and queue notifications."""
-    monitoring.follow_new_runs(warehouse, inputs.client_sites, inputs.client_accounts)
+    monitoring.follow_new_runs(warehouse, _audience(inputs))
 
 
 def _receipts(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
-    """Mark the alerts sent or failed, as the message gateway reported."""
+    """Mark alerts and notifications sent or failed, as the message gateway reported."""
     gold.merge_receipts(warehouse, inputs.receipts)
+    if inputs.has("notification_receipts"):
+        monitoring.merge_notification_receipts(warehouse, inputs.notification_receipts)
 
 
 def _check(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> int:
@@ -157,9 +159,13 @@ def _purge(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
 
 def _watch(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
     """Run a stream over a landing folder."""
-    if args.stream == "monitor":
+    if args.stream in ("monitor", "runs"):
         warehouse.accepted_types.replace(_accepted_types(inputs, args))
-    if args.stream == "workbooks":
+    if args.stream == "runs":
+        schedule = inputs.spark.read.parquet(args.schedule) if args.schedule else None
+        settings = _specs(inputs, args), _audience(inputs), schedule, args.interval
+        stream = jobs.run_workbooks(warehouse, args.landing, *settings)
+    elif args.stream == "workbooks":
         specs = _specs(inputs, args)
         stream = jobs.ingest_workbooks(warehouse, args.landing, specs, args.interval)
     else:
@@ -177,6 +183,11 @@ def _query(warehouse: Warehouse, inputs: Inputs, args: Arguments) -> None:
         result.show()
 
 
+def _audience(inputs: Inputs) -> monitoring.Audience:
+    links = inputs.supply_links if inputs.has("supply_links") else None
+    return monitoring.Audience(inputs.client_sites, inputs.client_accounts, links)
+
+
 def _specs(inputs: Inputs, args: Arguments) -> list[SourceSpec]:
     if args.specs:
         return specs_from_yaml(inputs.spark, args.specs)
@@ -220,8 +231,9 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--specs", help="YAML specs, in place of the source_specs table")
     for job in (run, publish, accepted, watch):
         job.add_argument("--accepted-types", help="a CSV file, in place of the input table")
-    watch.add_argument("stream", choices=["workbooks", *_ROW_STREAMS])
+    watch.add_argument("stream", choices=["runs", "workbooks", *_ROW_STREAMS])
     watch.add_argument("--landing", required=True)
+    watch.add_argument("--schedule", help="for 'runs': a table of the runs to expect")
     watch.add_argument("--interval", help="such as '5 minutes'; without it, stop when caught up")
 
     publish.add_argument("--merge", action="store_true", help="merge new runs, do not rebuild")

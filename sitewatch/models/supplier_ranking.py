@@ -1,68 +1,177 @@
-"""Rank alternative suppliers by what history says, in place of the fixed rule.
+"""Rank alternative suppliers by the chance that the client takes them up, learned from past offers.
 
-A recommendation is good if the site can take over the work and is not itself reported soon after.
-The model learns the second part from the sites that could have been recommended at past cutoffs.
-Candidates are ranked by expected coverage: the share of the blocked site's scopes that they offer,
-times the probability that they stay compliant for six months.
+The model weighs what the fixed rule sees, shared scopes and earlier reports, against how earlier
+offers of the site were received and three ties: the same country or owner as the blocked site, and
+whether the client buys there already. An offer is described only by reports and answers from before
+its day. Profiles, owners and client relations have no history, so today's stand in for them.
 """
 
+from itertools import product
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitewatch.models.site_risk import TRACK_RECORD
+from sitewatch.functions.dates import date_literal, utc_day
 from sitewatch.models.training import Classifier
-from sitewatch.operators.alternatives import RECOMMENDATION, best_alternatives
-from sitewatch.operators.risk import HORIZON_MONTHS
+from sitewatch.operators.alternatives import CASE, RECOMMENDATION, demands_of, leading_candidates
+from sitewatch.operators.joins import as_of_join, lookup, union_all
+from sitewatch.operators.notifications import supplier_relations
+from sitewatch.operators.ranking import top_per_key
 from sitewatch.plans.warehouse import Warehouse
+from sitewatch.session import materialize
+
+HELD_OUT_DAYS = 180
+
+_SITE = "alternative_location_id"
+
+# What the model sees of a site whoever asks. Few answers leave its appeal near zero.
+_MERITS = {
+    "reports": "log1p(total_ncr_count)",
+    "appeal": "ln((coalesce(accepted, 0) + 4) / (coalesce(declined, 0) + 4))",
+}
 
-STAYS_COMPLIANT = Classifier(
-    "stays_compliant",
-    TRACK_RECORD,
-    baseline="-total_ncr_count",
-    categories=("country",),
-    shrinkage=10,
+TAKES_UP = Classifier(
+    "takes_up",
+    {
+        "overlap": "shared_scopes",
+        **_MERITS,
+        "same_country": "(country = blocked_country) IS TRUE",
+        "same_owner": "(owner = blocked_owner) IS TRUE",
+        "buys_there": "is_supplier IS TRUE",
+    },
+    baseline="shared_scopes - total_ncr_count / (total_ncr_count + 1)",
 )
 
 
+class History(NamedTuple):
+    """Past offers and answers, episodes of non-compliance, site owners, and who buys where."""
+
+    offers: DataFrame
+    episodes: DataFrame
+    owners: DataFrame
+    client_sites: DataFrame
+
+
 def rank_alternatives(
     warehouse: Warehouse,
-    features: DataFrame,
+    history: History,
     standing: DataFrame,
     profiles: DataFrame,
     candidates: DataFrame,
+    count: int = 5,
 ) -> DataFrame:
-    """Train the model, and give each client and blocked supplier its best eligible candidates.
+    """Train the model, and give each client and blocked supplier its likeliest eligible candidates.
 
-    All candidates compete, not only those that the fixed rule would have picked.
+    The offers of the last ``HELD_OUT_DAYS`` only serve to compare the model with the fixed rule, in
+    ``model_reports``. Where the model sees no difference, the fixed rule decides.
     """
-    recommendable = features.where("active_ncr_count = 0").withColumn("label", F.expr("1 - label"))
-    model = STAYS_COMPLIANT.train(
-        warehouse,
-        examples=recommendable.where(f"months_back > {HORIZON_MONTHS}"),
-        held_out=recommendable.where(f"months_back = {HORIZON_MONTHS}"),
+    answers = history.offers.where("taken_up IS NOT NULL").distinct()
+    answers = materialize(answers.withColumn("day", utc_day("offered_at")))
+    sites = materialize(
+        lookup(profiles, history.owners, "location_id").selectExpr(
+            "location_id",
+            "scopes",
+            "nullif(country, '') AS country",
+            "nullif(organisation_id, '') AS owner",
+        )
     )
+    relations = supplier_relations(history.client_sites).withColumnRenamed("location_id", _SITE)
+
+    examples = _described(_with_record_so_far(answers, history.episodes), sites, relations)
+    examples = materialize(examples.withColumn("label", F.expr("int(taken_up)")))
+    last_day = date_literal(examples.agg(F.max("day")).first()[0])
+    is_recent = F.expr(f"datediff({last_day}, day) < {HELD_OUT_DAYS}")
+    model = TAKES_UP.train(warehouse, examples.where(~is_recent), examples.where(is_recent))
+
+    rated = lookup(candidates, _count_answers(answers, _SITE), _SITE)
+    weights = dict(zip(TAKES_UP.numbers, model.stages[-1].coefficients.tolist()))
+    demands = demands_of(standing, profiles)
+    contenders = _contenders(demands, rated, sites, relations, weights, count)
+    predicted = TAKES_UP.predict(model, _described(contenders, sites, relations))
+    order = f"probability DESC, shared_scopes DESC, total_ncr_count, {_SITE}"
+    ranked = top_per_key(predicted, CASE, order, count, "alternative_rank")
+    return ranked.selectExpr(*RECOMMENDATION, "probability AS take_up_probability")
+
+
+def _count_answers(answers: DataFrame, *keys: str) -> DataFrame:
+    return answers.groupBy(*keys).agg(
+        F.expr("count_if(taken_up) AS accepted"), F.expr("count_if(NOT taken_up) AS declined")
+    )
+
 
-    today = features.where("months_back = 0").selectExpr(
-        "location_id AS alternative_location_id",
-        "country",
-        "avg_resolution_days",
-        "days_since_inspection",
-        "in_geo_risk",
+def _with_record_so_far(answers: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Each answered offer with its site's reports and answers up to the day before."""
+    reports = episodes.select(
+        F.col("location_id").alias(_SITE),
+        utc_day("detected_at").alias("day"),
+        F.lit(1).alias("total_ncr_count"),
     )
-    # A site first seen today has no features yet, and is rated on its clean record alone.
-    described = candidates.join(today, "alternative_location_id", "left").withColumns(
-        {"active_ncr_count": F.lit(0), "in_geo_risk": F.expr("in_geo_risk IS TRUE")}
+    so_far = f"(PARTITION BY {_SITE} ORDER BY day)"
+    totals = (
+        F.expr(f"sum(sum({name})) OVER {so_far} AS {name}")
+        for name in ("accepted", "declined", "total_ncr_count")
+    )
+    record = union_all(_count_answers(answers, _SITE, "day"), reports).groupBy(_SITE, "day")
+    known_from = record.agg(*totals).withColumn("day", F.date_add("day", 1))
+    return as_of_join(answers, known_from, _SITE, "day").fillna(0, ["total_ncr_count"])
+
+
+def _described(pairs: DataFrame, sites: DataFrame, relations: DataFrame) -> DataFrame:
+    """Add to a client, a blocked and an offered site what the model sees of the three together."""
+    offered = sites.withColumnsRenamed({"location_id": _SITE, "scopes": "offered"})
+    both = lookup(lookup(pairs, _as_blocked(sites), "location_id"), offered, _SITE)
+    supplying = relations.withColumn("is_supplier", F.lit(True))
+    shared = F.expr("coalesce(array_size(array_intersect(scopes, offered)), 0)")
+    return lookup(both, supplying, ["client_id", _SITE]).withColumn("shared_scopes", shared)
+
+
+def _as_blocked(sites: DataFrame) -> DataFrame:
+    return sites.withColumnsRenamed({"country": "blocked_country", "owner": "blocked_owner"})
+
+
+def _contenders(
+    demands: DataFrame,
+    rated: DataFrame,
+    sites: DataFrame,
+    relations: DataFrame,
+    weights: dict[str, float],
+    count: int,
+) -> DataFrame:
+    """The candidates that can be among a demand's best, without pairing it with all of them.
+
+    The scope index is asked once for every combination of ties, each as a region of its own. A
+    candidate that falls short among those with all of its ties is beaten by as many overall, as
+    long as neither a tie nor a shared scope counts against a site.
+    """
+
+    def in_circles(rows: DataFrame, *ties: tuple[str, ...]) -> DataFrame:
+        circles = (
+            F.to_json(F.expr(f"array(region, {', '.join(choice)})")) for choice in product(*ties)
+        )
+        return rows.withColumn("region", F.explode(F.array_distinct(F.array(*circles))))
+
+    merit = " + ".join(f"{weights[name]!r}D * {sql}" for name, sql in _MERITS.items())
+    places = sites.selectExpr(f"location_id AS {_SITE}", "country", "owner")
+    offers = lookup(rated, places, _SITE).withColumn("merit", F.expr(merit))
+    to_own_clients = lookup(relations, offers, _SITE, "inner")
+    offers = in_circles(
+        union_all(offers, to_own_clients),
+        ("NULL", "country"),
+        ("NULL", "owner"),
+        ("string(client_id)",),
     )
-    rated = STAYS_COMPLIANT.predict(model, described).select(*candidates.columns, "probability")
-    ranked = best_alternatives(
-        standing,
-        profiles,
-        rated,
-        preference="probability DESC",
-        fit="shared_scopes * probability DESC",
+    sought = in_circles(
+        lookup(demands, _as_blocked(sites).drop("scopes"), "location_id"),
+        ("NULL", "blocked_country"),
+        ("NULL", "blocked_owner"),
+        ("NULL", "string(client_id)"),
     )
-    return ranked.selectExpr(
-        *RECOMMENDATION,
-        "probability AS stay_compliant_probability",
-        "shared_scopes * probability / size(scopes) AS expected_coverage",
+    leading = leading_candidates(
+        sought,
+        offers.drop("client_id"),
+        preference=f"merit DESC, total_ncr_count, {_SITE}",
+        fit=f"{max(weights['overlap'], 0.0)!r}D * shared_scopes + merit DESC, shared_scopes DESC",
+        count=count,
     )
+    return leading.select(*CASE, _SITE, "total_ncr_count", "accepted", "declined").distinct()

@@ -27,24 +27,28 @@ def new_alerts(
     versions = as_documents(bronze).withColumn("is_stored", F.lit(False))
     if stored is not None:
         versions = versions.unionByName(stored.withColumn("is_stored", F.lit(True)))
-    suspects = versions.where(f"document_type = '{schemas.REPORT}'").select(_ID).distinct()
+    is_report = f"document_type = '{schemas.REPORT}'"
+    suspects = versions.where(is_report).select(_ID).distinct()
     if alerted is not None:
         known = alerted.selectExpr(_ID, "true AS known")
         suspects = suspects.join(known, _ID, "left").where("known IS NULL").select(_ID)
 
     per_run = first_per_key(
         lookup(versions, suspects, _ID, "left_semi"),
-        [_ID, "ingestion_batch_id"],
-        f"is_stored DESC, {VERSION_ORDER_WITHIN_RUN}",
+        [_ID, "ingestion_batch_id", "is_stored"],
+        VERSION_ORDER_WITHIN_RUN,
     )
     so_far = f"(PARTITION BY {_ID} ORDER BY {ARRIVAL_ORDER})"
-    # Runs before that of the stored version were judged already; they recur only in a retry.
+    # Runs before that of the stored version were judged already; they recur only in a retry. That
+    # run itself may have gained rows, so the better of its stored and its new version counts.
+    best_first = f"(PARTITION BY {_ID} ORDER BY {ARRIVAL_ORDER}, {VERSION_ORDER_WITHIN_RUN})"
     judged = per_run.selectExpr(
         "*",
+        f"ingestion_batch_id <=> lag(ingestion_batch_id) OVER {best_first} AS is_beaten",
         f"last_updated_date <=> max(last_updated_date) OVER {so_far} AS is_current",
         f"any(is_stored) OVER {so_far} = any(is_stored) OVER (PARTITION BY {_ID}) AS is_unjudged",
     )
-    raising = judged.where(f"is_current AND is_unjudged AND document_type = '{schemas.REPORT}'")
+    raising = judged.where(f"is_current AND is_unjudged AND NOT is_beaten AND {is_report}")
     return (
         first_per_key(raising, _ID, ARRIVAL_ORDER)
         .selectExpr(
@@ -84,6 +88,12 @@ def with_outcomes(alerts: DataFrame, outcomes: DataFrame) -> DataFrame:
     return alerts.join(outcomes, _ID, "left").withColumns(columns).drop("receipts", "latest")
 
 
+def changed_by_outcomes(alerts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Only the alerts whose outcome counts further attempts, with their new delivery status."""
+    updated = with_outcomes(alerts.withColumn("attempts_before", F.col("attempts")), outcomes)
+    return updated.where("NOT attempts <=> attempts_before").drop("attempts_before")
+
+
 def undelivered(alerts: DataFrame, today: date | None) -> DataFrame:
     """The alerts that were never tried or last failed, and how long they have waited."""
     waiting = F.datediff(F.expr(date_literal(today)), utc_day("detected_at"))

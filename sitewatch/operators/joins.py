@@ -7,21 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitewatch.session import materialize, materialize_counted, scanned_bytes, task_count
+from sitewatch.session import materialize, scanned_bytes, task_count
 
 Keys = str | Sequence[str]
 
 FAN_OUT_TILE_ROWS = 256
 
-# Bounds the broadcast list of salted keys. Any other key yields under 1/10,000 of the pairs.
-MAX_SALTED_KEYS = 10_000
-
-# The most that is ever broadcast on request: stored bytes of a table, or 8-byte hashes of keys.
+# The most stored bytes of a table that are ever broadcast on request.
 MAX_BROADCAST_BYTES = 8 << 20
-MAX_BROADCAST_HASHES = 4_000_000
-
-# A stored table below this size is cheaper to shuffle whole than to split.
-SPLIT_FROM_BYTES = 256 << 20
 
 
 def key_list(keys: Keys) -> list[str]:
@@ -62,7 +55,7 @@ def fan_out(
     are read twice, so they should be stored or materialized.
     """
     keys = key_list(on)
-    left, right = left.where(_all_present(keys)), right.where(_all_present(keys))
+    left, right = left.where(all_present(keys)), right.where(all_present(keys))
     sides = left.selectExpr(*keys, "true AS _is_left").union(right.selectExpr(*keys, "false"))
     sizes = materialize(
         sides.groupBy(*keys).agg(
@@ -72,18 +65,14 @@ def fan_out(
     )
     work = f"coalesce(sum(_height * _width + (_height + _width) / {tile_rows}), 0)"
     tasks = task_count(left.sparkSession, sizes.selectExpr(work).first()[0], per_task=1)
-    grid = (
-        sizes.selectExpr(*keys, "ceil(_height) AS _rows", "ceil(_width) AS _columns")
-        .where("_rows > 1 OR _columns > 1")
-        .orderBy(F.expr("(_rows + 1) * (_columns + 1)").desc(), *keys)
-        .limit(MAX_SALTED_KEYS)
-    )
+    shapes = sizes.selectExpr(*keys, "ceil(_height) AS _rows", "ceil(_width) AS _columns")
+    grid = broadcast_if_small(shapes.where("_rows > 1 OR _columns > 1"), bound=sizes)
     tile = [*keys, "_row", "_column"]
 
     def salted(side: DataFrame, own: str, other: str) -> DataFrame:
         """Each row in one line of its key's grid, and copied to every tile of that line."""
         return (
-            side.join(F.broadcast(grid), keys, "left")
+            lookup(side, grid, keys)
             .where(f"{other}s IS DISTINCT FROM 0")
             .selectExpr(
                 *side.columns,
@@ -116,19 +105,13 @@ def as_of_join(
     return lookup(facts, answers.selectExpr(key, day, "_found.*"), [key, day])
 
 
-def split_by_load(stored: DataFrame, load: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows of a stored table that a load may change, and those it cannot, without a shuffle.
+def touched_by(stored: DataFrame, load: DataFrame, on: Keys) -> DataFrame:
+    """The rows of a stored table whose key is in a load, which should be stored or materialized.
 
-    A merge then shuffles in proportion to the load and not to the table. If the load has too many
-    keys to broadcast, all rows count as touched. A hash collision merely touches one more.
+    The keys of a small load are broadcast, so the table is only scanned and not shuffled.
     """
-    if scanned_bytes(stored) >= SPLIT_FROM_BYTES:
-        loaded = load.select(F.xxhash64(key).alias("_loaded")).distinct()
-        hashes, count = materialize_counted(loaded)
-        if count <= MAX_BROADCAST_HASHES:
-            in_load = F.broadcast(hashes), F.xxhash64(key) == F.col("_loaded")
-            return stored.join(*in_load, "left_semi"), stored.join(*in_load, "left_anti")
-    return stored, stored.where("false")
+    keys = load.select(*key_list(on)).distinct()
+    return stored.join(broadcast_if_small(keys, bound=load), key_list(on), "left_semi")
 
 
 def broadcast_if_small(rows: DataFrame, bound: DataFrame) -> DataFrame:
@@ -136,5 +119,6 @@ def broadcast_if_small(rows: DataFrame, bound: DataFrame) -> DataFrame:
     return F.broadcast(rows) if scanned_bytes(bound) <= MAX_BROADCAST_BYTES else rows
 
 
-def _all_present(keys: Keys) -> str:
+def all_present(keys: Keys) -> str:
+    """The SQL condition that none of the columns is null."""
     return " AND ".join(f"{key} IS NOT NULL" for key in key_list(keys))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sitewatch import schemas
 from sitewatch.functions.dates import utc_day
 from sitewatch.functions.text import stable_id
-from sitewatch.operators.joins import as_of_join, lookup, split_by_load, union_all
+from sitewatch.operators.joins import as_of_join, lookup, touched_by, union_all
 from sitewatch.operators.matching import with_registry_id
 from sitewatch.operators.ranking import first_per_key, number_in_order
 from sitewatch.operators.runs import RUN, snapshot_calendar
@@ -22,8 +22,10 @@ from sitewatch.operators.versions import VERSION_ORDER_WITHIN_RUN
 DETECTED = "ncr_detected"
 RESOLVED = "ncr_resolved"
 
-_BY_RUN = "(PARTITION BY doc_ref ORDER BY run)"
-_SO_FAR = "(PARTITION BY doc_ref ORDER BY run ROWS UNBOUNDED PRECEDING)"
+_STATUS = "if(active_ncr_count > 0, 'non_compliant', 'compliant')"
+_TRACKED_STATE = "last_updated_date, last_seen, finding, open_detection"
+_BY_RUN = "(PARTITION BY doc_ref ORDER BY run, version)"
+_SO_FAR = "(PARTITION BY doc_ref ORDER BY run, version ROWS UNBOUNDED PRECEDING)"
 
 
 def find_episodes(raw: DataFrame, runs: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def continue_stretches(tracked: DataFrame, raw: DataFrame, runs: DataFrame) -> D
     """The stretches of all reports, from their ``tracked`` state and the raw rows of later runs.
 
     The state enters as one more sighting. Sightings that it has already absorbed are ignored, so a
-    load can be repeated.
+    load can be repeated. The exception is a run that has gained the row that makes it a report.
     """
     followed = tracked.where("last_seen IS NOT NULL").select("doc_ref")
     reported = followed.union(_reported(raw)).distinct()
@@ -48,27 +50,38 @@ def continue_stretches(tracked: DataFrame, raw: DataFrame, runs: DataFrame) -> D
         "open_detection",
     )
     sightings = union_all(_sightings(lookup(raw, reported, "doc_ref", "left_semi"), runs), state)
-    absorbed = "last_seen IS NULL AND run <= max(last_seen) OVER (PARTITION BY doc_ref)"
-    fresh = sightings.withColumn("absorbed", F.expr(absorbed)).where("absorbed IS NOT TRUE")
+    known = F.expr("max(if(last_seen IS NULL, NULL, version)) OVER (PARTITION BY doc_ref)")
+    gained = "run = known.run AND known.finding IS NULL AND version > known"
+    fresh = sightings.withColumn("known", known).where(
+        f"known IS NULL OR last_seen IS NOT NULL OR run > known.run OR ({gained})"
+    )
     carried = F.expr("if(last_seen IS NULL, detection, open_detection)")
     detected = _with_detection(fresh).withColumn("detection", carried)
     return _stretches(detected, snapshot_calendar(raw, runs))
 
 
-def tracked_documents(tracked: DataFrame, bronze: DataFrame, stretches: DataFrame) -> DataFrame:
-    """The state after a load, given its valid rows and the stretches it led to.
+def update_dates(bronze: DataFrame) -> DataFrame:
+    """The newest ``last_updated_date`` of each document."""
+    return bronze.groupBy("doc_ref").agg(F.expr("max(last_updated_date) AS last_updated_date"))
+
+
+def tracking_changes(tracked: DataFrame, updates: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The tracked states that a load changes, given its ``update_dates`` and its stretches.
 
     A report keeps its last sighting, current finding and open detection. Any other document needs
     only its update date, against which a late row that calls it a report will be judged.
     """
-    concerned = bronze.select("doc_ref").union(stretches.select("doc_ref"))
-    touched, untouched = split_by_load(tracked, concerned, "doc_ref")
-    dates = union_all(*(rows.select("doc_ref", "last_updated_date") for rows in (touched, bronze)))
-    newest = dates.groupBy("doc_ref").agg(F.expr("max(last_updated_date) AS last_updated_date"))
+    of_report = "struct(last_seen, finding, {} AS open_detection)".format
     reports = stretches.where("is_last").selectExpr(
-        "doc_ref", "last_seen", "finding", "if(closing IS NULL, detection, NULL) AS open_detection"
+        "doc_ref", f"{of_report('if(closing IS NULL, detection, NULL)')} AS report"
     )
-    return newest.join(reports, "doc_ref", "left").unionByName(untouched)
+    news = union_all(updates, reports)
+    stored = touched_by(tracked, news, "doc_ref").selectExpr(
+        "doc_ref", "last_updated_date", f"struct({_TRACKED_STATE}) AS before"
+    )
+    merged = (F.max(name).alias(name) for name in ("last_updated_date", "report", "before"))
+    states = union_all(news, stored).groupBy("doc_ref").agg(*merged).selectExpr("*", "report.*")
+    return states.where(f"NOT before <=> struct({_TRACKED_STATE})").drop("report", "before")
 
 
 def episodes_of(stretches: DataFrame) -> DataFrame:
@@ -212,6 +225,28 @@ def close_episodes(episodes: DataFrame, documents: DataFrame, sightings: DataFra
     )
 
 
+def resolutions_with_status(episodes: DataFrame) -> DataFrame:
+    """Each ended episode, with the reports still active at its site at that moment.
+
+    Openings and endings are netted per site and run first, so a window has one row per run.
+    """
+    steps = episodes.selectExpr(
+        "location_id", "stack(2, detected_at, 1, resolved_at, -1) AS (resolved_at, step)"
+    )
+    active = (
+        steps.where("resolved_at IS NOT NULL")
+        .groupBy("location_id", "resolved_at")
+        .agg(F.expr("sum(step) AS step"))
+        .selectExpr(
+            "location_id",
+            "resolved_at",
+            "sum(step) OVER (PARTITION BY location_id ORDER BY resolved_at) AS active_ncr_count",
+        )
+    )
+    ended = lookup(episodes, active, ["location_id", "resolved_at"], "inner")
+    return ended.withColumn("site_status", F.expr(_STATUS))
+
+
 def with_days(episodes: DataFrame) -> DataFrame:
     """Add the UTC days ``detected_on`` and ``resolved_on``."""
     days = {"detected_on": utc_day("detected_at"), "resolved_on": utc_day("resolved_at")}
@@ -228,12 +263,11 @@ def site_status(sites: DataFrame, episodes: DataFrame) -> DataFrame:
         F.expr("max(resolved_on) AS last_resolved_date"),
         F.expr("avg(datediff(resolved_on, detected_on)) AS avg_resolution_days"),
     )
-    status = F.expr("if(active_ncr_count > 0, 'non_compliant', 'compliant')")
     return (
         sites.select("location_id")
         .join(record, "location_id", "left")
         .fillna(0, ["active_ncr_count", "total_ncr_count"])
-        .withColumn("current_status", status)
+        .withColumn("current_status", F.expr(_STATUS))
     )
 
 

@@ -1,17 +1,27 @@
 """Who must hear of an event: the internal team, the site's clients, and clients further down."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewatch import schemas
+from sitewatch.functions.dates import utc_day
 from sitewatch.functions.text import stable_id
-from sitewatch.operators.joins import fan_out, lookup
+from sitewatch.operators.joins import all_present, fan_out, lookup, union_all
 from sitewatch.session import materialize
 
 TEAM_CHANNELS = ["email", "dashboard"]
 CLIENT_CHANNELS = ["email", "push", "dashboard"]
 
 _EVENT_KEY = ("source_document_id", "detected_in_batch_id")
+_TO_TEAM = ("'internal' AS recipient_type", "'team' AS recipient_id", "1 AS stage")
+_TO_CLIENT = ("'client' AS recipient_type", "string(client_id) AS recipient_id", "2 AS stage")
+_QUEUED = (
+    "concat_ws(':', id, recipient_id, channel) AS notification_id",
+    "'pending' AS status",
+    "timestamp(NULL) AS sent_at",
+)
 
 
 def supplier_relations(client_sites: DataFrame) -> DataFrame:
@@ -19,50 +29,94 @@ def supplier_relations(client_sites: DataFrame) -> DataFrame:
     return client_sites.select("client_id", "location_id").dropna().distinct()
 
 
+def client_channels(accounts: DataFrame) -> DataFrame:
+    """Each ``channel`` that a client takes: all of them, unless its account lists some."""
+    offered = F.lit(CLIENT_CHANNELS)
+    chosen = F.array_intersect(offered, F.coalesce("channels", offered))
+    return accounts.select("client_id", F.explode(chosen).alias("channel"))
+
+
 def notifications_for(events: DataFrame, client_sites: DataFrame, accounts: DataFrame) -> DataFrame:
-    """A pending notification per event, recipient and channel.
+    """A pending notification per event, recipient and channel."""
+    news = events.select(*_EVENT_KEY, "event_type", "location_id")
+    addressed = _addressed(news.withColumn("id", stable_id(*_EVENT_KEY)), client_sites, accounts)
+    return addressed.selectExpr(*schemas.OUTBOX, "0L AS attempts")
 
-    The team is ``stage`` 1 and the clients stage 2, since no client should hear before the team.
+
+def resolution_notices(ended: DataFrame, client_sites: DataFrame, accounts: DataFrame) -> DataFrame:
+    """A pending notice per ended episode, recipient and channel.
+
+    The id comes from the detection, so an episode is announced once however often it seems to end.
     """
-    events = events.select(
-        *_EVENT_KEY, "event_type", "location_id", stable_id(*_EVENT_KEY).alias("event_id")
+    news = ended.withColumn("id", F.concat(stable_id(*_EVENT_KEY), F.lit(":ended")))
+    return _addressed(news, client_sites, accounts).select(*schemas.RESOLUTION_OUTBOX)
+
+
+def risk_notices(
+    detections: DataFrame,
+    flagged_days: DataFrame,
+    links: DataFrame,
+    client_sites: DataFrame,
+    accounts: DataFrame,
+) -> DataFrame:
+    """Pending warnings: of detections to clients one step down, and of countries to the team."""
+    dated = detections.withColumn("alert_date", utc_day("event_timestamp"))
+    exposed = indirect_alerts(dated, links, client_sites, carried=("country", "alert_date"))
+    indirect = lookup(exposed, client_channels(accounts), "client_id", "inner")
+    geo = flagged_days.selectExpr(
+        "'geo_risk' AS alert_kind", "country", "detection_date AS alert_date", "'email' AS channel"
     )
-    offered = F.lit(CLIENT_CHANNELS)
-    chosen = F.array_intersect(offered, F.coalesce("channels", offered))
-    subscriptions = accounts.select("client_id", F.explode(chosen).alias("channel"))
-    recipients = lookup(supplier_relations(client_sites), subscriptions, "client_id", "inner")
+    notices = union_all(indirect.selectExpr("*", *_TO_CLIENT), geo.selectExpr("*", *_TO_TEAM))
+    alert = stable_id("alert_kind", "country", "alert_date", *_EVENT_KEY, "downstream_location_id")
+    return notices.withColumn("id", alert).selectExpr("*", *_QUEUED).select(*schemas.RISK_OUTBOX)
 
-    to_team = events.withColumn("channel", F.explode(F.lit(TEAM_CHANNELS))).selectExpr(
-        "*", "'internal' AS recipient_type", "'team' AS recipient_id", "1 AS stage"
-    )
-    to_clients = fan_out(events, materialize(recipients), "location_id").selectExpr(
-        "*", "'client' AS recipient_type", "string(client_id) AS recipient_id", "2 AS stage"
-    )
-    return (
-        to_team.unionByName(to_clients.drop("client_id"))
-        .selectExpr(
-            "*",
-            "concat_ws(':', event_id, recipient_id, channel) AS notification_id",
-            "'pending' AS status",
-            "timestamp(NULL) AS sent_at",
+
+def _addressed(news: DataFrame, client_sites: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Rows about a site, each with an ``id``, once per recipient and channel.
+
+    The team is ``stage`` 1 and the clients stage 2, since no client should hear before the team.
+    """
+    relations = supplier_relations(client_sites)
+    recipients = materialize(lookup(relations, client_channels(accounts), "client_id", "inner"))
+    to_team = news.withColumn("channel", F.explode(F.lit(TEAM_CHANNELS))).selectExpr("*", *_TO_TEAM)
+    to_clients = fan_out(news, recipients, "location_id").selectExpr("*", *_TO_CLIENT)
+    return to_team.unionByName(to_clients.drop("client_id")).selectExpr("*", *_QUEUED)
+
+
+def changed_by_receipts(outbox: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The notifications for which ``receipts`` count further attempts, with their new status.
+
+    ``receipts`` must hold all of a notification's receipts, or none.
+    """
+    key = [*_EVENT_KEY, "recipient_type", "recipient_id", "channel"]
+    recipient = F.expr("if(recipient_type = 'internal', 'team', string(client_id))")
+    outcomes = (
+        receipts.where("status IN ('sent', 'failed')")
+        .withColumn("recipient_id", recipient)
+        .where(all_present(key))
+        .groupBy(*key)
+        .agg(
+            F.expr("count(DISTINCT receipt_id) AS receipts"),
+            F.expr("max(struct(received_at, receipt_id, status)) AS latest"),
         )
-        .selectExpr(*schemas.OUTBOX)
     )
+    delivered = {
+        "status": F.col("latest.status"),
+        "sent_at": F.expr("if(latest.status = 'sent', latest.received_at, NULL)"),
+        "attempts": F.col("receipts"),
+    }
+    changed = outbox.join(outcomes, key).where("NOT receipts <=> attempts")
+    return changed.withColumns(delivered).select(*outbox.columns)
 
 
-def with_release(outbox: DataFrame, events: DataFrame, receipts: DataFrame) -> DataFrame:
+def with_release(outbox: DataFrame, receipts: DataFrame) -> DataFrame:
     """Mark as ``is_released`` the notifications that may go out.
 
-    The team's always may. Those of clients are held until the gateway has reported an alert on the
-    same document as sent, at the time of the event or later.
+    The team's always may. Those of clients are held until the gateway has reported the document's
+    alert as sent. There is only one alert per document, so it releases all later events too.
     """
-    sent = receipts.where("status = 'sent'").groupBy("source_document_id")
-    known_to_team = (
-        events.join(sent.agg(F.expr("max(received_at) AS last_sent_at")), "source_document_id")
-        .where("last_sent_at >= event_timestamp")
-        .selectExpr(*_EVENT_KEY, "true AS team_knows")
-    )
-    marked = lookup(outbox, known_to_team, _EVENT_KEY)
+    sent = receipts.where("status = 'sent'").selectExpr("source_document_id", "true AS team_knows")
+    marked = lookup(outbox, sent.distinct(), "source_document_id")
     return marked.selectExpr(*outbox.columns, "stage = 1 OR team_knows IS TRUE AS is_released")
 
 
@@ -89,10 +143,12 @@ def team_digest(episodes: DataFrame, sites: DataFrame, client_sites: DataFrame)
     )
 
 
-def indirect_alerts(episodes: DataFrame, links: DataFrame, client_sites: DataFrame) -> DataFrame:
-    """For each detection, the clients of every site that the reported site supplies."""
+def indirect_alerts(
+    episodes: DataFrame, links: DataFrame, client_sites: DataFrame, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Each detection, with its ``carried`` columns, for the clients of the sites it supplies."""
     upstream, downstream = "upstream_location_id", "downstream_location_id"
-    detections = episodes.selectExpr(*_EVENT_KEY, f"location_id AS {upstream}")
+    detections = episodes.selectExpr(*_EVENT_KEY, *carried, f"location_id AS {upstream}")
     steps = links.where(f"{upstream} <> {downstream}").select(upstream, downstream).distinct()
     affected = lookup(steps, detections.select(upstream).distinct(), upstream, "left_semi")
 
@@ -109,4 +165,5 @@ def indirect_alerts(episodes: DataFrame, links: DataFrame, client_sites: DataFra
         "client_id",
         "'indirect' AS alert_kind",
         "direct IS TRUE AS also_direct",
+        *carried,
     )

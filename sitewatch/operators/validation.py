@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sitewatch import schemas
 from sitewatch.functions.dates import day_first_day, iso_day, utc_day
 from sitewatch.functions.text import json_object
+from sitewatch.operators.joins import all_present
 from sitewatch.operators.runs import with_run
 
 AUDIT_SOURCE = "audit"
@@ -31,7 +32,7 @@ class Rules:
 
     def is_valid(self) -> Column:
         """True exactly when there are no ``reasons``."""
-        present = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in self.required))
+        present = F.expr(all_present(self.required))
         readable = (F.isnotnull(self.parse_date(name)) for name in self.required_dates)
         return reduce(and_, readable, present)
 
@@ -54,7 +55,13 @@ class Rules:
 
     def accepted(self, rows: DataFrame) -> DataFrame:
         """The valid rows, typed."""
-        return self.typed(rows.where(self.is_valid()))
+        dates = self.required_dates + self.optional_dates
+        parsed = F.struct(*(self.parse_date(name).alias(name) for name in dates))
+        # Spark copies an expression into a filter on its result, unless a generator is in between.
+        typed = rows.where(all_present(self.required)).select(
+            *(name for name in rows.columns if name not in dates), F.inline(F.array(parsed))
+        )
+        return typed.where(all_present(self.required_dates)).select(*rows.columns)
 
     def rejected(self, rows: DataFrame) -> DataFrame:
         """The other rows, with their original text as ``raw_row`` and a ``rejection_reason``."""

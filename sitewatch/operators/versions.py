@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sitewatch import schemas
 from sitewatch.functions.dates import utc_day
 from sitewatch.functions.text import json_object
-from sitewatch.operators.joins import Keys, broadcast_if_small, split_by_load, union_all
+from sitewatch.operators.joins import Keys, broadcast_if_small, touched_by, union_all
 from sitewatch.operators.ranking import first_per_key
 from sitewatch.operators.runs import RUN_ORDER
 from sitewatch.operators.validation import AUDIT_SOURCE
@@ -114,31 +114,37 @@ def disagreeing_sources(bronze: DataFrame) -> DataFrame:
     )
 
 
-def merged_documents(stored: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The stored documents after new bronze rows. Equal to a rebuild, in any order of loads."""
-    arrivals = as_documents(bronze)
-    touched, untouched = split_by_load(stored, arrivals, "source_document_id")
-    return latest(touched.unionByName(arrivals), "source_document_id").unionByName(untouched)
+def document_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Those of a load's ``latest_documents`` that are new or supersede the stored version.
+
+    Upserting them equals a rebuild, in any order of loads.
+    """
+    key = "source_document_id"
+    touched = touched_by(stored, arrivals, key).select(key, "last_updated_date", *schemas.ORIGIN)
+    contenders = union_all(arrivals, touched.withColumn("is_stored", F.lit(True)))
+    winners = first_per_key(contenders, key, f"{VERSION_ORDER}, is_stored NULLS LAST")
+    return winners.where("is_stored IS NULL").drop("is_stored")
 
 
-def merged_sites(stored: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The stored sites after new bronze rows, each with a ``change_kind``.
+def site_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Those of a load's ``latest_sites`` that are new or supersede the stored version.
 
-    A site is 'kept', along with its match, while its name and country stay the same. Otherwise it
-    is 'new' or 'changed', and unmatched.
+    The ``change_kind`` is 'kept', and the match stays, if name and country are the same as before.
+    Otherwise the site is 'new' or 'changed', and unmatched.
     """
-    touched, untouched = split_by_load(stored, bronze, "location_id")
+    touched = touched_by(stored, arrivals, "location_id")
     remembered = f"struct(site_name, country, {', '.join(_MATCH_COLUMNS)})"
-    contenders = union_all(touched.withColumn("before", F.expr(remembered)), latest_sites(bronze))
+    contenders = union_all(touched.withColumn("before", F.expr(remembered)), arrivals)
     before = F.expr("first(before, true) OVER (PARTITION BY location_id)")
     change_kind = F.expr("""
         CASE WHEN before IS NULL THEN 'new'
              WHEN before.site_name = site_name AND before.country = country THEN 'kept'
              ELSE 'changed' END""")
     match = {n: F.expr(f"if(change_kind = 'kept', before.{n}, {n})") for n in _MATCH_COLUMNS}
-    winners = latest(contenders.withColumn("before", before), "location_id")
-    merged = winners.withColumn("change_kind", change_kind).withColumns(match).drop("before")
-    return merged.unionByName(untouched.withColumn("change_kind", F.lit("kept")))
+    marked = contenders.withColumns({"is_stored": F.isnotnull("before"), "before": before})
+    winners = first_per_key(marked, "location_id", f"{VERSION_ORDER}, is_stored DESC")
+    changes = winners.where("NOT is_stored").withColumn("change_kind", change_kind)
+    return changes.withColumns(match).drop("before", "is_stored")
 
 
 def site_merge_counts(stored: DataFrame, bronze: DataFrame, runs: DataFrame) -> DataFrame:
@@ -147,7 +153,8 @@ def site_merge_counts(stored: DataFrame, bronze: DataFrame, runs: DataFrame) ->
         F.expr("max(last_updated_date) AS last_updated_date")
     )
     # The stored sites enter as a run without a name or a time, which sorts before all others.
-    versions = union_all(arrivals, stored.select("location_id", "last_updated_date"))
+    touched = touched_by(stored.select("location_id", "last_updated_date"), bronze, "location_id")
+    versions = union_all(arrivals, touched)
     so_far = f"(PARTITION BY location_id ORDER BY {ARRIVAL_ORDER})"
     actions = versions.selectExpr(
         "ingestion_batch_id",
@@ -160,12 +167,13 @@ def site_merge_counts(stored: DataFrame, bronze: DataFrame, runs: DataFrame) ->
         F.expr(f"count_if(action = '{action}') AS {action}_sites")
         for action in ("inserted", "replaced", "ignored")
     ]
+    inserted_so_far = f"sum(inserted_sites) OVER (ORDER BY {RUN_ORDER})"
     return (
         union_all(actions, runs.select("ingestion_batch_id", "run_ts"))
         .groupBy("ingestion_batch_id", "run_ts")
         .agg(*counts)
-        .withColumn("total_sites", F.expr(f"sum(inserted_sites) OVER (ORDER BY {RUN_ORDER})"))
         .where("ingestion_batch_id IS NOT NULL")
+        .withColumn("total_sites", stored.count() + F.expr(inserted_so_far))
         .drop("run_ts")
     )
 

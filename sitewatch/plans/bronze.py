@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewatch.operators import validation, versions
-from sitewatch.operators.runs import batches_in_order, delivered_runs, in_batches
+from sitewatch.operators.joins import union_all
+from sitewatch.operators.runs import RUN_KEY, batches_in_order, in_batches, with_run
 from sitewatch.plans.warehouse import Warehouse
 from sitewatch.session import in_parallel
+from sitewatch.sources.tables import Table
 
 # The batches that a job covers. None stands for all of them.
 Batches = Sequence[str] | None
@@ -16,18 +18,35 @@ Batches = Sequence[str] | None
 
 def load_runs(warehouse: Warehouse, batch_ids: Batches = None, source: str | None = None) -> None:
     """Send each raw row of the given runs to bronze or to quarantine, and note the runs as done."""
-    raw = warehouse.raw.read().where(in_batches(batch_ids))
+    chosen = in_batches(batch_ids)
     if source is not None:
-        raw = raw.where(F.col("source") == source)
-    load_rows(warehouse, raw, batch_ids)
-    warehouse.validated_runs.append(delivered_runs(raw, warehouse.runs.read()))
+        chosen &= F.col("source") == source
+    sizes = run_sizes(warehouse).where(chosen)
+    load_rows(warehouse, warehouse.raw.read().where(chosen), batch_ids)
+    warehouse.validated_runs.append(sizes)
+
+
+def run_sizes(warehouse: Warehouse) -> DataFrame:
+    """The runs that have raw rows, with how many. Each part of raw is counted once, ever."""
+    parts, counts = warehouse.raw.parts(), warehouse.raw_counts
+    counted = {part for (part,) in counts.read().select("part").collect()}
+    if uncounted := [part for part in parts if part not in counted]:
+        rows = (warehouse.raw.read_part(part).withColumn("part", F.lit(part)) for part in uncounted)
+        per_run = union_all(*rows).groupBy("part", *RUN_KEY)
+        counts.append(per_run.agg(F.expr("count(*) AS raw_rows")))
+    current = counts.read().where(F.col("part").isin(parts)).coalesce(1).distinct()
+    sizes = current.groupBy(*RUN_KEY).agg(F.expr("sum(raw_rows) AS raw_rows"))
+    return with_run(sizes, warehouse.runs.read())
+
+
+def runs_not_in(warehouse: Warehouse, done: Table) -> DataFrame:
+    """The ``run_sizes`` that a job has not noted as done: new runs, and those that gained rows."""
+    return run_sizes(warehouse).join(done.read(), list(done.key), "left_anti")
 
 
 def pending_runs(warehouse: Warehouse) -> list[str]:
     """The runs that ``load_runs`` has not finished, or that have gained rows since it did."""
-    delivered = delivered_runs(warehouse.raw.read(), warehouse.runs.read())
-    done = warehouse.validated_runs
-    return batches_in_order(delivered.join(done.read(), list(done.key), "left_anti"))
+    return batches_in_order(runs_not_in(warehouse, warehouse.validated_runs))
 
 
 def load_rows(warehouse: Warehouse, raw: DataFrame, batch_ids: Batches = None) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from sitewatch.operators.matching import match_facilities
 from sitewatch.operators.runs import batches_in, in_batches
-from sitewatch.plans import bronze, gold, ingest, silver
+from sitewatch.plans import bronze, gold, ingest, monitoring, silver
 from sitewatch.plans.warehouse import Warehouse
 from sitewatch.session import in_parallel, materialize
 from sitewatch.sources.specs import SourceSpec
@@ -75,23 +75,36 @@ def resume_by_merging(warehouse: Warehouse) -> list[str]:
     return batch_ids
 
 
+def publish_and_notify(warehouse: Warehouse, audience: monitoring.Audience) -> None:
+    """Take the logged runs that are not through yet, if any, from raw to the outboxes."""
+    unmerged = bronze.runs_not_in(warehouse, warehouse.merged_runs)
+    if not (warehouse.compliance.exists() and unmerged.isEmpty()):
+        resume_by_merging(warehouse)
+    monitoring.follow_new_runs(warehouse, audience)
+
+
 def merge_runs(warehouse: Warehouse, batch_ids: Sequence[str]) -> None:
     """The stages of ``publish``, from the stored silver tables and the latest runs' bronze rows."""
     new_bronze = warehouse.bronze.read().where(in_batches(batch_ids))
-
-    def alert_and_merge_documents() -> None:
-        gold.append_alerts_of(warehouse, new_bronze)
-        silver.merge_documents(warehouse, new_bronze)
-
     in_parallel(
         warehouse.spark,
         lambda: silver.merge_and_match_sites(warehouse, new_bronze),
-        alert_and_merge_documents,
+        lambda: alert_and_merge_documents(warehouse, new_bronze),
     )
     gold.publish_compliance(warehouse)
     gold.check_quality(warehouse)
 
 
+def alert_and_merge_documents(warehouse: Warehouse, new_bronze: DataFrame) -> None:
+    """Append the alerts that new bronze rows raise, and only then let them into the documents."""
+    _, changes = in_parallel(
+        warehouse.spark,
+        lambda: gold.append_alerts_of(warehouse, new_bronze),
+        lambda: silver.changed_documents(warehouse, new_bronze),
+    )
+    warehouse.documents.upsert(changes)
+
+
 def rebuild_silver(warehouse: Warehouse) -> None:
     """Rebuild the document table and the matched site table from bronze."""
     in_parallel(

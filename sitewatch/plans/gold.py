@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from sitewatch.operators import alerts, compliance, matching, quality
-from sitewatch.operators.joins import split_by_load
+from sitewatch.operators.joins import touched_by
 from sitewatch.operators.ranking import first_per_key
 from sitewatch.operators.runs import last_batch_in
 from sitewatch.plans.warehouse import Warehouse
@@ -56,7 +56,7 @@ def merge_receipts(warehouse: Warehouse, receipts: DataFrame) -> None:
     """Mark alerts sent or failed. Receipts are kept, so their order of arrival cannot matter."""
     warehouse.receipts.append(receipts)
     outcomes = alerts.delivery_outcomes(warehouse.receipts.read())
-    warehouse.alerts.replace(alerts.with_outcomes(warehouse.alerts.read(), outcomes))
+    warehouse.alerts.upsert(alerts.changed_by_outcomes(warehouse.alerts.read(), outcomes))
 
 
 def update_alerts(warehouse: Warehouse, changed_outcomes: DataFrame) -> None:
@@ -68,8 +68,8 @@ def update_alerts(warehouse: Warehouse, changed_outcomes: DataFrame) -> None:
     key, stored = "source_document_id", warehouse.alerts.read()
     offered = warehouse.early_outcomes.read().unionByName(changed_outcomes)
     outcomes = materialize(first_per_key(offered, key, "receipts DESC"))
-    touched, untouched = split_by_load(stored, outcomes, key)
-    warehouse.alerts.replace(alerts.with_outcomes(touched, outcomes).unionByName(untouched))
+    touched = touched_by(stored, outcomes, key)
+    warehouse.alerts.upsert(alerts.changed_by_outcomes(touched, outcomes))
     warehouse.early_outcomes.replace(outcomes.join(touched, key, "left_anti"))
 
 

@@ -9,8 +9,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitewatch.operators.runs import in_batches
+from sitewatch.operators.runs import batches_in, batches_in_order, in_batches
 from sitewatch.plans.warehouse import Warehouse
+from sitewatch.schemas import ROW_KEY
 from sitewatch.session import in_parallel, materialize
 from sitewatch.sources import exports
 from sitewatch.sources.inputs import read_accepted_types
@@ -20,8 +21,8 @@ from sitewatch.sources.workbooks import ALL_FORMATS
 
 logger = logging.getLogger(__name__)
 
-# How many files there were of each source and status.
-Tally = Counter[tuple[str | None, str]]
+# How many files there were of each batch, source and status.
+Tally = Counter[tuple[str, str | None, str]]
 
 
 def ingest_export(
@@ -37,20 +38,29 @@ def ingest_export(
 
     It is an error if the path is missing, the source is unknown or not one file can be loaded. A
     full snapshot of which some file fails is logged as partial, lest its reports look withdrawn.
-    Pass the batch id again to repeat a run.
+
+    Pass the batch id again to repeat a run. Once a run is logged and has rows, other jobs may have
+    acted on it, so a repeat that would change it is refused: load repaired files as a new run.
     """
     if source not in {spec.source for spec in specs}:
         raise ValueError(f"No spec for the source {source!r}")
     batch_id, run_ts = _name_run(batch_id, run_ts)
     files = read_files(warehouse.spark, path, source, batch_id)
-    logged = warehouse.runs.read().where(in_batches([batch_id])).select("source").first()
+    logged = warehouse.runs.read().where(in_batches([batch_id])).drop("run_ts").first()
     if logged and logged.source != source:
         raise ValueError(f"The batch {batch_id} belongs to the source {logged.source!r}")
 
-    statuses = {status for _, status in ingest_files(warehouse, files, specs)}
+    opened, tally = _open_files(files, specs)
+    statuses = {status for *_, status in tally}
+    is_whole = is_full_snapshot and statuses == {"loaded"}
+    if logged:
+        _refuse_changes(warehouse, opened, [batch_id], is_whole and not logged.is_full_snapshot)
+        if logged.is_full_snapshot and statuses != {"loaded"}:
+            raise ValueError(f"{batch_id} is logged as a full snapshot, so every file must load")
+    _store_files(warehouse, opened, tally)
     if "loaded" not in statuses:
         raise ValueError(f"No file at {path} could be loaded: {sorted(statuses)}")
-    _log_run(warehouse, batch_id, source, run_ts, is_full_snapshot and statuses == {"loaded"})
+    _log_run(warehouse, batch_id, source, run_ts, is_whole)
     return batch_id
 
 
@@ -65,8 +75,11 @@ def ingest_folder(
     stem, run_ts = _name_run(batch_id, run_ts)
     files = exports.assign_sources(read_files(warehouse.spark, path, None, stem), specs)
     batched = files.withColumn("ingestion_batch_id", F.concat_ws("_", F.lit(stem), "source"))
-    tally = ingest_by_pattern(warehouse, batched, specs)
-    runs = {f"{stem}_{source}": source for source, status in tally if status == "loaded"}
+    opened, tally = _open_files(batched, specs, search_header=False)
+    runs = {own_batch_id: source for own_batch_id, source, status in tally if status == "loaded"}
+    if logged := batches_in(warehouse.runs.read().where(in_batches(list(runs)))):
+        _refuse_changes(warehouse, opened, logged)
+    _store_files(warehouse, opened, tally)
     for own_batch_id, source in runs.items():
         _log_run(warehouse, own_batch_id, source, run_ts, is_full_snapshot=False)
     return sorted(runs)
@@ -95,15 +108,78 @@ def ingest_files(
     A file that cannot be loaded stops nothing. Its cause goes to ``load_reports``, and missing and
     unexpected columns go to ``header_drift``. Rows that raw already holds are not added again.
     """
+    opened, tally = _open_files(files, specs, formats, search_header)
+    _store_files(warehouse, opened, tally)
+    return tally
+
+
+def log_scheduled_runs(
+    warehouse: Warehouse, schedule: DataFrame, tally: Tally | None = None
+) -> None:
+    """Log the runs of a ``schedule`` that are in raw, up to the last that ``tally`` has files for.
+
+    Without a tally, all that are in raw are logged. A run of which some file of its own source
+    failed is logged as partial, lest the reports in that file look withdrawn.
+    """
+    planned = batches_in_order(schedule)
+    arrived = {batch_id for batch_id, *_ in tally or ()}
+    while tally is not None and planned and planned[-1] not in arrived:
+        planned.pop()
+    unlogged = set(planned) - set(batches_in_order(warehouse.runs.read()))
+    earlier_rows = warehouse.raw.read().where(in_batches(sorted(unlogged - arrived)))
+    due = sorted(unlogged & arrived | set(batches_in(earlier_rows)))
+
+    is_whole = F.col("is_full_snapshot")
+    for batch_id, source, status in tally or ():
+        if status != "loaded":
+            is_whole &= ~(in_batches([batch_id]) & F.col("source").eqNullSafe(source))
+    if due:
+        runs = schedule.where(in_batches(due)).withColumn("is_full_snapshot", is_whole)
+        warehouse.runs.append(runs)
+
+
+def log_unscheduled_runs(warehouse: Warehouse, tally: Tally) -> None:
+    """Log each loaded batch that is not logged yet as a partial run of this moment."""
+    for batch_id, source in sorted(key[:2] for key in tally if key[2] == "loaded"):
+        _log_run(warehouse, batch_id, source, datetime.now(UTC), is_full_snapshot=False)
+
+
+def load_accepted_types(warehouse: Warehouse, path: str) -> None:
+    """Replace the accepted document types with those in a CSV file."""
+    warehouse.accepted_types.replace(read_accepted_types(warehouse.spark, path))
+
+
+def _open_files(
+    files: DataFrame,
+    specs: Sequence[SourceSpec],
+    formats: Sequence[str] = ALL_FORMATS,
+    search_header: bool = True,
+) -> tuple[DataFrame, Tally]:
     opened = materialize(exports.open_exports(files, specs, formats, search_header))
-    tally, batch_ids, loaded = Counter(), set(), defaultdict(list)
     outcomes = opened.where("part = 0").groupBy("ingestion_batch_id", "source", "status").count()
-    for batch_id, source, status, count in outcomes.collect():
-        tally[source, status] += count
-        batch_ids.add(batch_id)
+    return opened, Counter({tuple(outcome): count for *outcome, count in outcomes.collect()})
+
+
+def _refuse_changes(
+    warehouse: Warehouse, opened: DataFrame, logged: Sequence[str], becomes_full: bool = False
+) -> None:
+    """Raise if the files would change one of the ``logged`` runs that has rows already."""
+    stored = warehouse.raw.read().where(in_batches(logged))
+    settled = batches_in(stored)
+    rows = exports.export_rows(opened.where(in_batches(settled)))
+    if settled and (becomes_full or not rows.join(stored, list(ROW_KEY), "left_anti").isEmpty()):
+        raise ValueError(
+            f"These files would change what was logged as {', '.join(settled)}."
+            " Load them under a new batch id."
+        )
+
+
+def _store_files(warehouse: Warehouse, opened: DataFrame, tally: Tally) -> None:
+    loaded = defaultdict(list)
+    for batch_id, source, status in tally:
         if status == "loaded":
             loaded[source].append(batch_id)
-    scope = in_batches(sorted(batch_ids))
+    scope = in_batches(sorted({batch_id for batch_id, *_ in tally}))
 
     def append_rows(source: str) -> None:
         rows = exports.export_rows(opened.where(F.col("source") == source))
@@ -115,18 +191,12 @@ def ingest_files(
         lambda: _report_files(warehouse, opened, tally, scope),
         lambda: _report_drift(warehouse, opened, scope),
     )
-    return tally
-
-
-def load_accepted_types(warehouse: Warehouse, path: str) -> None:
-    """Replace the accepted document types with those in a CSV file."""
-    warehouse.accepted_types.replace(read_accepted_types(warehouse.spark, path))
 
 
 def _report_files(warehouse: Warehouse, opened: DataFrame, tally: Tally, scope: Column) -> None:
     table = warehouse.load_reports
     table.append(exports.load_report(opened).hint("rebalance"), scope)
-    for (source, status), count in tally.items():
+    for (_, source, status), count in tally.items():
         if status != "loaded":
             logger.warning("%d file(s) of %s not loaded, %s: %s", count, source, status, table.path)
 

@@ -1,41 +1,55 @@
 """Keep the event log of non-compliance reports, and the tables that follow from it."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitewatch.operators import lifecycle, risk
+from sitewatch.operators import lifecycle, notifications, risk
+from sitewatch.operators.joins import lookup
 from sitewatch.operators.matching import with_registry_id
-from sitewatch.operators.notifications import notifications_for
-from sitewatch.operators.runs import (
-    batches_in_order,
-    batches_of_same_days,
-    delivered_runs,
-    in_batches,
-)
+from sitewatch.operators.runs import batches_in_order, batches_of_same_days, in_batches
 from sitewatch.operators.validation import valid_rows
-from sitewatch.plans.bronze import Batches
+from sitewatch.plans.bronze import Batches, runs_not_in
 from sitewatch.plans.warehouse import Warehouse
 from sitewatch.session import in_parallel, materialize
 
+_EVENT_KEY = ["source_document_id", "detected_in_batch_id"]
+
+
+class Audience(NamedTuple):
+    """Who buys from whom, and how they want to hear. Without links, no risk warning is queued."""
+
+    client_sites: DataFrame
+    accounts: DataFrame
+    supply_links: DataFrame | None = None
 
-def follow_new_runs(
-    warehouse: Warehouse, client_sites: DataFrame, accounts: DataFrame
-) -> list[str]:
-    """Do all monitoring for the runs that have not had it yet, and return their batch ids.
 
-    A run that has no rows yet is left for later.
+def follow_new_runs(warehouse: Warehouse, audience: Audience) -> list[str]:
+    """Do all monitoring for the runs that are new or have gained rows, and return their batch ids.
+
+    The runs after them are read again too, since one may resolve a report that has only now come to
+    light. A run that has no rows yet is left for later. Silver should be up to date.
     """
-    done = warehouse.followed_runs.read()
-    waiting = warehouse.runs.read().join(done, "ingestion_batch_id", "left_anti")
-    new_raw = warehouse.raw.read().where(in_batches(batches_in_order(waiting)))
-    runs = materialize(delivered_runs(new_raw, waiting))
+    runs = materialize(runs_not_in(warehouse, warehouse.followed_runs))
     batch_ids = batches_in_order(runs)
-    log_events(warehouse, new_raw)
+    if not batch_ids:
+        return []
+    logged = batches_in_order(warehouse.runs.read())
+    since = logged[logged.index(batch_ids[0]) :]
+    log_events(warehouse, warehouse.raw.read().where(in_batches(since)))
+
+    def warn_of_risks() -> None:
+        update_geo_risk(warehouse, since)
+        if audience.supply_links is not None:
+            queue_risk_alerts(warehouse, audience, since)
+
     in_parallel(
         warehouse.spark,
         lambda: rebuild_status(warehouse),
-        lambda: update_geo_risk(warehouse, batch_ids),
-        lambda: queue_notifications(warehouse, client_sites, accounts, batch_ids),
+        lambda: queue_notifications(warehouse, audience, since),
+        lambda: follow_resolutions(warehouse, audience),
+        warn_of_risks,
     )
     warehouse.followed_runs.append(runs)
     return batch_ids
@@ -48,16 +62,15 @@ def log_events(warehouse: Warehouse, new_raw: DataFrame) -> None:
     moves on only after the log, so a retry finds the same events again and adds none of them.
     """
     tracked, runs = warehouse.tracked.read(), warehouse.runs.read()
-    stretches = materialize(lifecycle.continue_stretches(tracked, new_raw, runs))
-    events = lifecycle.events_of(lifecycle.episodes_of(stretches))
-    logged, registry = warehouse.events.read(), warehouse.registry.read()
-    state = lifecycle.tracked_documents(tracked, valid_rows(new_raw, runs), stretches)
-    _, prepared = in_parallel(
+    stretches, updates = in_parallel(
         warehouse.spark,
-        lambda: warehouse.events.append(lifecycle.as_log_entries(events, logged, registry)),
-        lambda: materialize(state),
+        lambda: materialize(lifecycle.continue_stretches(tracked, new_raw, runs)),
+        lambda: materialize(lifecycle.update_dates(valid_rows(new_raw, runs))),
     )
-    warehouse.tracked.replace(prepared)
+    events = lifecycle.events_of(lifecycle.episodes_of(stretches))
+    logged, registry = warehouse.events.read(), warehouse.registry.read()
+    warehouse.events.append(lifecycle.as_log_entries(events, logged, registry))
+    warehouse.tracked.upsert(lifecycle.tracking_changes(tracked, updates, stretches))
 
 
 def rebuild_status(warehouse: Warehouse) -> None:
@@ -87,9 +100,62 @@ def update_geo_risk(warehouse: Warehouse, batch_ids: Batches = None) -> None:
 
 
 def queue_notifications(
-    warehouse: Warehouse, client_sites: DataFrame, accounts: DataFrame, batch_ids: Batches = None
+    warehouse: Warehouse, audience: Audience, batch_ids: Batches = None
 ) -> None:
     """Put the notifications for the given runs' events in the outbox, unless they are there."""
     scope = in_batches(batch_ids, "detected_in_batch_id")
     events = warehouse.events.read().where(scope)
-    warehouse.outbox.append(notifications_for(events, client_sites, accounts), scope)
+    queued = notifications.notifications_for(events, audience.client_sites, audience.accounts)
+    warehouse.outbox.append(queued, scope)
+    if warehouse.notification_receipts.exists():
+        _apply_receipts(warehouse, events)
+
+
+def merge_notification_receipts(warehouse: Warehouse, receipts: DataFrame) -> None:
+    """Mark notifications sent or failed. Receipts are kept, so their order cannot matter."""
+    warehouse.notification_receipts.append(receipts)
+    _apply_receipts(warehouse, receipts)
+
+
+def _apply_receipts(warehouse: Warehouse, concerned: DataFrame) -> None:
+    """Rewrite the notifications of some events whose stored receipts tell something new."""
+    events = concerned.select(*_EVENT_KEY).distinct()
+    outbox, receipts = (
+        lookup(table.read(), events, _EVENT_KEY, "left_semi")
+        for table in (warehouse.outbox, warehouse.notification_receipts)
+    )
+    warehouse.outbox.upsert(notifications.changed_by_receipts(outbox, receipts))
+
+
+def follow_resolutions(warehouse: Warehouse, audience: Audience) -> None:
+    """End episodes by withdrawal or by a new certificate, and announce each ending once.
+
+    ``effective_status`` is the status table in which a certificate, too, ends a report.
+    """
+    episodes = lifecycle.episodes_in_log(warehouse.events.read())
+    sightings = lifecycle.first_sightings(warehouse.bronze.read())
+    closed = materialize(lifecycle.close_episodes(episodes, warehouse.documents.read(), sightings))
+
+    def announce() -> None:
+        announced = warehouse.resolution_outbox.read().select(*_EVENT_KEY).distinct()
+        ended = lifecycle.resolutions_with_status(closed).join(announced, _EVENT_KEY, "left_anti")
+        clients = audience.client_sites, audience.accounts
+        notices = notifications.resolution_notices(materialize(ended), *clients)
+        warehouse.resolution_outbox.append(notices)
+
+    status = lifecycle.site_status(warehouse.sites.read(), closed)
+    in_parallel(warehouse.spark, lambda: warehouse.effective_status.replace(status), announce)
+
+
+def queue_risk_alerts(warehouse: Warehouse, audience: Audience, batch_ids: Batches = None) -> None:
+    """Queue the given runs' indirect alerts, and the days that ``update_geo_risk`` has flagged."""
+    events = warehouse.events.read().where(in_batches(batch_ids, "detected_in_batch_id"))
+    notices = notifications.risk_notices(
+        events.where(f"event_type = '{lifecycle.DETECTED}'"),
+        warehouse.geo_alerts.read(),
+        audience.supply_links,
+        audience.client_sites,
+        audience.accounts,
+    )
+    scope = in_batches(batch_ids, "detected_in_batch_id") | F.isnull("detected_in_batch_id")
+    warehouse.risk_outbox.append(notices, scope)

@@ -74,8 +74,20 @@ def _verdicts(warehouse: Warehouse) -> DataFrame:
 
 
 def merge_documents(warehouse: Warehouse, new_bronze: DataFrame) -> None:
-    """Upsert new bronze rows into the document table, reading no other history."""
-    warehouse.documents.replace(versions.merged_documents(warehouse.documents.read(), new_bronze))
+    """Upsert new bronze rows into the document table. Only changed documents are written."""
+    warehouse.documents.upsert(changed_documents(warehouse, new_bronze))
+
+
+def changed_documents(warehouse: Warehouse, new_bronze: DataFrame) -> DataFrame:
+    """The rows that new bronze rows put into the document table, reading no other history."""
+    arrivals = materialize(versions.latest_documents(new_bronze))
+    return versions.document_changes(warehouse.documents.read(), arrivals)
+
+
+def changed_sites(warehouse: Warehouse, new_bronze: DataFrame) -> DataFrame:
+    """The rows that new bronze rows put into the site table, each with its ``change_kind``."""
+    arrivals = materialize(versions.latest_sites(new_bronze))
+    return versions.site_changes(warehouse.sites.read(), arrivals)
 
 
 def merge_sites(warehouse: Warehouse, batch_ids: Batches) -> None:
@@ -84,25 +96,25 @@ def merge_sites(warehouse: Warehouse, batch_ids: Batches) -> None:
     stored, new_bronze = warehouse.sites.read(), warehouse.bronze.read().where(load)
     counts = versions.site_merge_counts(stored, new_bronze, warehouse.runs.read().where(load))
     # The log is complete before the table moves on, so a retry can never log against the result.
-    _, merged = in_parallel(
+    _, changes = in_parallel(
         warehouse.spark,
         lambda: warehouse.site_merge_log.append(counts),
-        lambda: materialize(versions.merged_sites(stored, new_bronze)),
+        lambda: changed_sites(warehouse, new_bronze),
     )
-    warehouse.sites.replace(merged)
+    warehouse.sites.upsert(changes)
 
 
 def merge_and_match_sites(warehouse: Warehouse, new_bronze: DataFrame) -> DataFrame:
     """Upsert new bronze rows into the site table, matching only the new and changed sites.
 
-    Returns the ``change_kind`` of each location id. If the registry has changed as well, call
-    ``follow_registry`` first.
+    Returns the ``change_kind`` of each site written. No other site is looked at again, so call
+    ``follow_registry`` first if the registry has changed, and ``apply_reviews`` after new reviews.
     """
-    merged = materialize(versions.merged_sites(warehouse.sites.read(), new_bronze))
-    kept, fresh = merged.where("change_kind = 'kept'"), merged.where("change_kind <> 'kept'")
+    changes = materialize(changed_sites(warehouse, new_bronze))
+    kept, fresh = changes.where("change_kind = 'kept'"), changes.where("change_kind <> 'kept'")
     matched = matching.match_sites(fresh, warehouse.registry.read(), warehouse.match_rules)
-    warehouse.sites.replace(_curated(warehouse, kept.unionByName(matched)))
-    return merged.select("location_id", "change_kind")
+    warehouse.sites.upsert(_curated(warehouse, kept.unionByName(matched)))
+    return changes.select("location_id", "change_kind")
 
 
 def rebuild_site_history(warehouse: Warehouse) -> None:

@@ -41,20 +41,25 @@ class Warehouse:
 
         load_report = _OF_BATCH | schemas.LOAD_REPORT | {"error": "string"}
         drift = _OF_BATCH | schemas.SCHEMA_DRIFT
+        run_sizes = schemas.RUN_SIZES, *schemas.RUN_SIZES
         self.runs = table("raw/runs", schemas.RUNS, _BATCH)
         self.raw = table("raw/raw", schemas.RAW, *_ROW, by=_BATCH)
+        self.raw_counts = table("raw/raw_counts", schemas.RAW_COUNTS, "part")
         self.load_reports = table("raw/load_reports", load_report, *_FILE, "status")
         self.header_drift = table("raw/header_drift", drift, *_FILE, "header", "column_number")
         self.receipts = table("raw/receipts", schemas.RECEIPTS, "receipt_id")
+        self.notification_receipts = table(
+            "raw/notification_receipts", schemas.NOTIFICATION_RECEIPTS, "receipt_id"
+        )
 
         self.bronze = table("bronze/bronze", schemas.BRONZE, *_ROW, by=_BATCH)
         self.audit_bronze = table("bronze/audit_bronze", schemas.AUDIT_BRONZE, "record_id")
         self.rejected = table("bronze/rejected", schemas.REJECTED, *_ROW, by="source")
-        self.validated_runs = table("bronze/validated_runs", schemas.RUN_SIZES, *schemas.RUN_SIZES)
+        self.validated_runs = table("bronze/validated_runs", *run_sizes)
         self.run_marks = table("bronze/run_marks", schemas.RUN_MARKS, _BATCH)
 
-        self.sites = table("silver/sites", schemas.STORED_SITES)
-        self.documents = table("silver/documents", schemas.STORED_DOCUMENTS)
+        self.sites = table("silver/sites", schemas.STORED_SITES, "location_id")
+        self.documents = table("silver/documents", schemas.STORED_DOCUMENTS, "source_document_id")
         self.provider_documents = table("silver/provider_documents", schemas.DOCUMENT)
         self.site_merge_log = table("silver/site_merge_log", schemas.SITE_MERGE_LOG, _BATCH)
         self.site_history = table("silver/site_history", schemas.SITE_HISTORY)
@@ -64,17 +69,22 @@ class Warehouse:
         self.compliance = table("gold/compliance", schemas.COMPLIANCE)
         self.alerts = table("gold/alerts", schemas.STORED_ALERTS, "source_document_id")
         self.early_outcomes = table("gold/early_outcomes", schemas.OUTCOMES)
-        self.merged_runs = table("gold/merged_runs", schemas.RUN_SIZES, *schemas.RUN_SIZES)
+        self.merged_runs = table("gold/merged_runs", *run_sizes)
         self.quality = table("gold/quality", schemas.QUALITY_REPORT)
 
         day = "country", "detection_date"
         self.events = table("monitoring/events", schemas.EVENTS, "event_id")
-        self.tracked = table("monitoring/tracked", schemas.TRACKED_DOCUMENTS)
-        self.followed_runs = table("monitoring/followed_runs", _OF_BATCH, _BATCH)
+        self.tracked = table("monitoring/tracked", schemas.TRACKED_DOCUMENTS, "doc_ref")
+        self.followed_runs = table("monitoring/followed_runs", *run_sizes)
         self.status = table("monitoring/status", schemas.SITE_STATUS)
+        self.effective_status = table("monitoring/effective_status", schemas.EFFECTIVE_STATUS)
         self.geo_risk = table("monitoring/geo_risk", schemas.GEO_RISK)
         self.geo_alerts = table("monitoring/geo_alerts", schemas.GEO_ALERTS, *day)
-        self.outbox = table("monitoring/outbox", schemas.OUTBOX, "notification_id")
+        self.outbox = table("monitoring/outbox", schemas.STORED_OUTBOX, "notification_id")
+        self.risk_outbox = table("monitoring/risk_outbox", schemas.RISK_OUTBOX, "notification_id")
+        self.resolution_outbox = table(
+            "monitoring/resolution_outbox", schemas.RESOLUTION_OUTBOX, "notification_id"
+        )
         self.model_reports = table("models/model_reports", schemas.MODEL_REPORTS, "path")
 
         if attached:

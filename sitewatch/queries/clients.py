@@ -2,29 +2,62 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitewatch.models.supplier_ranking import rank_alternatives
+from sitewatch import schemas
+from sitewatch.models.supplier_ranking import History, rank_alternatives
 from sitewatch.operators import alternatives, notifications, suppliers
 from sitewatch.operators.risk import score_sites
-from sitewatch.plans.monitoring import queue_notifications
+from sitewatch.plans import monitoring
 from sitewatch.queries.layers import Layers
-from sitewatch.session import in_parallel, materialize
+from sitewatch.session import materialize
 from sitewatch.sources.inputs import Folder
+from sitewatch.streaming.backfill import by_hash
 
 
 def notification_outbox(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Queue a notification per event, recipient and channel: the team first, then the clients."""
     data = Layers(spark, data_dir)
     warehouse = data.warehouse(events=materialize(data.events))
-    queue_notifications(warehouse, data.client_sites, data.client_accounts)
+    monitoring.queue_notifications(warehouse, data.audience)
+    return warehouse.outbox.read().select(*schemas.OUTBOX)
+
+
+def outbox_delivery_status(spark: SparkSession, data_dir: Folder) -> DataFrame:
+    """Merge the gateway's receipts into the outbox, load by load: who heard of what, and when."""
+    data = Layers(spark, data_dir)
+    warehouse = data.warehouse(events=materialize(data.events))
+    monitoring.queue_notifications(warehouse, data.audience)
+    for load in by_hash(data.notification_receipts, "receipt_id", count=2):
+        monitoring.merge_notification_receipts(warehouse, load)
     return warehouse.outbox.read()
 
 
+def ncr_resolution_followup(spark: SparkSession, data_dir: Folder) -> DataFrame:
+    """Tell team and clients of each report that a certificate or a withdrawal has ended."""
+    data = Layers(spark, data_dir)
+    data.validate_once()
+    events, documents = data.computed(data.events, data.documents)
+    warehouse = data.warehouse(
+        events=events, documents=documents, bronze=data.bronze, sites=data.site_ids
+    )
+    monitoring.follow_resolutions(warehouse, data.audience)
+    return warehouse.resolution_outbox.read()
+
+
+def risk_alert_outbox(spark: SparkSession, data_dir: Folder) -> DataFrame:
+    """Queue indirect supply-chain alerts for clients, and flagged countries for the team alone."""
+    data = Layers(spark, data_dir)
+    warehouse = data.warehouse(events=materialize(data.events))
+    monitoring.update_geo_risk(warehouse)
+    monitoring.queue_risk_alerts(warehouse, data.audience._replace(supply_links=data.supply_links))
+    return warehouse.risk_outbox.read()
+
+
 def notification_release(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Which queued notifications may go out, since no client may hear before the team has."""
     data = Layers(spark, data_dir)
     events = materialize(data.events)
     outbox = notifications.notifications_for(events, data.client_sites, data.client_accounts)
-    return notifications.with_release(outbox, events, data.receipts).drop("status", "sent_at")
+    return notifications.with_release(outbox, data.receipts).drop("status", "sent_at", "attempts")
 
 
 def team_alert_digest(spark: SparkSession, data_dir: Folder) -> DataFrame:
@@ -75,10 +108,10 @@ def alternative_comparison(spark: SparkSession, data_dir: Folder) -> DataFrame:
 
 
 def supplier_ranking_model(spark: SparkSession, data_dir: Folder) -> DataFrame:
-    """Recommendations ranked by a model, learned from history, of who stays compliant."""
+    """Recommendations ranked by a model, learned from past offers, of what clients take up."""
     data = Layers(spark, data_dir)
     data.keep("episodes")
-    features, (_, *market) = in_parallel(
-        spark, lambda: materialize(data.risk_features), lambda: data.market
-    )
-    return rank_alternatives(data.warehouse(), features, *market)
+    owners = materialize(data.sites.select("location_id", "organisation_id"))
+    history = History(data.offers, data.episodes, owners, data.client_sites)
+    _, *market = data.market
+    return rank_alternatives(data.warehouse(), history, *market)

@@ -19,6 +19,7 @@ from sitewatch.operators import (
     versions,
 )
 from sitewatch.operators.runs import latest_run_day
+from sitewatch.plans.monitoring import Audience
 from sitewatch.plans.warehouse import Warehouse
 from sitewatch.session import in_parallel, materialize, new_folder
 from sitewatch.sources.inputs import Inputs
@@ -50,6 +51,10 @@ class Layers(Inputs):
         """Materialize the named layer, so that all layers derived from it afterwards share it."""
         setattr(self, name, materialize(getattr(self, name)))
 
+    def validate_once(self) -> None:
+        """Store bronze without the sites' details, for a query that reads it several times."""
+        self.bronze = materialize(self.bronze.select(*schemas.DOCUMENT_FIELDS, "ingested_at"))
+
     def matches_and(self, *layers: DataFrame) -> list[DataFrame]:
         """The matched sites and other layers, which are computed while the names are searched."""
         others = (partial(materialize, layer) for layer in layers)
@@ -65,6 +70,10 @@ class Layers(Inputs):
     def specs(self) -> list[SourceSpec]:
         return specs_from_table(self.source_specs)
 
+    @cached_property
+    def audience(self) -> Audience:
+        return Audience(self.client_sites, self.client_accounts)
+
     @cached_property
     def today(self) -> date | None:
         return latest_run_day(self.runs)
@@ -87,7 +96,8 @@ class Layers(Inputs):
 
     @cached_property
     def site_names(self) -> DataFrame:
-        return self.sites.select("location_id", "site_name", "country")
+        newest = versions.latest(self.bronze, "location_id")
+        return newest.select("location_id", "site_name", "country")
 
     @cached_property
     def documents(self) -> DataFrame:
@@ -124,6 +134,7 @@ class Layers(Inputs):
 
     @cached_property
     def market(self) -> Market:
+        self.validate_once()
         status, certified, profiles = self.computed(
             self.status,
             alternatives.certified_sites(self.bronze, self.runs),

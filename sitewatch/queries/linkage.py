@@ -11,7 +11,6 @@ from sitewatch.models.same_place import predict_recent_pairs
 from sitewatch.operators import curation, identity, matching
 from sitewatch.operators.runs import batches_older_than, in_batches
 from sitewatch.plans import silver
-from sitewatch.plans.warehouse import Warehouse
 from sitewatch.queries.layers import Layers
 from sitewatch.session import materialize
 from sitewatch.sources.inputs import Folder
@@ -29,7 +28,7 @@ def site_matching(spark: SparkSession, data_dir: Folder) -> DataFrame:
 
 
 def site_matching_approx(spark: SparkSession, data_dir: Folder) -> DataFrame:
-    """Match against a very large registry by comparing only names that share a rare fragment."""
+    """Match against a very large registry by comparing only names that share a rare trigram."""
     data = Layers(spark, data_dir)
     rules = matching.MatchRules(approximate=True)
     return matching.match_sites(data.site_names, data.registry, rules)
@@ -42,21 +41,20 @@ def incremental_site_matching(spark: SparkSession, data_dir: Folder) -> DataFram
     earlier = in_batches(batches_older_than(data.runs, timedelta(days=365)))
     silver.merge_and_match_sites(warehouse, data.bronze.where(earlier))
     changes = silver.merge_and_match_sites(warehouse, data.bronze.where(~earlier))
-    return warehouse.sites.read().select(*_MATCHED_SITE).join(changes, "location_id")
+    sites = warehouse.sites.read().select(*_MATCHED_SITE)
+    return sites.join(changes, "location_id", "left").fillna({"change_kind": "kept"})
 
 
 def registry_change_matching(spark: SparkSession, data_dir: Folder) -> DataFrame:
-    """Update the matches once the registry has gained the sites that curators confirmed."""
+    """Match against the previous registry, then follow its additions, edits and withdrawals."""
     data = Layers(spark, data_dir)
-    before = data.warehouse()
-    before.sites.replace(matching.match_sites(data.sites, data.registry))
-    matched = before.sites.read()
+    warehouse = data.warehouse(registry=data.registry)
+    warehouse.sites.replace(matching.match_sites(data.sites, data.previous_registry))
+    matched = warehouse.sites.read()
 
-    extended = curation.extended_registry(data.registry, matched, data.verdicts)
-    after = Warehouse(spark, before.root, registry=materialize(extended))
-    silver.follow_registry(after, previous=data.registry)
+    silver.follow_registry(warehouse, data.previous_registry)
     earlier = matched.selectExpr("location_id", "registry_site_id AS previous_registry_site_id")
-    return after.sites.read().select(*_MATCHED_SITE).join(earlier, "location_id")
+    return warehouse.sites.read().select(*_MATCHED_SITE).join(earlier, "location_id")
 
 
 def match_exact(spark: SparkSession, data_dir: Folder) -> DataFrame:

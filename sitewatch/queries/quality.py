@@ -17,6 +17,7 @@ from sitewatch.sources.inputs import Folder
 def quality_report(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """All 26 assertions over the layers, each with its severity and its number of failures."""
     data = Layers(spark, data_dir)
+    data.validate_once()
     sites, documents, alerts = data.matches_and(data.documents, data.alerts)
     published = compliance.site_compliance(data.registry, sites, documents)
     warehouse = data.warehouse(

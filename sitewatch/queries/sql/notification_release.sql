@@ -2,8 +2,6 @@ SELECT o.* EXCLUDE (status, sent_at),
     o.recipient_type = 'internal' OR EXISTS (
         SELECT 1
         FROM delivery_receipts r
-        WHERE r.source_document_id = e.source_document_id AND r.status = 'sent'
-            AND r.received_at >= e.event_timestamp
+        WHERE r.source_document_id = o.source_document_id AND r.status = 'sent'
     ) AS is_released
 FROM notification_outbox o
-JOIN ncr_event_log e USING (source_document_id, detected_in_batch_id)

@@ -3,15 +3,18 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitewatch import schemas
 from sitewatch.operators.joins import lookup
+from sitewatch.plans.full_run import publish_and_notify
 from sitewatch.plans.gold import append_alerts
+from sitewatch.plans.ingest import log_scheduled_runs
 from sitewatch.queries.layers import Layers
 from sitewatch.sources.inputs import Folder
 from sitewatch.sources.workbooks import XLSX
 from sitewatch.streaming import jobs
-from sitewatch.streaming.backfill import backfill_files, backfill_rows, by_hash, by_runs
+from sitewatch.streaming.backfill import backfill_files, backfill_rows, by_batches, by_hash, by_runs
 
 
 def stream_export_ingest(spark: SparkSession, data_dir: Folder) -> DataFrame:
@@ -53,6 +56,29 @@ def stream_monitor(spark: SparkSession, data_dir: Folder) -> DataFrame:
     return lookup(warehouse.compliance.read(), alerted, "source_document_id")
 
 
+def stream_landing_to_outbox(spark: SparkSession, data_dir: Folder) -> DataFrame:
+    """Take arriving workbooks to the outbox; the compliance table, with what each row set off."""
+    data = Layers(spark, data_dir)
+    warehouse = data.warehouse(
+        raw=data.raw, registry=data.registry, accepted_types=data.accepted_types
+    )
+    stream = partial(
+        jobs.run_workbooks, specs=data.specs, audience=data.audience, schedule=data.runs
+    )
+    backfill_files(warehouse, stream, by_batches(data.export_files, data.runs))
+    # The history may hold runs that are later than the last file.
+    log_scheduled_runs(warehouse, data.runs)
+    publish_and_notify(warehouse, data.audience)
+
+    key = "source_document_id"
+    last_event = "max_by(event_type, struct(event_timestamp, detected_in_batch_id))"
+    events = warehouse.events.read().groupBy(key).agg(F.expr(f"{last_event} AS last_event_type"))
+    queued = warehouse.outbox.read().groupBy(key).agg(F.expr("count(*) AS notifications"))
+    alerts = warehouse.alerts.read().select(key, "detected_at")
+    set_off = alerts.join(events.join(queued, key), key, "full")
+    return lookup(warehouse.compliance.read(), set_off, key).fillna(0, ["notifications"])
+
+
 def stream_ncr_alerts(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Raise each new report's alert as its run arrives, once ever, also across restarts."""
     data = Layers(spark, data_dir)

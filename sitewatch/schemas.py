@@ -61,6 +61,18 @@ AUDIT_FIELDS = (
 # What identifies one delivered row.
 ROW_KEY = ("ingestion_batch_id", "source_file", "row_ord")
 
+# The columns of a delivered row that documents, alerts and events are made from.
+DOCUMENT_FIELDS = (
+    *ROW_KEY,
+    *DATE_FIELDS,
+    "source",
+    "doc_ref",
+    "document_type",
+    "location_id",
+    "site_name",
+    "country",
+)
+
 
 def ddl(schema: Schema) -> str:
     """The schema in the form Spark's readers take."""
@@ -110,6 +122,19 @@ RECEIPTS = {
     **_text("source_document_id", "status", "channel", "detail"),
     "received_at": "timestamp",
 }
+NOTIFICATION_RECEIPTS = {
+    "receipt_id": "bigint",
+    **_text("source_document_id", "detected_in_batch_id", "recipient_type"),
+    "client_id": "bigint",
+    **_text("channel", "status"),
+    "received_at": "timestamp",
+}
+OFFERS = {
+    **_of("bigint", "offer_id", "client_id"),
+    **_text("location_id", "alternative_location_id"),
+    "taken_up": "boolean",
+    "offered_at": "timestamp",
+}
 CLIENT_ACCOUNTS = {
     "client_id": "bigint",
     "client_name": "string",
@@ -140,6 +165,7 @@ REJECTED = {
     "rejected_at": "timestamp",
 }
 RUN_SIZES = {"ingestion_batch_id": "string", "raw_rows": "bigint"}
+RAW_COUNTS = {**_text("part", "ingestion_batch_id", "source"), "raw_rows": "bigint"}
 RUN_MARKS = {
     **_text("ingestion_batch_id", "source"),
     "ingested_at": "timestamp",
@@ -229,6 +255,7 @@ SITE_STATUS = {
     **_of("date", "first_ncr_date", "last_ncr_date", "last_resolved_date"),
     "avg_resolution_days": "double",
 }
+EFFECTIVE_STATUS = {name: kind for name, kind in SITE_STATUS.items() if name != "registry_site_id"}
 GEO_RISK = {
     "country": "string",
     "detection_date": "date",
@@ -243,6 +270,24 @@ OUTBOX = {
     "status": "string",
     "sent_at": "timestamp",
 }
+STORED_OUTBOX = {**OUTBOX, "attempts": "bigint"}
+RESOLUTION_OUTBOX = {
+    **_text("notification_id", "source_document_id", "detected_in_batch_id", "location_id"),
+    "resolved_at": "timestamp",
+    "resolved_by": "string",
+    "active_ncr_count": "bigint",
+    **_text("site_status", "recipient_type", "recipient_id", "channel"),
+    "stage": "int",
+    "status": "string",
+}
+RISK_OUTBOX = {
+    **_text("notification_id", "alert_kind", "country"),
+    "alert_date": "date",
+    **_text("source_document_id", "detected_in_batch_id"),
+    **_text("upstream_location_id", "downstream_location_id"),
+    **_text("recipient_type", "recipient_id", "channel", "status"),
+    "sent_at": "timestamp",
+}
 MODEL_REPORTS = {
     **_text("model", "path"),
     **_of("bigint", "training_rows", "held_out_rows", "held_out_positives"),

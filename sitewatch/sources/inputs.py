@@ -38,9 +38,12 @@ class Inputs:
     source_specs = _table("source_specs", schemas.SOURCE_SPECS)
     accepted_types = _table("accepted_types", schemas.ACCEPTED_TYPES)
     registry = _table("site_registry", schemas.REGISTRY)
+    previous_registry = _table("previous_registry", schemas.REGISTRY)
     audit_records = _table("audit_records", schemas.AUDIT_RECORDS)
     reviews = _table("match_reviews", schemas.MATCH_REVIEWS)
     receipts = _table("delivery_receipts", schemas.RECEIPTS)
+    notification_receipts = _table("notification_receipts", schemas.NOTIFICATION_RECEIPTS)
+    offers = _table("recommendation_outcomes", schemas.OFFERS)
     client_accounts = _table("client_accounts", schemas.CLIENT_ACCOUNTS)
     client_sites = _table("client_sites", schemas.CLIENT_SITES)
     supply_links = _table("supply_links", schemas.SUPPLY_LINKS)

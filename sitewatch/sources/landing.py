@@ -1,72 +1,97 @@
-"""Export files in folders.
+"""Export files in folders. Tasks list and read them, so no list of files passes through one place.
 
-A landing folder is laid out as ``source=SOURCE/batch=BATCH_ID/FILE``. All three names may be
-percent-encoded, which is how text that a path cannot hold gets through.
+A landing folder is laid out as ``source=SOURCE/batch=BATCH_ID/FILE``, where all three names may be
+percent-encoded. What a path cannot hold travels in an envelope: a file named ``ENVELOPE_PREFIX``
+and a hash, whose first line gives the three true names as JSON.
+
+Spark's own readers pass over empty files and names that begin with a dot or an underscore. Here
+they are read like any other, and only a file system's bookkeeping is left out.
 """
 
-from collections.abc import Iterator
-from urllib.parse import quote
+import hashlib
+import json
+import re
+from collections.abc import Iterator, Sequence
+from posixpath import basename
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitewatch.session import scanned_bytes
+from sitewatch import schemas
+from sitewatch.session import materialize, scanned_bytes, task_count
 from sitewatch.sources import filesystem
 
 # By default a stream ignores a new file whose time stamp is a week older than the newest one's.
 STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+ENVELOPE_PREFIX = "envelope@"
+
+_PLAIN_NAME = re.compile(r"[A-Za-z0-9][\w .()-]{0,199}", re.ASCII)
+_BOOKKEEPING = re.compile(r"_SUCCESS|\.DS_Store|\..*\.crc", re.DOTALL)
+_UNSEEN_BY_SPARK = "size = 0 OR path RLIKE '/[._][^/]*$'"
+
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_EMPTY_NAME = "%00"
 _SPLIT_BYTES = 128 << 20
+_OPENING_COST_BYTES = 32 << 10
+_BYTES_PER_TASK = 1 << 20
+_BYTES_PER_BATCH = 8 << 20
 
 
 def read_files(spark: SparkSession, path: str, source: str | None, batch_id: str) -> DataFrame:
-    """A file, or the files in a folder, as one batch of a source. A missing path is an error."""
-    return _all_files(_listing(spark, path, recursive=False)).select(
-        _decoded(_path_part(-1)).alias("source_file"),
-        F.lit(source).cast("string").alias("source"),
-        F.lit(batch_id).alias("ingestion_batch_id"),
-        "content",
-    )
+    """A file, or the files right in a folder, as a batch of a source. The path must exist."""
+    system, root = _open(spark, path)
+    return _read(system, _list(system, _paths(spark, [root])), lineage=(source, batch_id))
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Every file of a landing folder, with the source and batch it was handed in for."""
-    return _with_lineage(_all_files(_listing(spark, folder, recursive=True)))
+    system, root = _open(spark, folder)
+    batches = _subfolders(system, _subfolders(system, [root]))
+    return _read(system, _list(system, _paths(spark, batches)))
 
 
-def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a landing folder as they arrive, except those in ``empty_landing_files``."""
+def watch_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the paths that appear in a landing folder, for ``read_arrivals``."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    return _with_lineage(_scanned_files(reader.load(folder, **STREAM_OPTIONS)))
+    return reader.load(folder, **STREAM_OPTIONS).select("path", "length")
 
 
-def empty_landing_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a landing folder that have no bytes, which a scan passes over in silence."""
-    return _with_lineage(_empty_files(_listing(spark, folder, recursive=True)))
+def read_arrivals(arrivals: DataFrame, folder: str) -> DataFrame:
+    """The files of a micro-batch of ``watch_landing``, and those beside them that it cannot see.
+
+    Only the batch folders that received a file are looked into again. An empty file starts a
+    micro-batch without showing in it, so if none did, all of them are.
+    """
+    spark = arrivals.sparkSession
+    system, root = _open(spark, folder)
+    within = F.substring_index("path", "/", -3)
+    path = F.concat(F.lit(f"{root}/"), within)
+    in_layout = F.col("path").endswith(F.concat(F.lit(f"{basename(root)}/"), within))
+    seen = arrivals.where(in_layout).select(path.alias("path"), F.col("length").alias("size"))
+    homes = seen.selectExpr("regexp_replace(path, '/[^/]*$', '')").distinct().collect()
+    batches = [home for (home,) in homes] or _subfolders(system, _subfolders(system, [root]))
+    unseen = _list(system, _paths(spark, batches)).where(_UNSEEN_BY_SPARK)
+    return _read(system, seen.where(f"NOT ({_UNSEEN_BY_SPARK})").union(unseen))
 
 
 def write_landing(files: DataFrame, folder: str) -> None:
     """Unpack a table of files into a landing folder. Each task writes its own files."""
-    spark = files.sparkSession
-    filesystem.make_folder(spark, folder)
-    uri = _arrow_uri(spark, folder)
+    filesystem.make_folder(files.sparkSession, folder)
+    system, root = _open(files.sparkSession, folder)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(uri)
         for batch in batches:
             for *names, content in zip(*batch.columns):
-                source, batch_id, name = (_encoded(name.as_py()) for name in names)
-                home = f"{root}/source={source}/batch={batch_id}"
-                system.create_dir(home)
-                with system.open_output_stream(f"{home}/{name}", compression=None) as file:
-                    file.write(content.as_buffer())
+                home, name, data = _landed([name.as_py() for name in names], content.as_py())
+                system.create_dir(f"{root}/{home}")
+                with system.open_output_stream(f"{root}/{home}/{name}", compression=None) as file:
+                    file.write(data)
             yield batch.select(["source_file"])
 
-    wanted = files.select("source", "ingestion_batch_id", "source_file", "content")
+    wanted = files.select(*schemas.EXPORT_FILES)
     wanted.mapInArrow(unpack, "source_file string").write.save(format="noop", mode="append")
 
 
@@ -78,61 +103,85 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files.repartition(cores, "source_file")
 
 
-def _listing(spark: SparkSession, path: str, recursive: bool) -> DataFrame:
-    if not filesystem.exists(spark, path):
-        raise FileNotFoundError(f"No export at {path}")
-    return spark.read.load(filesystem.literal(path), "binaryFile", recursiveFileLookup=recursive)
-
-
-def _all_files(listing: DataFrame) -> DataFrame:
-    return _scanned_files(listing).union(_empty_files(listing))
-
+def _landed(names: list[str], content: bytes) -> tuple[str, str, bytes]:
+    """The folder, name and bytes under which a file of this name, source and batch is stored."""
 
-def _scanned_files(listing: DataFrame) -> DataFrame:
-    return listing.where("length > 0").select(_without_scheme("_metadata.file_path"), "content")
+    def stand_in(text: str) -> str:
+        return ENVELOPE_PREFIX + hashlib.sha256(text.encode()).hexdigest()
 
+    name, source, batch_id = (n if _PLAIN_NAME.fullmatch(n) else stand_in(n) for n in names)
+    if [name, source, batch_id] != names or not content:
+        name, content = stand_in(names[0]), f"{json.dumps(names)}\n".encode() + content
+    return f"source={source}/batch={batch_id}", name, content
 
-def _empty_files(listing: DataFrame) -> DataFrame:
-    """What Spark's listing of a path holds and its scan does not."""
-    names = pa.table({"listed": pa.array(listing.inputFiles(), pa.string())})
-    listed = listing.sparkSession.createDataFrame(names).select(_without_scheme("listed"))
-    unscanned = listed.join(_scanned_files(listing), "uri", "left_anti")
-    return unscanned.withColumn("content", F.lit(b""))
 
+def _delivered(path: str, content: bytes) -> tuple:
+    """Undo ``_landed``."""
+    source, batch_id, name = path.split("/")[-3:]
+    if re.fullmatch(f"{ENVELOPE_PREFIX}[0-9a-f]{{64}}", name):
+        names, _, content = content.partition(b"\n")
+        return *json.loads(names), content
+    names = name, source.removeprefix("source="), batch_id.removeprefix("batch=")
+    return *map(unquote, names), content
 
-def _without_scheme(name: str) -> Column:
-    return F.regexp_replace(name, "^[^/]*/+", "/").alias("uri")
-
-
-def _with_lineage(files: DataFrame) -> DataFrame:
-    def name(position: int, prefix: str = "") -> Column:
-        written = _decoded(_path_part(position))
-        return _decoded(F.regexp_replace(written, f"^{prefix}({_EMPTY_NAME}$)?", ""))
-
-    return files.select(
-        name(-1).alias("source_file"),
-        name(-3, "source=").alias("source"),
-        name(-2, "batch=").alias("ingestion_batch_id"),
-        "content",
-    )
 
+def _open(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"No export at {path}")
+    uri = quote(filesystem.qualified(spark, path), safe="/:@")
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
-def _path_part(position: int) -> Column:
-    return F.expr(f"split_part(uri, '/', {position})")
 
+def _subfolders(system: FileSystem, folders: Sequence[str]) -> list[str]:
+    entries = (entry for folder in folders for entry in system.get_file_info(FileSelector(folder)))
+    return [entry.path for entry in entries if entry.type == FileType.Directory]
 
-def _decoded(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
+def _paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
 
-def _encoded(name: str) -> str:
-    """Percent-encode a name, with a leading dot or underscore, which would hide it from Spark."""
-    text = "".join(letter if letter.isalnum() else quote(letter, safe=" ") for letter in name)
-    if text.startswith((".", "_")):
-        return f"%{ord(text[0]):02X}{text[1:]}"
-    return text or _EMPTY_NAME
 
+def _list(system: FileSystem, paths: DataFrame) -> DataFrame:
+    """The ``path`` and ``size`` of each file that is one of ``paths`` or lies right in one."""
 
-def _arrow_uri(spark: SparkSession, path: str) -> str:
-    uri = quote(filesystem.qualified(spark, path), safe="/:@")
-    return uri.replace("s3a://", "s3://", 1)
+    def listing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place in system.get_file_info(batch["path"].to_pylist()):
+                inside = place.type == FileType.Directory
+                entries = system.get_file_info(FileSelector(place.path)) if inside else [place]
+                files = [
+                    {"path": entry.path, "size": entry.size}
+                    for entry in entries
+                    if entry.is_file and not _BOOKKEEPING.fullmatch(entry.base_name)
+                ]
+                if files:
+                    yield pa.RecordBatch.from_pylist(files)
+
+    return paths.mapInArrow(listing, "path string, size long")
+
+
+def _read(system: FileSystem, files: DataFrame, lineage: tuple | None = None) -> DataFrame:
+    """The listed files as export files: of one source and batch, or of those their paths name."""
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, held = [], 0
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with system.open_input_stream(path, compression=None) as file:
+                data = file.read()
+            rows.append((basename(path), *lineage, data) if lineage else _delivered(path, data))
+            held += len(data) + _OPENING_COST_BYTES
+            if held >= _BYTES_PER_BATCH:
+                yield _as_batch(rows)
+                rows, held = [], 0
+        if rows:
+            yield _as_batch(rows)
+
+    listed = materialize(files)
+    work = listed.selectExpr(f"coalesce(sum(size + {_OPENING_COST_BYTES}), 0)").first()[0]
+    spread = listed.repartition(task_count(listed.sparkSession, work, _BYTES_PER_TASK), "path")
+    return spread.mapInArrow(contents, schemas.ddl(schemas.EXPORT_FILES))
+
+
+def _as_batch(files: list[tuple]) -> pa.RecordBatch:
+    row_type = pa.struct(pa.schema(schemas.EXPORT_FILES))
+    return pa.RecordBatch.from_struct_array(pa.array(files, row_type))

@@ -3,11 +3,14 @@
 import uuid
 from dataclasses import dataclass
 from functools import lru_cache
-from posixpath import dirname
+from itertools import filterfalse
+from posixpath import basename, dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitewatch.operators.joins import broadcast_if_small
+from sitewatch.operators.ranking import first_per_key
 from sitewatch.schemas import Schema, ddl
 from sitewatch.session import scanned_bytes
 from sitewatch.sources import filesystem
@@ -18,6 +21,10 @@ SMALL_WRITE_BYTES = 1 << 30
 # Loads that are smaller than this on average are worth rewriting as one.
 SMALL_LOAD_BYTES = 128 << 20
 
+# Changes are folded into a table once there are this many and they weigh half as much as the rest,
+# so that each changed byte pays for rewriting at most two others.
+FOLD_FROM_CHANGES = 8
+
 # The version that appends go to until a table is first replaced.
 _FIRST_VERSION = "v00000000"
 
@@ -38,8 +45,10 @@ class Table:
     """A table kept as ``vNUMBER/load=ID`` folders, each of which counts once Spark has finished it.
 
     ``append`` adds a load to the current version, so several sources can append at the same time.
-    ``replace`` starts the next version and must be the only writer; a table can be rebuilt from
-    itself. Superseded and unfinished folders are left for the storage's own expiry rules.
+    ``upsert`` adds a ``change=NUMBER`` folder, whose rows hide earlier ones of the same key when
+    the table is read. ``replace`` starts the next version; a table can be rebuilt from itself.
+    Those two must be the only writer. Superseded and unfinished folders are left for the storage's
+    own expiry rules.
 
     ``archive`` holds rows that belong to the table but are stored elsewhere and only read.
     """
@@ -53,7 +62,7 @@ class Table:
 
     def __post_init__(self):
         # A finished load never changes, so the same loads need to be listed only once.
-        self._scan = lru_cache(maxsize=1)(self._list_files)
+        self._scan = lru_cache(maxsize=2)(self._list_files)
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been written or archived."""
@@ -80,30 +89,69 @@ class Table:
             rows = rows.join(stored, list(self.key), "left_anti")
         self._write(rows, dirname(loads[0]) if loads else f"{self.path}/{_FIRST_VERSION}", gather)
 
+    def upsert(self, rows: DataFrame) -> None:
+        """Store rows of distinct keys in place of those with the same key. No other is written."""
+        if not self.key or self.archive is not None:
+            raise ValueError(f"{self.path} has no key or is attached, so its rows cannot change")
+        loads = self._loads()
+        if not loads:
+            self.append(rows)
+            return
+        version = dirname(loads[0])
+        number = len(filesystem.matching(self.spark, version, "change=*")) + 1
+        self._write(rows, version, self._is_worth_gathering(rows), f"change={number}")
+        if number >= FOLD_FROM_CHANGES:
+            appended, changed = map(scanned_bytes, map(self._scan, _by_kind(self._loads())))
+            if 2 * changed >= appended:
+                self.replace(self.read())
+
+    def parts(self) -> list[str]:
+        """Names for the archive and the appended loads. What a name stands for never changes."""
+        appended, _ = _by_kind(self._loads())
+        if self.archive is None:
+            return list(appended)
+        return [f"archive of {scanned_bytes(self.archive)} bytes", *appended]
+
+    def read_part(self, name: str) -> DataFrame:
+        """The rows of one of the ``parts``."""
+        return self.archive if name.startswith("archive of ") else self._list_files((name,))
+
     def append_row(self, **values: object) -> None:
         """Add a single row, such as an entry of a log, unless its key is stored."""
         columns = {name: F.lit(values[name]).cast(kind) for name, kind in self.schema.items()}
         self.append(self.spark.range(1, numPartitions=1).withColumns(columns))
 
     def compact(self) -> bool:
-        """Rewrite several small loads as one, and tell whether there were any."""
-        loads = self._loads()
-        if len(loads) < 2 or scanned_bytes(self._scan(loads)) >= len(loads) * SMALL_LOAD_BYTES:
+        """Fold in all changes or rewrite several small loads as one, and tell if there were any."""
+        appended, changes = _by_kind(self._loads())
+        if changes:
+            self.replace(self.read())
+            return True
+        rows = self._scan(appended)
+        if len(appended) < 2 or scanned_bytes(rows) >= len(appended) * SMALL_LOAD_BYTES:
             return False
-        self.replace(self._scan(loads))
+        self.replace(rows)
         return True
 
     def _loads(self) -> tuple[str, ...]:
-        """The finished loads of the newest version that has any."""
+        """The finished loads and changes of the newest version that has any."""
         for version in versions(self.spark, self.path):
             if markers := filesystem.matching(self.spark, version, "*/_SUCCESS"):
                 return tuple(sorted(map(dirname, markers)))
         return ()
 
     def _rows_of(self, loads: tuple[str, ...]) -> DataFrame:
+        appended, changes = _by_kind(loads)
+        rows = self._scan(appended)
+        if changes:
+            changed = self._scan(changes)
+            hidden = broadcast_if_small(changed.select(*self.key), bound=changed)
+            newest = first_per_key(changed, self.key, "change DESC") if changes[1:] else changed
+            unchanged = rows.join(hidden, list(self.key), "left_anti")
+            rows = newest.drop("change").unionByName(unchanged)
         if self.archive is None:
-            return self._scan(loads)
-        return self.archive.unionByName(self._scan(loads)) if loads else self.archive
+            return rows
+        return self.archive.unionByName(rows) if loads else self.archive
 
     def _list_files(self, loads: tuple[str, ...]) -> DataFrame:
         if not loads:
@@ -115,14 +163,25 @@ class Table:
             for name in self.schema
         )
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", dirname(loads[0]))
-        return reader.parquet(*map(filesystem.literal, loads)).selectExpr(*columns)
+        order = ["int(change) AS change"] if _is_change(loads[0]) else []
+        return reader.parquet(*map(filesystem.literal, loads)).selectExpr(*columns, *order)
 
     def _is_worth_gathering(self, rows: DataFrame) -> bool:
         return self.partition_by is not None and scanned_bytes(rows) < SMALL_WRITE_BYTES
 
-    def _write(self, rows: DataFrame, version: str, gather: bool) -> None:
+    def _write(self, rows: DataFrame, version: str, gather: bool, folder: str = "") -> None:
         rows = rows.selectExpr(*self.schema)
         if gather:
             rows = rows.hint("rebalance", self.partition_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{version}/load={uuid.uuid4()}", partitionBy=self.partition_by)
+        folder = folder or f"load={uuid.uuid4()}"
+        writer.parquet(f"{version}/{folder}", partitionBy=self.partition_by)
+
+
+def _is_change(folder: str) -> bool:
+    return basename(folder).startswith("change=")
+
+
+def _by_kind(folders: tuple[str, ...]) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """The appended loads, and the changes."""
+    return tuple(filterfalse(_is_change, folders)), tuple(filter(_is_change, folders))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sitewatch.operators.runs import in_batches, split_into_loads
+from sitewatch.operators.runs import batches_in, in_batches, split_into_loads
 from sitewatch.plans.warehouse import Warehouse
 from sitewatch.session import in_parallel, new_folder
 from sitewatch.sources import filesystem
@@ -35,6 +35,13 @@ def by_runs(raw: DataFrame, runs: DataFrame, count: int = DELIVERIES) -> list[Da
     return [first, *(raw.where(in_batches(load)) for load in later)]
 
 
+def by_batches(files: DataFrame, runs: DataFrame, count: int = DELIVERIES) -> list[DataFrame]:
+    """Deliveries of whole batches of files in run order. Those of no listed run come last."""
+    earlier = split_into_loads(runs.where(in_batches(batches_in(files))), count)[:-1]
+    last = files.where(~in_batches([batch_id for load in earlier for batch_id in load]))
+    return [*(files.where(in_batches(load)) for load in earlier), last]
+
+
 def backfill_rows(warehouse: Warehouse, stream: Stream, deliveries: Sequence[DataFrame]) -> None:
     """Feed deliveries of rows to a stream through a landing folder of their own."""
     spark = warehouse.spark

@@ -20,25 +20,18 @@ from sitewatch import schemas
 from sitewatch.operators.alerts import delivery_outcomes
 from sitewatch.operators.runs import batches_in, in_batches
 from sitewatch.operators.validation import valid_rows
-from sitewatch.operators.versions import merged_sites
 from sitewatch.plans import bronze, full_run, gold, ingest, monitoring, silver
 from sitewatch.plans.warehouse import Warehouse
-from sitewatch.session import in_parallel, materialize
-from sitewatch.sources.landing import STREAM_OPTIONS, empty_landing_files, stream_landing
+from sitewatch.session import in_parallel, materialize, scratch_scope
+from sitewatch.sources.landing import STREAM_OPTIONS, read_arrivals, watch_landing
 from sitewatch.sources.specs import SourceSpec
 from sitewatch.sources.workbooks import ALL_FORMATS
 
-# All that the document-level streams need. A micro-batch is not pruned once it is handed over.
-_DOCUMENT_FIELDS = (
-    *schemas.ROW_KEY,
-    *schemas.DATE_FIELDS,
-    "source",
-    "doc_ref",
-    "document_type",
-    "location_id",
-    "site_name",
-    "country",
-)
+_STATE_ON_DISK = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.boundedMemoryUsage": "true",
+}
 
 
 def ingest_workbooks(
@@ -50,11 +43,36 @@ def ingest_workbooks(
 ) -> StreamingQuery:
     """Load each arriving workbook into raw, and report those that cannot be loaded."""
 
-    def load(files: DataFrame) -> None:
-        empty = empty_landing_files(warehouse.spark, landing)
-        ingest.ingest_files(warehouse, files.unionByName(empty), specs, formats)
+    def load(arrivals: DataFrame) -> None:
+        ingest.ingest_files(warehouse, read_arrivals(arrivals, landing), specs, formats)
 
-    return _start(warehouse, "workbooks", stream_landing(warehouse.spark, landing), load, interval)
+    return _start(warehouse, "workbooks", watch_landing(warehouse.spark, landing), load, interval)
+
+
+def run_workbooks(
+    warehouse: Warehouse,
+    landing: str,
+    specs: Sequence[SourceSpec],
+    audience: monitoring.Audience,
+    schedule: DataFrame | None = None,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Take arriving workbooks through every layer to the outboxes. Needs whole batches in order.
+
+    A ``schedule`` in the form of the run log gives each batch its time and tells the full
+    snapshots; a batch that it lacks goes no further than raw. Without one, each batch is a partial
+    run of the moment it arrives.
+    """
+
+    def load(arrivals: DataFrame) -> None:
+        tally = ingest.ingest_files(warehouse, read_arrivals(arrivals, landing), specs)
+        if schedule is None:
+            ingest.log_unscheduled_runs(warehouse, tally)
+        else:
+            ingest.log_scheduled_runs(warehouse, schedule, tally)
+        full_run.publish_and_notify(warehouse, audience)
+
+    return _start(warehouse, "runs", watch_landing(warehouse.spark, landing), load, interval)
 
 
 def validate_rows(
@@ -76,7 +94,7 @@ def merge_documents(
     def load(raw: DataFrame) -> None:
         silver.merge_documents(warehouse, valid_rows(raw, warehouse.runs.read()))
 
-    rows = _raw_rows(warehouse, landing).select(*_DOCUMENT_FIELDS)
+    rows = _document_rows(warehouse, landing)
     return _start(warehouse, "documents", rows, load, interval)
 
 
@@ -85,10 +103,9 @@ def raise_alerts(warehouse: Warehouse, landing: str, interval: str | None = None
 
     def load(raw: DataFrame) -> None:
         new_bronze = materialize(valid_rows(raw, warehouse.runs.read()))
-        gold.append_alerts_of(warehouse, new_bronze)
-        silver.merge_documents(warehouse, new_bronze)
+        full_run.alert_and_merge_documents(warehouse, new_bronze)
 
-    rows = _raw_rows(warehouse, landing).select(*_DOCUMENT_FIELDS)
+    rows = _document_rows(warehouse, landing)
     return _start(warehouse, "alerts", rows, load, interval)
 
 
@@ -113,11 +130,11 @@ def log_events(warehouse: Warehouse, landing: str, interval: str | None = None)
     """Log detections and resolutions, and keep the sites' status. Needs whole runs in order."""
 
     def load(raw: DataFrame) -> None:
-        sites = merged_sites(warehouse.sites.read(), valid_rows(raw, warehouse.runs.read()))
+        new_bronze = valid_rows(raw, warehouse.runs.read())
         in_parallel(
             warehouse.spark,
             lambda: monitoring.log_events(warehouse, raw),
-            lambda: warehouse.sites.replace(sites),
+            lambda: warehouse.sites.upsert(silver.changed_sites(warehouse, new_bronze)),
         )
         monitoring.rebuild_status(warehouse)
 
@@ -133,7 +150,7 @@ def watch_countries(
         monitoring.log_events(warehouse, raw)
         monitoring.update_geo_risk(warehouse, batches_in(raw))
 
-    rows = _raw_rows(warehouse, landing).select(*_DOCUMENT_FIELDS)
+    rows = _document_rows(warehouse, landing)
     return _start(warehouse, "countries", rows, load, interval)
 
 
@@ -145,9 +162,9 @@ def track_receipts(
 ) -> StreamingQuery:
     """Update the stored alerts from receipts that may come late, twice or out of order.
 
-    Spark's state store remembers the receipts seen and each document's running outcome, and hands
-    over the outcomes that change. Its number of partitions, one per core unless given, is fixed
-    when the stream first starts.
+    Spark's state store remembers the receipts seen and each document's running outcome, on disk
+    and not on the heap, and hands over the outcomes that change. Its number of partitions, one per
+    core unless given, is fixed when the stream first starts.
     """
 
     def load(outcomes: DataFrame) -> None:
@@ -156,6 +173,8 @@ def track_receipts(
     session = warehouse.spark.newSession()
     partitions = state_partitions or session.sparkContext.defaultParallelism
     session.conf.set("spark.sql.shuffle.partitions", partitions)
+    for setting, value in _STATE_ON_DISK.items():
+        session.conf.set(f"spark.sql.streaming.stateStore.{setting}", value)
     outcomes = delivery_outcomes(_arriving(session, landing, schemas.RECEIPTS))
     return _start(warehouse, "receipts", outcomes, load, interval, output_mode="update")
 
@@ -164,6 +183,11 @@ def _raw_rows(warehouse: Warehouse, landing: str) -> DataFrame:
     return _arriving(warehouse.spark, landing, schemas.RAW)
 
 
+def _document_rows(warehouse: Warehouse, landing: str) -> DataFrame:
+    """A micro-batch is not pruned once it is handed over, so its columns are chosen before."""
+    return _raw_rows(warehouse, landing).select(*schemas.DOCUMENT_FIELDS)
+
+
 def _arriving(spark: SparkSession, landing: str, schema: schemas.Schema) -> DataFrame:
     return spark.readStream.schema(schemas.ddl(schema)).options(**STREAM_OPTIONS).parquet(landing)
 
@@ -176,9 +200,13 @@ def _start(
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
+    def load_and_tidy(rows: DataFrame, _: int) -> None:
+        with scratch_scope(warehouse.spark):
+            load(rows)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda rows, _: load(rows))
+        stream.writeStream.foreachBatch(load_and_tidy)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
         .trigger(**trigger)

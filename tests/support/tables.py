@@ -23,6 +23,9 @@ INPUT_SCHEMAS = {
     "audit_records": schemas.AUDIT_RECORDS,
     "match_reviews": schemas.MATCH_REVIEWS,
     "delivery_receipts": schemas.RECEIPTS,
+    "notification_receipts": schemas.NOTIFICATION_RECEIPTS,
+    "recommendation_outcomes": schemas.OFFERS,
+    "previous_registry": schemas.REGISTRY,
     "client_accounts": schemas.CLIENT_ACCOUNTS,
     "client_sites": schemas.CLIENT_SITES,
     "supply_links": schemas.SUPPLY_LINKS,

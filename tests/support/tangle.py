@@ -178,6 +178,30 @@ def tangled_tables(seed):
         {"upstream_location_id": mostly(pick(stops)), "downstream_location_id": mostly(pick(stops))}
         for _ in range(80)
     ]
+    notification_receipts = [
+        {
+            "receipt_id": number,
+            "source_document_id": mostly(pick(list(documents)[:12])),
+            "detected_in_batch_id": pick(BATCH_IDS),
+            "recipient_type": pick(["internal", "client", "client", "Client", None]),
+            "client_id": mostly(dice.randrange(-1, 5)),
+            "channel": pick(["email", "email", "push", "dashboard", "fax", None]),
+            "status": pick(["sent", "sent", "failed", "failed", "queued", "SENT", None]),
+            "received_at": moment(),
+        }
+        for number in range(9000)
+    ]
+    offers = [
+        {
+            "offer_id": number,
+            "client_id": mostly(dice.randrange(-1, 16)),
+            "location_id": mostly(location()),
+            "alternative_location_id": mostly(pick(stops)),
+            "taken_up": pick([True, False, None]),
+            "offered_at": moment(),
+        }
+        for number in range(200)
+    ]
     listed = ["GMPC", "GMPNC", "AUDIT", "APIREG", "APIREG", None]
     return {
         "raw_exports": raw,
@@ -187,6 +211,8 @@ def tangled_tables(seed):
         "audit_records": with_copies(audits),
         "match_reviews": with_copies(reviews),
         "delivery_receipts": with_copies(receipts),
+        "notification_receipts": with_copies(notification_receipts),
+        "recommendation_outcomes": with_copies(offers),
         "client_accounts": accounts,
         "client_sites": with_copies(relations),
         "supply_links": with_copies(links),

@@ -1,24 +1,27 @@
 """Whole runs, checked against the rules applied to their input by other means."""
 
+from collections import Counter
 from dataclasses import asdict
+from operator import itemgetter
 
 import pyarrow as pa
 import pytest
 
-from sitewatch.queries import loading, publishing
+from sitewatch.queries import loading, publishing, streams
 from sitewatch.schemas import EXPORT_FIELDS
 from sitewatch.sources.cells import sheet_rows
 from sitewatch.sources.specs import SourceSpec
+from sitewatch.sources.xls import xls_cells
 from sitewatch.sources.xlsx import xlsx_cells
 from tests.support.plain_sql import PlainSql
 from tests.support.tables import assert_rows, raw_rows, run, write_inputs
 from tests.support.workbooks import xlsx
 
 
-def rows_of_file(file, spec):
+def rows_of_file(file, spec, read_cells=xlsx_cells):
     """The loading rules, applied to one file in plain Python."""
     try:
-        sheet = sheet_rows(xlsx_cells(file["content"]))
+        sheet = sheet_rows(read_cells(file["content"]))
     except Exception:
         return
     wanted = {
@@ -67,6 +70,37 @@ def test_a_run_publishes_the_history_and_the_new_files(
     assert_rows(publishing.full_run(spark, sample_dir), after["gold_site_compliance"])
 
 
+def test_streamed_workbooks_of_both_formats_reach_the_outbox(
+    spark, sample_dir, sample_sql, new_rows, tmp_path
+):
+    specs = {spec["source"]: spec for spec in sample_sql.rows("source_specs")}
+    files = [file for file in sample_sql.rows("export_files") if file["source"] in specs]
+    old_format = [row for f in files for row in rows_of_file(f, specs[f["source"]], xls_cells)]
+    statuses = dict(loading.file_load_report(spark, sample_dir)["source_file", "status"].collect())
+    run_of = itemgetter("ingestion_batch_id", "source")
+    partial = {run_of(file) for file in files if statuses[file["source_file"]] != "loaded"}
+    runs = sample_sql.rows("ingest_runs")
+    for logged in runs:
+        logged["is_full_snapshot"] &= run_of(logged) not in partial
+    unchanged = "site_registry", "accepted_types", "client_sites", "client_accounts"
+    tables = {name: sample_sql.rows(name) for name in unchanged}
+    raw = sample_sql.rows("raw_exports") + new_rows + old_format
+    after = PlainSql(write_inputs(tmp_path, raw_exports=raw, ingest_runs=runs, **tables))
+
+    key = "source_document_id"
+    alerted = {row[key]: row["detected_at"] for row in after.rows("gold_ncr_alerts")}
+    in_run_order = [("event_timestamp", "ascending"), ("detected_in_batch_id", "ascending")]
+    events = after["ncr_event_log"].sort_by(in_run_order).to_pylist()
+    last_event = {row[key]: row["event_type"] for row in events}
+    queued = Counter(row[key] for row in after.rows("notification_outbox"))
+    expected = [
+        (*row.values(), alerted.get(row[key]), last_event.get(row[key]), queued[row[key]])
+        for row in after.rows("gold_site_compliance")
+    ]
+    assert old_format and partial
+    assert_rows(streams.stream_landing_to_outbox(spark, sample_dir), expected)
+
+
 def test_a_run_skips_rows_that_raw_holds_and_files_it_cannot_use(spark, tmp_path):
     lines = raw_rows({"doc_ref": "same row as history"}, {"doc_ref": "new"}, {"doc_ref": "N/A"})
     sheet = [EXPORT_FIELDS, *([line.get(name) for name in EXPORT_FIELDS] for line in lines)]

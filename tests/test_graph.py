@@ -7,6 +7,7 @@ import pytest
 
 from sitewatch.operators import graph
 from sitewatch.queries import linkage
+from sitewatch.session import scanned_bytes
 from tests.support import brute_force
 from tests.support.tables import assert_rows
 
@@ -61,6 +62,16 @@ def test_nearest_origins_equal_a_breadth_first_search_in_few_passes(spark):
     assert one_per_pass.call_count < 20
 
 
+def test_a_deep_graph_without_plain_chains_keeps_its_plans_small(spark):
+    edges = [(f"{tier}{a}", f"{tier + 1}{b}") for tier in range(59) for a in "xy" for b in "xy"]
+    found = graph.nearest_origins(
+        spark.createDataFrame([("0x",), ("0y",)], "node string"),
+        spark.createDataFrame(edges, "tail string, head string"),
+    )
+    assert scanned_bytes(found) < 1 << 20
+    assert_rows(found, brute_force.nearest_origins(["0x", "0y"], edges))
+
+
 def site_ties(sql, decisions):
     sites = [("site", row["location_id"]) for row in sql.rows("silver_sites")]
     entries = [("registry", row["registry_site_id"]) for row in sql.rows("site_registry")]

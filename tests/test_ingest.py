@@ -6,8 +6,11 @@ import pytest
 from sitewatch.plans import ingest
 from sitewatch.plans.warehouse import Warehouse
 from sitewatch.queries import loading, streams
+from sitewatch.schemas import EXPORT_FILES, ddl
+from sitewatch.sources import landing
 from sitewatch.sources.specs import SourceSpec, specs_from_yaml
 from sitewatch.sources.workbooks import ROWS_PER_PART
+from sitewatch.streaming import jobs
 from tests.support.tables import assert_rows, write_inputs
 from tests.support.workbooks import xls, xlsx
 
@@ -54,9 +57,9 @@ REPORT = [
     ("export_long", "xlsx", "loaded", 2, len(LONG)),
     ("export_header_only", "xlsx", "loaded", 2, 0),
     ("export_short", "xlsx", "missing_columns", 2, 0),
-    ("export_old", "xls", "not_xlsx", None, 0),
+    ("export_old", "xls", "loaded", 2, 1),
     ("export_cut", "xlsx", "unreadable", None, 0),
-    ("export_empty", "xls", "not_xlsx", None, 0),
+    ("export_empty", "xls", "unreadable", None, 0),
     ("export_annex", "xlsx", "unknown_source", None, 0),
 ]
 
@@ -136,6 +139,36 @@ def test_a_folder_loads_once_and_reports_its_failures(empty_warehouse, tmp_path,
         ingest.ingest_export(empty_warehouse, "annex", batch_id=batch_id, **options)
 
 
+def test_any_name_survives_the_landing_folder(spark, tmp_path):
+    names = ["निरीक्षण " * 40, "x" * 300, "_a", ".b.crc", "_SUCCESS", "", "a/b:c%41", "..", "plain"]
+    files = [(name, names[n - 1], names[n - 2], name.encode()) for n, name in enumerate(names)]
+    files += [("empty.xlsx", "main", "007", b""), ("full.xlsx", "main", "007", b"\n1")]
+    landing.write_landing(spark.createDataFrame(files, ddl(EXPORT_FILES)), str(tmp_path))
+    assert_rows(landing.read_landing(spark, str(tmp_path)), files)
+    assert (tmp_path / "source=main" / "batch=007" / "full.xlsx").read_bytes() == b"\n1"
+
+
+@pytest.mark.parametrize("watched", [False, True])
+def test_files_that_spark_would_hide_are_loaded_or_reported(empty_warehouse, tmp_path, watched):
+    folder = tmp_path / "in é" / "source=main" / "batch=007"
+    folder.mkdir(parents=True)
+    loadable = ["a.xlsx", "_b.xlsx", ".c.xlsx", "निरीक्षण" * 9]
+    for name in loadable:
+        (folder / name).write_bytes(FILES["export_mixed"][1])
+    for name in ("_empty.xlsx", "empty.xlsx", "_SUCCESS"):
+        (folder / name).touch()
+
+    if watched:
+        jobs.ingest_workbooks(empty_warehouse, str(tmp_path / "in é"), SPECS).awaitTermination()
+    else:
+        ingest.ingest_export(empty_warehouse, "main", str(folder), SPECS, is_full_snapshot=True)
+        assert not empty_warehouse.runs.read().first().is_full_snapshot
+
+    assert_rows(empty_warehouse.raw.read().select("source_file"), [(name,) for name in loadable])
+    failed = empty_warehouse.load_reports.read().where("status <> 'loaded'")
+    assert_rows(failed.select("source_file"), [("_empty.xlsx",), ("empty.xlsx",)])
+
+
 def test_a_mixed_folder_becomes_one_run_per_source(empty_warehouse, tmp_path):
     folder = tmp_path / "mixed"
     folder.mkdir()

@@ -6,9 +6,10 @@ from unittest import mock
 import pytest
 
 from sitewatch import schemas
-from sitewatch.operators import joins, matching, versions
+from sitewatch.operators import matching, versions
 from sitewatch.operators.joins import union_all
 from sitewatch.operators.runs import in_batches, last_batch_in, split_into_loads
+from sitewatch.operators.validation import valid_rows
 from sitewatch.plans import bronze, full_run, gold, maintenance, monitoring, silver
 from sitewatch.plans.warehouse import Warehouse
 from sitewatch.queries import linkage
@@ -77,7 +78,7 @@ def test_a_failed_stage_stops_the_run_and_a_restart_finishes_it(warehouse, tangl
 def test_a_rebuild_that_fails_in_matching_keeps_the_earlier_matches(tangle, tangle_sql):
     warehouse = tangle.warehouse(bronze=tangle.bronze, registry=tangle.registry)
     full_run.rebuild_silver(warehouse)
-    with mock.patch.object(matching, "similar_names", side_effect=OSError), pytest.raises(OSError):
+    with mock.patch.object(matching, "best_names", side_effect=OSError), pytest.raises(OSError):
         full_run.rebuild_silver(warehouse)
     assert_rows(warehouse.sites.read(), tangle_sql["site_matching"])
 
@@ -102,8 +103,7 @@ def test_replay_never_drops_the_audit_feed_from_quarantine(warehouse, tangle, ta
     assert_rows(warehouse.rejected.read(), tangle_sql["multi_source_rejects"])
 
 
-def test_merging_into_large_tables_equals_a_rebuild(tangle, tangle_sql, monkeypatch):
-    monkeypatch.setattr(joins, "SPLIT_FROM_BYTES", 0)
+def test_merging_equals_a_rebuild(tangle, tangle_sql):
     warehouse = tangle.warehouse(
         runs=tangle.runs, registry=tangle.registry, accepted_types=tangle.accepted_types
     )
@@ -135,14 +135,14 @@ def test_matches_follow_added_withdrawn_and_edited_entries(spark, tangle, tangle
     assert_rows(updated, tangle_sql["site_matching"])
 
 
-def test_matching_after_a_registry_rebuild_equals_matching_afresh(
+def test_matching_after_registry_changes_equals_matching_afresh(
     spark, sample_dir, sample_sql, tmp_path
 ):
     history = {name: sample_sql.rows(name) for name in ("raw_exports", "ingest_runs")}
-    rebuilt = write_inputs(tmp_path, site_registry=sample_sql.rows("registry_rebuild"), **history)
+    earlier = write_inputs(tmp_path, site_registry=sample_sql.rows("previous_registry"), **history)
     result = linkage.registry_change_matching(spark, sample_dir).toArrow()
-    assert_rows(result, PlainSql(rebuilt)["site_matching"])
-    before = bag(sample_sql["site_matching"].select(["location_id", "registry_site_id"]))
+    assert_rows(result, sample_sql["site_matching"])
+    before = bag(PlainSql(earlier)["site_matching"].select(["location_id", "registry_site_id"]))
     assert bag(result.select(["location_id", "previous_registry_site_id"])) == before
     assert bag(result.select(["location_id", "registry_site_id"])) != before
 
@@ -154,6 +154,22 @@ def test_documents_merge_in_any_order_and_twice(warehouse, tangle, tangle_sql):
     assert_rows(warehouse.documents.read(), tangle_sql["incremental_documents_merge"])
 
 
+def test_a_small_load_writes_only_the_rows_that_it_changes(spark, tmp_path):
+    runs = frame(spark, schemas.RUNS, [run("a", "2024-03-01"), run("b", "2024-04-01")])
+    history = raw_rows(*({"doc_ref": str(n), "location_id": f"L{n}"} for n in range(50)))
+    revised = {"ingestion_batch_id": "b", "last_updated_date": "2024-03-15"}
+    stale = revised | {"doc_ref": "2", "location_id": "L2", "last_updated_date": "2020-01-01"}
+    warehouse = Warehouse(spark, tmp_path, runs=runs)
+    for rows in (history, raw_rows(revised, stale)):
+        raw = frame(spark, schemas.RAW, rows)
+        silver.merge_documents(warehouse, valid_rows(raw, runs))
+        silver.merge_and_match_sites(warehouse, valid_rows(raw, runs))
+        monitoring.log_events(warehouse, raw)
+    for table in (warehouse.documents, warehouse.sites, warehouse.tracked):
+        written = spark.read.parquet(f"{table.path}/*/change=*")
+        assert (written.count(), table.read().count()) == (1, 50)
+
+
 def test_sites_merge_and_log_each_run_once(tangle, tangle_sql):
     warehouse = tangle.warehouse(bronze=tangle.bronze, runs=tangle.runs)
     first, second = split_into_loads(tangle.runs, 2)
@@ -209,16 +225,21 @@ def test_a_day_whose_runs_come_in_different_loads_is_counted_whole(spark, tmp_pa
 
 def test_following_runs_twice_queues_nothing_twice(tangle, tangle_sql):
     warehouse = tangle.warehouse(
-        raw=tangle.raw, runs=tangle.runs, registry=tangle.registry, sites=tangle.sites
+        runs=tangle.runs, registry=tangle.registry, bronze=materialize(tangle.bronze)
     )
-    clients = tangle.client_sites, tangle.client_accounts
+    silver.rebuild_sites(warehouse)
+    silver.rebuild_documents(warehouse)
+    warehouse.raw.append(tangle.raw)
+    audience = tangle.audience._replace(supply_links=tangle.supply_links)
     with failing_write(warehouse.followed_runs):
-        monitoring.follow_new_runs(warehouse, *clients)
+        monitoring.follow_new_runs(warehouse, audience)
     with_rows = {row["ingestion_batch_id"] for row in tangle_sql.rows("run_rows")}
-    assert set(monitoring.follow_new_runs(warehouse, *clients)) == with_rows
-    assert monitoring.follow_new_runs(warehouse, *clients) == []
+    assert set(monitoring.follow_new_runs(warehouse, audience)) == with_rows
+    assert monitoring.follow_new_runs(warehouse, audience) == []
     assert_rows(warehouse.outbox.read(), tangle_sql["notification_outbox"])
     assert_rows(warehouse.status.read(), tangle_sql["ncr_current_status"])
+    assert_rows(warehouse.resolution_outbox.read(), tangle_sql["ncr_resolution_followup"])
+    assert_rows(warehouse.risk_outbox.read(), tangle_sql["risk_alert_outbox"])
 
 
 def test_receipts_merge_in_any_order_and_outlive_later_runs(tangle, tangle_sql):

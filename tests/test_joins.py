@@ -96,16 +96,14 @@ def test_numbering_carries_a_hot_key_across_slices(spark, settings):
     assert_rows(number_in_order(table, "key", ["day", "item"]), expected)
 
 
-def test_a_load_splits_a_table_without_a_shuffle_unless_it_has_too_many_keys(spark, monkeypatch):
-    monkeypatch.setattr(joins, "SPLIT_FROM_BYTES", 0)
+def test_a_small_load_finds_its_rows_without_shuffling_the_table(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     stored, load = spark.range(100), spark.range(95, 105).union(spark.range(95, 97))
-    touched, untouched = joins.split_by_load(stored, load, "id")
-    assert (bag(touched), bag(untouched)) == (bag(spark.range(95, 100)), bag(spark.range(95)))
-    assert "hashpartitioning" not in final_plan(touched) + final_plan(untouched)
-
-    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 9)
-    touched, untouched = joins.split_by_load(stored, load, "id")
-    assert (touched.count(), untouched.count()) == (100, 0)
+    for bound, join in ((joins.MAX_BROADCAST_BYTES, "BroadcastHashJoin"), (9, "SortMergeJoin")):
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", bound)
+        touched = joins.touched_by(stored, load, "id")
+        assert bag(touched) == bag(spark.range(95, 100))
+        assert join in final_plan(touched)
 
 
 def test_broadcast_depends_on_the_size_of_the_bound(spark):

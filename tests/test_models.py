@@ -2,6 +2,7 @@ import random
 from collections import defaultdict
 from datetime import UTC, datetime
 from statistics import fmean
+from unittest import mock
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 
 from sitewatch.models.site_risk import SITE_RISK, forecast_risk
 from sitewatch.models.training import Classifier
+from sitewatch.operators import alternatives
 from sitewatch.operators.alternatives import best_alternatives
 from sitewatch.queries import clients, linkage, monitoring
+from sitewatch.queries.layers import Layers
 from tests.support.brute_force import area_under_curve
 from tests.support.tables import assert_rows, bag, raw_rows, run, write_inputs
 
@@ -148,10 +151,79 @@ def test_learned_ranking_offers_only_eligible_suppliers_best_first(request, spar
 
     lists = defaultdict(list)
     for row in ranked.sort_by("alternative_rank").to_pylist():
-        lists[row["client_id"], row["location_id"]].append(row["expected_coverage"])
+        lists[row["client_id"], row["location_id"]].append(row["take_up_probability"])
     assert all(1 >= c[0] and c == sorted(c, reverse=True) and c[-1] > 0 for c in lists.values())
 
 
+def test_learned_ranking_beats_the_fixed_rule_on_later_offers(spark, sample_dir):
+    warehouse = Layers(spark, sample_dir).warehouse()
+    with mock.patch.object(Layers, "warehouse", return_value=warehouse):
+        clients.supplier_ranking_model(spark, sample_dir)
+    report = warehouse.model_reports.read().first()
+    assert report.held_out_rows > 100
+    assert report.auc > max(report.baseline_auc, 0.6)
+
+
+def test_learned_ranking_follows_a_planted_taste_against_the_fixed_rule(spark, tmp_path):
+    """Clients take up sites of the blocked site's country, although those abroad fit better."""
+    sites = {f"abroad{n}": ("Sudia", ["a", "b"]) for n in range(8)}
+    sites |= {f"home{n}": ("Norland", ["a"]) for n in (1, 2)} | {"L1": ("Norland", ["a", "b"])}
+    sites |= {"past_home": ("Norland", ["c"]), "past_abroad": ("Sudia", ["c"])}
+    kinds = {"L1": "GMPNC"}
+    folder = write_inputs(
+        tmp_path,
+        ingest_runs=[run("a", "2024-03-01")],
+        raw_exports=raw_rows(
+            *(dict(doc_ref=s, location_id=s, document_type=kinds.get(s, "GMPC")) for s in sites)
+        ),
+        site_registry=[
+            {"registry_site_id": s, "location_id": s, "country": c, "region": "N", "scopes": scopes}
+            for s, (c, scopes) in sites.items()
+        ],
+        client_accounts=[{"client_id": 1, "regions": ["N"]}],
+        client_sites=[{"client_id": 1, "location_id": "L1"}],
+        recommendation_outcomes=[
+            {
+                "offer_id": n,
+                "location_id": "L1",
+                "alternative_location_id": ("past_home", "past_abroad")[n % 2],
+                "taken_up": (n % 2 == 0) != (n % 7 == 0),
+                "offered_at": datetime(2022 + n // 300, 1, 1, tzinfo=UTC),
+            }
+            for n in range(400)
+        ],
+    )
+    ranked = clients.supplier_ranking_model(spark, folder).orderBy("alternative_rank").collect()
+    order = [row.alternative_location_id for row in ranked]
+    assert order == ["home1", "home2", "abroad0", "abroad1", "abroad2"]
+
+
+@pytest.mark.parametrize("pairs_per_subset", [0, alternatives.PAIRS_PER_SUBSET])
+def test_crowded_subsets_of_long_lists_lose_no_candidate(spark, monkeypatch, pairs_per_subset):
+    monkeypatch.setattr(alternatives, "PAIRS_PER_SUBSET", pairs_per_subset)
+    dice = random.Random(2)
+
+    def scopes():
+        rare = dice.sample("abcdefghijklm", dice.choice([0, 0, 11]))
+        return sorted(rare + dice.sample("vwxyz", 3))
+
+    needs = [(n, "N", dice.choice([0, 6]), scopes()) for n in range(40)]
+    offers = [(n, "N", scopes(), dice.choice([3, 9, 2**31 - 1])) for n in range(120)]
+    expected = []
+    for client, _, grace, wanted in needs:
+        fits = [(-len({*wanted} & {*own}), n) for n, _, own, clear in offers if clear >= grace]
+        expected += [(client, n, -shared) for shared, n in sorted(fits)[:3]]
+
+    found = alternatives.leading_candidates(
+        spark.createDataFrame(needs, ["client_id", "region", "grace_months", "scopes"]),
+        spark.createDataFrame(offers, ["id", "region", "offered", "months_clear"]),
+        "id",
+        "shared_scopes DESC",
+        3,
+    )
+    assert_rows(found.select("client_id", "id", "shared_scopes"), expected)
+
+
 def test_the_subset_index_loses_no_candidate_under_a_learned_order(tangle, tangle_sql):
     _, standing, profiles, candidates = tangle.market
     rated = candidates.withColumn("trust", F.expr("pmod(hash(alternative_location_id), 7) + 1"))

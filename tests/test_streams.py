@@ -4,7 +4,6 @@ import os
 
 import pytest
 
-from sitewatch.operators import joins
 from sitewatch.plans import gold
 from sitewatch.streaming import jobs
 from sitewatch.streaming.backfill import by_hash, by_runs
@@ -90,13 +89,14 @@ def test_receipts_that_come_again_count_once(interrupted, tangle, tangle_sql):
     assert_rows(target.alerts.read(), tangle_sql["delivered_alerts"])
 
 
-def test_a_receipt_waits_for_its_alert(tmp_path, tangle, tangle_sql, monkeypatch):
-    monkeypatch.setattr(joins, "SPLIT_FROM_BYTES", 0)
+def test_a_receipt_waits_for_its_alert(tmp_path, tangle, tangle_sql):
     target = tangle.warehouse(bronze=tangle.bronze)
     tangle.receipts.where("receipt_id >= 30").write.parquet(str(tmp_path / "early"))
     jobs.track_receipts(target, str(tmp_path), state_partitions=2).awaitTermination()
     gold.append_alerts(target)
     tangle.receipts.where("receipt_id < 30").write.parquet(str(tmp_path / "late"))
-    jobs.track_receipts(target, str(tmp_path)).awaitTermination()
+    stream = jobs.track_receipts(target, str(tmp_path))
+    stream.awaitTermination()
+    assert "rocksdbGetCount" in stream.lastProgress.stateOperators[0].customMetrics
     assert_rows(target.alerts.read(), tangle_sql["delivered_alerts"])
     assert target.early_outcomes.read().join(target.alerts.read(), "source_document_id").isEmpty()

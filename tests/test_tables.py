@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitewatch import session
+from sitewatch.sources import tables
 from sitewatch.sources.tables import Table
 from tests.support.tables import assert_rows
 
@@ -53,6 +54,38 @@ def test_an_append_that_stopped_while_committing_is_unseen_until_repeated(table,
     assert_rows(table.read(), both)
 
 
+def test_upserts_hide_earlier_rows_and_rewrite_none_until_compacted(table, rows):
+    table.upsert(rows(("a", 1, "first"), ("", 1, "untouched")))
+    before = data_files(table)
+    table.upsert(rows(("a", 1, "second"), ("a", 2, "new")))
+    table.upsert(rows(("a", 1, None)))
+    table.append(rows(("a", 2, "again"), ("b", 1, "appended")))
+    expected = [("a", 1, None), ("", 1, "untouched"), ("a", 2, "new"), ("b", 1, "appended")]
+    assert_rows(table.read(), expected)
+    assert before < data_files(table)
+    assert table.compact() and not table.compact()
+    assert_rows(table.read(), expected)
+
+
+def test_an_unfinished_upsert_is_unseen_and_many_changes_are_folded_in(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_FROM_CHANGES", 2)
+    for note in ("stored", "unfinished"):
+        table.upsert(rows(("a", 1, note)))
+    next(Path(table.path).glob("*/change=1/_SUCCESS")).unlink()
+    assert_rows(table.read(), [("a", 1, "stored")])
+    table.upsert(rows(("a", 1, "repeated")))
+    assert_rows(table.read(), [("a", 1, "repeated")])
+    assert len(tables.versions(table.spark, table.path)) == 2
+
+
+def test_a_scratch_scope_removes_only_what_was_materialized_in_it(spark):
+    outside = session.materialize(spark.range(3))
+    with session.scratch_scope(spark):
+        (inside,) = session.in_parallel(spark, lambda: session.materialize(spark.range(3)))
+    assert not Path(inside.inputFiles()[0].removeprefix("file:")).exists()
+    assert outside.count() == 3
+
+
 def test_sources_can_append_at_the_same_time(spark, table, rows):
     own_rows = [(f"batch {number}", 1, None) for number in range(6)]
     session.in_parallel(spark, *(partial(table.append, rows(row)) for row in own_rows))
