@@ -73,8 +73,8 @@ class Canonicaliser:
         written, words = split_words(texts, _WORDS), split_words(pc.utf8_lower(texts), _WORDS)
         hashes = words.hashes()
         lead = words.data[words.starts]
-        capital = written.data[written.starts] != lead
-        capital |= (lead >= 0xC0) & (written.data[written.starts + 1] != words.data[words.starts + 1])
+        second_differs = written.data[written.starts + 1] != words.data[words.starts + 1]
+        capital = (written.data[written.starts] != lead) | ((lead >= 0xC0) & second_differs)
         opens_text = np.zeros(len(hashes) + 1, bool)
         opens_text[words.bounds] = True
 

@@ -11,7 +11,7 @@ SEGMENT = """cell int, segment int, ids array<long>, vectors binary,
     file_sizes array<int>, members binary, places binary"""
 
 _NO_HITS = pa.schema(
-    {"query_id": "int64", "vec_id": "int64", "score": "double", "footrule": "int32", "probe": "int32"}
+    dict(query_id="int64", vec_id="int64", score="double", footrule="int32", probe="int32")
 ).empty_table()
 HITS = from_arrow_schema(_NO_HITS.schema)
 

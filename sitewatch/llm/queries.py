@@ -4,7 +4,6 @@ import os
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sitewatch.llm import chat, language, mixing, neighbours, sharding, token_store
 from sitewatch.llm.decontamination import find_contamination

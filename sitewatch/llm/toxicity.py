@@ -35,9 +35,8 @@ def fit_toxicity(
     text counts as empty, and an id with both labels counts as toxic.
     """
     known = _one_label_each(labels).withColumn("lot", F.xxhash64("doc_id", F.lit(seed)))
-    drawn = union_all(
-        *(known.where(f"toxic = {value}").orderBy("lot").limit(sample_per_label) for value in (0, 1))
-    )
+    by_label = (known.where(f"toxic = {value}") for value in (0, 1))
+    drawn = union_all(*(ids.orderBy("lot").limit(sample_per_label) for ids in by_label))
     sample = materialize(
         texts_of(docs)
         .join(F.broadcast(drawn), "doc_id")

@@ -78,7 +78,9 @@ def duplicate_groups(rows, percent):
             holders[shingle].append(doc_id)
     sharing = {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
     links = [
-        (a, b) for a, b in sharing if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+        (a, b)
+        for a, b in sharing
+        if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
     first = {doc_id: min(group) for doc_id, group in components(sets, links).items()}
     return [(n, len(shingles(text)), first.get(n), n == first.get(n)) for n, text, *_ in rows]

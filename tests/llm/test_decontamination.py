@@ -11,9 +11,13 @@ from tests.support.tables import assert_rows, bag
 
 ITEMS = "item_id long, text string"
 
-WALK = "{0} walks {2} {4} to see {1}, and then {0} runs {3} {4} back with {1}. How far is it?".format
+WALK = (
+    "{0} walks {2} {4} to see {1}, and then {0} runs {3} {4} back with {1}. How far is it?"
+).format
 QUESTION = WALK("Tom", "Ann", 3, 5, "km")
-RIDDLE = "what has keys but opens no locks and has space but no room and lets you enter but not go in"
+RIDDLE = (
+    "what has keys but opens no locks and has space but no room and lets you enter but not go in"
+)
 SHORT = "name the smallest prime number"
 
 

@@ -12,7 +12,8 @@ from sitewatch.llm.queries import license_labels
 from tests.llm.support import documents, folded, odd_rows, prose, table_rows
 from tests.support.tables import assert_rows
 
-token_lists = st.lists(st.lists(st.integers(0, 11), min_size=1, max_size=14), min_size=1, max_size=8)
+token_list = st.lists(st.integers(0, 11), min_size=1, max_size=14)
+token_lists = st.lists(token_list, min_size=1, max_size=8)
 
 
 def words_of(text):

@@ -21,7 +21,7 @@ def reshared_targets(sizes, weights, share):
         free = {source: weight for source, weight in weights.items() if source not in capped}
         words = share * sum(sizes.values()) - sum(capped.values())
         targets = {source: words * weight / sum(free.values()) for source, weight in free.items()}
-        above = {source: 2 * sizes[source] for source in free if targets[source] > 2 * sizes[source]}
+        above = {name: 2 * sizes[name] for name in free if targets[name] > 2 * sizes[name]}
         if not above:
             return dict.fromkeys(sizes, 0) | targets | capped
         capped |= above
@@ -34,7 +34,8 @@ def assert_meets_targets(plan, weights, share):
     sizes = {source: sum(row.size for row in rows) for source, rows in by_source.items()}
     for source, target in reshared_targets(sizes, weights, share).items():
         rows, rate = by_source[source], target / (sizes[source] or 1)
-        assert all((r.source_size, r.target) == (sizes[source], pytest.approx(target)) for r in rows)
+        assert all(row.source_size == sizes[source] for row in rows)
+        assert all(row.target == pytest.approx(target) for row in rows)
         assert all(math.floor(rate) <= row.copies <= math.ceil(rate) for row in rows)
         taken = sum(row.size * row.copies for row in rows)
         assert abs(taken - target) <= max(row.size for row in rows) / 2 + 1e-6

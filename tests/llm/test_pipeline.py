@@ -19,7 +19,7 @@ def write_tables(spark, folder, rows):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = [(n, prose(n, 100, "abcdef"), "xx", ("a", "b", None)[n % 3]) for n in range(90)]
-    unreadable = [(100, None), (101, ""), (102, "12 34"), (103, prose(1, 50, "жзклм")), (None, None)]
+    unreadable = [(100, None), (101, ""), (102, "12 34"), (103, prose(1, 50, "жзкл")), (None, None)]
     copies = [(110, clean[0][1]), (111, edited(clean[1][1], 1, 1))]
     leaks = [(120, f"{prose(120, 30_000, 'abcdef')} {ITEM}")] * 2
     docs = write_tables(spark, tmp_path, [*clean, *unreadable, *copies, *leaks])
