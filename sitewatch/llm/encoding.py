@@ -2,18 +2,19 @@
 
 import json
 import os
-from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from sitewatch.llm.arrays import bounds_of, spans
-from sitewatch.llm.words import SPACE, WHITE_SPACE, split_words, word_rule
+from sitewatch.llm.words import WHITE_SPACE, Words, split_words, word_rule
 
-# A worker forgets the words it has encoded once it holds this many.
-REMEMBERED_WORDS = 800_000
-_LONGEST_REMEMBERED = 64
+# The table of known words is emptied when it is half full or their ids fill the pool.
+_SLOT_BITS = 22
+_POOL_IDS = 1 << 23
+_WORDS_AT_A_TIME = 1 << 18
 
 # The steps before the model in tokenizers that fold case, drop white space and never join a letter
 # with the punctuation after it. Only for these is a text's encoding that of its words in a row.
@@ -41,7 +42,8 @@ _FIRST_COMBINING_BYTE = 0xCC
 class Encoder:
     """Encodes as ``Tokenizer.encode`` does without special tokens added.
 
-    With a word-level tokenizer, each distinct word goes through the library only once.
+    With a word-level tokenizer, a word goes through the library once and is then known by its
+    64-bit hash, in a table of fixed size.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -50,47 +52,88 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.word_level = _is_word_level(json.loads(tokenizer_json))
-        self.known: dict[bytes, bytes] = {}
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds between the texts. Null has no ids."""
         if not self.word_level:
-            return _concatenated(self._encode_each(texts.fill_null("").to_pylist()))
-        words, text_bounds = _words(texts)
-        coded = words.dictionary_encode()
-        ids, bounds = _concatenated(self._recall(coded.dictionary.to_pylist()))
-        uses = coded.indices.to_numpy()
-        sizes = np.diff(bounds)[uses]
-        return ids[spans(bounds[uses], sizes)], bounds_of(sizes)[text_bounds]
-
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        encoded = list(map(self.known.get, words))
-        unknown = [at for at, ids in enumerate(encoded) if ids is None]
-        for at, ids in zip(unknown, self._encode_each([words[at].decode() for at in unknown])):
-            encoded[at] = ids
-            if len(words[at]) <= _LONGEST_REMEMBERED:
-                self.known[words[at]] = ids
-        return encoded
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
+            ids, sizes = _concatenated(self._encode_texts(texts.fill_null("").to_pylist()))
+            return ids, bounds_of(sizes)
+        words = _words(texts)
+        cuts = range(_WORDS_AT_A_TIME, len(words.starts), _WORDS_AT_A_TIME)
+        recalled = (
+            self._recall(words._replace(starts=starts, lengths=lengths))
+            for starts, lengths in zip(np.split(words.starts, cuts), np.split(words.lengths, cuts))
+        )
+        ids, sizes = map(np.concatenate, zip(*recalled))
+        return ids, bounds_of(sizes)[words.bounds]
+
+    def _forget(self) -> None:
+        self._table = np.zeros(1 << _SLOT_BITS, [("key", "u8"), ("start", "i4"), ("size", "i4")])
+        self._pool = np.empty(_POOL_IDS, np.uint32)
+        # The pool's first place stays free, so that a start of 0 marks a word not encoded yet.
+        self._known, self._pooled = 0, 1
+
+    def _recall(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words in a row, and how many each has."""
+        if 2 * self._known > len(self._table) or len(self._pool) > _POOL_IDS:
+            self._forget()
+        slots = self._claim_slots(np.maximum(words.hashes(), 1))
+        unknown = np.flatnonzero(self._table["start"][slots] == 0)
+        new, firsts = np.unique(slots[unknown], return_index=True)
+        examples, data = unknown[firsts], words.data.tobytes()
+        places = zip(words.starts[examples].tolist(), words.lengths[examples].tolist())
+        ids, sizes = _concatenated(self._encode_words([data[at : at + n] for at, n in places]))
+
+        end = self._pooled + len(ids)
+        if end > len(self._pool):
+            self._pool = np.resize(self._pool, end)
+        self._pool[self._pooled : end] = ids
+        self._table["start"][new] = self._pooled + bounds_of(sizes)[:-1]
+        self._table["size"][new] = sizes
+        self._known, self._pooled = self._known + len(new), end
+        entries = self._table.take(slots)
+        return self._pool.take(spans(entries["start"], entries["size"])), entries["size"]
+
+    def _claim_slots(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's slot by linear probing. A new key takes the first free one."""
+        owners = self._table["key"]
+        slots = (keys >> (64 - _SLOT_BITS)).view(np.int64)
+        seeking = np.flatnonzero(owners[slots] != keys)
+        while len(seeking):
+            at_free = seeking[owners[slots[seeking]] == 0]
+            owners[slots[at_free]] = keys[at_free]
+            seeking = seeking[owners[slots[seeking]] != keys[seeking]]
+            slots[seeking] = (slots[seeking] + 1) % len(owners)
+        return slots
+
+    def _encode_words(self, words: list[bytes]) -> list[list[int]]:
+        """The steps before the model leave a word of a to z as it is, so it skips them."""
+        plain = [word.isalpha() and word.islower() for word in words]
+        texts = [word.decode() for word, skips in zip(words, plain) if not skips]
+        others, tokenize = iter(self._encode_texts(texts)), self.tokenizer.model.tokenize
+        return [
+            [token.id for token in tokenize(word.decode())] if skips else next(others)
+            for word, skips in zip(words, plain)
+        ]
+
+    def _encode_texts(self, texts: list[str]) -> list[list[int]]:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+        return [encoding.ids for encoding in encodings]
 
 
 def _is_word_level(config: dict) -> bool:
-    added = (token["content"] for token in config["added_tokens"])
+    added = (token["content"].encode() for token in config["added_tokens"])
     return (
         (config["normalizer"] or {}).get("normalizers") == _WORD_LEVEL_NORMALIZERS
         and (config["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_LEVEL_SPLITTERS
         and not config["model"].get("dropout")
-        and all(text[0] == "<" and not set(text.encode()) & {*b".,", *WHITE_SPACE} for text in added)
+        and all(text[:1] == b"<" and set(text).isdisjoint(b".," + WHITE_SPACE) for text in added)
     )
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts' words and the bounds between the texts, with fewer distinct words than as written.
+def _words(texts: pa.Array) -> Words:
+    """The texts' words, in a form that encodes alike but has fewer distinct words.
 
     A capital that opens a word is folded, and a full stop or comma that ends one is parted from it.
     """
@@ -104,12 +147,12 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     pieces_before = bounds_of(1 + parted)
     lengths = np.ones(pieces_before[-1], np.int64)
     lengths[pieces_before[:-1]] = words.lengths - parted
-    joined = data.tobytes().translate(None, bytes([SPACE]))
-    buffers = [None, pa.py_buffer(bounds_of(lengths)), pa.py_buffer(joined)]
-    pieces = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
-    return pieces, pieces_before[words.bounds]
+    piece_starts = np.empty_like(lengths)
+    piece_starts[pieces_before[1:] - 1] = last
+    piece_starts[pieces_before[:-1]] = starts
+    return Words(data, piece_starts, lengths, pieces_before[words.bounds])
 
 
-def _concatenated(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-    return np.frombuffer(b"".join(encoded), np.uint32), bounds_of(sizes)
+def _concatenated(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+    return np.fromiter(chain.from_iterable(encoded), np.uint32), sizes

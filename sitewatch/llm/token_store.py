@@ -34,9 +34,6 @@ _WRITE_OPTIONS = {
     "parquet.enable.dictionary": "false",
 }
 
-_CHUNK_BYTES = 1 << 20
-_CHUNK_ROWS = 1 << 16
-
 
 def write_tokens(
     docs: DataFrame, path: str, tokenizer_file: str, end_id: int, shard_tokens: int = 1 << 18
@@ -60,7 +57,7 @@ def write_tokens(
         state = per_worker.value
         if "encoder" not in state:
             state["encoder"] = Encoder(state["tokenizer"])
-        for chunk in chunks(batches, _CHUNK_BYTES, _CHUNK_ROWS):
+        for chunk in chunks(batches):
             ids, bounds = state["encoder"].encode(chunk["text"])
             ended = np.insert(ids, bounds[1:], end_id)
             cuts = bounds[1:-1] + np.arange(1, len(chunk))
@@ -122,7 +119,8 @@ def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFra
             yield pa.record_batch({"start": [shard["start"] + first], "ids": listed})
 
     overlaps = f"greatest(start, {start}) < least(start + n_tokens, {stop})"
-    return read_shards(spark, path).where(overlaps).mapInArrow(decode, "start long, ids array<long>")
+    shards = read_shards(spark, path).where(overlaps)
+    return shards.mapInArrow(decode, "start long, ids array<long>")
 
 
 def _fill_shards(documents: Iterator[tuple], shard_tokens: int) -> Iterator[list[tuple]]:

@@ -13,7 +13,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from sitewatch.llm import grammar, token_store
+from sitewatch.llm import encoding, grammar, token_store
 from sitewatch.llm.encoding import Encoder
 from sitewatch.llm.queries import TOKENIZER_FILE, stored_token_digests
 from tests.llm.support import documents, odd_rows, prose, table_rows
@@ -47,6 +47,14 @@ def test_the_encoder_gives_the_ids_of_the_library(name, texts):
     assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == [plain_ids(t, name) for t in texts]
 
 
+def test_a_full_table_of_words_starts_afresh(monkeypatch):
+    for name, value in {"_SLOT_BITS": 7, "_POOL_IDS": 200, "_WORDS_AT_A_TIME": 16}.items():
+        monkeypatch.setattr(encoding, name, value)
+    text = f"{prose(1, 300)} {prose(2, 300, 'ab')} {'z' * 900} {prose(1, 300)}"
+    ids, _ = Encoder(Path(tokenizer_file()).read_text("utf-8")).encode(pa.array([text]))
+    assert ids.tolist() == plain_ids(text)
+
+
 @given(st.lists(st.sampled_from([0, 0, 0, 7, 70_000]), max_size=300), st.integers(2, 4), st.data())
 @hypothesis_settings(deadline=None, max_examples=300, database=None)
 def test_any_range_expands_from_the_packed_grammar(ids, min_uses, data):
