@@ -78,9 +78,8 @@ def test_each_language_gets_the_threshold_that_parts_its_labels(spark):
     gaps = {"shy": (0.105, 0.305), "loud": (0.705, 0.905), "plain": (0.0, 1.0)}
     rows = [(lang, gap[n % 2], n % 2) for lang, gap in gaps.items() for n in range(20)]
     rows += [("rare", 0.2, 1), ("rare", 0.1, 0)]
-    table = spark.createDataFrame(
-        [(n, *row) for n, row in enumerate(rows)], "doc_id long, lang string, score double, toxic int"
-    )
+    numbered = [(n, *row) for n, row in enumerate(rows)]
+    table = spark.createDataFrame(numbered, ["doc_id", "lang", "score", "toxic"])
     thresholds = toxicity.calibrate_thresholds(table.drop("toxic"), table)
     assert_rows(thresholds, [("shy", 0.3, 1.0), ("loud", 0.71, 1.0), ("plain", 0.5, 1.0)])
 
