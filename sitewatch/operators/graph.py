@@ -79,41 +79,52 @@ def _leaders(edges: pd.DataFrame) -> pd.DataFrame:
 def nearest_origins(origins: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``node`` reached from ``origins`` along ``links``, with least ``hops``, then ``origin``.
 
-    ``origins`` has the column ``node``; ``links`` has ``tail`` and ``head``. Each pass offers the
-    best route of a link's tail to its head. It also bypasses every tail that has a single way in,
-    which halves the chains, and drops the links whose tail has none left.
+    ``origins`` has the column ``node``; ``links`` has ``tail`` and ``head``. In each pass, a route
+    that has just improved is offered along its node's links. The pass also bypasses every tail that
+    has a single way in, which halves the chains. A node no further out than the nearest improvement
+    cannot improve any more, so it is set aside with its links and the graph keeps shrinking.
     """
     links, link_count = materialize_counted(
-        links.where("tail <> head").selectExpr("tail", "head", "1L AS length").distinct()
+        links.where("tail <> head")
+        .selectExpr("tail", "head", "1L AS length", "false AS is_new")
+        .distinct()
     )
     routes = origins.selectExpr("node", "struct(0L AS hops, node AS origin) AS offered")
     routes = routes.withColumn("known", F.expr("if(false, offered, NULL)"))
+    set_aside = []
     while True:
         ways_in = links.selectExpr("head AS node", "struct(tail, length) AS way")
         summary = union_all(routes, ways_in).groupBy("node").agg(
             F.expr("least(min(offered), min(known)) AS route"),
-            F.expr("min(known) AS known"),
+            F.expr("NOT least(min(offered), min(known)) <=> min(known) AS improved"),
             F.expr("min(way) AS way"),
             F.expr("min(way.tail) = max(way.tail) AS single_way"),
         )
-        nodes, improved = materialize_counted(summary, "NOT route <=> known")
-        reached = nodes.where("route IS NOT NULL")
-        if not improved:
-            return reached.selectExpr("node", "route.*")
-
-        tails = nodes.selectExpr("node AS tail", "route", "way", "single_way")
-        steps = materialize(lookup(links, tails, "tail", "inner"))
-        offers = steps.where("route IS NOT NULL").selectExpr(
+        nodes = materialize(summary)
+        reached = nodes.where("route IS NOT NULL").select("node", "route")
+        frontier = nodes.where("improved").agg(F.min("route.hops")).first()[0]
+        if frontier is None:
+            found = union_all(reached, *set_aside).groupBy("node")
+            return found.agg(F.expr("min(route) AS route")).selectExpr("node", "route.*")
+
+        is_settled = F.expr(f"(route.hops <= {frontier}) IS TRUE")
+        set_aside.append(reached.where(is_settled))
+        steps = materialize(lookup(links, nodes.withColumnRenamed("node", "tail"), "tail", "inner"))
+        offers = steps.where("route IS NOT NULL AND (improved OR is_new)").selectExpr(
             "head AS node", "struct(route.hops + length AS hops, route.origin) AS offered"
         )
-        routes = union_all(offers, reached.selectExpr("node", "route AS known"))
+        # A settled node stays known for as long as a bypass may give it a new link.
+        lingering = steps.where(is_settled).selectExpr("tail AS node", "route")
+        known = reached.where(~is_settled).union(lingering)
+        routes = union_all(offers, known.withColumnRenamed("route", "known"))
         # No shortest route is longer than the number of links; only a cycle can grow beyond it.
         links = (
-            steps.where("way IS NOT NULL")
+            steps.where(~is_settled & F.isnotnull("way"))
             .selectExpr(
                 "if(single_way, way.tail, tail) AS tail",
                 "head",
                 "length + if(single_way, way.length, 0) AS length",
+                "single_way AS is_new",
             )
             .where(f"tail <> head AND length <= {link_count}")
         )

@@ -62,6 +62,20 @@ def test_nearest_origins_equal_a_breadth_first_search_in_few_passes(spark):
     assert one_per_pass.call_count < 20
 
 
+def test_nearest_origins_of_many_small_graphs_with_chains_and_shortcuts(spark):
+    dice, edges, origins = random.Random(3), [], []
+    for number in range(150):
+        nodes = [f"{number}-{n}" for n in dice.sample(range(25), 25)]
+        edges += [pair for pair in pairwise(nodes) if dice.random() < 0.95]
+        edges += [tuple(dice.sample(nodes, 2)) for _ in range(number % 12)]
+        origins += dice.sample(nodes, 1 + number % 3)
+    found = graph.nearest_origins(
+        spark.createDataFrame([(origin,) for origin in origins], "node string"),
+        spark.createDataFrame(edges, "tail string, head string"),
+    )
+    assert_rows(found, brute_force.nearest_origins(origins, edges))
+
+
 def test_a_deep_graph_without_plain_chains_keeps_its_plans_small(spark):
     edges = [(f"{tier}{a}", f"{tier + 1}{b}") for tier in range(59) for a in "xy" for b in "xy"]
     found = graph.nearest_origins(
