@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from sitewatch.operators.joins import lookup
+from sitewatch.operators.joins import broadcast_if_small
+from sitewatch.session import materialize
 
 # The multiplier of the algorithm's linear congruential generator.
 _MULTIPLIER = np.uint64(2862933555777941757)
@@ -63,10 +64,11 @@ def assign_shards(
         F.xxhash64(rows[key]).alias("lot"),
     ).withColumn("slice", F.shiftright("lot", 64 - slice_bits))
     before = "sum(count) OVER (PARTITION BY shard ORDER BY slice) - count AS before"
-    offsets = placed.groupBy("shard", "slice").count().selectExpr("shard", "slice", before)
-    place = F.expr("row_number() OVER (PARTITION BY shard, slice ORDER BY lot) - 1")
-    numbered = lookup(placed.withColumn("place", place), offsets, ["shard", "slice"], "inner")
-    return numbered.selectExpr("row.*", "shard", "before + place AS slot")
+    sizes = placed.groupBy("shard", "slice").count()
+    offsets = materialize(sizes.selectExpr("shard", "slice", before))
+    slot = "before + row_number() OVER (PARTITION BY shard, slice ORDER BY lot) - 1 AS slot"
+    sliced = placed.join(broadcast_if_small(offsets, bound=offsets), ["shard", "slice"])
+    return sliced.selectExpr("row.*", "shard", slot)
 
 
 def moving_rows(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_id") -> DataFrame:
