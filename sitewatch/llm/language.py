@@ -5,6 +5,7 @@ permuted by its place, and a text's profile bundles the vectors of its n-grams.
 prototype bundles the profiles of its texts, and a text gets the language nearest by cosine.
 """
 
+import math
 from functools import partial
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from sitewatch.llm.arrays import rows_as_lists, scramble
 from sitewatch.llm.corpus import map_chunks, only_ids, texts_of, without_ids
 from sitewatch.operators.ranking import top_per_key
-from sitewatch.session import materialize_counted
+from sitewatch.session import materialize
 
 UNDETERMINED = "und"
 DIMENSIONS = 1024
@@ -25,6 +26,9 @@ GRAM_LETTERS = 3
 # Bounds the prototypes, which every task holds.
 MAX_LANGUAGES = 2_000
 
+# A language is sampled in small strata, so that no task has to rank all of its ids.
+_IDS_PER_STRATUM = 20
+
 # Profiles are summed as integers, so that the order of summing cannot change a prototype.
 _FIXED_POINT = 1 << 20
 _GRAMS_AT_A_TIME = 256
@@ -43,9 +47,11 @@ def learn_prototypes(docs: DataFrame, sample_per_language: int = 5_000) -> Proto
     The ids are drawn by hash. Rows with a null language or without a letter teach nothing.
     """
     labelled = texts_of(docs, "lang").where("lang IS NOT NULL")
-    ids = labelled.select("doc_id", "lang")
-    drawn = top_per_key(ids, "lang", "xxhash64(doc_id), doc_id", sample_per_language, "draw")
-    drawn, languages = materialize_counted(drawn, "draw = 1")
+    strata = math.ceil(sample_per_language / _IDS_PER_STRATUM)
+    ids = labelled.selectExpr("doc_id", "lang", f"pmod(hash(doc_id), {strata}) AS stratum")
+    each = sample_per_language // strata
+    drawn = materialize(top_per_key(ids, ["lang", "stratum"], "xxhash64(doc_id)", each, "draw"))
+    languages = drawn.select("lang").distinct().count()
     if languages > MAX_LANGUAGES:
         raise ValueError(f"{languages} languages are more than the {MAX_LANGUAGES} supported")
     sums = (
