@@ -4,6 +4,8 @@ A row's shard follows from its key and the number of shards alone, with no table
 from n to n + 1 shards moves one row in n + 1, and only into the new shard.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -47,7 +49,11 @@ def shard_of(rows: DataFrame, key: str, shards: int) -> Column:
 
 
 def assign_shards(
-    rows: DataFrame, shards: int, key: str = "doc_id", slice_bits: int = 8
+    rows: DataFrame,
+    shards: int,
+    key: str = "doc_id",
+    spread_by: Sequence[str] = (),
+    slice_bits: int = 8,
 ) -> DataFrame:
     """Add each row's ``shard``, and its ``slot`` there, gapless from 0.
 
@@ -55,13 +61,15 @@ def assign_shards(
     rows that stay when shards are added. A shard is numbered in ``2 ** slice_bits`` slices by as
     many tasks; that number does not change the result.
 
-    Rows with equal keys, null included, share a shard and take consecutive slots. Other columns
-    pass through whatever they hold, but ``shard`` and ``slot`` are replaced. No rows give no rows.
+    Rows with equal keys, null included, share a shard and take consecutive slots. Where a key has
+    very many rows, name columns that tell them apart in ``spread_by``, and they scatter over the
+    shard's slots and slices. Other columns pass through whatever they hold, but ``shard`` and
+    ``slot`` are replaced. No rows give no rows.
     """
     placed = rows.select(
         F.struct(*rows.drop("shard", "slot")).alias("row"),
         shard_of(rows, key, shards).alias("shard"),
-        F.xxhash64(rows[key]).alias("lot"),
+        F.xxhash64(rows[key], *spread_by).alias("lot"),
     ).withColumn("slice", F.shiftright("lot", 64 - slice_bits))
     before = "sum(count) OVER (PARTITION BY shard ORDER BY slice) - count AS before"
     sizes = placed.groupBy("shard", "slice").count()

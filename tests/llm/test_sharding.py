@@ -62,6 +62,14 @@ def test_odd_rows_pass_through_and_slots_ignore_the_partitioning(spark):
     assert sharding.assign_shards(documents(spark, []), 3).count() == 0
 
 
+def test_the_rows_of_a_hot_key_can_be_spread_over_their_shard(spark):
+    rows = spark.range(900).selectExpr("id", "if(id % 3 = 0, 0, id) AS site")
+    placed = sharding.assign_shards(rows, 2, "site", spread_by=["id"]).collect()
+    shards, slots = zip(*((row.shard, row.slot) for row in placed if row.site == 0))
+    assert len(set(shards)) == 1 and max(slots) - min(slots) > 1.5 * len(slots)
+    assert_gapless(placed)
+
+
 def test_written_shards_follow_the_slots(spark, tmp_path):
     sharding.write_shards(sharding.assign_shards(spark.range(500), 2, "id"), f"{tmp_path}/out")
     files = sorted((tmp_path / "out" / "shard=1").glob("*.parquet"))
