@@ -20,8 +20,8 @@ CHUNK_ROWS = 256
 
 
 def texts_of(docs: DataFrame, *others: str) -> DataFrame:
-    """Only ``doc_id``, ``text`` and the named columns, with fixed types."""
-    strings = (F.col(name).cast("string") for name in ("text", *others))
+    """Only ``doc_id``, ``text`` and the named columns, with fixed types and valid UTF-8."""
+    strings = (F.make_valid_utf8(F.col(n).cast("string")).alias(n) for n in ("text", *others))
     return docs.select(F.col("doc_id").cast("long"), *strings)
 
 

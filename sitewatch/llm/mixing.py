@@ -35,6 +35,7 @@ def source_targets(
     Sources share ``total_share`` times all sizes by weight. A target stops at ``max_copies`` times
     its source's size, and the excess is shared anew. That ends at one level of words per weight:
     the highest that results from filling the sources that are soonest full and sharing the rest.
+    The windows here hold one row per source, as the table of weights does.
     """
     weights = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
     weighted = lookup(sources, weights.where("weight > 0"), "source", match_nulls=True)

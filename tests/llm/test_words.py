@@ -2,7 +2,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sitewatch.llm.corpus import chunks, only_ids, without_ids
+from sitewatch.llm.corpus import chunks, only_ids, texts_of, without_ids
 from sitewatch.llm.shingles import shingle_sets
 from sitewatch.llm.words import WHITE_SPACE, split_words, word_rule
 from sitewatch.operators import joins
@@ -38,6 +38,12 @@ def test_chunks_keep_every_row_and_give_a_long_text_its_own():
     assert cut == [["aa", None], ["b" * 50], ["cc", "dd", "", ""], ["", ""]]
 
 
+def test_broken_bytes_are_replaced_before_a_task_sees_them(spark):
+    # A text that is deliberately corrupted for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert texts_of(docs).toArrow().to_pylist() == [{"doc_id": 1, "text": "a\ufffdb"}]
+
+
 def test_ids_filter_alike_with_and_without_a_broadcast(spark, monkeypatch):
     docs = documents(spark, [(1, "a"), (2, "b"), (2, "c"), (None, "d")])
     ids = spark.createDataFrame([(2,), (2,), (None,)], "doc_id long")
