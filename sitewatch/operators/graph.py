@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges.where("a <> b")
             .selectExpr("stack(2, a, b, b, a) AS (a, b)")
             .hint("rebalance", "a")
-            .sortWithinPartitions("a")
+            .sortWithinPartitions("a", "b")
             .selectExpr("a", "b", f"xxhash64(a, {seed}) AS a_lot", f"xxhash64(b, {seed}) AS b_lot")
         )
         led = neighbours.mapInPandas(_local_leaders, f"node {id_type}, leader {id_type}")
