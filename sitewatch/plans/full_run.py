@@ -100,7 +100,7 @@ def alert_and_merge_documents(warehouse: Warehouse, new_bronze: DataFrame) -> No
     _, changes = in_parallel(
         warehouse.spark,
         lambda: gold.append_alerts_of(warehouse, new_bronze),
-        lambda: silver.changed_documents(warehouse, new_bronze),
+        lambda: materialize(silver.changed_documents(warehouse, new_bronze)),
     )
     warehouse.documents.upsert(changes)
 

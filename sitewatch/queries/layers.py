@@ -134,12 +134,14 @@ class Layers(Inputs):
 
     @cached_property
     def market(self) -> Market:
-        self.validate_once()
-        status, certified, profiles = self.computed(
-            self.status,
-            alternatives.certified_sites(self.bronze, self.runs),
-            alternatives.site_profiles(self.registry),
+        profiles, *_ = in_parallel(
+            self.spark,
+            lambda: materialize(alternatives.site_profiles(self.registry)),
+            lambda: self.keep("episodes"),
+            self.validate_once,
         )
+        certified = alternatives.certified_sites(self.bronze, self.runs)
+        status, certified = self.computed(self.status, certified)
         candidates = alternatives.candidate_sites(status, certified, profiles, self.today)
         return Market(status, self.standing(status), profiles, candidates)
 

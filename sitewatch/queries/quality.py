@@ -18,13 +18,14 @@ def quality_report(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """All 26 assertions over the layers, each with its severity and its number of failures."""
     data = Layers(spark, data_dir)
     data.validate_once()
-    sites, documents, alerts = data.matches_and(data.documents, data.alerts)
+    layers = data.documents, data.alerts, data.rejected
+    sites, documents, alerts, rejected = data.matches_and(*layers)
     published = compliance.site_compliance(data.registry, sites, documents)
     warehouse = data.warehouse(
         raw=data.raw,
         runs=data.runs,
         bronze=data.bronze,
-        rejected=data.rejected,
+        rejected=rejected,
         sites=sites,
         documents=documents,
         registry=data.registry,

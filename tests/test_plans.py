@@ -52,6 +52,27 @@ def test_the_search_for_reports_is_pushed_into_the_scan(spark, sample_dir, plan)
     assert "EqualTo(document_type,GMPNC)" in plan(Layers(spark, sample_dir).episodes)
 
 
+@pytest.mark.parametrize(
+    ("layer", "scans", "shuffles"), [("documents", 1, 1), ("alerts", 2, 5), ("episodes", 3, 7)]
+)
+def test_scans_and_shuffles_when_only_the_run_log_is_broadcast(
+    spark, sample_dir, settings, plan, layer, scans, shuffles
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    data = Layers(spark, sample_dir)
+    data.runs = data.runs.hint("broadcast")
+    text = plan(getattr(data, layer))
+    assert text.count("raw_exports.parquet") <= scans
+    assert text.count("Exchange hashpartitioning") <= shuffles
+
+
+def test_each_date_is_parsed_once_and_derived_layers_share_that(spark, sample_dir, plan):
+    data = Layers(spark, sample_dir)
+    assert plan(data.bronze).count("try_cast(issue_date") == 1
+    data.validate_once()
+    assert "raw_exports" not in plan(data.alerts) + plan(data.documents) + plan(data.site_names)
+
+
 @pytest.mark.parametrize("layer", ["bronze", "rejected", "sites", "alerts", "episodes"])
 def test_generated_methods_are_short_enough_to_compile(spark, sample_dir, settings, capsys, layer):
     settings({"spark.sql.adaptive.enabled": "false"})
