@@ -18,6 +18,9 @@ from sitewatch.session import materialize
 CHUNK_BYTES = 256 << 10
 CHUNK_ROWS = 256
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 << 20
+
 
 def texts_of(docs: DataFrame, *others: str) -> DataFrame:
     """Only ``doc_id``, ``text`` and the named columns, with fixed types and valid UTF-8."""
@@ -44,6 +47,16 @@ def chunks(
             start += size
 
 
+def map_batches(texts: DataFrame, work: Callable[[Iterator], Iterator], ddl: str) -> DataFrame:
+    """``mapInArrow`` over texts. Unless the session sets a size for Arrow batches, it gets one.
+
+    Spark would send 10,000 texts at a time, and both sides keep the buffers that they once needed.
+    """
+    if texts.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        texts.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return texts.mapInArrow(work, ddl)
+
+
 def map_chunks(texts: DataFrame, work: Callable[[pa.RecordBatch], dict], ddl: str) -> DataFrame:
     """Apply ``work``, which returns columns by name, to every chunk of texts, without a shuffle."""
     schema = arrow_schema(ddl)
@@ -51,7 +64,7 @@ def map_chunks(texts: DataFrame, work: Callable[[pa.RecordBatch], dict], ddl: st
     def each_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.RecordBatch.from_pydict(work(chunk), schema) for chunk in chunks(batches))
 
-    return texts.mapInArrow(each_chunk, ddl)
+    return map_batches(texts, each_chunk, ddl)
 
 
 def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:

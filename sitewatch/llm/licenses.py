@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from sitewatch.llm.arrays import distinct
 from sitewatch.llm.containment_join import TemplateIndex
-from sitewatch.llm.corpus import chunks, map_chunks, texts_of
+from sitewatch.llm.corpus import chunks, map_batches, map_chunks, texts_of
 from sitewatch.llm.license_notices import PHRASES, TEMPLATES
 from sitewatch.llm.words import NOT_ALPHANUMERIC, split_words, text_of, word_rule
 
@@ -46,7 +46,7 @@ def scan_licenses(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be in (0, 1]")
     texts, scanner = texts_of(docs), _Scanner(templates, phrases)
-    counts = texts.select("text").mapInArrow(scanner.count_words, "word long, uses long")
+    counts = map_batches(texts.select("text"), scanner.count_words, "word long, uses long")
     totals = counts.groupBy("word").sum("uses").toArrow()
     frequencies = np.zeros(len(scanner.vocabulary), np.int64)
     frequencies[totals["word"].to_numpy()] = totals["sum(uses)"].to_numpy()

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewatch.llm.arrays import as_lists, bounds_of
-from sitewatch.llm.corpus import arrow_schema, chunks, texts_of
+from sitewatch.llm.corpus import arrow_schema, chunks, map_batches, texts_of
 from sitewatch.llm.encoding import Encoder
 from sitewatch.llm.grammar import MAX_TOKENS, Grammar, compress
 from sitewatch.sources import filesystem
@@ -72,7 +72,7 @@ def write_tokens(
 
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     ordered = texts_of(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-    stored = ordered.mapInArrow(shards, SHARDS).withColumn("part", F.spark_partition_id())
+    stored = map_batches(ordered, shards, SHARDS).withColumn("part", F.spark_partition_id())
     stored.write.options(**_WRITE_OPTIONS).parquet(path)
 
 
