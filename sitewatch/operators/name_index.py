@@ -23,6 +23,9 @@ from sitewatch.session import materialize
 
 STRONG_SCORE = 90
 
+# Building the index takes about as long as searching this many tiles of one country.
+INDEXED_FROM_TILES = 128
+
 # The approximate search lets a probe lose this many trigrams per letter: one letter in ten.
 APPROXIMATE_LOSS = 0.3
 
@@ -45,11 +48,11 @@ def best_names(
 ) -> DataFrame:
     """Per ``country`` and ``name`` of ``probes``: the best ``score``, lowest ``entry_id``.
 
-    While every country fits one tile there is nothing to prune. Otherwise the index settles each
-    probe that has a match above ``STRONG_SCORE``, and only the others meet every tile of entries.
+    Once a country has enough tiles to repay it, the index settles each probe that has a match above
+    ``STRONG_SCORE``, and only the others meet every tile of entries. The result is the same.
     """
     tiling = Tiling(probes, entries, ["country"], tile_names)
-    if tiling.widest_grid <= 1:
+    if tiling.widest_grid < INDEXED_FROM_TILES:
         return _best(tiling.search(threshold, best=1))
 
     index = _Index(tiling.names)

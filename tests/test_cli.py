@@ -117,6 +117,17 @@ def test_publishing_by_merging_and_following_the_registry(spark, tmp_path, comma
     assert_rows(warehouse.sites.read().select("registry_site_id"), [("R3",)])
 
 
+def test_a_dropped_workbook_reaches_the_client_with_one_command(spark, tmp_path, command):
+    batch = tmp_path / "landing" / "source=regulator" / "batch=monday"
+    batch.mkdir(parents=True)
+    (batch / "export.xls").write_bytes(xls(sheet({"document_type": "GMPNC"})))
+    assert command("watch", "runs", "--landing", tmp_path / "landing") == 0
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    told = warehouse.outbox.read().where("stage = 2").select("detected_in_batch_id", "recipient_id")
+    assert_rows(told, [("monday", "5")])
+    assert warehouse.compliance.read().where("document_type = 'GMPNC'").count() == 1
+
+
 def test_a_query_result_is_stored(spark, tmp_path, command):
     assert command("query", "match_summary", "--output", tmp_path / "result") == 0
     assert_rows(spark.read.parquet(str(tmp_path / "result")), [(0, 0, 0)])

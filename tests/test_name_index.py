@@ -83,6 +83,7 @@ def test_the_pruned_search_is_exact_and_tiles_only_weak_probes(spark, monkeypatc
         return similar_names(unsettled, *others)
 
     monkeypatch.setattr(name_index, "similar_names", counting)
+    monkeypatch.setattr(name_index, "INDEXED_FROM_TILES", 2)
     found = name_index.best_names(*tables(spark, probes, entries), 85, tile_names=64)
     assert_rows(found.select("name", "entry_id", "score"), expected)
     assert tiled[0] < len(probes) - 40
