@@ -10,10 +10,11 @@ parent, so a source of any size misses its target by half of one document at mos
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitewatch.operators.joins import lookup, union_all
+from sitewatch.operators.ranking import number_in_order
 from sitewatch.session import materialize
 
 WORD_COUNT = r"coalesce(regexp_count(text, '[^\\x20\\x09-\\x0D]+'), 0)"
@@ -23,8 +24,10 @@ _DOCUMENT = ["source", "doc_id"]
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` per ``source``, dealt from ``cycle`` in code point order, with null last."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(cycle)
-    return docs.select("source").distinct().withColumn("weight", F.get(F.lit(list(cycle)), turn))
+    sources = docs.selectExpr("0 AS corpus", "source IS NULL AS is_last", "source").distinct()
+    turn = ((F.col("position") - 1) % len(cycle)).cast("int")
+    numbered = number_in_order(sources, "corpus", ["is_last", "source"])
+    return numbered.select("source", F.get(F.lit(list(cycle)), turn).alias("weight"))
 
 
 def source_targets(
@@ -33,25 +36,14 @@ def source_targets(
     """Add the ``target`` of each ``source``, given its ``source_size``.
 
     Sources share ``total_share`` times all sizes by weight. A target stops at ``max_copies`` times
-    its source's size, and the excess is shared anew. That ends at one level of words per weight:
-    the highest that results from filling the sources that are soonest full and sharing the rest.
-    The windows here hold one row per source, as the table of weights does.
+    its source's size, and the excess is shared anew until no target is above its limit.
     """
     weights = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
-    weighted = lookup(sources, weights.where("weight > 0"), "source", match_nulls=True)
-    limit = F.when(F.col("weight").isNotNull(), F.col("source_size") * float(max_copies))
-    soonest_full = Window.orderBy(limit / F.col("weight"), "source")
-    everything = Window.partitionBy()
-
-    def before(value: Column) -> Column:
-        return F.sum(value).over(soonest_full) - value
-
-    words_left = F.sum("source_size").over(everything) * float(total_share) - before(limit)
-    weight_left = F.sum("weight").over(everything) - before(F.col("weight"))
-    target = F.least(limit, F.max("level").over(everything) * F.col("weight"))
-    return weighted.withColumn("level", F.try_divide(words_left, weight_left)).select(
-        *sources.columns, F.coalesce(target, F.lit(0.0)).alias("target")
-    )
+    weighted = materialize(lookup(sources, weights.where("weight > 0"), "source", match_nulls=True))
+    limit = F.col("source_size") * float(max_copies)
+    share = F.col("weight") * _words_per_weight(weighted, limit, total_share)
+    target = F.when(share.isNotNull(), F.least(limit, share)).otherwise(0.0)
+    return weighted.select(*sources.columns, target.alias("target"))
 
 
 def plan_mix(
@@ -81,8 +73,7 @@ def plan_mix(
         F.sum("size").alias("source_size"), F.ceil(F.count("*") / fan_in).alias("leaves")
     )
     rate = F.expr("coalesce(try_divide(target, source_size), 0)")
-    targets = source_targets(sources, weights, total_share, max_copies)
-    targets = materialize(targets.withColumn("rate", rate))
+    targets = source_targets(sources, weights, total_share, max_copies).withColumn("rate", rate)
 
     rated = lookup(sized, targets, "source", "inner", match_nulls=True)
     undecided = rated.select(
@@ -106,6 +97,26 @@ def mix(docs: DataFrame, weights: DataFrame, **settings) -> DataFrame:
     return taken.selectExpr("row", "explode(sequence(1, copies))").select("row.*")
 
 
+def _words_per_weight(weighted: DataFrame, limit: Column, total_share: float) -> float:
+    """What a unit of weight gets in the sources that stay under their ``limit``.
+
+    Each pass fills the sources that the level so far would overfill, and shares the rest among the
+    others. A pass is one aggregate, so the sources may be as many as the documents.
+    """
+    level, filled = 0.0, -1
+    while True:
+        is_full = limit <= F.col("weight") * level
+        words, full, words_in_full, weight_left = weighted.agg(
+            F.sum("source_size"),
+            F.count_if(is_full),
+            F.sum(F.when(is_full, limit).otherwise(0.0)),
+            F.sum(F.when(~is_full, F.col("weight"))),
+        ).first()
+        if full <= filled or not weight_left:
+            return level
+        level, filled = (words * total_share - words_in_full) / weight_left, full
+
+
 def _rounded_up(undecided: DataFrame, leaves: int, fan_in: int, seed: int) -> DataFrame:
     """The documents that win a further copy. ``mass`` is the words each is owed on average."""
     winners = []

@@ -86,3 +86,17 @@ def test_unweighted_sources_get_nothing_and_limits_hold_against_any_demand(spark
     plan = mixing.plan_mix(docs, weights, total_share=9)
     assert dict(plan.select("source", "copies").collect()) == {"x": 2, "y": 0, "z": 0}
     assert mixing.mix(documents(spark, []), weights).count() == 0
+
+
+def test_many_sources_reach_their_targets_and_never_meet_in_one_task(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = spark.range(3000).selectExpr(
+        "id AS doc_id", "format_string('%04d', id % 1000) AS source", "1 + id % 1000 AS n"
+    )
+    with mock.patch.object(mixing, "materialize", wraps=mixing.materialize) as stored:
+        weights = mixing.cyclic_weights(docs, (3, 1, 2))
+        plan = mixing.plan_mix(docs, weights, total_share=1.9, size="n")
+    for step in (plan, *(call.args[0] for call in stored.call_args_list)):
+        assert "SinglePartition" not in step._jdf.queryExecution().executedPlan().toString()
+    expected = dict(zip((f"{n:04}" for n in range(1000)), cycle((3, 1, 2))))
+    assert_meets_targets(plan.collect(), expected, 1.9)
