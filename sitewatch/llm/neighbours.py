@@ -24,6 +24,9 @@ from sitewatch.session import materialize, materialize_counted
 SEGMENT_VECTORS = 2048
 BLOCK_QUERIES = 1024
 
+# Copies of one vector make only one pivot, so more are drawn than needed.
+DRAWS_PER_PIVOT = 4
+
 _NEAREST_FIRST = "score, vec_id"
 
 
@@ -62,8 +65,9 @@ def build_index(
 ) -> PermutationIndex:
     """Index every usable vector, and tune the search to find ``recall`` of the ``k`` nearest.
 
-    Two samples are drawn by hash: ``pivot_count`` vectors as pivots, and ``trial_queries`` whose
-    true neighbours among all vectors set the reach of a search and give the ``measured_recall``.
+    Two samples are drawn by hash: ``DRAWS_PER_PIVOT`` times ``pivot_count`` vectors, of which the
+    first distinct ones are the pivots, and ``trial_queries``, whose true neighbours among all
+    vectors set the reach of a search and give the ``measured_recall``.
 
     Vectors that are null or zero, hold a null or non-finite number, have no id, or differ from the
     most common length take no part. Of rows that repeat an id, the least vector counts.
@@ -77,7 +81,7 @@ def build_index(
         return PermutationIndex(np.zeros((1, 0)), 1, nothing, [0], probes=1)
 
     vectors = vectors.where(F.size("vector") == dimensions)
-    pivots = pivot_files.matrix(_sample(vectors, pivot_count, seed=0).toArrow()["vector"])
+    pivots = _distinct_pivots(vectors, pivot_count)
     prefix_length = min(prefix_length, len(pivots))
     entries = materialize(_with_prefix(vectors, pivots, prefix_length))
     in_cells = entries.withColumn("cell", F.expr("int(prefix[0])"))
@@ -157,6 +161,13 @@ def _sample(vectors: DataFrame, size: int, seed: int) -> DataFrame:
     return vectors.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(size)
 
 
+def _distinct_pivots(vectors: DataFrame, count: int) -> np.ndarray:
+    drawn = _sample(vectors, DRAWS_PER_PIVOT * count, seed=0).toArrow()
+    candidates = pivot_files.matrix(drawn["vector"])
+    _, firsts = np.unique(candidates, axis=0, return_index=True)
+    return candidates[np.sort(firsts)[:count]]
+
+
 def _with_prefix(vectors: DataFrame, pivots: np.ndarray, length: int) -> DataFrame:
     @F.arrow_udf("array<short>")
     def prefix(column: pa.Array) -> pa.Array:

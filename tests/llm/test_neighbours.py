@@ -82,3 +82,14 @@ def test_tiny_tables_give_all_there_is(spark, size):
     rows = embeddings(spark, vectors.items())
     found = neighbours.nearest_neighbours(neighbours.build_index(rows), rows)
     assert_rows(found, list(brute_force(vectors, vectors)))
+
+
+def test_a_vector_with_many_copies_is_one_pivot_and_costs_no_recall(spark):
+    points = np.random.default_rng(3).normal(size=(600, 8))
+    points[::3] = points[0]
+    vectors = dict(enumerate(points.tolist()))
+    rows = embeddings(spark, vectors.items())
+    index = neighbours.build_index(rows, pivot_count=32, prefix_length=12)
+    assert len(np.unique(index.pivots, axis=0)) == 32
+    found = neighbours.nearest_neighbours(index, rows.where("vec_id % 20 = 0")).collect()
+    assert recall(found, vectors, range(0, 600, 20)) >= 0.95
