@@ -58,22 +58,22 @@ def search_segment(k: int, radius: float, segments: pa.Table, queries: pa.Table)
     sought, prefixes = matrix(queries["vector"]), matrix(queries["prefix"])
     footrules = footrule_distances(segment, prefixes)
 
-    distances = np.full(footrules.shape, np.nan)
-    pairs = np.argwhere((footrules <= radius) & (query_ids[:, None] != ids))
-    for first in range(0, len(pairs), _PAIRS_AT_A_TIME):
-        query, member = pairs[first : first + _PAIRS_AT_A_TIME].T
-        distances[query, member] = np.sqrt(((sought[query] - vectors[member]) ** 2).sum(axis=1))
-
-    nearest = np.argsort(distances, axis=1, kind="stable")[:, :k]
-    query, rank = np.nonzero(~np.isnan(np.take_along_axis(distances, nearest, axis=1)))
-    member = nearest[query, rank]
+    query, member = np.nonzero((footrules <= radius) & (query_ids[:, None] != ids))
+    distances = np.empty(len(query))
+    for first in range(0, len(query), _PAIRS_AT_A_TIME):
+        some = slice(first, first + _PAIRS_AT_A_TIME)
+        distances[some] = np.sqrt(((sought[query[some]] - vectors[member[some]]) ** 2).sum(axis=1))
+
+    ranks = np.arange(len(query)) - np.searchsorted(query, query)
+    nearest = np.lexsort((distances, query))[ranks < k]
+    query, member = query[nearest], member[nearest]
     probes = 1 + (prefixes == segment["cell"]).argmax(axis=1).astype(np.int32)
     probes[(prefixes != segment["cell"]).all(axis=1)] = len(segment["file_sizes"])
     return pa.table(
         {
             "query_id": query_ids[query],
             "vec_id": ids[member],
-            "score": distances[query, member],
+            "score": distances[nearest],
             "footrule": footrules[query, member],
             "probe": probes[query],
         }
@@ -92,13 +92,15 @@ def footrule_distances(segment: dict, prefixes: np.ndarray) -> np.ndarray:
     files = bounds_of(segment["file_sizes"])
     query_sizes, askers, query_places = _invert(prefixes, len(files) - 1)
     asked = bounds_of(query_sizes)
-    shared = np.zeros((len(prefixes), len(segment["ids"])), np.int32)
+    query_behind = (length - query_places).astype(np.uint16)
+    shared = np.zeros((len(prefixes), len(segment["ids"])), np.uint16)
     for pivot in np.flatnonzero(query_sizes * np.diff(files)):
         posted, asking = slice(*files[pivot : pivot + 2]), slice(*asked[pivot : pivot + 2])
-        behind = np.zeros(shared.shape[1], np.int32)
-        behind[members[posted]] = length - places[posted].astype(np.int32)
-        shared[askers[asking]] += np.minimum(behind, length - query_places[asking, None])
-    return length * (length + 1) - 2 * shared
+        behind = np.zeros(shared.shape[1], np.uint16)
+        behind[members[posted]] = length - places[posted].astype(np.uint16)
+        common = np.repeat(query_behind[asking, None], len(behind), axis=1)
+        shared[askers[asking]] += np.minimum(common, behind, out=common)
+    return length * (length + 1) - 2 * shared.astype(np.int32)
 
 
 def _invert(prefixes: np.ndarray, pivot_count: int) -> tuple[np.ndarray, ...]:
