@@ -14,7 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sitewatch.llm.arrays import as_lists, bounds_of
@@ -109,7 +109,10 @@ def read_documents(
 
 
 def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
-    """The stream from ``start`` to before ``stop``: a row of ``start`` and ``ids`` per shard."""
+    """The stream from ``start`` to before ``stop``: a row of ``start`` and ``ids`` per shard.
+
+    The shards are found by their sizes alone, and Parquet then skips the grammars of the others.
+    """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _each_row(batches):
@@ -120,7 +123,15 @@ def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFra
 
     overlaps = f"greatest(start, {start}) < least(start + n_tokens, {stop})"
     shards = read_shards(spark, path).where(overlaps)
-    return shards.mapInArrow(decode, "start long, ids array<long>")
+    first, last = shards.selectExpr("min((part, offset))", "max((part, offset))").first()
+    sought = shards.where(_stored_between(first, last) if first else "false")
+    return sought.mapInArrow(decode, "start long, ids array<long>")
+
+
+def _stored_between(first: Row, last: Row) -> str:
+    """A condition for the shards from one to another, in a form that reaches the scan."""
+    return f"""(part > {first.part} OR part = {first.part} AND offset >= {first.offset})
+           AND (part < {last.part} OR part = {last.part} AND offset <= {last.offset})"""
 
 
 def _fill_shards(documents: Iterator[tuple], shard_tokens: int) -> Iterator[list[tuple]]:

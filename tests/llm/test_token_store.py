@@ -101,6 +101,18 @@ def test_odd_rows_form_one_stream_across_files_and_shards(spark, settings, tmp_p
     assert [token for piece in pieces for token in piece.ids] == stream[777:5_555]
 
 
+def test_a_range_is_sought_in_the_scan_and_may_be_empty(spark, settings, tmp_path):
+    settings({"spark.sql.maxMetadataStringLength": "10000"})
+    store, docs = f"{tmp_path}/store", documents(spark, [(n, "a b c") for n in range(50)])
+    token_store.write_tokens(docs, store, tokenizer_file(), end_id=1, shard_tokens=8)
+    pieces = token_store.read_range(spark, store, 42, 50)
+    pushed = pieces._jdf.queryExecution().executedPlan().toString().partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(offset,40)" in pushed and "LessThanOrEqual(offset,48)" in pushed
+    ids = (*plain_ids("a b c"), 1)
+    assert_rows(pieces, [(42, ids[2:] + ids), (48, ids[:2])])
+    assert token_store.read_range(spark, store, 200, 300).count() == 0
+
+
 def test_a_document_may_outgrow_one_grammar(spark, tmp_path):
     store, seam = f"{tmp_path}/store", grammar.MAX_TOKENS
     docs = documents(spark, [(1, "a b c " * (seam // 3 + 5))])
