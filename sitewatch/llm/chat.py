@@ -28,8 +28,8 @@ _ROWS_AT_A_TIME = 256
 
 
 def text_parts(text: str) -> Column:
-    """The ``parts`` of a turn that is only the named text column."""
-    return F.array(F.struct(F.lit("text").alias("kind"), F.col(text).alias("text")))
+    """The ``parts`` of a turn that is only the named text column, with invalid UTF-8 replaced."""
+    return F.array(F.struct(F.lit("text").alias("kind"), F.make_valid_utf8(text).alias("text")))
 
 
 def format_conversations(
@@ -66,7 +66,11 @@ def format_conversations(
             yield *key, piece, *_segment(flat)
 
     blocks = turns.selectExpr(
-        "bigint(conv_id) AS conv_id", f"turn DIV {block_turns} AS block", "turn", "role", "parts"
+        "bigint(conv_id) AS conv_id",
+        f"turn DIV {block_turns} AS block",
+        "turn",
+        "make_valid_utf8(role) AS role",
+        "parts",
     ).repartition("conv_id", "block")
     order = "conv_id", "block", "turn", "role", "parts"
     return _stream_rows(blocks.sortWithinPartitions(*order), segments, SEGMENTS)

@@ -100,3 +100,10 @@ def test_odd_and_endless_conversations_read_back_from_bounded_segments(spark):
 
 def test_no_turns_give_no_rows(spark):
     assert formatted_chat_digests(spark.createDataFrame([], TURNS)).count() == 0
+
+
+def test_invalid_bytes_become_replacement_characters(spark):
+    # Made up for the test: a role and a text that end in half a character.
+    turns = spark.sql("SELECT 1 conv_id, 0 turn, string(X'75C3') role, string(X'6869C3') text")
+    expected = digests([(1, 0, "u\ufffd", "hi\ufffd")])
+    assert_rows(formatted_chat_digests(turns).select(*READ_BACK), list(expected))
