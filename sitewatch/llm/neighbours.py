@@ -158,7 +158,15 @@ def _search(index: PermutationIndex, queries: DataFrame, k: int) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, size: int, seed: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(size)
+    """The ``size`` rows with the lowest lots.
+
+    A limit alone would send that many rows from every partition to one task. So lots are first cut
+    off where, by six standard deviations, enough of them remain.
+    """
+    share = (math.sqrt(size) + 6) ** 2 / vectors.count()
+    cutoff = min(int(share * 2**64), 2**64 - 1) - 2**63
+    lot = F.xxhash64("vec_id", F.lit(seed))
+    return vectors.where(lot <= cutoff).orderBy(lot).limit(size)
 
 
 def _distinct_pivots(vectors: DataFrame, count: int) -> np.ndarray:
