@@ -134,7 +134,7 @@ def _positions(pattern: np.ndarray, text: np.ndarray) -> np.ndarray:
     return sum(words[:, :, word].astype(object) << 64 * word for word in range(words.shape[2]))
 
 
-def _advance(state: np.ndarray, positions: np.ndarray) -> np.ndarray:
+def advance(state: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """Read one more letter. The state's zero bits count the common subsequence (Hyyrö 2004)."""
     hits = state & positions
     return (state + hits) | (state - hits)
@@ -148,7 +148,7 @@ def _whole_ratio(weight: np.ndarray, pattern: np.ndarray, text: np.ndarray) -> n
     positions = _positions(pattern, text)
     state = ~np.zeros_like(positions[:, 0])
     for letter in positions.T:
-        state = _advance(state, letter)
+        state = advance(state, letter)
     return weight * _common(state) / (_lengths(pattern) + _lengths(text))
 
 
@@ -160,7 +160,7 @@ def _best_stretch_ratio(weight: np.ndarray, pattern: np.ndarray, text: np.ndarra
     prefixes = []
     for step in range(pattern.shape[1]):
         letters = positions[:, step:] * (step < length)
-        state[:, : width - step] = _advance(state[:, : width - step], letters)
+        state[:, : width - step] = advance(state[:, : width - step], letters)
         prefixes.append(weight * _common(state[:, :1]) / (length + step + 1))
     stretch = np.clip(_lengths(text)[:, None] - np.arange(width), 0, length)
     return np.hstack([weight * _common(state) / (length + stretch), *prefixes]).max(axis=1)

@@ -2,16 +2,26 @@
 
 A common subsequence cannot be longer than the letters two names share. And since every letter
 left out of it breaks at most one pair of neighbouring letters, it cannot be long unless the names
-also share many such pairs. Both counts hold for every word order.
+also share many such pairs. Both counts hold for every word order, and take a byte per entry. The
+few pairs that pass them get a close limit from their common subsequences.
 """
 
 import re
-from collections import Counter
-from collections.abc import Mapping, Sequence
-from itertools import pairwise
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, partial
+from itertools import groupby
 
 import numpy as np
+import pandas as pd
 
+from sitewatch.functions.packed_texts import (
+    PATTERN_LETTERS,
+    PackedTexts,
+    folded,
+    frequency_ranks,
+    spelled_out,
+)
 from sitewatch.functions.similarity import (
     BY_WORDS,
     PARTIAL,
@@ -23,7 +33,12 @@ from sitewatch.functions.similarity import (
     VERY_UNEVEN_LENGTHS,
 )
 
-_FLOAT32_SLACK = 0.001
+PAIRS_PER_BATCH = 1 << 16
+
+_ONE_WORD = PARTIAL_BY_WORDS / 2
+_LETTER_SLOTS, _NEIGHBOUR_SLOTS = 256, 1024
+_MARKED_WORDS = 8
+_SLACK = 1e-9
 
 
 def score_bounds(left: Sequence[str], right: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -31,45 +46,220 @@ def score_bounds(left: Sequence[str], right: Sequence[str]) -> tuple[np.ndarray,
 
     A pair scores at least its floor, and more than its floor only up to its ceiling.
     """
-    sides = [[re.sub(r"\s", " ", name) for name in names] for names in (left, right)]
-    words = [[{word: len(word) + 1 for word in name.split()} for name in side] for side in sides]
-    letters = _overlap(*([Counter(name) for name in side] for side in sides))
-    neighbours = _overlap(*([Counter(pairwise(f" {name} ")) for name in side] for side in sides))
-    shared_words = np.maximum(_overlap(*words) - 1, 0)
-
-    a, b = _outer(*([len(name) for name in side] for side in sides))
-    set_a, set_b = _outer(*([max(sum(bag.values()) - 1, 1) for bag in side] for side in words))
-    uneven = (a >= UNEVEN_LENGTHS * b) | (b >= UNEVEN_LENGTHS * a)
-    remote = (a > VERY_UNEVEN_LENGTHS * b) | (b > VERY_UNEVEN_LENGTHS * a)
-    shorter = np.minimum(set_a, set_b)
-
-    def whole(total: np.ndarray) -> np.ndarray:
-        return np.minimum(letters, (neighbours + total) / 3) / total
-
-    by_words = BY_WORDS * np.maximum(whole(set_a + set_b), shared_words / (shared_words + shorter))
-    fitting = np.minimum(np.minimum(letters, shorter), (neighbours + shorter + 1) / 2)
-    partial = np.where(remote, np.float32(REMOTE), PARTIAL) * fitting / (shorter + fitting)
-    ceiling = np.maximum(PLAIN * whole(a + b), np.where(uneven, partial, by_words))
-
-    one_word = np.where(remote, REMOTE_BY_WORDS / 2, PARTIAL_BY_WORDS / 2)
-    return one_word * (uneven & (shared_words > 0)), ceiling + _FLOAT32_SLACK
-
-
-def _outer(left: list[int], right: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    return np.array(left, dtype=np.float32)[:, None], np.array(right, dtype=np.float32)[None, :]
-
-
-def _overlap(left: Sequence[Mapping], right: Sequence[Mapping]) -> np.ndarray:
-    """The size of the intersection of each left bag with each right bag, by an inverted index."""
-    slots = {item: n for n, item in enumerate(set().union(*left) & set().union(*right), start=1)}
-    kind = np.min_scalar_type(max(sum(bag.values()) for bag in (*left, *right)))
-    index = np.zeros((len(slots) + 1, len(right)), dtype=kind)
-    for column, bag in enumerate(right):
-        index[[slots.get(item, 0) for item in bag], column] = list(bag.values())
-    index[0] = 0
-    sizes = np.empty((len(left), len(right)), dtype=np.float32)
-    for row, bag in enumerate(left):
-        counts = np.fromiter(bag.values(), dtype=kind)[:, None]
-        listed = index[[slots.get(item, 0) for item in bag]]
-        sizes[row] = np.minimum(listed, counts).sum(axis=0, dtype=kind)
-    return sizes
+    floor, ceiling = np.zeros((2, len(left), len(right)))
+    for row, column, *limits in NameBounds(left, right).candidates(0):
+        floor[row, column], ceiling[row, column] = limits
+    return floor, ceiling
+
+
+class NameBounds:
+    """Two lists of non-empty names, prepared in memory that grows with the names and not the pairs.
+
+    A name's shape is its length as written, as sorted words, and as distinct words.
+    """
+
+    def __init__(self, probes: Sequence[str], entries: Sequence[str]):
+        names, self.probes, self.entries = [*probes, *entries], len(probes), len(entries)
+        self.written = PackedTexts(names)
+        self.in_order = PackedTexts([" ".join(sorted(name.split())) for name in names])
+        distinct = [len(" ".join(set(name.split()))) for name in names]
+        self.shapes = np.array([self.written.lengths, self.in_order.lengths, distinct])
+        self.entry_shapes, self.shape_of_entry = np.unique(
+            self.shapes[:, self.probes :], axis=1, return_inverse=True
+        )
+
+        spaced = list(map(partial(re.compile(r"\s").sub, " "), names))
+        self.letters = _Bags(*spelled_out(spaced), self.probes, _LETTER_SLOTS)
+        self.neighbours = _Bags(*_neighbours(spaced), self.probes, _NEIGHBOUR_SLOTS)
+        self._index_words()
+
+    def candidates(
+        self,
+        threshold: float,
+        best: int | None = None,
+        all_ties: bool = True,
+        allowed: Callable[[int], np.ndarray] | None = None,
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Row, column, floor and ceiling of the pairs that may be among a probe's ``best``.
+
+        They come in batches of whole probes. ``allowed`` tells which entries a row may meet.
+        Without ``all_ties``, a pair that at most ties with ``best`` earlier ones may be left out.
+        """
+        batch, size = [], 0
+        for found in self._counted(threshold, best, all_ties, allowed):
+            batch.append(found)
+            size += len(found[2])
+            if size >= PAIRS_PER_BATCH:
+                yield self._limited(batch)
+                batch, size = [], 0
+        if size:
+            yield self._limited(batch)
+
+    def _index_words(self) -> None:
+        """The entries that hold each word, and where the first few stand among a name's words."""
+        holders, numbers = defaultdict(list), {}
+        self.word_numbers = np.zeros((_MARKED_WORDS, self.shapes.shape[1]), dtype=np.int32)
+        self.word_places = np.zeros(self.word_numbers.shape, dtype=np.uint64)
+        for name, text in enumerate(self.in_order.texts):
+            words, start = text.split(), 0
+            for word in set(words) if name >= self.probes else ():
+                holders[word].append(name - self.probes)
+            for at, word in enumerate(words[:_MARKED_WORDS] if len(text) < PATTERN_LETTERS else ()):
+                self.word_numbers[at, name] = numbers.setdefault(word, len(numbers) + 1)
+                self.word_places[at, name] = ((2 << len(word)) - 1) << start >> 1
+                start += len(word) + 1
+        sought = {word for text in self.in_order.texts[: self.probes] for word in text.split()}
+        self.holders = {word: np.array(holders[word]) for word in sought & holders.keys()}
+
+    def _counted(
+        self, threshold: float, best: int | None, all_ties: bool, allowed: Callable | None
+    ) -> Iterator[tuple]:
+        """Per probe: its row, the score to reach, the entries that share enough, and how much."""
+        shapes = self.shapes[:, : self.probes].T.tolist()
+        by_shape = sorted(range(self.probes), key=shapes.__getitem__)
+        everyone = np.ones(self.entries, dtype=bool)
+        for shape, rows in groupby(by_shape, shapes.__getitem__):
+            kind = np.min_scalar_type(shape[0] + 2)
+            needs = cache(partial(self._needs, shape, kind))
+            uneven, remote = _unevenness(shape[0], self.entry_shapes[0])
+            one_word_fits = (uneven & ~remote).take(self.shape_of_entry)
+            for row in rows:
+                words = np.zeros(self.entries, dtype=kind)
+                for word in set(self.in_order.texts[row].split()):
+                    if word in self.holders:
+                        words[self.holders[word]] += len(word) + 1
+                may_meet = allowed(row) if allowed else everyone
+                (sure,) = ((words > 0) & one_word_fits & may_meet).nonzero()
+                bar = max(threshold, _ONE_WORD) if best and len(sure) >= best else threshold
+                letters = self.letters.shared_with(row, kind)
+                neighbours = self.neighbours.shared_with(row, kind)
+                least = needs(bar)
+                near = (letters >= least[0]) & (neighbours >= least[1]) | (words >= least[2])
+                if bar <= _ONE_WORD:
+                    near[sure if all_ties else sure[:best]] = True
+                (found,) = (near & may_meet).nonzero()
+                yield row, bar, found, letters[found], neighbours[found], words[found]
+
+    def _needs(self, shape: list[int], kind: np.dtype, bar: float) -> np.ndarray:
+        """Per entry, the least letters and neighbours, or else length of words, for a score."""
+        bar -= _SLACK
+        if bar <= 0:
+            return np.zeros((3, self.entries), dtype=kind)
+        own = np.array(shape)[:, None]
+        total, shorter = own + self.entry_shapes, np.minimum(own, self.entry_shapes)
+        uneven, remote = _unevenness(shape[0], self.entry_shapes[0])
+
+        whole = np.ceil(bar * total / [[PLAIN], [BY_WORDS], [BY_WORDS]])
+        whole[1:, uneven] = np.inf
+        whole[whole > shorter] = np.inf
+        weights = _stretch_weights(remote)
+        part = np.ceil(bar * shorter[:2] / np.maximum(weights - bar, 1))
+        part[(part > shorter[:2]) | ~uneven] = np.inf
+        spanned = np.minimum(2 * shorter[:2], np.floor(weights * part / bar))
+
+        letters = np.vstack([whole, part]).min(axis=0)
+        neighbours = np.vstack([3 * whole - total + 1, 3 * part - spanned - 1]).min(axis=0)
+        words = np.ceil(bar * shorter[2] / max(BY_WORDS - bar, 1)) + 1
+        words[uneven] = np.inf
+        words[remote & (bar <= REMOTE_BY_WORDS / 2)] = 1
+        least = np.clip([letters, neighbours, words], 0, shape[0] + 2).astype(kind)
+        return least.take(self.shape_of_entry, axis=1)
+
+    def _limited(self, batch: list[tuple]) -> tuple[np.ndarray, ...]:
+        """Limit each view by the counts, and more closely wherever they let it reach the bar."""
+        rows, bars, *found = zip(*batch)
+        row, bar = (np.repeat(values, list(map(len, found[0]))) for values in (rows, bars))
+        column, letters, neighbours, words = (np.concatenate(part, dtype=int) for part in found)
+        pairs = np.array([row, column + self.probes])
+        own, other = (self.shapes.take(side, axis=1) for side in pairs)
+        total, shorter = np.maximum(own + other, 1), np.maximum(np.minimum(own, other), 1)
+        uneven, remote = _unevenness(own[0], other[0])
+        weights = _stretch_weights(remote)
+
+        shared = np.maximum(words - 1, 0)
+        by_shared = BY_WORDS * shared / (shared + shorter[2])
+        floor = np.where(uneven, (words > 0) * weights[1] / 2, by_shared)
+        ceiling = floor.copy()
+
+        def open_pairs(limit: np.ndarray) -> np.ndarray:
+            return np.flatnonzero((limit >= bar) & (limit > ceiling))
+
+        for view, weight in enumerate((PLAIN, BY_WORDS, BY_WORDS)):
+            common = np.minimum(letters, (neighbours + total[view] - 1) // 3)
+            if view:
+                common[uneven] = 0
+            at = open_pairs(weight * common / total[view])
+            if view < 2:
+                closer = (self.written, self.in_order)[view].most_common(pairs[:, at])
+            else:
+                left_out = self._shared_places(pairs[:, at])
+                closer = words[at] + self.in_order.most_common(pairs[:, at], left_out)
+            limit = weight * np.minimum(common[at], closer) / total[view, at]
+            ceiling[at] = np.maximum(ceiling[at], limit)
+
+        for texts, weight, length in zip((self.written, self.in_order), weights, shorter):
+            fitting = np.minimum(np.minimum(letters, length), (neighbours + length + 1) / 2)
+            fitting[~uneven] = 0
+            at = open_pairs(weight * fitting / (length + fitting))
+            fitting[at] = np.minimum(fitting[at], texts.most_common(pairs[:, at]))
+            limit = weight * fitting / (length + fitting)
+            at = open_pairs(limit)
+            closer = weight[at] * texts.best_stretch(pairs[:, at]) + _SLACK
+            ceiling[at] = np.maximum(ceiling[at], np.minimum(limit[at], closer))
+
+        kept = ceiling >= bar
+        return row[kept], column[kept], floor[kept], ceiling[kept]
+
+    def _shared_places(self, pairs: np.ndarray) -> np.ndarray:
+        """Where each name's sorted words have one of the other's, with a space beside each."""
+        own, other = (self.word_numbers.take(side, axis=1) for side in pairs)
+        same = own[:, None] == other[None, :]
+        places = np.array(
+            [
+                (self.word_places.take(side, axis=1) * same.any(axis=axis)).sum(axis=0)
+                for side, axis in zip(pairs, (1, 0))
+            ]
+        )
+        return np.where(places & 1, places | (places + 1), places)
+
+
+class _Bags:
+    """The items of every name, where a repeat is an item of its own. Rare items share a slot."""
+
+    def __init__(self, items: np.ndarray, sizes: np.ndarray, probes: int, slots: int):
+        owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        kinds = np.int64(items.max()) + 1
+        items = np.sort(owners * kinds + items)
+        repeats = np.arange(len(items), dtype=np.int32)
+        repeats -= np.maximum.accumulate(repeats * np.r_[True, items[1:] != items[:-1]])
+        items %= kinds
+        items += repeats * kinds
+        items = folded(frequency_ranks(pd.factorize(items, size_hint=slots)[0]), slots)
+        self.starts = [0, *np.cumsum(sizes[:probes]).tolist()]
+        self.items, listed = items[: self.starts[-1]].copy(), slice(self.starts[-1], None)
+        holders = np.zeros((slots, len(sizes) - probes), dtype=np.uint8)
+        holders[items[listed], owners[listed] - probes] = 1
+        self.holders = list(holders)
+
+    def shared_with(self, probe: int, kind: np.dtype) -> np.ndarray:
+        """For each entry, no less than the number of items that it has in common with a probe."""
+        shared = np.zeros(len(self.holders[0]), dtype=kind)
+        for item in self.items[self.starts[probe] : self.starts[probe + 1]].tolist():
+            shared += self.holders[item]
+        return shared
+
+
+def _neighbours(names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of neighbouring letters, with a space around each name, and how many each has."""
+    letters, _ = spelled_out([f" {' '.join(names)} "])
+    pairs = letters[:-1] * (np.int64(letters.max()) + 1) + letters[1:]
+    return pairs, np.array([len(name) + 1 for name in names])
+
+
+def _unevenness(a: np.ndarray | int, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    shorter, longer = np.minimum(a, b), np.maximum(a, b)
+    return longer >= UNEVEN_LENGTHS * shorter, longer > VERY_UNEVEN_LENGTHS * shorter
+
+
+def _stretch_weights(remote: np.ndarray) -> np.ndarray:
+    return np.where(remote, [[REMOTE], [REMOTE_BY_WORDS]], [[PARTIAL], [PARTIAL_BY_WORDS]])

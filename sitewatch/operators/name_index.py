@@ -17,15 +17,18 @@ from pyspark.sql import functions as F
 
 from sitewatch.functions.similarity import VERY_UNEVEN_LENGTHS, name_score
 from sitewatch.operators.joins import fan_out, lookup, union_all
-from sitewatch.operators.ranking import first_per_key
+from sitewatch.operators.ranking import first_per_key, top_per_key
 from sitewatch.operators.similarity_join import TILE_NAMES, Tiling, similar_names
 from sitewatch.session import materialize
 
 STRONG_SCORE = 90
 
-# Building the index takes about as long as searching this many tiles of one country.
+# The index is not considered until one country has this many tiles.
 INDEXED_FROM_TILES = 128
 
+# Following this many first leads, with all that comes after them, takes about as long as a tile.
+LEADS_PER_TILE = 100_000
+
 # The approximate search lets a probe lose this many trigrams per letter: one letter in ten.
 APPROXIMATE_LOSS = 0.3
 
@@ -40,6 +43,9 @@ _IS_TINY = "length(name) <= 2"
 _STRETCHES = f"""if(length(name) > {2 * VERY_UNEVEN_LENGTHS}, array(), flatten(
     transform(sequence(1, length(name)), at -> array(substr(name, at, 1), substr(name, at, 2)))))"""
 
+_HASHED = "array_distinct(transform({}, text -> hash(text)))".format
+_OWN_KEYS = _HASHED(f"if({_IS_TINY}, array(name), {_TRIGRAMS})")
+
 _ENTRY_MAY_LOSE = "greatest(2, length({}) DIV 10)".format
 
 
@@ -48,11 +54,11 @@ def best_names(
 ) -> DataFrame:
     """Per ``country`` and ``name`` of ``probes``: the best ``score``, lowest ``entry_id``.
 
-    Once a country has enough tiles to repay it, the index settles each probe that has a match above
+    Where that is cheaper than tiles, the index settles each probe that has a match above
     ``STRONG_SCORE``, and only the others meet every tile of entries. The result is the same.
     """
     tiling = Tiling(probes, entries, ["country"], tile_names)
-    if tiling.widest_grid < INDEXED_FROM_TILES:
+    if tiling.widest_grid < INDEXED_FROM_TILES or not _index_pays(tiling):
         return _best(tiling.search(threshold, best=1))
 
     index = _Index(tiling.names)
@@ -90,6 +96,19 @@ def best_strong_names(probes: DataFrame, entries: DataFrame, threshold: float) -
     return _best(leads.unionByName(index.follow(further))).where(F.col("score") >= threshold)
 
 
+def _index_pays(tiling: Tiling) -> bool:
+    """Whether the probes' rarest trigrams lead to few enough entries, judged by counts alone.
+
+    The index shuffles the pairs that it leads to, and there are only so many trigrams. So in a
+    large country even the rarest may be held by too many names.
+    """
+    keyed = tiling.names.selectExpr(*_PROBE, "entry_id", f"explode({_OWN_KEYS}) AS gram")
+    held = keyed.where("entry_id IS NOT NULL").groupBy("country", "gram").count()
+    sought = lookup(keyed.where("entry_id IS NULL"), held, ["country", "gram"], "inner")
+    leads = top_per_key(sought, _PROBE, "count", 4, "rank").agg(F.sum("count")).first()[0]
+    return (leads or 0) <= LEADS_PER_TILE * tiling.full_tiles
+
+
 def _probe_may_lose(score: str) -> str:
     """The most trigrams that a probe can lose in a pair of at least this score."""
     return f"greatest(2, floor(6 * length(name) * (100 - {score}) / (200 - {score}) + 1E-9))"
@@ -103,10 +122,8 @@ class _Index:
     """Every name under each of its keys, with the key's ``rank`` among its own, rarest first."""
 
     def __init__(self, names: DataFrame):
-        hashed = "array_distinct(transform({}, text -> hash(text)))".format
-        own = hashed(f"if({_IS_TINY}, array(name), {_TRIGRAMS})")
-        keyed = names.selectExpr("*", f"{own} AS grams").selectExpr(
-            "*", f"explode(array_union(grams, {hashed(_STRETCHES)})) AS gram"
+        keyed = names.selectExpr("*", f"{_OWN_KEYS} AS grams").selectExpr(
+            "*", f"explode(array_union(grams, {_HASHED(_STRETCHES)})) AS gram"
         )
         sizes = keyed.groupBy("country", "gram").agg(
             F.expr("count_if(entry_id IS NULL) AS probes"), F.expr("count(entry_id) AS entries")

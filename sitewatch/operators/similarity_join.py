@@ -8,7 +8,7 @@ No finer key than the block is lossless: two names can reach the usual cutoffs w
 rarer than "Pharma". ``name_index`` keeps the probes that have a strong match out of the tiles.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -16,21 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewatch.functions.similarity import edit_distance, weighted_ratio
-from sitewatch.functions.similarity_bounds import score_bounds
+from sitewatch.functions.similarity_bounds import NameBounds
 from sitewatch.operators.joins import lookup, union_all
 from sitewatch.schemas import ddl
 from sitewatch.session import materialize, task_count
 
-TILE_NAMES = 2048
+# A name is shuffled and prepared once per tile that it is in, and a tile holds no matrix of pairs.
+TILE_NAMES = 16384
 
 # Blocks of up to SMALL_BLOCK names share tiles of about PACKED_NAMES, to save calls into Python.
 SMALL_BLOCK = 128
 PACKED_NAMES = 512
 
-# Pairs that could reach these scores go first, since what they reach raises the bar for the rest.
-_SEARCH_LEVELS = (90, 80)
-
-_PAIRS_PER_NAME_WORTH_AN_INDEX = 2
+_SCORED_AT_ONCE = 4096
 
 # In a join of a table with itself, a row is compared only with those whose turn comes later.
 _TURN = "_turn"
@@ -78,14 +76,16 @@ class Tiling:
                 F.expr(f"ceil(count_if(entry_id IS NULL) / {tile_names}) AS _rows"),
                 F.expr(f"ceil(count(entry_id) / {tile_names}) AS _columns"),
                 F.expr("count(*) AS _names"),
+                F.expr("double(count_if(entry_id IS NULL)) * count(entry_id) AS _pairs"),
                 F.expr(f"count(*) <= {min(SMALL_BLOCK, tile_names)} AS _small"),
             )
             .where("_rows > 0 AND _columns > 0")
         )
         sizes = self.grid.selectExpr(
-            "max(_rows * _columns)", "sum(_names * least(_rows, _columns))"
+            "max(_rows * _columns)", "sum(_names * least(_rows, _columns))", "sum(_pairs)"
         ).first()
-        self.widest_grid, self.placed_names = (size or 0 for size in sizes)
+        self.widest_grid, self.placed_names, pairs = (size or 0 for size in sizes)
+        self.full_tiles = pairs / tile_names**2
 
     def search(self, threshold: float, best: int | None = None) -> DataFrame:
         """What ``similar_names`` returns."""
@@ -123,49 +123,93 @@ def _search_tile(
     tile = tile.assign(_block=tile.groupby(block, sort=False).ngroup())
     probes = tile[tile["entry_id"].isna()]
     entries = tile[tile["entry_id"].notna()].sort_values("entry_id")
-    allowed = np.equal.outer(probes["_block"].to_numpy(), entries["_block"].to_numpy())
-    if _TURN in tile:
-        turns = tile[_TURN].rank(method="dense")
-        allowed &= np.less.outer(turns[probes.index].to_numpy(), turns[entries.index].to_numpy())
-    if not allowed.any():
+    if probes.empty or entries.empty:
+        return probes.iloc[:0]
+
+    by_address = "address" in tile
+    if by_address:
+        written = pd.concat([probes["address"], entries["address"]])
+        has_address = written.notna().to_numpy()
+        addresses = written.to_numpy()
+
+    bounds = NameBounds(probes["name"].to_numpy(), entries["name"].to_numpy())
+    winners = []
+    for pairs in bounds.candidates(threshold, best, by_address, _allowed(tile, probes, entries)):
+        row, column, score = _winning_pairs(probes, entries, pairs, threshold, best)
+        distance = np.full(len(row), np.inf)
+        if by_address:
+            sides = np.array([row, column + len(probes)])
+            known = has_address[sides].all(axis=0)
+            distance[known] = edit_distance(*addresses[sides[:, known]])
+        kept = _first_few(row, column, score, distance, best) if best else slice(None)
+        winners.append((row[kept], column[kept], score[kept], distance[kept]))
+    if not winners or best == 0:
         return probes.iloc[:0]
 
-    names = probes["name"].to_numpy(), entries["name"].to_numpy()
-    row, column, score = _winning_pairs(*names, allowed, threshold, best)
-    distance = np.full(len(row), np.nan)
-    if "address" in tile:
-        own, other = probes["address"].to_numpy()[row], entries["address"].to_numpy()[column]
-        known = pd.notna(own) & pd.notna(other)
-        distance[known] = edit_distance(own[known], other[known])
-
-    kept = np.lexsort((column, distance, -score, row))
-    if best is not None:
-        kept = kept[np.arange(len(row)) - np.searchsorted(row, row) < best]
-    return probes.iloc[row[kept]].assign(
-        entry_id=entries["entry_id"].to_numpy()[column[kept]],
-        score=score[kept],
-        distance=pd.array(distance[kept], dtype="Int32"),
+    row, column, score, distance = map(np.concatenate, zip(*winners))
+    return probes.iloc[row].assign(
+        entry_id=entries["entry_id"].to_numpy()[column],
+        score=score,
+        distance=pd.array(np.where(np.isinf(distance), np.nan, distance), dtype="Int32"),
     )
 
 
+def _allowed(
+    tile: pd.DataFrame, probes: pd.DataFrame, entries: pd.DataFrame
+) -> Callable[[int], np.ndarray] | None:
+    """Which entries the probe in a given row may meet, unless each may meet all."""
+    own, blocks = probes["_block"].to_numpy(), entries["_block"].to_numpy()
+    if _TURN not in tile:
+        return (lambda row: blocks == own[row]) if tile["_block"].any() else None
+    ranks = tile[_TURN].rank(method="dense")
+    turn, turns = ranks[probes.index].to_numpy(), ranks[entries.index].to_numpy()
+    return lambda row: (blocks == own[row]) & (turns > turn[row])
+
+
 def _winning_pairs(
-    probes: np.ndarray, entries: np.ndarray, allowed: np.ndarray, threshold: float, best: int | None
+    probes: pd.DataFrame,
+    entries: pd.DataFrame,
+    pairs: tuple[np.ndarray, ...],
+    threshold: float,
+    best: int | None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, column and score of the pairs that reach the threshold and a probe's best, with ties."""
-    if allowed.sum() > _PAIRS_PER_NAME_WORTH_AN_INDEX * sum(allowed.shape):
-        scores, ceiling = score_bounds(probes, entries)
-    else:
-        scores, ceiling = np.zeros(allowed.shape), 100
-    scores[~allowed] = -1
-    unscored = allowed & (ceiling > scores)
-    bar = np.full((len(probes), 1), float(threshold))
-    for level in (*_SEARCH_LEVELS, 0) if best else (0,):
-        row, column = np.nonzero(unscored & (ceiling >= np.maximum(bar, level)))
-        scores[row, column] = weighted_ratio(probes[row], entries[column])
-        unscored[row, column] = False
-        if best and best <= len(entries):
-            bar = np.maximum(bar, np.partition(scores, -best, axis=1)[:, [-best]])
-        if level <= threshold:
-            break
-    row, column = np.nonzero(scores >= bar)
-    return row, column, scores[row, column]
+    row, column, scores, ceiling = pairs
+    names, entry_names = probes["name"].to_numpy(), entries["name"].to_numpy()
+    unscored = ceiling > scores
+
+    def bar(values: np.ndarray) -> np.ndarray | float:
+        return np.maximum(_nth_greatest(row, values, best), threshold) if best else threshold
+
+    # The most promising pairs go first, since what they reach raises the bar for the rest.
+    for promise in (ceiling, scores):
+        at = np.flatnonzero(unscored & (ceiling >= bar(promise)))
+        for some in np.split(at, range(_SCORED_AT_ONCE, len(at), _SCORED_AT_ONCE)):
+            scores[some] = weighted_ratio(names[row[some]], entry_names[column[some]])
+        unscored[at] = False
+    won = scores >= bar(scores)
+    return row[won], column[won], scores[won]
+
+
+def _first_few(
+    row: np.ndarray, column: np.ndarray, score: np.ndarray, distance: np.ndarray, count: int
+) -> np.ndarray:
+    """Which pairs are the first ``count`` of their row, by score, then distance, then column."""
+    ahead, tied = np.zeros(len(row), dtype=bool), np.ones(len(row), dtype=bool)
+    for merit in (score, -distance, -column):
+        merit = np.where(ahead, np.inf, np.where(tied, merit, -np.inf))
+        last = _nth_greatest(row, merit, count)
+        ahead, tied = ahead | (merit > last), tied & (merit == last)
+    return ahead | tied
+
+
+def _nth_greatest(row: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """For each pair, the n-th greatest value of its row, if any. A row's pairs stand together."""
+    starts = np.flatnonzero(np.diff(row, prepend=-1))
+    sizes = np.diff(starts, append=len(row))
+    levels = np.maximum.reduceat(values, starts)
+    for _ in range(min(n, sizes.max(initial=0) + 1) - 1):
+        reached = values >= np.repeat(levels, sizes)
+        lower = np.maximum.reduceat(np.where(reached, -np.inf, values), starts)
+        levels = np.where(np.add.reduceat(reached, starts) >= n, levels, lower)
+    return np.repeat(levels, sizes)

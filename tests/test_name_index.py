@@ -97,3 +97,13 @@ def test_a_table_joined_with_itself_gives_each_pair_once(spark):
     pairs = ((a, x, b, y) for _, x, a in rows for _, y, b in rows if a < b)
     expected = [(a, b) for a, x, b, y in pairs if brute_force.name_score(x, y) >= 90]
     assert_rows(found.selectExpr("least(id, entry_id)", "greatest(id, entry_id)"), expected)
+
+
+def test_the_index_is_not_built_where_even_rare_trigrams_are_crowded(spark, monkeypatch):
+    probes, entries = market(2000, 100)
+    sides = tables(spark, probes, entries)
+    expected = [tuple(row) for row in name_index.best_names(*sides, 85).collect()]
+
+    monkeypatch.setattr(name_index, "INDEXED_FROM_TILES", 1)
+    monkeypatch.setattr(name_index, "_Index", lambda names: pytest.fail("The index was built"))
+    assert sorted(map(tuple, name_index.best_names(*sides, 85).collect())) == sorted(expected)

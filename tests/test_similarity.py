@@ -1,11 +1,15 @@
 import random
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sitewatch.functions.similarity import edit_distance, weighted_ratio
 from sitewatch.functions.similarity_bounds import score_bounds
+from sitewatch.operators import similarity_join
 from sitewatch.operators.ranking import top_per_key
 from sitewatch.operators.similarity_join import similar_names
 from tests.support import brute_force
@@ -107,3 +111,58 @@ def test_join_finds_what_scoring_all_pairs_finds(spark, threshold, best, tile_na
         order = "score DESC, distance NULLS LAST, entry_id"
         joined = top_per_key(joined, ["country", "name", "address"], order, best, "rank")
     assert_rows(joined.drop("score", "rank"), expected)
+
+
+def tile_of_firms(size):
+    """Probes and entries whose names and addresses are made up for the test."""
+    dice = random.Random(size)
+
+    def stem():
+        return "".join(dice.choice("bdgklmnrst") + dice.choice("aeiou") for _ in range(3))
+
+    trades = ["Pharmaceuticals GmbH", "Laboratories GmbH", "Therapeutics", "GmbH"]
+    rows = [
+        ("Norland", f"{stem()} {dice.choice(trades)}", f"{stem()} Way {n % 9}", entry_id)
+        for n in range(size)
+        for entry_id in (None, f"R{n:05}")
+    ]
+    return pd.DataFrame(rows, columns=["country", "name", "address", "entry_id"])
+
+
+def pairs_given_to(monkeypatch, target, measure):
+    counts = []
+
+    def counting(left, right):
+        counts.append(len(left))
+        return measure(left, right)
+
+    monkeypatch.setattr(f"sitewatch.{target}.{measure.__name__}", counting, raising=False)
+    return counts
+
+
+def test_names_that_share_a_trade_are_ruled_out_unscored(monkeypatch):
+    scored = pairs_given_to(monkeypatch, "operators.similarity_join", weighted_ratio)
+    found = similarity_join._search_tile(tile_of_firms(1000), ["country"], 85, 1)
+    assert len(found) > 900
+    assert sum(scored) < 8 * 1000
+
+
+@pytest.mark.parametrize("threshold", [30, 57, 70, 85, 85.5, 90, 95, 100])
+@pytest.mark.parametrize("best", [1, 3, None])
+def test_a_tile_loses_no_pair_of_odd_long_or_rare_names(threshold, best):
+    dice = random.Random(f"{threshold} {best}")
+    rare = [chr(0x4E00 + n) for n in range(400)]
+    words = ["".join(dice.choices(of, k=dice.randint(1, 9))) for of in [LETTERS, "abc", rare] * 25]
+    sizes = dice.choices([1, 1, 2, 2, 3, 4, 10, 14, 60], k=60)
+    texts = [" ".join(dice.choices(words[: 6 * size], k=size)) for size in sizes]
+    probes, entries = [text[dice.randrange(2) :] or "a" for text in texts[:30]], texts[15:]
+    expected = []
+    for row, name in enumerate(probes):
+        scores = weighted_ratio([name] * len(entries), entries)
+        ranked = sorted((-scores[n], f"R{n:02}") for n in np.flatnonzero(scores >= threshold))
+        expected += [(row, entry_id, -score) for score, entry_id in ranked[:best]]
+
+    ids = [None] * len(probes) + [f"R{n:02}" for n in range(len(entries))]
+    tile = pd.DataFrame({"country": "Norland", "name": probes + entries, "entry_id": ids})
+    found = similarity_join._search_tile(tile, ["country"], threshold, best)
+    assert sorted(zip(found.index, found["entry_id"], found["score"])) == sorted(expected)
