@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from sitewatch.functions.similarity import advance
+from sitewatch.functions.similarity import advance, edit_distance
 
 PATTERN_LETTERS = 64
 
@@ -44,11 +44,14 @@ class PackedTexts:
         self.texts, self.slots = np.array(texts, dtype=object), slots
         self.letters = folded(ranks, slots).astype(np.uint8)
         self.starts = np.cumsum(self.lengths) - self.lengths
+        is_shared = np.bincount(self.letters[ranks >= slots], minlength=slots) > 0
+        self.is_blurred = np.zeros(len(texts), dtype=bool)
         self.places = np.zeros(len(texts) * slots, dtype=np.uint64)
         for at in range(PATTERN_LETTERS):
             owners = np.flatnonzero(self.lengths > at)
             letters = self.letters[self.starts[owners] + at]
             self.places[owners * slots + letters] |= np.uint64(1 << at)
+            self.is_blurred[owners] |= is_shared[letters]
 
     def most_common(self, pairs: np.ndarray, left_out: np.ndarray | None = None) -> np.ndarray:
         """A limit on each pair's common subsequence, without the places set in ``left_out``."""
@@ -81,6 +84,26 @@ class PackedTexts:
                     shares[even] = np.maximum(shares[even], reverse)
         return shares
 
+    def distances(self, pairs: np.ndarray) -> np.ndarray:
+        """Each pair's exact Levenshtein distance, bit-parallel where it can be (Myers 1999)."""
+        fits = self.lengths[pairs].min(axis=0) <= PATTERN_LETTERS
+        fits &= ~self.is_blurred[pairs].all(axis=0)
+        chosen, sides = self._arranged(pairs, fits)
+        patterns, texts = pairs[sides, chosen]
+        falls = np.zeros(len(chosen), dtype=np.uint64)
+        rises = ~falls
+        for places in self._read(patterns, texts):
+            up, down = rises[: len(places)], falls[: len(places)]
+            level = (((places & up) + up) ^ up) | places | down
+            gains, losses = (down | ~(level | up)) << 1 | 1, (up & level) << 1
+            up[:], down[:] = losses | ~(level | gains), gains & level
+        used = ~(~np.uint64(0) << self.lengths[patterns].astype(np.uint64))
+        distances = np.zeros(len(fits), dtype=int)
+        distances[chosen] = self.lengths[texts] + np.bitwise_count(rises & used)
+        distances[chosen] -= np.bitwise_count(falls & used)
+        distances[~fits] = edit_distance(*self.texts[pairs[:, ~fits]])
+        return distances
+
     def _arranged(self, pairs: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The wanted pairs from the longest text down, and which side is pattern and which text."""
         chosen = np.flatnonzero(wanted)

@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitewatch.functions.similarity import edit_distance, weighted_ratio
+from sitewatch.functions.packed_texts import PackedTexts
+from sitewatch.functions.similarity import weighted_ratio
 from sitewatch.functions.similarity_bounds import NameBounds
 from sitewatch.operators.joins import lookup, union_all
 from sitewatch.schemas import ddl
@@ -29,6 +30,7 @@ SMALL_BLOCK = 128
 PACKED_NAMES = 512
 
 _SCORED_AT_ONCE = 4096
+_ADDRESS_SLOTS = 128
 
 # In a join of a table with itself, a row is compared only with those whose turn comes later.
 _TURN = "_turn"
@@ -130,7 +132,7 @@ def _search_tile(
     if by_address:
         written = pd.concat([probes["address"], entries["address"]])
         has_address = written.notna().to_numpy()
-        addresses = written.to_numpy()
+        addresses = PackedTexts(np.where(has_address, written, ""), _ADDRESS_SLOTS)
 
     bounds = NameBounds(probes["name"].to_numpy(), entries["name"].to_numpy())
     winners = []
@@ -140,7 +142,7 @@ def _search_tile(
         if by_address:
             sides = np.array([row, column + len(probes)])
             known = has_address[sides].all(axis=0)
-            distance[known] = edit_distance(*addresses[sides[:, known]])
+            distance[known] = addresses.distances(sides[:, known])
         kept = _first_few(row, column, score, distance, best) if best else slice(None)
         winners.append((row[kept], column[kept], score[kept], distance[kept]))
     if not winners or best == 0:

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sitewatch.functions.packed_texts import PackedTexts
 from sitewatch.functions.similarity import edit_distance, weighted_ratio
 from sitewatch.functions.similarity_bounds import score_bounds
 from sitewatch.operators import similarity_join
@@ -166,3 +167,20 @@ def test_a_tile_loses_no_pair_of_odd_long_or_rare_names(threshold, best):
     tile = pd.DataFrame({"country": "Norland", "name": probes + entries, "entry_id": ids})
     found = similarity_join._search_tile(tile, ["country"], threshold, best)
     assert sorted(zip(found.index, found["entry_id"], found["score"])) == sorted(expected)
+
+
+@given(pairs, st.sampled_from([1, 3, 4]), st.sampled_from([4, 64]))
+@settings(deadline=None, max_examples=200, database=None)
+def test_packed_distances_equal_the_textbook(pairs, repeats, slots):
+    pairs = [(a * repeats, b * repeats) for a, b in pairs]
+    packed = PackedTexts([text for pair in pairs for text in pair], slots)
+    found = packed.distances(np.arange(2 * len(pairs)).reshape(-1, 2).T)
+    assert found.tolist() == [brute_force.levenshtein(*pair) for pair in pairs]
+
+
+def test_tied_candidates_are_ranked_without_a_table_of_costs_for_each(monkeypatch):
+    users = "operators.similarity_join", "functions.packed_texts"
+    counts = [pairs_given_to(monkeypatch, user, edit_distance) for user in users]
+    found = similarity_join._search_tile(tile_of_firms(300), ["country"], 70, 3)
+    assert found["distance"].count() == 3 * 300
+    assert sum(map(sum, counts)) == 0
