@@ -86,7 +86,9 @@ class Table:
         loads, gather = self._loads(), self._is_worth_gathering(rows)
         if loads or self.archive is not None:
             stored = self._rows_of(loads).where(within).select(*self.key)
-            rows = rows.join(stored, list(self.key), "left_anti")
+            # Adaptive execution would drop a needless join only after shuffling the whole rows.
+            if not stored.isEmpty():
+                rows = rows.join(stored, list(self.key), "left_anti")
         self._write(rows, dirname(loads[0]) if loads else f"{self.path}/{_FIRST_VERSION}", gather)
 
     def upsert(self, rows: DataFrame) -> None:

@@ -152,3 +152,20 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(cluster)
+
+
+def test_a_new_batch_is_appended_without_a_join(spark, tmp_path, monkeypatch):
+    table = Table(spark, f"{tmp_path}/rows", {"batch": "string", "id": "bigint"}, ("id",), "batch")
+    rows = spark.range(6).selectExpr("if(id < 3, 'a', 'b') AS batch", "id")
+    table.append(rows.where("batch = 'a'"))
+    write, joined = table._write, []
+
+    def watching(written, *others):
+        joined.append("LeftAnti" in written._jdf.queryExecution().analyzed().toString())
+        write(written, *others)
+
+    monkeypatch.setattr(table, "_write", watching)
+    table.append(rows.where("id IN (3, 4)"), "batch = 'b'")
+    table.append(rows.where("batch = 'b'"), "batch = 'b'")
+    assert joined == [False, True]
+    assert_rows(table.read(), [("ab"[n // 3], n) for n in range(6)])
