@@ -184,3 +184,16 @@ def test_tied_candidates_are_ranked_without_a_table_of_costs_for_each(monkeypatc
     found = similarity_join._search_tile(tile_of_firms(300), ["country"], 70, 3)
     assert found["distance"].count() == 3 * 300
     assert sum(map(sum, counts)) == 0
+
+
+def test_the_memory_of_a_tile_does_not_grow_with_its_pairs():
+    def peak(size):
+        tile = tile_of_firms(size)
+        tracemalloc.start()
+        try:
+            similarity_join._search_tile(tile, ["country"], 85, 1)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(2048) < min(2 * peak(1024), 64 << 20)
