@@ -16,6 +16,10 @@ FAN_OUT_TILE_ROWS = 256
 # The most stored bytes of a table that are ever broadcast on request.
 MAX_BROADCAST_BYTES = 8 << 20
 
+# Facts from more stored bytes than this are sifted before a shuffle, by so many words of 64 bits.
+SIFTED_FROM_BYTES = 16 << 20
+SIEVE_WORDS = 1 << 18
+
 
 def key_list(keys: Keys) -> list[str]:
     """One or several column names, as a list."""
@@ -45,6 +49,21 @@ def lookup(
     return facts.join(dimension.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def with_listed_key(facts: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The facts whose key is among some distinct ones, of the same type, that few facts have.
+
+    The list may be too long to broadcast, but a bit set of its hashes has a fixed size. It keeps
+    most other facts out of the shuffle, and the join drops those that slip through.
+    """
+    if scanned_bytes(facts) > SIFTED_FROM_BYTES:
+        word = f"pmod(shiftright(xxhash64({key}), 6), {SIEVE_WORDS})"
+        bit = f"shiftleft(1L, int(xxhash64({key}) & 63))"
+        sieve = listed.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+        passes = F.expr(f"{word} = _word AND (_bits & {bit}) <> 0")
+        facts = facts.join(F.broadcast(materialize(sieve)), passes, "left_semi")
+    return lookup(facts, listed, key, "left_semi")
+
+
 def fan_out(
     left: DataFrame, right: DataFrame, on: Keys, tile_rows: int = FAN_OUT_TILE_ROWS
 ) -> DataFrame:

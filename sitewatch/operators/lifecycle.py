@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sitewatch import schemas
 from sitewatch.functions.dates import utc_day
 from sitewatch.functions.text import stable_id
-from sitewatch.operators.joins import as_of_join, lookup, touched_by, union_all
+from sitewatch.operators.joins import as_of_join, lookup, touched_by, union_all, with_listed_key
 from sitewatch.operators.matching import with_registry_id
 from sitewatch.operators.ranking import first_per_key, number_in_order
 from sitewatch.operators.runs import RUN, snapshot_calendar
@@ -30,7 +30,7 @@ _SO_FAR = "(PARTITION BY doc_ref ORDER BY run, version ROWS UNBOUNDED PRECEDING)
 
 def find_episodes(raw: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per detection in the whole history, with the run that resolved it, if any."""
-    sightings = _sightings(lookup(raw, _reported(raw).distinct(), "doc_ref", "left_semi"), runs)
+    sightings = _sightings(with_listed_key(raw, _reported(raw).distinct(), "doc_ref"), runs)
     return episodes_of(_stretches(_with_detection(sightings), snapshot_calendar(raw, runs)))
 
 
@@ -49,7 +49,7 @@ def continue_stretches(tracked: DataFrame, raw: DataFrame, runs: DataFrame) -> D
         "struct(last_updated_date, last_seen AS run, finding) AS version",
         "open_detection",
     )
-    sightings = union_all(_sightings(lookup(raw, reported, "doc_ref", "left_semi"), runs), state)
+    sightings = union_all(_sightings(with_listed_key(raw, reported, "doc_ref"), runs), state)
     known = F.expr("max(if(last_seen IS NULL, NULL, version)) OVER (PARTITION BY doc_ref)")
     gained = "run = known.run AND known.finding IS NULL AND version > known"
     fresh = sightings.withColumn("known", known).where(

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewatch.operators import lifecycle, notifications, risk
-from sitewatch.operators.joins import lookup
+from sitewatch.operators.joins import MAX_BROADCAST_BYTES, touched_by
 from sitewatch.operators.matching import with_registry_id
 from sitewatch.operators.runs import batches_in_order, batches_of_same_days, in_batches
 from sitewatch.operators.validation import valid_rows
 from sitewatch.plans.bronze import Batches, runs_not_in
 from sitewatch.plans.warehouse import Warehouse
-from sitewatch.session import in_parallel, materialize
+from sitewatch.session import in_parallel, materialize, scanned_bytes
 
 _EVENT_KEY = ["source_document_id", "detected_in_batch_id"]
 
@@ -118,12 +118,13 @@ def merge_notification_receipts(warehouse: Warehouse, receipts: DataFrame) -> No
 
 
 def _apply_receipts(warehouse: Warehouse, concerned: DataFrame) -> None:
-    """Rewrite the notifications of some events whose stored receipts tell something new."""
-    events = concerned.select(*_EVENT_KEY).distinct()
-    outbox, receipts = (
-        lookup(table.read(), events, _EVENT_KEY, "left_semi")
-        for table in (warehouse.outbox, warehouse.notification_receipts)
-    )
+    """Rewrite the notifications whose stored receipts tell something new.
+
+    Only those of the ``concerned`` events can. They are picked out first if that takes no shuffle.
+    """
+    outbox, receipts = warehouse.outbox.read(), warehouse.notification_receipts.read()
+    if scanned_bytes(concerned) <= MAX_BROADCAST_BYTES:
+        outbox, receipts = (touched_by(rows, concerned, _EVENT_KEY) for rows in (outbox, receipts))
     warehouse.outbox.upsert(notifications.changed_by_receipts(outbox, receipts))
 
 

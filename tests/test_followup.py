@@ -193,3 +193,13 @@ def test_outboxes_continue_across_loads_early_receipts_and_retries(tangle, tangl
     monitoring.queue_notifications(warehouse, audience)
     assert_rows(warehouse.outbox.read(), tangle_sql["outbox_delivery_status"])
     assert_rows(warehouse.risk_outbox.read(), tangle_sql["risk_alert_outbox"])
+
+
+def test_large_loads_of_receipts_are_merged_without_a_join_on_their_events(
+    spark, tangle_dir, tangle_sql, monkeypatch
+):
+    monkeypatch.setattr("sitewatch.operators.joins.SIFTED_FROM_BYTES", 0)
+    monkeypatch.setattr(monitoring, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(monitoring, "touched_by", lambda *_: pytest.fail("Joined on the events"))
+    merged = clients.outbox_delivery_status(spark, tangle_dir)
+    assert_rows(merged, tangle_sql["outbox_delivery_status"])

@@ -113,3 +113,21 @@ def test_broadcast_depends_on_the_size_of_the_bound(spark):
 
     assert is_hinted(100)
     assert not is_hinted(10**12)
+
+
+@pytest.mark.parametrize(("words", "most_shuffled"), [(1, 5000), (joins.SIEVE_WORDS, 300)])
+def test_unlisted_facts_are_sifted_out_before_the_join(spark, monkeypatch, words, most_shuffled):
+    shuffled = []
+
+    def counting(facts, *others):
+        shuffled.append(facts.count())
+        return lookup(facts, *others)
+
+    monkeypatch.setattr(joins, "lookup", counting)
+    monkeypatch.setattr(joins, "SIFTED_FROM_BYTES", 0)
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    facts = spark.range(5000).selectExpr("id", "string(nullif(id DIV 2, 0)) AS key")
+    listed = facts.where("id % 40 = 0").select("key")
+    expected = [(n, str(n // 2)) for n in range(2, 5000) if n % 40 < 2]
+    assert_rows(joins.with_listed_key(facts, listed, "key"), expected)
+    assert shuffled[0] <= most_shuffled
