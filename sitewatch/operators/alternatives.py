@@ -19,8 +19,10 @@ from sitewatch.operators.ranking import first_per_key, top_per_key
 from sitewatch.operators.versions import latest
 from sitewatch.session import materialize, materialize_counted
 
-# A subset with fewer pairs than this is not worth splitting.
+# A subset with fewer pairs than this is not worth splitting on its own. Smaller ones are split if
+# together they spare the pairs that one more level of subsets costs.
 PAIRS_PER_SUBSET = FAN_OUT_TILE_ROWS**2
+PAIRS_PER_LEVEL = 16 * PAIRS_PER_SUBSET
 
 CASE = ("client_id", "location_id")
 RECOMMENDATION = (
@@ -152,9 +154,12 @@ def _sharing_scopes(
         members = members.withColumns({name: F.expr(sql) for name, sql in longer.items()})
         sizes = members.groupBy(*key).agg(
             F.expr("double(count(scopes)) * count(offered) AS pairs"),
-            F.expr(f"greatest(sum(pow(2, size(rest))), {PAIRS_PER_SUBSET}) AS splitting"),
+            F.expr("sum(pow(2, size(rest))) AS splitting"),
         )
-        shared = sizes.where("pairs > 0").selectExpr(*key, "pairs > splitting AS is_crowded")
+        sizes = materialize(sizes.where("pairs > 0"))
+        spared = sizes.selectExpr("sum(greatest(pairs - splitting, 0))").first()[0] or 0
+        least = 0 if spared > PAIRS_PER_LEVEL else PAIRS_PER_SUBSET
+        shared = sizes.selectExpr(*key, f"pairs > greatest(splitting, {least}) AS is_crowded")
         level = lookup(members.drop("at", "scope"), shared, key, "inner")
         level, crowded = materialize_counted(level, "is_crowded")
         levels.append(level)

@@ -237,3 +237,16 @@ def test_the_subset_index_loses_no_candidate_under_a_learned_order(tangle, tangl
         standing, profiles, rated, "trust DESC", "shared_scopes * trust DESC", 2
     )
     assert_rows(best.select("client_id", "location_id", "alternative_location_id"), expected)
+
+
+def test_many_middling_subsets_do_not_pair_all_their_members(spark):
+    members = spark.range(20 * 250).selectExpr("id", "string(id % 20) AS region")
+    needs = members.selectExpr(
+        "id AS client_id", "region", "0 AS grace_months", "array('a', 'b' || id) AS scopes"
+    )
+    offers = members.selectExpr("*", "array('a') AS offered", f"{2**31 - 1} AS months_clear")
+    with mock.patch.object(alternatives, "fan_out", wraps=alternatives.fan_out) as joined:
+        found = alternatives.leading_candidates(needs, offers, "id", "shared_scopes DESC", 1)
+    assert_rows(found.select("client_id", "id"), [(n, n % 20) for n in range(20 * 250)])
+    left, right, key = joined.call_args.args
+    assert left.join(right, key).count() <= 2 * members.count()
