@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sitewatch import schemas
 from sitewatch.functions.dates import date_literal, utc_day
-from sitewatch.operators.joins import lookup
+from sitewatch.operators.joins import with_listed_key
 from sitewatch.operators.matching import with_site_match
 from sitewatch.operators.ranking import first_per_key
 from sitewatch.operators.versions import ARRIVAL_ORDER, VERSION_ORDER_WITHIN_RUN, as_documents
@@ -34,7 +34,7 @@ def new_alerts(
         suspects = suspects.join(known, _ID, "left").where("known IS NULL").select(_ID)
 
     per_run = first_per_key(
-        lookup(versions, suspects, _ID, "left_semi"),
+        with_listed_key(versions, suspects, _ID),
         [_ID, "ingestion_batch_id", "is_stored"],
         VERSION_ORDER_WITHIN_RUN,
     )

@@ -79,3 +79,12 @@ def test_generated_methods_are_short_enough_to_compile(spark, sample_dir, settin
     getattr(Layers(spark, sample_dir), layer).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) <= 8000
+
+
+@pytest.mark.parametrize("layer", ["alerts", "episodes"])
+def test_a_large_history_is_sifted_before_its_shuffle(spark, tangle_dir, monkeypatch, plan, layer):
+    whole = getattr(Layers(spark, tangle_dir), layer)
+    monkeypatch.setattr("sitewatch.operators.joins.SIFTED_FROM_BYTES", 0)
+    sifted = getattr(Layers(spark, tangle_dir), layer)
+    assert re.search("BroadcastHashJoin .*_word.* LeftSemi", plan(sifted))
+    assert sorted(sifted.collect(), key=repr) == sorted(whole.collect(), key=repr)
