@@ -2,19 +2,19 @@
 
 A common subsequence cannot be longer than the letters two names share. And since every letter
 left out of it breaks at most one pair of neighbouring letters, it cannot be long unless the names
-also share many such pairs. Both counts hold for every word order, and take a byte per entry. The
-few pairs that pass them get a close limit from their common subsequences.
+also share many such pairs. Both counts hold for every word order, and are taken for 64 entries at
+once. The few pairs that pass them get a close limit from their common subsequences.
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from functools import cache, partial
-from itertools import groupby
+from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 
+from sitewatch.functions.bit_rows import countdown, leading, overflowing, packed, set_places
 from sitewatch.functions.packed_texts import (
     PATTERN_LETTERS,
     PackedTexts,
@@ -38,6 +38,8 @@ PAIRS_PER_BATCH = 1 << 16
 _ONE_WORD = PARTIAL_BY_WORDS / 2
 _LETTER_SLOTS, _NEIGHBOUR_SLOTS = 256, 1024
 _MARKED_WORDS = 8
+_PAIRS_AT_ONCE = 1 << 19
+_REMEMBERED_WORDS = 1024
 _SLACK = 1e-9
 
 
@@ -61,9 +63,10 @@ class NameBounds:
     def __init__(self, probes: Sequence[str], entries: Sequence[str]):
         names, self.probes, self.entries = [*probes, *entries], len(probes), len(entries)
         self.written = PackedTexts(names)
-        self.in_order = PackedTexts([" ".join(sorted(name.split())) for name in names])
-        distinct = [len(" ".join(set(name.split()))) for name in names]
-        self.shapes = np.array([self.written.lengths, self.in_order.lengths, distinct])
+        words = [sorted(name.split()) for name in names]
+        self.in_order = PackedTexts(list(map(" ".join, words)))
+        self.words = _Words(words, self.probes)
+        self.shapes = np.array([self.written.lengths, self.in_order.lengths, self.words.distinct])
         self.entry_shapes, self.shape_of_entry = np.unique(
             self.shapes[:, self.probes :], axis=1, return_inverse=True
         )
@@ -71,18 +74,17 @@ class NameBounds:
         spaced = list(map(partial(re.compile(r"\s").sub, " "), names))
         self.letters = _Bags(*spelled_out(spaced), self.probes, _LETTER_SLOTS)
         self.neighbours = _Bags(*_neighbours(spaced), self.probes, _NEIGHBOUR_SLOTS)
-        self._index_words()
 
     def candidates(
         self,
         threshold: float,
         best: int | None = None,
         all_ties: bool = True,
-        allowed: Callable[[int], np.ndarray] | None = None,
+        allowed: Callable[[np.ndarray], np.ndarray] | None = None,
     ) -> Iterator[tuple[np.ndarray, ...]]:
         """Row, column, floor and ceiling of the pairs that may be among a probe's ``best``.
 
-        They come in batches of whole probes. ``allowed`` tells which entries a row may meet.
+        They come in batches of whole probes. ``allowed`` tells which entries rows may meet.
         Without ``all_ties``, a pair that at most ties with ``best`` earlier ones may be left out.
         """
         batch, size = [], 0
@@ -95,56 +97,55 @@ class NameBounds:
         if size:
             yield self._limited(batch)
 
-    def _index_words(self) -> None:
-        """The entries that hold each word, and where the first few stand among a name's words."""
-        holders, numbers = defaultdict(list), {}
-        self.word_numbers = np.zeros((_MARKED_WORDS, self.shapes.shape[1]), dtype=np.int32)
-        self.word_places = np.zeros(self.word_numbers.shape, dtype=np.uint64)
-        for name, text in enumerate(self.in_order.texts):
-            words, start = text.split(), 0
-            for word in set(words) if name >= self.probes else ():
-                holders[word].append(name - self.probes)
-            for at, word in enumerate(words[:_MARKED_WORDS] if len(text) < PATTERN_LETTERS else ()):
-                self.word_numbers[at, name] = numbers.setdefault(word, len(numbers) + 1)
-                self.word_places[at, name] = ((2 << len(word)) - 1) << start >> 1
-                start += len(word) + 1
-        sought = {word for text in self.in_order.texts[: self.probes] for word in text.split()}
-        self.holders = {word: np.array(holders[word]) for word in sought & holders.keys()}
-
     def _counted(
         self, threshold: float, best: int | None, all_ties: bool, allowed: Callable | None
-    ) -> Iterator[tuple]:
-        """Per probe: its row, the score to reach, the entries that share enough, and how much."""
-        shapes = self.shapes[:, : self.probes].T.tolist()
-        by_shape = sorted(range(self.probes), key=shapes.__getitem__)
-        everyone = np.ones(self.entries, dtype=bool)
-        for shape, rows in groupby(by_shape, shapes.__getitem__):
-            kind = np.min_scalar_type(shape[0] + 2)
-            needs = cache(partial(self._needs, shape, kind))
-            uneven, remote = _unevenness(shape[0], self.entry_shapes[0])
-            one_word_fits = (uneven & ~remote).take(self.shape_of_entry)
-            for row in rows:
-                words = np.zeros(self.entries, dtype=kind)
-                for word in set(self.in_order.texts[row].split()):
-                    if word in self.holders:
-                        words[self.holders[word]] += len(word) + 1
-                may_meet = allowed(row) if allowed else everyone
-                (sure,) = ((words > 0) & one_word_fits & may_meet).nonzero()
-                bar = max(threshold, _ONE_WORD) if best and len(sure) >= best else threshold
-                letters = self.letters.shared_with(row, kind)
-                neighbours = self.neighbours.shared_with(row, kind)
-                least = needs(bar)
-                near = (letters >= least[0]) & (neighbours >= least[1]) | (words >= least[2])
-                if bar <= _ONE_WORD:
-                    near[sure if all_ties else sure[:best]] = True
-                (found,) = (near & may_meet).nonzero()
-                yield row, bar, found, letters[found], neighbours[found], words[found]
-
-    def _needs(self, shape: list[int], kind: np.dtype, bar: float) -> np.ndarray:
-        """Per entry, the least letters and neighbours, or else length of words, for a score."""
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Row, score to reach and column of the pairs that share enough, shortest probes first."""
+        shapes = self.shapes[:, : self.probes]
+        by_shape = np.lexsort(shapes[::-1])
+        digits = int(shapes[0].max(initial=0) + 2).bit_length()
+        counters = lru_cache(2)(partial(self._counters, digits))
+        one_word_fits = lru_cache(1)(self._one_word_fits)
+        holding = lru_cache(_REMEMBERED_WORDS)(self.words.holding)
+        everyone = packed(np.ones(self.entries, dtype=bool))
+        step = max(1, _PAIRS_AT_ONCE // max(self.entries, 1 << digits, 64))
+        for start in range(0, self.probes, step):
+            rows = by_shape[start : start + step]
+            may_meet = packed(allowed(rows[:, None])) if allowed else everyone
+            sure = np.zeros((len(rows), len(everyone)), dtype=everyone.dtype)
+            for sharing, row in zip(sure, rows.tolist()):
+                for word in self.words.sought_by(row):
+                    sharing |= holding(word)
+            sure &= np.array(list(map(one_word_fits, shapes[0, rows].tolist()))) & may_meet
+            bars = np.full(len(rows), float(threshold))
+            if best:
+                bars[np.bitwise_count(sure).sum(axis=1) >= best] = max(threshold, _ONE_WORD)
+            sure[bars > _ONE_WORD] = 0
+
+            least = np.stack(list(map(counters, zip(*shapes[:, rows].tolist()), bars)), axis=2)
+            near = self.letters.reaching(rows, least[0]) & self.neighbours.reaching(rows, least[1])
+            near &= may_meet
+            near |= sure if all_ties or best is None else leading(sure, best)
+            batches = np.bitwise_count(near).sum(axis=1).cumsum() // PAIRS_PER_BATCH
+            for some in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(batches)) + 1):
+                at, column = set_places(near[some])
+                yield rows[some[at]], bars[some[at]], column
+
+    def _one_word_fits(self, length: int) -> np.ndarray:
+        """The entries with which one shared word is enough for a name of this length."""
+        uneven, remote = _unevenness(length, self.entry_shapes[0])
+        return packed((uneven & ~remote).take(self.shape_of_entry))
+
+    def _counters(self, digits: int, shape: tuple[int, ...], bar: float) -> np.ndarray:
+        """Per entry, a countdown of the letters and one of the neighbours that a score needs."""
+        least = self._needs(shape, bar).astype(np.int32).take(self.shape_of_entry, axis=1)
+        return countdown(least, digits).swapaxes(0, 1)
+
+    def _needs(self, shape: tuple[int, ...], bar: float) -> np.ndarray:
+        """Per shape of entry, the least shared letters and neighbours for a score."""
         bar -= _SLACK
         if bar <= 0:
-            return np.zeros((3, self.entries), dtype=kind)
+            return np.zeros_like(self.entry_shapes[:2])
         own = np.array(shape)[:, None]
         total, shorter = own + self.entry_shapes, np.minimum(own, self.entry_shapes)
         uneven, remote = _unevenness(shape[0], self.entry_shapes[0])
@@ -162,14 +163,16 @@ class NameBounds:
         words = np.ceil(bar * shorter[2] / max(BY_WORDS - bar, 1)) + 1
         words[uneven] = np.inf
         words[remote & (bar <= REMOTE_BY_WORDS / 2)] = 1
-        least = np.clip([letters, neighbours, words], 0, shape[0] + 2).astype(kind)
-        return least.take(self.shape_of_entry, axis=1)
+        # Shared words bring their letters and neighbours along, but for one space.
+        least = np.minimum([letters, neighbours], [words - 1, words])
+        return np.clip(least, 0, shape[0] + 2)
 
     def _limited(self, batch: list[tuple]) -> tuple[np.ndarray, ...]:
         """Limit each view by the counts, and more closely wherever they let it reach the bar."""
-        rows, bars, *found = zip(*batch)
-        row, bar = (np.repeat(values, list(map(len, found[0]))) for values in (rows, bars))
-        column, letters, neighbours, words = (np.concatenate(part, dtype=int) for part in found)
+        row, bar, column = map(np.concatenate, zip(*batch))
+        letters, neighbours, words = (
+            items.shared(row, column) for items in (self.letters, self.neighbours, self.words)
+        )
         pairs = np.array([row, column + self.probes])
         own, other = (self.shapes.take(side, axis=1) for side in pairs)
         total, shorter = np.maximum(own + other, 1), np.maximum(np.minimum(own, other), 1)
@@ -192,7 +195,7 @@ class NameBounds:
             if view < 2:
                 closer = (self.written, self.in_order)[view].most_common(pairs[:, at])
             else:
-                left_out = self._shared_places(pairs[:, at])
+                left_out = self.words.shared_places(pairs[:, at])
                 closer = words[at] + self.in_order.most_common(pairs[:, at], left_out)
             limit = weight * np.minimum(common[at], closer) / total[view, at]
             ceiling[at] = np.maximum(ceiling[at], limit)
@@ -210,13 +213,73 @@ class NameBounds:
         kept = ceiling >= bar
         return row[kept], column[kept], floor[kept], ceiling[kept]
 
-    def _shared_places(self, pairs: np.ndarray) -> np.ndarray:
+
+class _Words:
+    """The entries that hold each word, and where the first few stand among a name's sorted words.
+
+    A word's width is its length with one space. ``distinct`` is a name's length without repeats.
+    """
+
+    def __init__(self, names: list[list[str]], probes: int):
+        known, self.entries = {}, len(names) - probes
+        words = np.array([known.setdefault(word, len(known)) for word in chain(*names)], dtype=int)
+        self.widths = np.fromiter(map(len, known), dtype=int, count=len(known)) + 1
+        starts = np.cumsum([0, *map(len, names)])
+        owners = np.repeat(np.arange(len(names)), np.diff(starts))
+        self._mark(words, owners, starts)
+
+        is_new = (np.diff(words, prepend=-1) != 0) | (np.diff(owners, prepend=-1) != 0)
+        words, owners = words[is_new], owners[is_new]
+        widths = np.bincount(owners, self.widths[words], len(names)).astype(int)
+        self.distinct = np.maximum(widths - 1, 0)
+        listed = owners >= probes
+        self.held = np.sort(words[listed] * self.entries + owners[listed] - probes)
+        is_sought = ~listed & np.isin(words, words[listed])
+        self.sought = words[is_sought]
+        self.starts = np.searchsorted(owners[is_sought], np.arange(probes + 1))
+
+    def _mark(self, words: np.ndarray, owners: np.ndarray, starts: np.ndarray) -> None:
+        offsets = np.r_[0, np.cumsum(self.widths[words])]
+        turns = np.arange(len(words)) - starts[owners]
+        fits = np.diff(offsets[starts]) <= PATTERN_LETTERS
+        marked = np.flatnonzero(fits[owners] & (turns < _MARKED_WORDS))
+        cells = turns[marked], owners[marked]
+        widths = self.widths[words[marked]].astype(np.uint64)
+        shifts = (offsets[marked] - offsets[starts[owners[marked]]]).astype(np.uint64)
+        self.numbers = np.zeros((_MARKED_WORDS, len(fits)), dtype=np.int32)
+        self.places = np.zeros(self.numbers.shape, dtype=np.uint64)
+        self.numbers[cells] = words[marked] + 1
+        self.places[cells] = ~np.uint64(0) >> (64 - widths) << shifts >> 1
+
+    def sought_by(self, probe: int) -> list[int]:
+        """Those of a probe's words that some entry holds."""
+        return self.sought[self.starts[probe] : self.starts[probe + 1]].tolist()
+
+    def holding(self, word: int) -> np.ndarray:
+        """The entries that hold a word, as packed flags."""
+        first, end = self.held.searchsorted([word * self.entries, (word + 1) * self.entries])
+        flags = np.zeros(self.entries, dtype=bool)
+        flags[self.held[first:end] - word * self.entries] = True
+        return packed(flags)
+
+    def shared(self, row: np.ndarray, column: np.ndarray) -> np.ndarray:
+        """For each pair, the summed width of the distinct words that both names have."""
+        shared, sizes = np.zeros(len(row), dtype=int), np.diff(self.starts)[row]
+        for turn in range(sizes.max(initial=0)):
+            at = np.flatnonzero(sizes > turn)
+            words = self.sought[self.starts[row[at]] + turn]
+            keys = words * self.entries + column[at]
+            is_held = self.held.take(self.held.searchsorted(keys), mode="clip") == keys
+            shared[at] += self.widths[words] * is_held
+        return shared
+
+    def shared_places(self, pairs: np.ndarray) -> np.ndarray:
         """Where each name's sorted words have one of the other's, with a space beside each."""
-        own, other = (self.word_numbers.take(side, axis=1) for side in pairs)
+        own, other = (self.numbers.take(side, axis=1) for side in pairs)
         same = own[:, None] == other[None, :]
         places = np.array(
             [
-                (self.word_places.take(side, axis=1) * same.any(axis=axis)).sum(axis=0)
+                (self.places.take(side, axis=1) * same.any(axis=axis)).sum(axis=0)
                 for side, axis in zip(pairs, (1, 0))
             ]
         )
@@ -235,18 +298,29 @@ class _Bags:
         items %= kinds
         items += repeats * kinds
         items = folded(frequency_ranks(pd.factorize(items, size_hint=slots)[0]), slots)
-        self.starts = [0, *np.cumsum(sizes[:probes]).tolist()]
+        self.sizes, self.starts = sizes[:probes], np.r_[0, np.cumsum(sizes[:probes])]
         self.items, listed = items[: self.starts[-1]].copy(), slice(self.starts[-1], None)
-        holders = np.zeros((slots, len(sizes) - probes), dtype=np.uint8)
-        holders[items[listed], owners[listed] - probes] = 1
-        self.holders = list(holders)
-
-    def shared_with(self, probe: int, kind: np.dtype) -> np.ndarray:
-        """For each entry, no less than the number of items that it has in common with a probe."""
-        shared = np.zeros(len(self.holders[0]), dtype=kind)
-        for item in self.items[self.starts[probe] : self.starts[probe + 1]].tolist():
-            shared += self.holders[item]
-        return shared
+        # No entry holds the last slot, which pads the shorter of the probes counted together.
+        holders = np.zeros((slots + 1, len(sizes) - probes), dtype=bool)
+        holders[items[listed], owners[listed] - probes] = True
+        self.holders = packed(holders)
+
+    def reaching(self, rows: np.ndarray, counters: np.ndarray) -> np.ndarray:
+        """For each of some probes, the entries with which it may share enough, as packed flags."""
+        turns = np.arange(self.sizes[rows].max())[:, None]
+        items = self.items.take(self.starts[rows] + turns, mode="clip")
+        items[turns >= self.sizes[rows]] = len(self.holders) - 1
+        return overflowing(counters, (self.holders.take(some, axis=0) for some in items))
+
+    def shared(self, row: np.ndarray, column: np.ndarray) -> np.ndarray:
+        """No less than the number of common items of each pair. Shorter probes must come first."""
+        sizes, starts, cells = self.sizes[row], self.starts[row], self.holders.view(np.uint8)
+        cell, bit = column >> 3, (column & 7).astype(np.uint8)
+        shared = np.zeros(len(row), dtype=np.min_scalar_type(sizes[-1]))
+        for turn, first in enumerate(sizes.searchsorted(np.arange(sizes[-1]), "right").tolist()):
+            items = self.items[turn:].take(starts[first:])
+            shared[first:] += cells.take(items * cells.shape[1] + cell[first:]) >> bit[first:] & 1
+        return shared.astype(int)
 
 
 def _neighbours(names: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -158,8 +158,8 @@ def _search_tile(
 
 def _allowed(
     tile: pd.DataFrame, probes: pd.DataFrame, entries: pd.DataFrame
-) -> Callable[[int], np.ndarray] | None:
-    """Which entries the probe in a given row may meet, unless each may meet all."""
+) -> Callable[[np.ndarray], np.ndarray] | None:
+    """Which entries the probes in a column of rows may meet, unless each may meet all."""
     own, blocks = probes["_block"].to_numpy(), entries["_block"].to_numpy()
     if _TURN not in tile:
         return (lambda row: blocks == own[row]) if tile["_block"].any() else None

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from sitewatch.functions.packed_texts import PackedTexts
 from sitewatch.functions.similarity import edit_distance, weighted_ratio
-from sitewatch.functions.similarity_bounds import score_bounds
+from sitewatch.functions.similarity_bounds import NameBounds, score_bounds
 from sitewatch.operators import similarity_join
 from sitewatch.operators.ranking import top_per_key
 from sitewatch.operators.similarity_join import similar_names
@@ -197,3 +197,23 @@ def test_the_memory_of_a_tile_does_not_grow_with_its_pairs():
             tracemalloc.stop()
 
     assert peak(2048) < min(2 * peak(1024), 64 << 20)
+
+
+def test_the_letters_of_an_entry_are_indexed_in_bits_and_not_bytes():
+    names = tile_of_firms(2048)["name"].tolist()
+    NameBounds(names[:1], names[:1])
+    tracemalloc.start()
+    try:
+        bounds = NameBounds(names[:1], names)
+        assert tracemalloc.get_traced_memory()[0] < 2000 * bounds.entries
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize(("threshold", "best"), [(85, 1), (70, 3), (0, None)])
+def test_a_tile_gives_the_same_rows_however_its_probes_are_batched(monkeypatch, threshold, best):
+    tile = tile_of_firms(70).drop(columns="address")
+    whole = similarity_join._search_tile(tile, ["country"], threshold, best)
+    monkeypatch.setattr("sitewatch.functions.similarity_bounds.PAIRS_PER_BATCH", 50)
+    monkeypatch.setattr("sitewatch.functions.similarity_bounds._PAIRS_AT_ONCE", 600)
+    assert similarity_join._search_tile(tile, ["country"], threshold, best).equals(whole)
