@@ -32,11 +32,22 @@ def folded(ranks: np.ndarray, slots: int) -> np.ndarray:
     return np.where(ranks < slots, ranks, slots - shared + ranks % shared)
 
 
+def common_length(pattern: str, text: str) -> int:
+    """The longest common subsequence of one pair, whose pattern may outgrow a machine word."""
+    places, state = dict.fromkeys(text, 0), -1
+    for at, letter in enumerate(pattern):
+        if letter in places:
+            places[letter] |= 1 << at
+    for letter in text:
+        state = advance(state, places[letter])
+    return (~state).bit_count()
+
+
 class PackedTexts:
     """For each text and letter, a bit set of where the text has it. Pairs are given by position.
 
     Rare letters share a slot, which bounds the memory and can only make two texts more alike. The
-    shorter text of a pair is its pattern, and must fit one machine word to be compared here.
+    shorter text of a pair is its pattern, and must fit one machine word to be compared in bulk.
     """
 
     def __init__(self, texts: Sequence[str], slots: int = 64):
@@ -56,7 +67,9 @@ class PackedTexts:
     def most_common(self, pairs: np.ndarray, left_out: np.ndarray | None = None) -> np.ndarray:
         """A limit on each pair's common subsequence, without the places set in ``left_out``."""
         common = self.lengths[pairs].min(axis=0)
-        chosen, sides = self._arranged(pairs, common <= PATTERN_LETTERS)
+        fits = common <= PATTERN_LETTERS
+        common[~fits] = list(map(common_length, *self.texts[pairs[:, ~fits]]))
+        chosen, sides = self._arranged(pairs, fits)
         state = ~np.zeros(len(chosen), dtype=np.uint64)
         skipped = None if left_out is None else left_out[sides, chosen]
         for at, places in enumerate(self._read(*pairs[sides, chosen])):

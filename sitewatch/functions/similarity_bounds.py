@@ -18,6 +18,7 @@ from sitewatch.functions.bit_rows import countdown, leading, overflowing, packed
 from sitewatch.functions.packed_texts import (
     PATTERN_LETTERS,
     PackedTexts,
+    common_length,
     folded,
     frequency_ranks,
     spelled_out,
@@ -195,8 +196,7 @@ class NameBounds:
             if view < 2:
                 closer = (self.written, self.in_order)[view].most_common(pairs[:, at])
             else:
-                left_out = self.words.shared_places(pairs[:, at])
-                closer = words[at] + self.in_order.most_common(pairs[:, at], left_out)
+                closer = words[at] + self._common_in_own_words(pairs[:, at])
             limit = weight * np.minimum(common[at], closer) / total[view, at]
             ceiling[at] = np.maximum(ceiling[at], limit)
 
@@ -213,6 +213,16 @@ class NameBounds:
         kept = ceiling >= bar
         return row[kept], column[kept], floor[kept], ceiling[kept]
 
+    def _common_in_own_words(self, pairs: np.ndarray) -> np.ndarray:
+        """A limit on the common subsequence of the words that only one name of a pair has."""
+        is_marked = self.words.is_marked[pairs].all(axis=0)
+        common, marked = np.zeros(len(is_marked), dtype=int), pairs[:, is_marked]
+        common[is_marked] = self.in_order.most_common(marked, self.words.shared_places(marked))
+        for at in np.flatnonzero(~is_marked):
+            a, b = (set(text.split()) for text in self.in_order.texts[pairs[:, at]])
+            common[at] = common_length(" ".join(sorted(a - b)), " ".join(sorted(b - a)))
+        return common
+
 
 class _Words:
     """The entries that hold each word, and where the first few stand among a name's sorted words.
@@ -242,6 +252,7 @@ class _Words:
         offsets = np.r_[0, np.cumsum(self.widths[words])]
         turns = np.arange(len(words)) - starts[owners]
         fits = np.diff(offsets[starts]) <= PATTERN_LETTERS
+        self.is_marked = fits & (np.diff(starts) <= _MARKED_WORDS)
         marked = np.flatnonzero(fits[owners] & (turns < _MARKED_WORDS))
         cells = turns[marked], owners[marked]
         widths = self.widths[words[marked]].astype(np.uint64)

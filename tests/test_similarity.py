@@ -217,3 +217,15 @@ def test_a_tile_gives_the_same_rows_however_its_probes_are_batched(monkeypatch,
     monkeypatch.setattr("sitewatch.functions.similarity_bounds.PAIRS_PER_BATCH", 50)
     monkeypatch.setattr("sitewatch.functions.similarity_bounds._PAIRS_AT_ONCE", 600)
     assert similarity_join._search_tile(tile, ["country"], threshold, best).equals(whole)
+
+
+def test_long_names_with_common_wording_are_ruled_out_unscored(monkeypatch):
+    # The names are made up for the test.
+    firms = iter(tile_of_firms(240)["name"])
+    tile = tile_of_firms(40).drop(columns="address")
+    tile["name"] = [", ".join(f"the {next(firms)} building" for _ in range(6)) for _ in range(80)]
+    tile.loc[0, "name"] = f"{tile.loc[1, 'name']}."
+    scored = pairs_given_to(monkeypatch, "operators.similarity_join", weighted_ratio)
+    found = similarity_join._search_tile(tile, ["country"], 85, 1)
+    assert found.loc[0, "entry_id"] == "R00000"
+    assert sum(scored) <= 2 * len(found)
