@@ -80,7 +80,7 @@ def publish_and_notify(warehouse: Warehouse, audience: monitoring.Audience) -> N
     unmerged = bronze.runs_not_in(warehouse, warehouse.merged_runs)
     if not (warehouse.compliance.exists() and unmerged.isEmpty()):
         resume_by_merging(warehouse)
-    monitoring.follow_new_runs(warehouse, audience)
+    monitoring.follow_new_runs(warehouse, audience, warehouse.bronze.read())
 
 
 def merge_runs(warehouse: Warehouse, batch_ids: Sequence[str]) -> None:

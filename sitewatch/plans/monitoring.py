@@ -25,11 +25,14 @@ class Audience(NamedTuple):
     supply_links: DataFrame | None = None
 
 
-def follow_new_runs(warehouse: Warehouse, audience: Audience) -> list[str]:
+def follow_new_runs(
+    warehouse: Warehouse, audience: Audience, bronze: DataFrame | None = None
+) -> list[str]:
     """Do all monitoring for the runs that are new or have gained rows, and return their batch ids.
 
     The runs after them are read again too, since one may resolve a report that has only now come to
-    light. A run that has no rows yet is left for later. Silver should be up to date.
+    light. A run that has no rows yet is left for later. Silver should be up to date. Given the
+    ``bronze`` rows of all logged runs, raw is not validated a second time.
     """
     runs = materialize(runs_not_in(warehouse, warehouse.followed_runs))
     batch_ids = batches_in_order(runs)
@@ -37,7 +40,8 @@ def follow_new_runs(warehouse: Warehouse, audience: Audience) -> list[str]:
         return []
     logged = batches_in_order(warehouse.runs.read())
     since = logged[logged.index(batch_ids[0]) :]
-    log_events(warehouse, warehouse.raw.read().where(in_batches(since)))
+    new_bronze = None if bronze is None else bronze.where(in_batches(since))
+    log_events(warehouse, warehouse.raw.read().where(in_batches(since)), new_bronze)
 
     def warn_of_risks() -> None:
         update_geo_risk(warehouse, since)
@@ -55,17 +59,22 @@ def follow_new_runs(warehouse: Warehouse, audience: Audience) -> list[str]:
     return batch_ids
 
 
-def log_events(warehouse: Warehouse, new_raw: DataFrame) -> None:
+def log_events(
+    warehouse: Warehouse, new_raw: DataFrame, new_bronze: DataFrame | None = None
+) -> None:
     """Continue the event log with the raw rows of whole runs that follow those logged so far.
 
     Earlier raw rows are not read: the ``tracked`` table remembers where each document stands. It
     moves on only after the log, so a retry finds the same events again and adds none of them.
+    ``new_bronze`` is the valid part of the rows, for a caller that has stored it already.
     """
     tracked, runs = warehouse.tracked.read(), warehouse.runs.read()
+    if new_bronze is None:
+        new_bronze = valid_rows(new_raw, runs)
     stretches, updates = in_parallel(
         warehouse.spark,
         lambda: materialize(lifecycle.continue_stretches(tracked, new_raw, runs)),
-        lambda: materialize(lifecycle.update_dates(valid_rows(new_raw, runs))),
+        lambda: materialize(lifecycle.update_dates(new_bronze)),
     )
     events = lifecycle.events_of(lifecycle.episodes_of(stretches))
     logged, registry = warehouse.events.read(), warehouse.registry.read()

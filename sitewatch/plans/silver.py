@@ -80,8 +80,10 @@ def merge_documents(warehouse: Warehouse, new_bronze: DataFrame) -> None:
 
 def changed_documents(warehouse: Warehouse, new_bronze: DataFrame) -> DataFrame:
     """The rows that new bronze rows put into the document table, reading no other history."""
-    arrivals = materialize(versions.latest_documents(new_bronze))
-    return versions.document_changes(warehouse.documents.read(), arrivals)
+    arrivals = versions.latest_documents(new_bronze)
+    if not warehouse.documents.exists():
+        return arrivals
+    return versions.document_changes(warehouse.documents.read(), materialize(arrivals))
 
 
 def changed_sites(warehouse: Warehouse, new_bronze: DataFrame) -> DataFrame:

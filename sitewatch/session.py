@@ -7,10 +7,11 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sitewatch.sources import filesystem
@@ -42,6 +43,18 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: dict[str, str | int]) -> SparkSession:
+    """A session like ``spark`` but for some settings. ``spark`` itself keeps its own."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Settings of the whole application are refused, and hold for every session anyway.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewatch import schemas
-from sitewatch.session import materialize, scanned_bytes, task_count
+from sitewatch.session import materialize, scanned_bytes, session_with, task_count
 from sitewatch.sources import filesystem
 
 # By default a stream ignores a new file whose time stamp is a week older than the newest one's.
@@ -34,6 +34,7 @@ _BOOKKEEPING = re.compile(r"_SUCCESS|\.DS_Store|\..*\.crc", re.DOTALL)
 _UNSEEN_BY_SPARK = "size = 0 OR path RLIKE '/[._][^/]*$'"
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SPLIT_BYTES = 128 << 20
 _OPENING_COST_BYTES = 32 << 10
 _BYTES_PER_TASK = 1 << 20
@@ -54,8 +55,16 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watch_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the paths that appear in a landing folder, for ``read_arrivals``."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
+    """A stream of the paths that appear in a landing folder, for ``read_arrivals``.
+
+    Left to its defaults, Spark starts a task for every new file just to look it up, and then packs
+    the files into tasks as if each had megabytes to be read. Here only their names are.
+    """
+    settings = {
+        _LISTING_TASKS: spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": _OPENING_COST_BYTES,
+    }
+    reader = session_with(spark, settings).readStream.format("binaryFile").schema(_BINARY_FILES)
     return reader.load(folder, **STREAM_OPTIONS).select("path", "length")
 
 
