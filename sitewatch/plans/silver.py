@@ -88,8 +88,10 @@ def changed_documents(warehouse: Warehouse, new_bronze: DataFrame) -> DataFrame:
 
 def changed_sites(warehouse: Warehouse, new_bronze: DataFrame) -> DataFrame:
     """The rows that new bronze rows put into the site table, each with its ``change_kind``."""
-    arrivals = materialize(versions.latest_sites(new_bronze))
-    return versions.site_changes(warehouse.sites.read(), arrivals)
+    arrivals = versions.latest_sites(new_bronze)
+    if not warehouse.sites.exists():
+        return arrivals.selectExpr("*", "'new' AS change_kind")
+    return versions.site_changes(warehouse.sites.read(), materialize(arrivals))
 
 
 def merge_sites(warehouse: Warehouse, batch_ids: Batches) -> None:

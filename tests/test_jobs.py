@@ -285,3 +285,11 @@ def test_a_purge_keeps_silver_intact_and_a_second_drops_nothing(
 def test_only_known_tables_can_be_attached(spark, tmp_path):
     with pytest.raises(ValueError, match="regsitry"):
         Warehouse(spark, tmp_path, regsitry=spark.range(1))
+
+
+def test_the_first_sites_are_not_merged_with_an_empty_table(tangle, tangle_sql):
+    warehouse = tangle.warehouse(registry=tangle.registry)
+    with mock.patch.object(versions, "site_changes", side_effect=AssertionError):
+        changes = silver.merge_and_match_sites(warehouse, tangle.bronze)
+    assert_rows(warehouse.sites.read(), tangle_sql["site_matching"])
+    assert_rows(changes, [(site["location_id"], "new") for site in tangle_sql.rows("silver_sites")])
