@@ -56,14 +56,22 @@ def with_listed_key(facts: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     most other facts out of the shuffle, and the join drops those that slip through.
     """
     if scanned_bytes(facts) > SIFTED_FROM_BYTES:
-        word = f"pmod(shiftright(xxhash64({key}), 6), {SIEVE_WORDS})"
-        bit = f"shiftleft(1L, int(xxhash64({key}) & 63))"
-        sieve = listed.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
-        passes = F.expr(f"{word} = _word AND (_bits & {bit}) <> 0")
-        facts = facts.join(F.broadcast(materialize(sieve)), passes, "left_semi")
+        facts = sifted(facts, listed, key)
     return lookup(facts, listed, key, "left_semi")
 
 
+def sifted(facts: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """All facts whose ``key`` is listed, and some others, without shuffling them.
+
+    ``key`` is SQL for one or more values, of the same types on both sides.
+    """
+    word = f"pmod(shiftright(xxhash64({key}), 6), {SIEVE_WORDS})"
+    bit = f"shiftleft(1L, int(xxhash64({key}) & 63))"
+    sieve = listed.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    passes = F.expr(f"{word} = _word AND (_bits & {bit}) <> 0")
+    return facts.join(F.broadcast(materialize(sieve)), passes, "left_semi")
+
+
 def fan_out(
     left: DataFrame, right: DataFrame, on: Keys, tile_rows: int = FAN_OUT_TILE_ROWS
 ) -> DataFrame:

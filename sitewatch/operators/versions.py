@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from sitewatch import schemas
 from sitewatch.functions.dates import utc_day
 from sitewatch.functions.text import json_object
-from sitewatch.operators.joins import Keys, broadcast_if_small, touched_by, union_all
+from sitewatch.operators.joins import Keys, broadcast_if_small, sifted, touched_by, union_all
 from sitewatch.operators.ranking import first_per_key
 from sitewatch.operators.runs import RUN_ORDER
 from sitewatch.operators.validation import AUDIT_SOURCE
+from sitewatch.session import scanned_bytes
 
 # The provider's own date decides, so a late row with an old date changes nothing. The lineage
 # columns make the order total, so the winner never depends on how the rows were grouped.
@@ -20,9 +21,17 @@ VERSION_ORDER = (
 VERSION_ORDER_WITHIN_RUN = "last_updated_date DESC NULLS LAST, source_file, row_ord"
 ARRIVAL_ORDER = "ingested_at, ingestion_batch_id"
 
+# Up to this many stored bytes, sorting a whole history costs less than a second scan of it.
+SORTED_WHOLE_BYTES = 512 << 20
+
 _DOCUMENT_NAMES = {"doc_ref": "source_document_id", "inspection_end_date": "inspection_date"}
 _MATCH_COLUMNS = (*schemas.MATCH, "related_site_id")
 
+# The load time in steps of about an hour, which fits one number together with the update date.
+# No row that wins by VERSION_ORDER has a lower recency than one that loses.
+_LOAD_PERIOD = f"coalesce(shiftright(unix_micros(ingested_at), 32) + {2**31}, 0)"
+_RECENCY = f"coalesce(unix_date(last_updated_date), {-(2**31)}) * {2**32} + {_LOAD_PERIOD}"
+
 
 def latest(rows: DataFrame, keys: Keys) -> DataFrame:
     """The winning whole row of each key. Its nulls are not filled from older versions."""
@@ -49,7 +58,16 @@ def as_documents(bronze: DataFrame) -> DataFrame:
 
 
 def latest_sites(bronze: DataFrame) -> DataFrame:
-    """One row per site, including the sites that later exports no longer list."""
+    """One row per site, including the sites that later exports no longer list.
+
+    A site has many wide versions, and sorting all of a large history would spill. There, a narrow
+    aggregate first finds when each winner was loaded, and most other rows are never sorted.
+    """
+    if scanned_bytes(bronze) > SORTED_WHOLE_BYTES:
+        winning_loads = bronze.groupBy("location_id").agg(
+            F.expr(f"max_by(ingested_at, {_RECENCY}) AS ingested_at")
+        )
+        bronze = sifted(bronze, winning_loads, f"location_id, {_LOAD_PERIOD}")
     return as_sites(latest(bronze, "location_id"))
 
 
