@@ -55,6 +55,14 @@ class Layers(Inputs):
         """Store bronze without the sites' details, for a query that reads it several times."""
         self.bronze = materialize(self.bronze.select(*schemas.DOCUMENT_FIELDS, "ingested_at"))
 
+    def drop_superseded(self) -> None:
+        """Like ``validate_once``, for a query that needs only the latest sites and documents.
+
+        The latest row of either is also the latest of its document at its site, so only those stay.
+        """
+        self.bronze = versions.latest(self.bronze, ["doc_ref", "location_id"])
+        self.validate_once()
+
     def matches_and(self, *layers: DataFrame) -> list[DataFrame]:
         """The matched sites and other layers, which are computed while the names are searched."""
         others = (partial(materialize, layer) for layer in layers)

@@ -42,6 +42,7 @@ def _with_silver(data: Layers) -> Warehouse:
 def site_compliance_curated(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Every registry site with its documents, once the curators have corrected the matches."""
     data = Layers(spark, data_dir)
+    data.drop_superseded()
     sites, documents, verdicts = data.matches_and(data.documents, data.verdicts)
     corrected = materialize(apply_verdicts(sites, verdicts))
     return compliance.site_compliance(data.registry, corrected, documents)
