@@ -101,20 +101,22 @@ def rematch_sites(
 
     An earlier search still stands unless its winner was withdrawn or edited. Such a site is
     compared with the new and edited entries alone, so the work follows the size of the change.
+    ``sites`` is read twice, so it should be stored or materialized.
     """
     before, now = previous.select(*_MATCHED_ON), registry.select(*_MATCHED_ON)
     withdrawn = before.subtract(now).selectExpr("registry_site_id", "true AS withdrawn").distinct()
-    judged = materialize(lookup(sites, withdrawn, "registry_site_id"))
-    stands = F.expr("match_confidence IN ('fuzzy', 'unmatched') AND withdrawn IS NULL")
+    was_searched = F.expr("(match_confidence IN ('fuzzy', 'unmatched')) IS TRUE")
+    judged = materialize(lookup(sites.where(was_searched), withdrawn, "registry_site_id"))
+    others = union_all(sites.where(~was_searched), judged.where("withdrawn"))
 
-    holders = judged.where(stands).withColumn("held", F.struct(*schemas.MATCH))
+    holders = judged.where("withdrawn IS NULL").withColumn("held", F.struct(*schemas.MATCH))
     prevails = """match_confidence = 'unmatched' OR held.match_score > match_score
                   OR held.match_score = match_score AND held.registry_site_id < registry_site_id"""
     better = {name: F.expr(f"if({prevails}, held.{name}, {name})") for name in schemas.MATCH}
     challenged, afresh = in_parallel(
         sites.sparkSession,
         lambda: match_sites(holders, materialize(now.subtract(before)), rules),
-        lambda: match_sites(judged.where(~stands), registry, rules),
+        lambda: match_sites(others, registry, rules),
     )
     return union_all(challenged.withColumns(better), afresh).select(*sites.columns)
 
