@@ -67,31 +67,32 @@ def match_sites(
         .groupBy("country", F.expr("canonical_name AS name"))
         .agg(F.expr("min(registry_site_id) AS entry_id"))
     )
-    # Only an identical name scores 100, so a site that has one needs no search.
-    twins = entries.selectExpr("country", "name AS site_name", "entry_id AS twin_id")
-    by_location = with_registry_id(sites.drop(*schemas.MATCH), registry)
-    linked = materialize(lookup(by_location, twins, ["country", "site_name"]))
+    linked = materialize(with_registry_id(sites.drop(*schemas.MATCH), registry))
+    exact = linked.where("registry_site_id IS NOT NULL")
+    unlinked = linked.where("registry_site_id IS NULL")
 
-    unlinked = linked.where("registry_site_id IS NULL AND twin_id IS NULL")
     best = _best_names(unlinked.selectExpr("country", "site_name AS name"), entries, rules)
     match = {
-        "registry_site_id": "coalesce(registry_site_id, twin_id, entry_id)",
+        "registry_site_id": "coalesce(registry_site_id, entry_id)",
         "match_confidence": """CASE WHEN registry_site_id IS NOT NULL THEN 'exact'
-                                    WHEN coalesce(twin_id, entry_id) IS NOT NULL THEN 'fuzzy'
+                                    WHEN entry_id IS NOT NULL THEN 'fuzzy'
                                     ELSE 'unmatched' END""",
-        "match_score": "if(registry_site_id IS NULL, if(twin_id IS NULL, score, 100), NULL)",
+        "match_score": "score",
     }
     return (
-        lookup(linked, best, ["country", "site_name"])
+        union_all(exact, lookup(unlinked, best, ["country", "site_name"]))
         .withColumns({name: F.expr(sql) for name, sql in match.items()})
-        .drop("twin_id", "entry_id", "score")
+        .drop("entry_id", "score")
     )
 
 
 def _best_names(names: DataFrame, entries: DataFrame, rules: MatchRules) -> DataFrame:
+    # Only an identical name scores 100, so a site that has one needs no search.
+    sought = materialize(names.distinct().join(entries, ["country", "name"], "left"))
+    twins = sought.where("entry_id IS NOT NULL").withColumn("score", F.lit(100.0))
     search = best_strong_names if rules.approximate else best_names
-    best = search(names.distinct(), entries, rules.threshold)
-    return best.selectExpr("country", "name AS site_name", "entry_id", "score")
+    found = search(sought.where("entry_id IS NULL").drop("entry_id"), entries, rules.threshold)
+    return union_all(twins, found).selectExpr("country", "name AS site_name", "entry_id", "score")
 
 
 def rematch_sites(

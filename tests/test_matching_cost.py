@@ -45,3 +45,9 @@ def test_only_searched_sites_are_held_against_withdrawn_entries(spark, sites_joi
     updated = matching.rematch_sites(sites.coalesce(1), previous, registry(spark, ENTRIES))
     assert_rows(updated, [*MATCHED, (*orphan, "R1", "fuzzy", 100.0)])
     assert sites_joined_on("registry_site_id") == {"L2", "L3", "L4", None}
+
+
+def test_exactly_matched_sites_are_not_joined_by_name(spark, sites_joined_on):
+    sites = spark.createDataFrame([site[:3] for site in MATCHED], SITE)
+    assert_rows(matching.match_sites(sites.coalesce(1), registry(spark, ENTRIES)), MATCHED)
+    assert sites_joined_on(["country", "site_name"]) == {"L2", "L3", None}
